@@ -1,0 +1,16 @@
+"""Putting the results of several queries next to each other."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name; a column that a frame lacks is null.
+
+    Grouping stacked frames by a key does the work of a chain of outer joins in one pre-aggregated shuffle.
+    """
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
