@@ -72,6 +72,12 @@ def group_labels(without: Sequence[str]) -> Column:
     return label_json(labels_without(*without)).alias("labels")
 
 
+def labels_with(added: Column) -> Column:
+    """The ``labels`` column overridden and extended by a label map. It is decoded only if the map has entries."""
+    extended = label_json(overlay_labels(json_object("labels"), added))
+    return F.when(F.size(added) > 0, extended).otherwise(F.col("labels"))
+
+
 def with_label_text(rows: DataFrame) -> DataFrame:
     """Put ``label_text`` in the place of the ``labels`` column."""
     return rows.withColumn("labels", label_text(json_object("labels"))).withColumnRenamed("labels", "label_text")

@@ -1,0 +1,366 @@
+"""The standard alerts on a cluster itself: its workloads, capacity, control plane and nodes.
+
+Alert names, limits, holds and severities are the ones that routes and runbooks are written for.
+"""
+
+from __future__ import annotations
+
+import operator
+from collections.abc import Iterator
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from watchtally.functions.numbers import compare, divide
+from watchtally.functions.selectors import PRESENT, Selector, differs, matches, mismatches, one_of, select
+from watchtally.functions.times import DAY, HOUR
+from watchtally.operators.formulas import Formula
+from watchtally.plans.alerts.routing import HEARTBEAT
+from watchtally.plans.capacity.pods import RESOURCES
+from watchtally.plans.capacity.quotas import QUOTA_HARD, QUOTA_USED
+from watchtally.plans.capacity.volumes import CLAIM, OPTED_OUT, READ_ONLY
+from watchtally.plans.catalogue.entries import (
+    CRITICAL,
+    INFO,
+    WARNING,
+    WATCHED,
+    Entry,
+    ahead,
+    alert,
+    combine,
+    difference,
+    formula,
+    helper,
+    increase,
+    latest,
+    over,
+    percent,
+    quantile,
+    rate,
+    ratio,
+)
+from watchtally.plans.catalogue.records import (
+    DISKS,
+    KUBELET_NODES,
+    POD,
+    POD_NODES,
+    RELIST_RECORD,
+    namespace_record,
+    node,
+    state,
+)
+from watchtally.plans.health.control_plane import CLIENT_CALLS, COMPONENT_BUILDS, CONSENSUS_JOB, MINOR_VERSION
+from watchtally.plans.health.nodes import DIRECTIONS
+from watchtally.plans.health.targets import UP
+from watchtally.plans.health.workloads import LASTING_OWNER, UNREADY_PHASE
+from watchtally.plans.slo.burn import BURN_RECORD, BURN_RULES
+
+# The alert for each job that must always have a healthy target.
+_JOB_DOWN_ALERTS = {
+    "apiserver": "KubeAPIDown",
+    "kubelet": "KubeletDown",
+    "kube-scheduler": "KubeSchedulerDown",
+    "kube-controller-manager": "KubeControllerManagerDown",
+    "kube-proxy": "KubeProxyDown",
+}
+# Taints of nodes that are being taken away on purpose.
+_LEAVING_TAINTS = one_of(
+    "ToBeDeletedByClusterAutoscaler",
+    "cloud.google.com/impending-node-termination",
+    "aws-node-termination-handler/spot-itn",
+)
+# The gRPC status codes that are the server's fault.
+SERVER_FAULTS = one_of(
+    "Unknown", "FailedPrecondition", "ResourceExhausted", "Internal", "Unavailable", "DataLoss", "DeadlineExceeded"
+)
+# How soon a certificate's expiry becomes an alert, by severity.
+_EXPIRY_NOTICE = {WARNING: 7 * DAY, CRITICAL: DAY}
+
+
+def cluster_alerts() -> list[Entry]:
+    subjects = (_targets, _workloads, _capacity, _volumes, _api, _kubelets, _consensus, _file_systems, _machines)
+    return [entry for subject in subjects for entry in subject()]
+
+
+def _targets() -> Iterator[Entry]:
+    yield alert(HEARTBEAT, WATCHED, "==", 1, severity="none")
+    targets = latest(UP).by("job", "namespace", "service", agg="count")
+    yield alert("TargetDown", percent(targets.having("==", 0), targets), ">", 10, "10m")
+    for job, name in _JOB_DOWN_ALERTS.items():
+        healthy = latest(UP.where(job=job)).having("==", 1).by(agg="count")
+        yield alert(name, combine(_unless, WATCHED, healthy), "==", 1, "15m", CRITICAL)
+
+    versions = latest(COMPONENT_BUILDS).deriving("git_version", "git_version", MINOR_VERSION).by("git_version")
+    yield alert("KubeVersionMismatch", formula(versions).by(agg="count"), ">", 1, "15m")
+    failed, calls = (
+        rate(part).by("instance", "job", "namespace") for part in (CLIENT_CALLS.where(code=matches("5..")), CLIENT_CALLS)
+    )
+    yield alert("KubeClientErrors", ratio(failed, calls), ">", 0.01, "15m")
+
+
+def _unless(value: Column, exception: Column) -> Column:
+    return F.when(exception.isNull(), value)
+
+
+def _gap_without_progress(wanted: Column, actual: Column, changes: Column, *required: Column) -> Column:
+    return F.when(sum(required, changes).isNotNull() & (changes == 0), wanted - actual)
+
+
+def _stalled(kind: str, wanted: str, actual: str, progress: str, window: str, *required: str) -> Formula:
+    """The gap between two figures of a workload while a third stands still and the ``required`` series exist."""
+    changes = over("changes", state(f"{kind}_{progress}"), window)
+    return combine(_gap_without_progress, state(f"{kind}_{wanted}"), state(f"{kind}_{actual}"), changes, *required)
+
+
+def _workloads() -> Iterator[Entry]:
+    waiting = state("pod_container_status_waiting_reason")
+    yield alert("KubePodCrashLooping", over("max", waiting.where(reason="CrashLoopBackOff")), ">=", 1, "15m")
+    yield alert("KubeContainerWaiting", latest(waiting).by(*POD, "container"), ">", 0, "1h")
+    unready = combine(operator.mul, *(latest(part).by(*POD, agg="max") for part in (UNREADY_PHASE, LASTING_OWNER)))
+    yield alert("KubePodNotReady", unready, ">", 0, "15m")
+
+    for kind in ("Deployment", "StatefulSet"):
+        generations = (state(f"{kind.lower()}_{side}_generation") for side in ("metadata", "status_observed"))
+        yield alert(f"Kube{kind}GenerationMismatch", difference(*generations), "!=", 0, "15m")
+    updated = "status_replicas_updated"
+    lacking = _stalled("deployment", "spec_replicas", "status_replicas_available", updated, "10m")
+    yield alert("KubeDeploymentReplicasMismatch", lacking, ">", 0, "15m")
+    lacking = _stalled("statefulset", "status_replicas", "status_replicas_ready", updated, "10m")
+    yield alert("KubeStatefulSetReplicasMismatch", lacking, "!=", 0, "15m")
+    revisions = (state(f"statefulset_status_{side}_revision") for side in ("current", "update"))
+    outdated = helper("statefulset:outdated", combine(_unless, *revisions).without("revision", agg="max"))
+    yield outdated
+    lacking = _stalled("statefulset", "replicas", updated, updated, "5m", outdated.name)
+    yield alert("KubeStatefulSetUpdateNotRolledOut", lacking, "!=", 0, "15m")
+
+    yield from _daemon_sets()
+    yield from _autoscalers()
+
+    def age(started: Column, active: Column) -> Column:
+        return F.when(active > 0, F.unix_seconds("eval_ts") - started)
+
+    ages = combine(age, state("job_status_start_time"), state("job_status_active"))
+    yield alert("KubeJobNotCompleted", ages.by("namespace", "job_name", agg="min"), ">", 12 * HOUR)
+    yield alert("KubeJobFailed", state("job_failed"), ">", 0, "15m")
+
+
+def _daemon_sets() -> Iterator[Entry]:
+    def pods_out_of_place(changes: Column, strays: Column, wanted: Column, *counts: Column) -> Column:
+        return F.when(changes == 0, F.greatest(F.abs(strays), *(F.abs(wanted - count) for count in counts)))
+
+    desired, current, updated = (
+        state(f"daemonset_status_{stage}_number_scheduled") for stage in ("desired", "current", "updated")
+    )
+    misscheduled, available = (state(f"daemonset_status_number_{kind}") for kind in ("misscheduled", "available"))
+    stuck = combine(pods_out_of_place, over("changes", updated), misscheduled, desired, current, updated, available)
+    yield alert("KubeDaemonSetRolloutStuck", stuck, ">", 0, "15m")
+    yield alert("KubeDaemonSetNotScheduled", difference(desired, current), ">", 0, "10m")
+    yield alert("KubeDaemonSetMisScheduled", misscheduled, ">", 0, "15m")
+
+
+def _autoscalers() -> Iterator[Entry]:
+    def gap_with_room(changes: Column, wanted: Column, running: Column, floor: Column, ceiling: Column) -> Column:
+        return F.when((changes == 0) & (floor < running) & (running < ceiling), wanted - running)
+
+    desired, current, fewest, most = (
+        state(f"horizontalpodautoscaler_{figure}_replicas")
+        for figure in ("status_desired", "status_current", "spec_min", "spec_max")
+    )
+    gap = combine(gap_with_room, over("changes", current, "15m"), desired, current, fewest, most)
+    yield alert("KubeHpaReplicasMismatch", gap, "!=", 0, "15m")
+    yield alert("KubeHpaMaxedOut", difference(most, current), "==", 0, "15m")
+
+
+def _capacity() -> Iterator[Entry]:
+    def excess(requested: Column, total: Column, largest: Column) -> Column:
+        return F.when(total > largest, requested - (total - largest))
+
+    for resource, title in zip(RESOURCES, ("CPU", "Memory")):
+        nodes = latest(select("kube_node_status_allocatable", resource=resource))
+        requests = latest(namespace_record(resource, "requests")).by()
+        yield alert(f"Kube{title}Overcommit", combine(excess, requests, nodes.by(), nodes.by(agg="max")), ">", 0, "10m")
+        quotas = latest(QUOTA_HARD.where(resource=one_of(resource, f"requests.{resource}")))
+        promised = combine(divide, quotas.without("resource", agg="min")).looking_up(nodes.by()).by()
+        yield alert(f"Kube{title}QuotaOvercommit", promised, ">", 1.5, "5m")
+
+    used, hard = (latest(side).without("instance", "job", "type", agg="max") for side in (QUOTA_USED, QUOTA_HARD))
+    share = ratio(used, hard.having(">", 0))
+    below_limit = combine(lambda part, whole: F.when(part < whole, divide(part, whole)), *share.terms)
+    yield alert("KubeQuotaAlmostFull", below_limit, ">", 0.9, "15m", INFO)
+    yield alert("KubeQuotaFullyUsed", share, "==", 1, "15m", INFO)
+    yield alert("KubeQuotaExceeded", share, ">", 1, "15m")
+    yield alert("CPUThrottlingHigh", throttled_share(), ">", 0.25, "15m", INFO)
+
+
+def throttled_share() -> Formula:
+    periods = (select(f"container_cpu_cfs_{kind}periods_total", container=PRESENT) for kind in ("throttled_", ""))
+    return ratio(*(increase(counter).by(*POD, "container") for counter in periods))
+
+
+def _volumes() -> Iterator[Entry]:
+    def free_share(free: Column, size: Column, used: Column, read_only: Column, opted_out: Column) -> Column:
+        return F.when((used > 0) & ~read_only.eqNullSafe(1) & ~opted_out.eqNullSafe(1), divide(free, size))
+
+    def falling_share(later: Column, *figures: Column) -> Column:
+        return F.when(later < 0, free_share(*figures))
+
+    # What is free, there in all and used: of space and of inodes.
+    stocks = {"": ("available_bytes", "capacity_bytes", "used_bytes"), "Inodes": ("inodes_free", "inodes", "inodes_used")}
+    for stock, names in stocks.items():
+        stats = [select(f"kubelet_volume_stats_{name}", job="kubelet") for name in names]
+        figures = [latest(part).by(*CLAIM, agg="max") for part in (*stats, READ_ONLY, OPTED_OUT)]
+        later = ahead(stats[0], "6h", "4d").by(*CLAIM, agg="min")
+        name = f"KubePersistentVolume{stock}FillingUp"
+        yield alert(name, combine(free_share, *figures), "<", 0.03, "1m", CRITICAL)
+        yield alert(name, combine(falling_share, later, *figures), "<", 0.15, "1h")
+    broken = state("persistentvolume_status_phase", phase=one_of("Failed", "Pending"))
+    yield alert("KubePersistentVolumeErrors", broken, ">", 0, "5m", CRITICAL)
+
+
+def _lesser(left: Column, right: Column) -> Column:
+    """The lesser of two numbers; null unless both are numbers."""
+    return F.when(compare(left, "<=", right), left).when(compare(left, ">", right), right)
+
+
+def share_of_both(part: Column, rest: Column) -> Column:
+    return divide(part, part + rest)
+
+
+def _api() -> Iterator[Entry]:
+    for rule in BURN_RULES:
+        windows = {"long": rule.long_window, "short": rule.short_window}
+        burn = combine(_lesser, *(latest(BURN_RECORD + window).by() for window in windows.values()))
+        yield alert("KubeAPIErrorBudgetBurn", burn, ">", rule.limit, rule.hold, rule.severity, **windows)
+
+    lifetimes = rate(select("apiserver_client_certificate_expiration_seconds_bucket", job="apiserver")).by("job")
+    for severity, notice in _EXPIRY_NOTICE.items():
+        yield alert("KubeClientCertificateExpiration", quantile(0.01, lifetimes), "<", notice, "5m", severity)
+
+    outages = increase("aggregator_unavailable_apiservice_total", "10m").by("name", "namespace")
+    yield alert("KubeAggregatedAPIErrors", outages, ">", 4)
+    downtime = over("avg", "aggregator_unavailable_apiservice", "10m").by("name", "namespace", agg="max")
+    yield alert("KubeAggregatedAPIDown", downtime, ">", 0.15, "5m")
+    ends = (rate(select(f"apiserver_request_{kind}total", job="apiserver"), "10m").by() for kind in ("terminations_", ""))
+    yield alert("KubeAPITerminatedRequests", combine(share_of_both, *ends), ">", 0.2, "5m")
+
+
+def _kubelets() -> Iterator[Entry]:
+    ready = state("node_status_condition", condition="Ready", status="true")
+    yield alert("KubeNodeNotReady", ready, "==", 0, "15m")
+    yield alert("KubeNodeReadinessFlapping", over("changes", ready, "15m").by("node"), ">", 2, "15m")
+    taints = (
+        latest(state("node_spec_taint", key=key, effect="NoSchedule")).without("key", "value", agg="max")
+        for key in ("node.kubernetes.io/unreachable", _LEAVING_TAINTS)
+    )
+    yield alert("KubeNodeUnreachable", combine(_unless, *taints), "==", 1, "15m")
+
+    running = latest(state("pod_status_phase", phase="Running")).having("==", 1).by(*POD, agg="max")
+    pods = helper("node:running_pods:count", formula(running).labelled_by(POD_NODES, *POD).by("node"))
+    yield pods
+    room = latest(state("node_status_capacity", resource="pods")).having("!=", 1).by("node", agg="max")
+    yield alert("KubeletTooManyPods", ratio(pods.name, room), ">", 0.95, "15m", INFO)
+
+    yield alert("KubeletPlegDurationHigh", select(RELIST_RECORD, quantile="0.99"), ">=", 10, "5m")
+    starts = quantile(0.99, rate(select("kubelet_pod_worker_duration_seconds_bucket", job="kubelet")).by("instance"))
+    yield alert("KubeletPodStartUpLatencyHigh", starts.labelled_by(KUBELET_NODES, "instance"), ">", 60, "15m")
+
+    for side, renewer in {"Client": "certificate_manager_client", "Server": "server"}.items():
+        failures = increase(f"kubelet_{renewer}_expiration_renew_errors")
+        yield alert(f"Kubelet{side}CertificateRenewalErrors", failures, ">", 0, "15m")
+        for severity, notice in _EXPIRY_NOTICE.items():
+            lifetime = f"kubelet_certificate_manager_{side.lower()}_ttl_seconds"
+            yield alert(f"Kubelet{side}CertificateExpiration", lifetime, "<", notice, severity=severity)
+
+
+def consensus(metric: str, /, **conditions) -> Selector:
+    return select(metric, job=CONSENSUS_JOB, **conditions)
+
+
+def _consensus() -> Iterator[Entry]:
+    members = latest(consensus("up")).without("instance", agg="count")
+    failures = rate(consensus("etcd_network_peer_sent_failures_total"), "2m").without("instance")
+    cut_off = helper("consensus:cut_off", combine(lambda per_second: per_second > 0.01, failures).without("To"))
+    yield cut_off
+
+    def n_lost(n_members: Column, n_down: Column, n_cut_off: Column) -> Column:
+        return F.when(n_members.isNull(), n_cut_off).otherwise(n_down)
+
+    lost = combine(n_lost, members, members.having("==", 0), cut_off.name).without("endpoint", agg="max")
+    yield alert("etcdMembersDown", lost, ">", 0, "10m", CRITICAL)
+    healthy = combine(lambda n_up, n_members: divide(F.zeroifnull(n_up), n_members), members.having("==", 1), members)
+    yield alert("etcdInsufficientMembers", healthy, "<=", 0.5, "3m", CRITICAL)
+    yield alert("etcdNoLeader", consensus("etcd_server_has_leader"), "==", 0, "1m", CRITICAL)
+    elections = latest(consensus("etcd_server_leader_changes_seen_total")).without("instance", agg="max")
+    yield (seen := helper("consensus:elections", elections))
+    yield alert("etcdHighNumberOfLeaderChanges", increase(seen.name, "15m"), ">=", 4, "5m")
+    proposals = rate(consensus("etcd_server_proposals_failed_total"), "15m")
+    yield alert("etcdHighNumberOfFailedProposals", proposals, ">", 5, "15m")
+
+    calls = consensus("grpc_server_handled_total")
+    rates = (rate(part).without("grpc_type", "grpc_code") for part in (calls.where(grpc_code=SERVER_FAULTS), calls))
+    failing = percent(*rates)
+    yield alert("etcdHighNumberOfFailedGRPCRequests", failing, ">", 1, "10m")
+    yield alert("etcdHighNumberOfFailedGRPCRequests", failing, ">", 5, "5m", CRITICAL)
+
+    # The seconds that the 99th percentile of a histogram may take.
+    handling = consensus("grpc_server_handling_seconds_bucket", grpc_method=differs("Defragment"), grpc_type="unary")
+    for name, buckets, limits in (
+        ("GRPCRequestsSlow", handling, {CRITICAL: 0.15}),
+        ("MemberCommunicationSlow", consensus("etcd_network_peer_round_trip_time_seconds_bucket"), {WARNING: 0.15}),
+        ("HighFsyncDurations", consensus("etcd_disk_wal_fsync_duration_seconds_bucket"), {WARNING: 0.5, CRITICAL: 1}),
+        ("HighCommitDurations", consensus("etcd_disk_backend_commit_duration_seconds_bucket"), {WARNING: 0.25}),
+    ):
+        for severity, limit in limits.items():
+            yield alert(f"etcd{name}", quantile(0.99, rate(buckets).without("grpc_type")), ">", limit, "10m", severity)
+
+    size, quota = "etcd_mvcc_db_total_size_in_bytes", "etcd_server_quota_backend_bytes"
+    yield alert("etcdDatabaseQuotaLowSpace", percent(size, quota), ">", 95, "10m", CRITICAL)
+    yield alert("etcdExcessiveDatabaseGrowth", difference(ahead(size, "4h", "4h"), quota), ">", 0, "10m")
+    in_use = ratio("etcd_mvcc_db_total_size_in_use_in_bytes", size)
+    yield alert("etcdDatabaseHighFragmentationRatio", in_use, "<", 0.5, "10m")
+
+
+def _file_systems() -> Iterator[Entry]:
+    def free_percent(free: Column, size: Column, read_only: Column) -> Column:
+        return F.when(read_only == 0, divide(100 * free, size))
+
+    def falling_percent(later: Column, *figures: Column) -> Column:
+        return F.when(later < 0, free_percent(*figures))
+
+    # Per stock: its free and total metrics, the free percentages that matter while it falls, and the hold when low.
+    stocks = {
+        "Space": ("avail_bytes", "size_bytes", {WARNING: 15, CRITICAL: 10}, "30m"),
+        "Files": ("files_free", "files", {WARNING: 40, CRITICAL: 20}, "1h"),
+    }
+    for stock, (*names, falling_limits, hold) in stocks.items():
+        figures = [node(f"filesystem_{name}", fstype=PRESENT, mountpoint=PRESENT) for name in (*names, "readonly")]
+        for severity, horizon, low in ((WARNING, "24h", 5), (CRITICAL, "4h", 3)):
+            falling = combine(falling_percent, ahead(figures[0], "6h", horizon), *figures)
+            yield alert(f"NodeFilesystem{stock}FillingUp", falling, "<", falling_limits[severity], "1h", severity)
+            yield alert(f"NodeFilesystemAlmostOutOf{stock}", combine(free_percent, *figures), "<", low, hold, severity)
+
+
+def _machines() -> Iterator[Entry]:
+    for direction in DIRECTIONS:
+        errors = ratio(*(rate(f"node_network_{direction}_{kind}_total", "2m") for kind in ("errs", "packets")))
+        yield alert(f"NodeNetwork{direction.title()}Errs", errors, ">", 0.01, "1h")
+    links = node("network_up", device=mismatches("veth.+"))
+    yield alert("NodeNetworkInterfaceFlapping", over("changes", links, "2m"), ">", 2, "2m")
+    tracked = ratio("node_nf_conntrack_entries", "node_nf_conntrack_entries_limit")
+    yield alert("NodeHighNumberConntrackEntriesUsed", tracked, ">", 0.75)
+    yield alert("NodeTextFileCollectorScrapeError", node("textfile_scrape_error"), "==", 1)
+
+    offset = node("timex_offset_seconds")
+    drift = combine(lambda off, slope: F.when(F.signum(off) * slope >= 0, F.abs(off)), offset, over("slope", offset))
+    yield alert("NodeClockSkewDetected", drift, ">", 0.05, "10m")
+    clock = (over("min", node("timex_sync_status")), node("timex_maxerror_seconds"))
+    adrift = combine(lambda synced, error: F.when(synced == 0, error), *clock)
+    yield alert("NodeClockNotSynchronising", adrift, ">=", 16, "10m")
+
+    disks = node("md_disks", device=DISKS)
+    short = difference(node("md_disks_required", device=DISKS), latest(disks.where(state="active")).without("state"))
+    yield alert("NodeRAIDDegraded", short, ">", 0, "15m", CRITICAL)
+    yield alert("NodeRAIDDiskFailure", disks.where(state="failed"), ">", 0)
+    descriptors = percent(node("filefd_allocated"), node("filefd_maximum"))
+    for severity, limit in {WARNING: 70, CRITICAL: 90}.items():
+        yield alert("NodeFileDescriptorLimit", descriptors, ">", limit, "15m", severity)

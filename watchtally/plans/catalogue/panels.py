@@ -1,0 +1,485 @@
+"""The standard dashboards' panels.
+
+A dashboard variable such as namespace, pod or instance is a label of the results, so one computation
+serves every choice of it. A query that several dashboards show is here once.
+"""
+
+from __future__ import annotations
+
+import operator
+from collections.abc import Iterable, Iterator
+from itertools import product
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from watchtally.functions.numbers import divide
+from watchtally.functions.selectors import PRESENT, Selector, matches, mismatches, none_of, one_of, select
+from watchtally.operators.formulas import Formula
+from watchtally.operators.terms import Term
+from watchtally.plans.capacity.nodes import UNUSED_MODES
+from watchtally.plans.capacity.pods import CONTAINER_MEMORY, OWNER_RECORD, RESOURCES
+from watchtally.plans.capacity.quotas import QUOTA_HARD
+from watchtally.plans.capacity.volumes import CLAIM
+from watchtally.plans.catalogue import records
+from watchtally.plans.catalogue.cluster_alerts import SERVER_FAULTS, consensus, share_of_both, throttled_share
+from watchtally.plans.catalogue.entries import (
+    Entry,
+    combine,
+    difference,
+    either,
+    formula,
+    helper,
+    irate,
+    latest,
+    over,
+    panel,
+    percent,
+    quantile,
+    rate,
+    ratio,
+    scaled,
+)
+from watchtally.plans.catalogue.records import DISKS, POD, QUANTILES, SETTINGS, node, state
+from watchtally.plans.catalogue.service_alerts import remote_samples
+from watchtally.plans.health import monitoring
+from watchtally.plans.health.nodes import DIRECTIONS, NOT_LOOPBACK
+from watchtally.plans.health.services import CACHE_HITS, CACHE_MISSES, RATE_IN, RATE_OUT
+from watchtally.plans.health.targets import CONTROL_PLANE_JOBS, UP
+from watchtally.plans.slo.objective import SERVER_ERROR, TARGET
+
+WORKLOAD = ("namespace", "workload", "workload_type")
+# The levels that resource use is shown at, with the labels that each keeps.
+SCOPES = {"namespaces": ("namespace",), "pods": POD, "containers": (*POD, "container")}
+WORKLOAD_SCOPES = {"workloads": WORKLOAD, "workload pods": (*WORKLOAD, "pod")}
+BROKER_POD = "kubernetes_pod_name"
+
+
+def standard_panels() -> list[Entry]:
+    subjects = (
+        _cluster,
+        _compute,
+        _workloads,
+        _network,
+        _storage,
+        _nodes,
+        _saturation,
+        _api,
+        _components,
+        _consensus,
+        _name_servers,
+        _monitoring,
+        _remote_write,
+        _runtime,
+        _brokers,
+        _ledger_stores,
+    )
+    return [entry for subject in subjects for entry in subject()]
+
+
+def _each(dashboard: str, terms: Iterable[Term]) -> Iterator[Entry]:
+    """A panel per term, titled by its metric and range function."""
+    for term in terms:
+        suffix = "" if term.range_fn == "last" else f" {term.range_fn}"
+        yield panel(dashboard, term.selector.metric + suffix, term)
+
+
+def _histogram(
+    dashboard: str,
+    histogram: Selector,
+    by: tuple[str, ...],
+    levels: Iterable[float] = (0.99,),
+    range_fn: str = "rate",
+) -> Iterator[Entry]:
+    """A histogram's rate of observations, their mean and their quantiles."""
+    count, total, buckets = (
+        over(range_fn, Selector(f"{histogram.metric}_{part}", histogram.matchers)).by(*by)
+        for part in ("count", "sum", "bucket")
+    )
+    yield panel(dashboard, f"{histogram.metric} rate", count)
+    yield panel(dashboard, f"{histogram.metric} mean", ratio(total, count))
+    for level in levels:
+        yield panel(dashboard, f"{histogram.metric} p{level * 100:g}", quantile(level, buckets))
+
+
+def _rest(part: Column, whole: Column) -> Column:
+    return 1 - divide(part, whole)
+
+
+def _cluster() -> Iterator[Entry]:
+    yield panel("cluster", "cpu utilisation", "cluster:node_cpu:ratio_rate5m")
+    memory = (":node_memory_MemAvailable_bytes:sum", latest(node("memory_MemTotal_bytes")).by())
+    yield panel("cluster", "memory utilisation", combine(_rest, *memory))
+    for resource, setting in product(RESOURCES, SETTINGS):
+        committed = latest(records.namespace_record(resource, setting)).by()
+        allocatable = latest(state("node_status_allocatable", resource=resource)).by()
+        yield panel("cluster", f"{resource} {setting} commitment", ratio(committed, allocatable))
+        quota = latest(QUOTA_HARD.where(resource=f"{setting}.{resource}"))
+        yield panel("namespaces", f"{resource} {setting} quota", quota.by("namespace", agg="only"))
+    yield panel("namespaces", "pods", latest(state("pod_owner")).by("namespace"))
+    workloads = formula(latest(OWNER_RECORD).by("namespace", "workload"))
+    yield panel("namespaces", "workloads", workloads.by("namespace", agg="count"))
+
+
+def _compute() -> Iterator[Entry]:
+    """CPU and memory in use against requests and limits."""
+    for scope, labels in {**SCOPES, "node pods": ("node", "pod")}.items():
+        in_containers = none_of("", "POD") if scope == "containers" else PRESENT
+        memory = {
+            kind: select(records.memory_record(kind) if "node" in labels else f"container_memory_{kind}")
+            for kind in records.MEMORY_KINDS
+        }
+        memory["working_set_bytes"] = memory["working_set_bytes"].where(image=PRESENT)
+        kinds = {kind: latest(selector.where(container=in_containers)).by(*labels) for kind, selector in memory.items()}
+        usage = {"cpu": latest(records.CPU_RECORD).by(*labels), "memory": kinds.pop("working_set_bytes")}
+        yield from (panel(scope, f"memory {kind}", term) for kind, term in kinds.items())
+        yield from (panel(scope, f"{resource} usage", term) for resource, term in usage.items())
+        for resource, setting in product(RESOURCES, SETTINGS):
+            name = records.namespace_record if scope == "namespaces" else records.active_record
+            active = latest(name(resource, setting)).by(*labels)
+            declared = latest(state(f"pod_container_resource_{setting}", resource=resource)).by(*labels)
+            for title, allowed in {setting: active, f"declared {setting}": declared}.items():
+                yield panel(scope, f"{resource} {title}", allowed)
+                yield panel(scope, f"{resource} usage of {title}", ratio(usage[resource], allowed))
+            if (scope, resource) == ("namespaces", "memory"):
+                yield panel(scope, f"memory rss of {setting}", ratio(kinds["rss"], active))
+    yield panel("containers", "cpu throttling", throttled_share())
+    yield panel("node pods", "capacity", latest("kube_node_status_capacity").by("node", "resource"))
+
+
+def _owned(term: Term) -> Formula:
+    return formula(term).labelled_by(latest(OWNER_RECORD), *POD)
+
+
+def _workloads() -> Iterator[Entry]:
+    yield panel("workloads", "pods", latest(OWNER_RECORD).by(*WORKLOAD, agg="count"))
+    for resource, used in zip(RESOURCES, (select(records.CPU_RECORD), CONTAINER_MEMORY.where(container=PRESENT))):
+        declared = {setting: state(f"pod_container_resource_{setting}", resource=resource) for setting in SETTINGS}
+        per_pod = {
+            figure: helper(f"workload_pod:{resource}:{figure}", _owned(latest(source).by(*POD)))
+            for figure, source in {"usage": used, **declared}.items()
+        }
+        yield from per_pod.values()
+        for scope, labels in WORKLOAD_SCOPES.items():
+            sums = {figure: latest(entry.name).by(*labels) for figure, entry in per_pod.items()}
+            yield from (panel(scope, f"{resource} {figure}", term) for figure, term in sums.items())
+            for setting in SETTINGS:
+                yield panel(scope, f"{resource} usage of {setting}", ratio(sums["usage"], sums[setting]))
+
+
+def _network() -> Iterator[Entry]:
+    measures = [("bytes", "sum"), ("bytes", "avg"), ("packets", "sum"), ("packets_dropped", "sum")]
+    for direction, (kind, agg) in product(DIRECTIONS, measures):
+        title = f"{direction} {kind} {agg}"
+        speed = irate(select(f"container_network_{direction}_{kind}_total", namespace=PRESENT))
+        for scope in ("namespaces", "pods"):
+            yield panel(scope, title, speed.by(*SCOPES[scope], agg=agg))
+        for scope, labels in WORKLOAD_SCOPES.items():
+            yield panel(scope, title, _owned(speed).by(*labels, agg=agg))
+    segments = [rate(f"node_netstat_{name}") for name in ("Tcp_OutSegs", "Tcp_RetransSegs", "TcpExt_TCPSynRetrans")]
+    yield panel("nodes", "retransmitted share", ratio(segments[1], segments[0]).by("instance"))
+    yield panel("nodes", "handshake share of retransmissions", ratio(segments[2], segments[1]).by("instance"))
+
+
+def _storage() -> Iterator[Entry]:
+    for (scope, labels), unit in product(SCOPES.items(), ("", "_bytes")):
+        counters = (f"container_fs_{way}{unit}_total" for way in ("reads", "writes"))
+        speeds = [rate(select(counter, container=PRESENT, device=DISKS)) for counter in counters]
+        yield from _each(scope, (speed.by(*labels) for speed in speeds))
+        yield panel(scope, f"reads and writes{unit}", combine(operator.add, *speeds).by(*labels))
+
+    size, free, inodes, inodes_used = (
+        latest(f"kubelet_volume_stats_{name}").by(*CLAIM, agg="max")
+        for name in ("capacity_bytes", "available_bytes", "inodes", "inodes_used")
+    )
+    yield from _each("volumes", (free, inodes_used))
+    yield panel("volumes", "used bytes", difference(size, free))
+    yield panel("volumes", "used percent", combine(lambda part, whole: 100 * _rest(part, whole), free, size))
+    yield panel("volumes", "free inodes", difference(inodes, inodes_used))
+    yield panel("volumes", "used inodes percent", percent(inodes_used, inodes))
+
+
+def _nodes() -> Iterator[Entry]:
+    n_cpus = latest(node("cpu_seconds_total", mode="idle")).without("cpu", "mode", agg="count")
+    unused = rate(node("cpu_seconds_total", mode=one_of(*UNUSED_MODES))).without("mode")
+    yield panel("nodes", "cpus", n_cpus)
+    yield panel("nodes", "cpu usage", combine(lambda idle, count: (1 - idle) / count, unused).looking_up(n_cpus))
+    yield from _each("nodes", (latest(node(f"load{minutes}")) for minutes in (1, 5, 15)))
+
+    def memory(*kinds: str) -> list[Term]:
+        return [latest(node(f"memory_{kind}_bytes")) for kind in kinds]
+
+    spare = memory("MemFree", "Buffers", "Cached")
+    yield from _each("nodes", spare)
+    yield panel("nodes", "memory used", combine(lambda whole, *parts: whole - sum(parts), *memory("MemTotal"), *spare))
+    in_use = combine(lambda part, whole: 100 * _rest(part, whole), *memory("MemAvailable", "MemTotal"))
+    yield panel("nodes", "memory used percent", in_use)
+
+    def mac_used(internal: Column, purgeable: Column, *fixed: Column) -> Column:
+        return internal - purgeable + sum(fixed)
+
+    total, *parts = memory("total", "internal", "purgeable", "wired", "compressed")
+    yield from _each("mac nodes", (total, *parts[2:]))
+    yield panel("mac nodes", "application memory", difference(*parts[:2]))
+    yield panel("mac nodes", "memory used", combine(mac_used, *parts))
+    in_use = combine(lambda whole, *used: divide(100 * mac_used(*used), whole), total, *parts)
+    yield panel("mac nodes", "memory used percent", in_use)
+
+    disk_figures = ("read_bytes", "written_bytes", "io_time_seconds")
+    yield from _each("nodes", (rate(node(f"disk_{figure}_total", device=DISKS)) for figure in disk_figures))
+    yield from _each("nodes", (space.by("instance", "mountpoint", agg="max") for space in _mounted()))
+    for direction in DIRECTIONS:
+        traffic = rate(node(f"network_{direction}_bytes_total", device=NOT_LOOPBACK))
+        yield panel("nodes", f"{direction} bits per second", scaled(traffic, 8))
+
+
+def _mounted() -> list[Term]:
+    """Free and total bytes of the mounted file systems."""
+    return [latest(node(f"filesystem_{name}_bytes", fstype=PRESENT, mountpoint=PRESENT)) for name in ("avail", "size")]
+
+
+def _saturation() -> Iterator[Entry]:
+    """Utilisation and saturation per node, and each node's part in its cluster's. Zeros are left out."""
+    ratios = [
+        "instance:node_load1_per_cpu:ratio",
+        "instance:node_memory_utilisation:ratio",
+        *(f"instance_device:node_disk_{kind}_seconds:rate5m" for kind in ("io_time", "io_time_weighted")),
+    ]
+    traffic = [f"instance:node_network_{way}_{kind}_excluding_lo:rate5m" for way in DIRECTIONS for kind in ("bytes", "drop")]
+    cpu, n_cpus = "instance:node_cpu_utilisation:rate5m", latest("instance:node_num_cpu:sum")
+    free, size = (space.without("fstype", "mountpoint", agg="max") for space in _mounted())
+
+    per_node = {name: name for name in (cpu, *ratios, *traffic, "instance:node_vmstat_pgmajfault:rate5m")}
+    per_node["disk space"] = combine(_rest, free, size)
+    shares = {name: combine(divide, name).looking_up(latest(name).by(agg="count")) for name in ratios}
+    shares[cpu] = combine(lambda used, own, whole: divide(used * own, whole), cpu, n_cpus).looking_up(n_cpus.by())
+    taken = combine(lambda left, own, whole: divide(own - left, whole), free, size)
+    shares["disk space"] = taken.looking_up(size.by()).without("device")
+    for dashboard, values in {"node saturation": per_node, "cluster saturation": shares}.items():
+        yield from (panel(dashboard, title, value).only("!=", 0) for title, value in values.items())
+
+
+def _api() -> Iterator[Entry]:
+    yield panel("apiserver", "availability", records.AVAILABILITY_RECORD)
+    overall = select(records.AVAILABILITY_RECORD, verb="all")
+    yield panel("apiserver", "error budget", combine(lambda availability: 100 * (availability - TARGET), overall))
+    requests = select(records.REQUEST_RATE_RECORD)
+    yield panel("apiserver", "requests", latest(requests).by("verb", "code"))
+    rates = (latest(part).by("verb", "resource") for part in (requests.where(code=SERVER_ERROR), requests))
+    yield panel("apiserver", "error share", ratio(*rates))
+    yield panel("apiserver", "duration p99", records.REQUEST_LATENCY_RECORD)
+
+
+def _components() -> Iterator[Entry]:
+    # Each component's own histograms, with the labels they are shown by besides the instance.
+    histograms = {
+        "kubelet": {
+            "kubelet_runtime_operations_duration": ("operation_type",),
+            "kubelet_cgroup_manager_duration": ("operation_type",),
+            "storage_operation_duration": ("operation_name", "volume_plugin"),
+            **{f"kubelet_pod_{stage}_duration": () for stage in ("start", "worker")},
+            **{f"kubelet_pleg_relist_{figure}": () for figure in ("duration", "interval")},
+        },
+        "kube-proxy": {f"kubeproxy_{work}_duration": () for work in ("sync_proxy_rules", "network_programming")},
+        "kube-scheduler": {
+            f"scheduler_{phase}_duration": ()
+            for phase in ("e2e_scheduling", "binding", "scheduling_algorithm", "volume_scheduling")
+        },
+    }
+    shared = {"workqueue_queue_duration": ("name",), "rest_client_request_duration": ("verb", "url")}
+    for job in CONTROL_PLANE_JOBS:
+        yield from _each(job, [latest(UP.where(job=job)).by(), rate(select("process_cpu_seconds_total", job=job))])
+        yield from _each(job, (latest(select(name, job=job)) for name in ("process_resident_memory_bytes", "go_goroutines")))
+        queues = (select(f"workqueue_{figure}", job=job) for figure in ("adds_total", "depth"))
+        yield from _each(job, (rate(queue).by("instance", "name") for queue in queues))
+        calls = rate(select("rest_client_requests_total", job=job, code=matches("[2-5]..")))
+        yield panel(job, "API calls", calls.deriving("code_class", "code", "(.)..").by("instance", "code_class"))
+        for name, labels in {**shared, **histograms.get(job, {})}.items():
+            yield from _histogram(job, select(f"{name}_seconds", job=job), ("instance", *labels))
+
+    for unit in ("pod", "container"):
+        counts = (latest(f"kubelet_running_{name}").by("instance") for name in (f"{unit}s", f"{unit}_count"))
+        yield panel("kubelet", f"running {unit}s", either(*counts))
+    kubelet_figures = [
+        latest("kubelet_node_name").by(),
+        latest("volume_manager_total_volumes").by("instance", "state"),
+        rate("kubelet_node_config_error").by("instance"),
+        rate("kubelet_runtime_operations_errors_total").by("instance", "operation_type"),
+        rate("storage_operation_errors_total").by("instance", "operation_name", "volume_plugin"),
+    ]
+    yield from _each("kubelet", kubelet_figures)
+
+
+def _consensus() -> Iterator[Entry]:
+    started, handled = (consensus(f"grpc_server_{stage}_total") for stage in ("started", "handled"))
+    links = product(("client_grpc", "peer"), ("received", "sent"))
+    figures = [
+        *(latest(consensus(f"etcd_server_{name}")).by("job") for name in ("has_leader", "proposals_pending")),
+        *(rate(consensus(f"etcd_server_proposals_{end}_total")).by("job") for end in ("failed", "committed", "applied")),
+        *(latest(consensus(name)) for name in ("etcd_mvcc_db_total_size_in_bytes", "process_resident_memory_bytes")),
+        *(rate(consensus(f"etcd_network_{link}_{way}_bytes_total")).by("job", "instance") for link, way in links),
+        rate(started.where(grpc_type="unary")).by("job"),
+        rate(handled.where(grpc_type="unary", grpc_code=SERVER_FAULTS)).by("job"),
+        over("changes", consensus("etcd_server_leader_changes_seen_total"), "1d"),
+    ]
+    yield from _each("consensus", figures)
+    streams = (latest(stage.where(grpc_type="bidi_stream")).by("job", "grpc_service") for stage in (started, handled))
+    yield panel("consensus", "open streams", difference(*streams))
+    for name in ("disk_wal_fsync_duration", "disk_backend_commit_duration", "network_peer_round_trip_time"):
+        yield from _histogram("consensus", consensus(f"etcd_{name}_seconds"), ("job", "instance"))
+
+
+def _name_servers() -> Iterator[Entry]:
+    # Per title: the older and the newer name of its counter, and the labels it is shown by.
+    renamed = {
+        "requests": ("request_count", "requests"),
+        "requests by protocol": ("request_count", "requests", "proto"),
+        "requests by zone": ("request_count", "requests", "zone"),
+        "requests by type": ("request_type_count", "requests", "type"),
+        "signed requests": ("request_do_count", "do_requests"),
+        "responses": ("response_rcode_count", "responses", "rcode"),
+    }
+    for title, (older, newer, *labels) in renamed.items():
+        rates = (rate(f"coredns_dns_{name}_total").by("instance", *labels) for name in (older, newer))
+        yield panel("name servers", title, either(*rates))
+    sizes = (latest(f"coredns_cache_{name}").by("instance", "type") for name in ("size", "entries"))
+    yield panel("name servers", "cache size", either(*sizes))
+    lookups = (rate(f"coredns_cache_{end}_total").by("instance", "type") for end in ("hits", "misses"))
+    yield from _each("name servers", lookups)
+    yield from _histogram("name servers", select("coredns_dns_request_duration_seconds"), ("instance",), QUANTILES)
+    for message in ("request", "response"):
+        yield from _histogram("name servers", select(f"coredns_dns_{message}_size_bytes"), ("instance", "proto"), QUANTILES)
+
+
+def _monitoring() -> Iterator[Entry]:
+    router, process = ("namespace", "service", "instance", "integration"), ("job", "instance")
+    counters = ("alerts_received", "alerts_invalid", "notifications", "notifications_failed")
+    yield from _each("alert routers", (rate(f"alertmanager_{name}_total").by(*router) for name in counters))
+    yield panel("alert routers", "alerts", latest("alertmanager_alerts").by(*router))
+    yield from _histogram("alert routers", select("alertmanager_notification_latency_seconds"), router, (0.99, 0.5))
+
+    gauges = (select("grafana_alerting_result_total", state="alerting"), "grafana_stat_totals_dashboard", "grafana_build_info")
+    requests = select("grafana_http_request_duration_seconds")
+    yield from _each("dashboard server", map(latest, gauges))
+    yield panel("dashboard server", "requests", irate(f"{requests.metric}_count", "1m").by(*process, "status_code"))
+    yield from _histogram("dashboard server", requests, process, (0.99, 0.5), "irate")
+
+    uptime = combine(lambda started: F.unix_seconds("eval_ts") - started, "process_start_time_seconds")
+    yield panel("collectors", "uptime", uptime.by(*process, agg="max"))
+    refusals = [f"exceeded_{limit}_limit" for limit in ("body_size", "sample")]
+    refusals += [f"sample_{fault}" for fault in ("duplicate_timestamp", "out_of_bounds", "out_of_order")]
+    figures = [
+        latest("prometheus_build_info").by(*process, "version", agg="count"),
+        latest("prometheus_sd_discovered_targets").by(*process),
+        *(rate(f"prometheus_target_scrapes_{refusal}_total", "1m").by("job") for refusal in refusals),
+        *(latest(f"prometheus_tsdb_head_{stock}") for stock in ("series", "chunks")),
+        rate("prometheus_tsdb_head_samples_appended_total"),
+        rate(select("prometheus_engine_query_duration_seconds_count", slice="inner_eval")),
+    ]
+    yield from _each("collectors", figures)
+    syncing = rate("prometheus_target_sync_length_seconds_sum").by(*process, "scrape_job")
+    yield panel("collectors", "target sync ms", scaled(syncing, 1000))
+    stages = latest(select("prometheus_engine_query_duration_seconds", quantile="0.9")).by(*process, "slice", agg="max")
+    yield panel("collectors", "query stage ms", scaled(stages, 1000))
+    intervals = (rate(f"prometheus_target_interval_length_seconds_{part}") for part in ("sum", "count"))
+    yield panel("collectors", "scrape interval ms", combine(lambda total, count: divide(1000 * total, count), *intervals))
+
+
+def _remote_write() -> Iterator[Entry]:
+    def beside(collector: Term, compute, *queue: Term) -> Formula:
+        return combine(compute, *queue).looking_up(collector.without(*monitoring.QUEUE_LABELS, agg="max"))
+
+    def unsent(*rates: Column) -> Column:
+        return rates[4] - F.coalesce(*rates[:2]) - F.coalesce(*rates[2:4])
+
+    sent, ingested, stem = monitoring.SENT_UP_TO, monitoring.INGESTED_UP_TO, "prometheus_remote_storage"
+    handled = map(rate, remote_samples("succeeded") + remote_samples("dropped"))
+    values = {
+        "lag": beside(latest(ingested), lambda queue, newest: newest - queue, latest(sent).having("!=", 0)),
+        "slip rate": beside(rate(ingested), lambda queue, newest: F.greatest(newest - queue, F.lit(0.0)), rate(sent)),
+        "backlog growth": beside(rate(f"{stem}_samples_in_total"), unsent, *handled),
+        "pending samples": either(f"{stem}_pending_samples", f"{stem}_samples_pending"),
+        **{f"{end} samples": either(*map(rate, remote_samples(end))) for end in ("dropped", "failed", "retried")},
+    }
+    yield from (panel("remote write", title, value) for title, value in values.items())
+    gauges = [f"{stem}_{name}" for name in ("shards", "shards_max", "shards_min", "shards_desired", "shard_capacity")]
+    gauges += ["prometheus_tsdb_wal_segment_current", "prometheus_wal_watcher_current_segment"]
+    yield from _each("remote write", [*map(latest, gauges), rate(f"{stem}_enqueue_retries_total")])
+
+
+def _runtime() -> Iterator[Entry]:
+    pools = ["sys", *(f"{pool}_sys" for pool in ("stack", "mspan", "mcache", "buck_hash", "gc")), "next_gc"]
+    pools += [f"heap_{part}" for part in ("sys", "inuse", "alloc", "idle", "released")]
+    gauges = [*(f"go_memstats_{pool}_bytes" for pool in pools), "go_goroutines", "go_gc_duration_seconds"]
+    means = [*map(latest, gauges), rate("go_memstats_alloc_bytes_total")]
+    yield from _each("runtime", (term.by("job", "quantile", agg="avg") for term in means))
+    yield from _each("runtime", [rate("go_memstats_mallocs_total")])
+    live = difference("go_memstats_mallocs_total", "go_memstats_frees_total")
+    yield panel("runtime", "live objects", live.by("job", agg="avg"))
+
+
+def _hit_percent(hits: Column, misses: Column) -> Column:
+    return share_of_both(hits, misses) * 100
+
+
+def _brokers() -> Iterator[Entry]:
+    cache = [f"{end}_{unit}" for end in ("hits", "misses") for unit in ("rate", "throughput")] + ["used_size", "evictions"]
+    for dashboard, labels in {"broker fleet": (), "brokers": (BROKER_POD,)}.items():
+        yield from _each(dashboard, (latest(f"pulsar_ml_cache_{figure}").by(*labels) for figure in cache))
+        lookups = (latest(end).by(*labels) for end in (CACHE_HITS, CACHE_MISSES))
+        yield panel(dashboard, "cache hit percent", combine(_hit_percent, *lookups))
+        for messages in (RATE_IN, RATE_OUT):
+            yield panel(dashboard, messages.metric, formula(latest(messages).by(*labels, "topic", agg="avg")).by(*labels))
+    clients = (select(f"pulsar_{role}_count", job="broker") for role in ("producers", "consumers"))
+    yield from _each("brokers", (latest(count).by(BROKER_POD) for count in clients))
+    sockets = select("container_sockets", container=matches(".*(proxy|broker|bookkeeper.*|zookeeper.*)"))
+    yield panel("brokers", "sockets", sockets.where(container=mismatches("kube-proxy.*")))
+
+    offloaded = "pulsar_storage_offloaded_size"
+    yield panel("offloading", "bytes", latest(offloaded).by())
+    yield panel("offloading", "bytes by namespace", latest(offloaded).by("namespace"))
+    yield panel("offloading", "pace by topic", scaled(rate(offloaded), 1 / 300)).only(">", 0)
+    yield panel("offloading", "pace", scaled(rate(offloaded).by(), 1 / 300))
+
+    lookups = product(("", "rejected_"), ("lookup", "partitions_metadata", "get_topics_of_namespace"))
+    proxy_figures = [
+        latest("pulsar_proxy_active_connections"),
+        *(rate(f"pulsar_proxy_{kind}_connections", "30s") for kind in ("new", "rejected")),
+        *(rate(f"pulsar_proxy_{end}{kind}_requests", "1m") for end, kind in lookups),
+        *(rate(counter, "1m") for counter in ("pulsar_proxy_binary_ops", "jetty_requests_total")),
+    ]
+    yield from _each("proxies", (term.by("instance") for term in proxy_figures))
+    bridged = ("new_connections", "in_messages_total", "in_bytes", "out_bytes")
+    yield from _each("proxies", (rate(f"pulsar_proxy_rabbitmq_{counter}", "1m") for counter in bridged))
+    yield from _each("proxies", [latest("pulsar_proxy_rabbitmq_active_connections")])
+
+    probes = [f"{path}_latency_ms" for path in ("pubsub", "websocket", "func_topic")] + ["tenant_size"]
+    probes += [f"k8s_{part}_offline_counter" for part in ("bookkeeper", "broker", "zookeeper", "proxy")]
+    yield from _each("broker probes", (latest(f"pulsar_{probe}") for probe in probes))
+    yield panel("broker probes", "most tenants", latest("pulsar_tenant_size").by(agg="max"))
+    yield panel("broker probes", "uptime", scaled(latest("pulsar_monitor_counter").by(), 1 / 7200))
+
+
+def _ledger_stores() -> Iterator[Entry]:
+    server, pool = "bookkeeper_server", "bookkeeper_server_BookieReadThreadPool"
+    compaction = ("RECLAIMED_COMPACTION_SPACE_BYTES", "RECLAIMED_DELETION_SPACE_BYTES", "MAJOR_COMPACTION_COUNT")
+    hits, misses = (irate(f"bookie_read_cache_{end}_count", "1m").by(BROKER_POD) for end in ("hits", "misses"))
+    reads = select(f"{server}_READ_ENTRY_REQUEST_count")
+    work = (reads, f"{server}_READ_ENTRY_count", "bookie_READ_BYTES", "bookie_read_entry_sum", f"{pool}_task_execution_sum")
+    figures = [
+        *(rate(f"bookie_{counter}") for counter in compaction),
+        *(latest(f"bookie_{stock}_COUNT") for stock in ("ACTIVE_ENTRY_LOG", "ACTIVE_LEDGER", "DELETED_LEDGER")),
+        *(irate(counter, "1m").by(BROKER_POD) for counter in work),
+        *(latest(f"{pool}_queue_{thread}").by(BROKER_POD) for thread in range(8)),
+        latest(select(f"{pool}_task_queued", success="true", quantile="0.99")).by(BROKER_POD),
+        irate("bookie_read_cache_size", "1m"),
+        hits,
+        misses,
+    ]
+    yield from _each("ledger stores", figures)
+    yield panel("ledger stores", "failed reads", irate(reads.where(success="false"), "1m").by(BROKER_POD))
+    yield panel("ledger stores", "misses per hundred hits", percent(misses, hits))
+    counters = ("readahead_batch_count_count", "readahead_batch_count_sum", "read_entry_count")
+    rates = (rate(f"bookie_{counter}", "1m").by(BROKER_POD) for counter in counters)
+    fetched = combine(lambda batches, ahead, asked: divide(batches + ahead, asked), *rates)
+    yield panel("ledger stores", "read amplification", fetched)

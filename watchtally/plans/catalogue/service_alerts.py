@@ -1,0 +1,336 @@
+"""The standard alerts on what runs in a cluster: monitoring, storage, message brokers and the office service.
+
+Alert names, limits, holds and severities are the ones that routes and runbooks are written for.
+"""
+
+from __future__ import annotations
+
+import operator
+from collections.abc import Iterator
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from watchtally.functions.numbers import compare, divide
+from watchtally.functions.selectors import PRESENT, matches, mismatches, select
+from watchtally.plans.capacity.volumes import AVAILABLE, CAPACITY, CLAIM, USED, WATCHED_PROVISIONERS
+from watchtally.plans.catalogue.cluster_alerts import share_of_both
+from watchtally.plans.catalogue.entries import (
+    CRITICAL,
+    INFO,
+    WARNING,
+    Entry,
+    ahead,
+    alert,
+    combine,
+    difference,
+    formula,
+    helper,
+    increase,
+    latest,
+    over,
+    percent,
+    rate,
+    ratio,
+    scaled,
+)
+from watchtally.plans.catalogue.records import state
+from watchtally.plans.health import monitoring, storage
+from watchtally.plans.health.nodes import DIRECTIONS, NOT_LOOPBACK
+from watchtally.plans.health.services import OPEN_DOCUMENTS
+from watchtally.plans.health.targets import UP
+
+# The notification channels whose failure is critical.
+CRITICAL_INTEGRATIONS = ".*"
+
+# Counters of the collector that must not grow: alert, counter, window, hold, severity.
+_COLLECTOR_FAULTS = (
+    ("TSDBReloadsFailing", "tsdb_reloads_failures", "3h", "4h", WARNING),
+    ("TSDBCompactionsFailing", "tsdb_compactions_failed", "3h", "4h", WARNING),
+    ("DuplicateTimestamps", "target_scrapes_sample_duplicate_timestamp", "5m", "10m", WARNING),
+    ("OutOfOrderTimestamps", "target_scrapes_sample_out_of_order", "5m", "10m", WARNING),
+    ("RuleFailures", "rule_evaluation_failures", "5m", "15m", CRITICAL),
+    ("MissingRuleEvaluations", "rule_group_iterations_missed", "5m", "15m", WARNING),
+    ("TargetLimitHit", "target_scrape_pool_exceeded_target_limit", "5m", "15m", WARNING),
+    ("LabelLimitHit", "target_scrape_pool_exceeded_label_limits", "5m", "15m", WARNING),
+    ("ScrapeBodySizeLimitHit", "target_scrapes_exceeded_body_size_limit", "5m", "15m", WARNING),
+    ("ScrapeSampleLimitHit", "target_scrapes_exceeded_sample_limit", "5m", "15m", WARNING),
+    ("TargetSyncFailure", "target_sync_failed", "30m", "5m", CRITICAL),
+)
+
+# The storage cluster's own health flags: alert, flag, hold, severity.
+_STORAGE_FLAGS = (
+    ("MonDiskspaceCritical", "MON_DISK_CRIT", "1m", CRITICAL),
+    ("MonDiskspaceLow", "MON_DISK_LOW", "5m", WARNING),
+    ("MonClockSkew", "MON_CLOCK_SKEW", "1m", WARNING),
+    ("OSDHostDown", "OSD_HOST_DOWN", "5m", WARNING),
+    ("OSDDown", "OSD_DOWN", "5m", WARNING),
+    ("OSDNearFull", "OSD_NEARFULL", "5m", WARNING),
+    ("OSDFull", "OSD_FULL", "1m", CRITICAL),
+    ("OSDBackfillFull", "OSD_BACKFILLFULL", "1m", WARNING),
+    ("OSDTooManyRepairs", "OSD_TOO_MANY_REPAIRS", "30s", WARNING),
+    ("OSDTimeoutsPublicNetwork", "OSD_SLOW_PING_TIME_FRONT", "1m", WARNING),
+    ("OSDTimeoutsClusterNetwork", "OSD_SLOW_PING_TIME_BACK", "1m", WARNING),
+    ("OSDInternalDiskSizeMismatch", "BLUESTORE_DISK_SIZE_MISMATCH", "1m", WARNING),
+    ("DeviceFailurePredicted", "DEVICE_HEALTH", "1m", WARNING),
+    ("DeviceFailurePredictionTooHigh", "DEVICE_HEALTH_TOOMANY", "1m", CRITICAL),
+    ("DeviceFailureRelocationIncomplete", "DEVICE_HEALTH_IN_USE", "1m", WARNING),
+    ("OSDReadErrors", "BLUESTORE_SPURIOUS_READ_ERRORS", "30s", WARNING),
+    ("FilesystemDamaged", "MDS_DAMAGE", "1m", CRITICAL),
+    ("FilesystemOffline", "MDS_ALL_DOWN", "1m", CRITICAL),
+    ("FilesystemDegraded", "FS_DEGRADED", "1m", CRITICAL),
+    ("FilesystemMDSRanksLow", "MDS_UP_LESS_THAN_MAX", "1m", WARNING),
+    ("FilesystemInsufficientStandby", "MDS_INSUFFICIENT_STANDBY", "1m", WARNING),
+    ("FilesystemFailureNoStandby", "FS_WITH_FAILED_MDS", "1m", CRITICAL),
+    ("FilesystemReadOnly", "MDS_HEALTH_READ_ONLY", "1m", CRITICAL),
+    ("MgrModuleCrash", "RECENT_MGR_MODULE_CRASH", "5m", CRITICAL),
+    ("PGsDamaged", "PG_DAMAGED|OSD_SCRUB_ERRORS", "5m", CRITICAL),
+    ("PGRecoveryAtRisk", "PG_RECOVERY_FULL", "1m", CRITICAL),
+    ("PGBackfillAtRisk", "PG_BACKFILL_FULL", "1m", CRITICAL),
+    ("PGNotScrubbed", "PG_NOT_SCRUBBED", "5m", WARNING),
+    ("PGsHighPerOSD", "TOO_MANY_PGS", "1m", WARNING),
+    ("PGNotDeepScrubbed", "PG_NOT_DEEP_SCRUBBED", "5m", WARNING),
+    ("PoolBackfillFull", "POOL_BACKFILLFULL", "0s", WARNING),
+    ("PoolFull", "POOL_FULL", "1m", CRITICAL),
+    ("PoolNearFull", "POOL_NEAR_FULL", "5m", WARNING),
+    ("DaemonCrash", "RECENT_CRASH", "1m", CRITICAL),
+)
+
+# Broker gauges and their limits: alert, metric, comparison, limit, severity.
+_BROKER_LIMITS = (
+    ("unacked-message-high", "pulsar_subscription_unacked_messages", ">", 100, CRITICAL),
+    ("subscription-blocked-on-unacked-messages", "pulsar_subscription_blocked_on_unacked_messages", ">", 1, CRITICAL),
+    ("zookeeper-write-latency-high", "zookeeper_server_requests_latency_ms", ">", 500, WARNING),
+    ("bookkeeper-add-latency-high", "bookkeeper_server_ADD_ENTRY_REQUEST", ">", 1500, WARNING),
+    ("bookkeeper-read-latency-high", "bookkeeper_server_READ_ENTRY_REQUEST", ">", 1000, WARNING),
+    ("bookkeeper-bookie-readonly", "bookie_SERVER_STATUS", "==", 0, WARNING),
+    ("producers-high", "pulsar_producers_count", ">", 500, WARNING),
+    ("consumers-high", "pulsar_consumers_count", ">", 500, WARNING),
+    ("in-rate-high", "pulsar_rate_in", ">", 5000, WARNING),
+    ("out-rate-high", "pulsar_rate_out", ">", 5000, WARNING),
+)
+
+
+def service_alerts() -> list[Entry]:
+    subjects = (_routers, _collectors, _operators, _shards, _storage, _storage_nodes, _brokers, _office)
+    return [entry for subject in subjects for entry in subject()]
+
+
+def _routers() -> Iterator[Entry]:
+    service = ("namespace", "service")
+    reloaded = over("max", "alertmanager_config_last_reload_successful")
+    yield alert("AlertmanagerFailedReload", reloaded, "==", 0, "10m", CRITICAL)
+    peers = over("max", "alertmanager_cluster_members")
+    unseen = combine(operator.sub, peers).looking_up(peers.by(*service, agg="count"))
+    yield alert("AlertmanagerMembersInconsistent", unseen, "<", 0, "15m", CRITICAL)
+    spread = latest("alertmanager_config_hash").by(*service, agg="variance")
+    yield alert("AlertmanagerConfigInconsistent", spread, "!=", 0, "20m", CRITICAL)
+
+    sent = [select(f"alertmanager_notifications_{kind}total") for kind in ("failed_", "")]
+    yield alert("AlertmanagerFailedToSendAlerts", ratio(*map(rate, sent)), ">", 0.01, "5m")
+    for severity, test in {CRITICAL: matches, WARNING: mismatches}.items():
+        failing = ratio(*(rate(counter.where(integration=test(CRITICAL_INTEGRATIONS))) for counter in sent))
+        best_member = failing.by(*service, "integration", agg="min")
+        yield alert("AlertmanagerClusterFailedToSendAlerts", best_member, ">", 0.01, "5m", severity)
+
+    up = UP.where(job="alertmanager")
+    restarts = over("changes", select("process_start_time_seconds", job="alertmanager"), "10m")
+    for trouble, troubled in {"Down": over("avg", up).having("<", 0.5), "Crashlooping": restarts.having(">", 4)}.items():
+        share = ratio(*(members.by(*service, agg="count") for members in (troubled, latest(up))))
+        yield alert(f"AlertmanagerCluster{trouble}", share, ">=", 0.5, "5m", CRITICAL)
+
+
+def remote_samples(outcome: str) -> list[str]:
+    """The older and the newer name of the counter of remotely written samples with an outcome."""
+    newer = "samples" if outcome == "succeeded" else f"samples_{outcome}"
+    return [f"prometheus_remote_storage_{name}_total" for name in (f"{outcome}_samples", newer)]
+
+
+def _collectors() -> Iterator[Entry]:
+    for name, counter, window, hold, severity in _COLLECTOR_FAULTS:
+        yield alert(f"Prometheus{name}", increase(f"prometheus_{counter}_total", window), ">", 0, hold, severity)
+    reloaded = over("max", "prometheus_config_last_reload_successful")
+    yield alert("PrometheusBadConfig", reloaded, "==", 0, "10m", CRITICAL)
+    load = ratio(over("avg", "prometheus_engine_queries"), over("max", "prometheus_engine_queries_concurrent_max"))
+    yield alert("PrometheusHighQueryLoad", load, ">", 0.8, "15m")
+
+    appended = combine(
+        lambda per_second, *duties: F.when(F.greatest(*duties) > 0, per_second),
+        rate("prometheus_tsdb_head_samples_appended_total"),
+        latest("prometheus_target_metadata_cache_entries").without("scrape_job"),
+        latest("prometheus_rule_group_rules").without("rule_group"),
+    )
+    yield alert("PrometheusNotIngestingSamples", appended, "<=", 0, "10m")
+
+    notifying = "prometheus_notifications"
+    overflow = difference(ahead(f"{notifying}_queue_length", "5m", "30m"), over("min", f"{notifying}_queue_capacity"))
+    yield alert("PrometheusNotificationQueueRunningFull", overflow, ">", 0, "15m")
+    routers = over("max", f"{notifying}_alertmanagers_discovered")
+    yield alert("PrometheusNotConnectedToAlertmanagers", routers, "<", 1, "10m")
+    sent = [select(f"{notifying}_{kind}_total") for kind in ("errors", "sent")]
+    yield alert("PrometheusErrorSendingAlertsToSomeAlertmanagers", percent(*map(rate, sent)), ">", 1, "15m")
+    best = percent(*(rate(counter.where(alertmanager=PRESENT)) for counter in sent)).without("alertmanager", agg="min")
+    yield alert("PrometheusErrorSendingAlertsToAnyAlertmanager", best, ">", 3, "15m", CRITICAL)
+
+    outcomes = map(rate, remote_samples("failed") + remote_samples("succeeded"))
+    lost = combine(lambda *rates: 100 * share_of_both(F.coalesce(*rates[:2]), F.coalesce(*rates[2:])), *outcomes)
+    yield alert("PrometheusRemoteStorageFailures", lost, ">", 1, "15m", CRITICAL)
+    ingested = over("max", monitoring.INGESTED_UP_TO).without(*monitoring.QUEUE_LABELS, agg="max")
+    lag = combine(lambda queue, collector: collector - queue, over("max", monitoring.SENT_UP_TO)).looking_up(ingested)
+    yield alert("PrometheusRemoteWriteBehind", lag, ">", 120, "15m", CRITICAL)
+    shards = (over("max", f"prometheus_remote_storage_shards_{figure}") for figure in ("desired", "max"))
+    yield alert("PrometheusRemoteWriteDesiredShards", difference(*shards), ">", 0, "15m")
+
+
+def _operators() -> Iterator[Entry]:
+    stem, controller = "prometheus_operator", ("controller", "namespace")
+    # Per operation: the counter of its failures, the window, the share that may fail, and the hold.
+    for operation, failures, window, limit, hold in (
+        ("list", "operations_failed", "10m", 0.4, "15m"),
+        ("watch", "operations_failed", "5m", 0.4, "15m"),
+        ("reconcile", "errors", "5m", 0.1, "10m"),
+    ):
+        rates = (rate(f"{stem}_{operation}_{kind}_total", window).by(*controller) for kind in (failures, "operations"))
+        yield alert(f"PrometheusOperator{operation.title()}Errors", ratio(*rates), ">", limit, hold)
+    yield alert("PrometheusOperatorSyncFailed", over("min", select(f"{stem}_syncs", status="failed")), ">", 0, "10m")
+    lookups = rate(f"{stem}_node_address_lookup_errors_total")
+    yield alert("PrometheusOperatorNodeLookupErrors", lookups, ">", 0.1, "10m")
+    yield alert("PrometheusOperatorNotReady", over("max", f"{stem}_ready").by(*controller, agg="min"), "==", 0, "5m")
+    rejected = over("min", select(f"{stem}_managed_resources", state="rejected"))
+    yield alert("PrometheusOperatorRejectedResources", rejected, ">", 0, "5m")
+    reloaded = over("max", select("reloader_last_reload_successful", namespace=PRESENT))
+    yield alert("ConfigReloaderSidecarErrors", reloaded, "==", 0, "10m")
+
+
+def _shards() -> Iterator[Entry]:
+    for operation in ("list", "watch"):
+        calls = state(f"state_metrics_{operation}_total")
+        failing = ratio(rate(calls.where(result="error")).by(), rate(calls).by())
+        yield alert(f"KubeStateMetrics{operation.title()}Errors", failing, ">", 0.01, "15m", CRITICAL)
+    totals = latest(monitoring.TOTAL_SHARDS)
+    yield alert("KubeStateMetricsShardingMismatch", totals.by(agg="variance"), "!=", 0, "15m", CRITICAL)
+    ordinals = latest(monitoring.SHARD_ORDINAL).by("shard_ordinal", agg="max")
+    yield (running := helper("shards:running_mask", combine(lambda ordinal: F.pow(2.0, ordinal), ordinals).by()))
+    missing = combine(lambda total, mask: F.pow(2.0, total) - 1 - mask, totals.by(agg="max"), running.name)
+    yield alert("KubeStateMetricsShardsMissing", missing, "!=", 0, "15m", CRITICAL)
+
+
+def _storage() -> Iterator[Entry]:
+    flags = storage.HEALTH_FLAG
+    for name, flag, hold, severity in _STORAGE_FLAGS:
+        yield alert(f"Ceph{name}", flags.where(name=matches(flag)), ">", 0, hold, severity)
+    yield alert("CephHealthError", "ceph_health_status", "==", 2, "5m", CRITICAL)
+    yield alert("CephHealthWarning", "ceph_health_status", "==", 1, "15m")
+    yield alert("CephMgrPrometheusModuleInactive", UP.where(job="ceph"), "==", 0, "1m", CRITICAL)
+    yield alert("CephSlowOps", "ceph_healthcheck_slow_ops", ">", 0, "30s")
+    yield alert("CephDaemonSlowOps", select("ceph_daemon_health_metrics", type="SLOW_OPS"), ">", 0, "30s")
+
+    monitors, votes, daemons, known = (
+        latest(members).by(agg="count")
+        for members in (storage.MONITOR_INFO, storage.IN_QUORUM, storage.DAEMON_UP, storage.DAEMON_INFO)
+    )
+    monitor_down, daemon_down, unfound = (
+        latest(flags.where(name=flag)).by(agg="max") for flag in ("MON_DOWN", "OSD_DOWN", "OBJECT_UNFOUND")
+    )
+
+    def spare_votes(raised: Column, n_in: Column, n_monitors: Column) -> Column:
+        return F.when(raised == 1, n_in - F.floor(n_monitors / 2) - 1)
+
+    def bearable_losses(n_out: Column, n_monitors: Column) -> Column:
+        return F.when(n_out <= F.ceil(n_monitors / 2) + 1, n_out)
+
+    spare = combine(spare_votes, monitor_down, votes.having("==", 1), monitors)
+    yield alert("CephMonDownQuorumAtRisk", spare, "==", 0, "30s", CRITICAL)
+    yield alert("CephMonDown", combine(bearable_losses, votes.having("==", 0), monitors), ">", 0, "30s")
+    yield alert("CephOSDDownHigh", percent(daemons.having("==", 0), daemons), ">=", 10, "5m", CRITICAL)
+    lost = combine(lambda flag, n_up, n_known: F.when(n_up == n_known, flag), unfound, daemons.having("==", 1), known)
+    yield alert("CephObjectMissing", lost, "==", 1, "30s", CRITICAL)
+    blocked = combine(lambda flag, excuse: F.when(excuse == 0, flag), flags.where(name="PG_AVAILABILITY"))
+    yield alert("CephPGUnavilableBlockingIO", blocked.looking_up(daemon_down), "==", 1, "1m", CRITICAL)
+
+    hosts = latest(storage.DAEMON_INFO).by(storage.DAEMON, "hostname", agg="max")
+    yield alert("CephOSDFlapping", scaled(rate(storage.DAEMON_UP), 60).labelled_by(hosts, storage.DAEMON), ">", 1)
+    groups = latest(storage.PLACEMENT_GROUPS).having(">", 0)
+    off_mean = combine(lambda own, mean: divide(F.abs(own - mean), mean), groups).looking_up(groups.by("job", agg="avg"))
+    yield (imbalance := helper("storage:imbalance", off_mean))
+    yield alert("CephPGImbalance", formula(imbalance.name).labelled_by(hosts, storage.DAEMON), ">", 0.3, "5m")
+    for name, sound, hold, severity in (("Inactive", "active", "5m", CRITICAL), ("Unclean", "clean", "15m", WARNING)):
+        unsound = difference("ceph_pg_total", f"ceph_pg_{sound}")
+        pools = unsound.labelled_by(latest("ceph_pool_metadata"), "pool_id", "instance")
+        yield alert(f"CephPGs{name}", pools, ">", 0, hold, severity)
+
+    classes = latest(select("kube_storageclass_info", provisioner=matches(WATCHED_PROVISIONERS)))
+    claims = formula(latest("kube_persistentvolumeclaim_info").by(*CLAIM, "storageclass"))
+    yield (served := helper("storage:claims", claims.labelled_by(classes.by("storageclass", "provisioner"), "storageclass")))
+    used = ratio(USED, CAPACITY).labelled_by(latest(served.name), *CLAIM)
+    yield alert("PersistentVolumeUsageNearFull", used, ">", 0.75, "5s")
+    yield alert("PersistentVolumeUsageCritical", used, ">", 0.85, "5s", CRITICAL)
+
+
+def _storage_nodes() -> Iterator[Entry]:
+    root = (select(f"node_filesystem_{name}_bytes", mountpoint="/") for name in ("avail", "size"))
+    yield alert("CephNodeRootFilesystemFull", percent(*root), "<", 5, "5m", CRITICAL)
+    free_later = formula(ahead(select("node_filesystem_free_bytes", device=matches("/.*")), "2d", "5d"))
+    names = latest("node_uname_info").by("instance", "nodename", agg="max")
+    yield alert("CephNodeDiskspaceWarning", free_later.labelled_by(names, "instance"), "<", 0)
+    yield alert("CephNodeNetworkBondDegraded", difference("node_bonding_slaves", "node_bonding_active"), "!=", 0)
+
+    def losses(share_limit: float, joined_by):
+        def per_second(lost_in: Column, lost_out: Column, packets_in: Column, packets_out: Column) -> Column:
+            lost = lost_in + lost_out
+            return F.when(joined_by(compare(divide(lost, packets_in + packets_out), ">=", share_limit), lost >= 10), lost)
+
+        return per_second
+
+    for name, lost_kind, test in (("Drops", "drop", (0.005, operator.and_)), ("Errors", "errs", (0.0001, operator.or_))):
+        counters = (f"node_network_{way}_{kind}_total" for kind in (lost_kind, "packets") for way in DIRECTIONS)
+        rates = (rate(select(counter, device=NOT_LOOPBACK), "1m") for counter in counters)
+        yield alert(f"CephNodeNetworkPacket{name}", combine(losses(*test), *rates), ">", 0)
+
+    def if_extreme(size: Column, least: Column, greatest: Column, median: Column) -> Column:
+        return F.when(size.isin(least, greatest), size - median)
+
+    links = select("node_network_up", device=NOT_LOOPBACK)
+    sizes = helper("device:mtu", combine(lambda size, up: F.when(up > 0, size), "node_network_mtu_bytes", links))
+    figures = [
+        helper(
+            f"device:mtu:{agg}",
+            combine(lambda _, shared: shared, sizes.name).looking_up(latest(sizes.name).by("device", agg=agg)),
+        )
+        for agg in ("min", "max", "median")
+    ]
+    yield from (sizes, *figures)
+    yield alert("CephNodeInconsistentMTU", combine(if_extreme, sizes.name, *(entry.name for entry in figures)), "!=", 0)
+
+
+def _brokers() -> Iterator[Entry]:
+    for name, metric, comparison, limit, severity in _BROKER_LIMITS:
+        yield alert(name, metric, comparison, limit, "1m", severity)
+    free = ratio(AVAILABLE.where(job="kubelet"), CAPACITY.where(job="kubelet"))
+    yield alert("KubePersistentVolumeFillingUp", free, "<", 0.1, "1m", CRITICAL)
+
+
+def _office() -> Iterator[Entry]:
+    documents, viewers = latest("kit_assigned_count"), latest("document_active_views_active_count_total")
+    readers = formula("doc_views_active").labelled_by(latest(OPEN_DOCUMENTS), "namespace", "pod", "instance", "pid")
+    # What is measured, and the limits for critical, warning and info.
+    graded = {
+        "Open Docs by Pod": (documents, 10, 8, 5),
+        "Open Docs by Namespace": (documents.without("instance", "pod"), 500, 200, 50),
+        "Viewers by Pod": (viewers, 100, 80, 60),
+        "Viewers by Document": (readers, 50, 40, 30),
+        "Viewers by Namespace": (viewers.without("instance", "pod"), 15000, 12000, 5000),
+        "Error StorageConnection": (increase("error_storage_connection", "1m"), 50, 2, 0),
+        "Error ServiceUnavailable": (increase("error_service_unavailable", "1m"), 50, 2, 0),
+    }
+    for title, (value, *limits) in graded.items():
+        for severity, limit in zip((CRITICAL, WARNING, INFO), limits):
+            yield alert(f"Office {title}", value, ">", limit, "0s" if title.startswith("Error") else "1m", severity)
+    for error in ("storage_space_low", "bad_request", "bad_argument", "unauthorized_request", "parse_error"):
+        yield alert(f"Office Error {error.title().replace('_', '')}", increase(f"error_{error}", "1m"), ">", 0)
+    yield alert("Office NoProcess", "coolwsd_count", "<", 1, "1m", CRITICAL)
+
+    copies, name = latest(OPEN_DOCUMENTS), "Office DocumentsOpenSimultaneously"
+    yield alert(name, copies.by("key", "namespace", "filename", "host", agg="count"), ">", 1)
+    doubled = combine(lambda own, n_open: F.when(own > 1, 100 / n_open), copies.by("key", "namespace", agg="count"))
+    yield alert(name, doubled.looking_up(copies.by("namespace", agg="count")).by("namespace"), ">", 0, severity=CRITICAL)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtally.functions.json_text import json_list, json_object
-from watchtally.functions.labels import SERIES, label_json, overlay_labels, with_label_text
+from watchtally.functions.labels import SERIES, labels_with, with_label_text
 from watchtally.functions.selectors import MATCHER_TYPE, Matcher, Selector
 from watchtally.operators.instants import AT
 from watchtally.operators.tabulate import stack
@@ -54,11 +54,10 @@ def evaluate_rules(samples: DataFrame, rules: Sequence[RecordRule]) -> DataFrame
     """One row per rule, instant, cluster and group, with the rule's own labels added to the group's."""
     rows = ({"term": rule.rule_id, "record_name": rule.record_name, "added": rule.add_labels} for rule in rules)
     names = config_frame(samples.sparkSession, rows, "term bigint, record_name string, added map<string,string>")
-    extended = label_json(overlay_labels(json_object("labels"), F.col("added")))
     return (
         evaluate_terms(samples, {rule.rule_id: rule.term for rule in rules})
         .join(names, "term")
-        .withColumn("labels", F.when(F.size("added") > 0, extended).otherwise(F.col("labels")))
+        .withColumn("labels", labels_with(F.col("added")))
         .select(F.col("term").alias("rule_id"), "record_name", *AT, "labels", "value")
     )
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,8 +14,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next stage one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Unlike the default encoding, this one has statistics that time filters can skip by.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -25,3 +24,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def tuned_for_files(spark: SparkSession) -> Iterator[None]:
+    """Within the block, use settings that suit tables of many folders, unless the session has its own."""
+    settings = {
+        # Unlike the default encoding, this one has statistics that time filters can skip by.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Opening a file takes the same time whatever its size, so even a small write should use every core.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        # One listing task per core, not one per folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    applied = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in applied:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)

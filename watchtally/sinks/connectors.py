@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -18,5 +20,10 @@ class Connector:
     format: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def from_file(cls, path: str) -> Connector:
+        """From a JSON object with ``format`` and ``options``, which keeps secrets off the command line."""
+        return cls(**json.loads(Path(path).read_text(encoding="utf-8")))
+
     def append(self, rows: DataFrame) -> None:
         rows.write.format(self.format).options(**self.options).mode("append").save()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from watchtally.functions.selectors import all_of
+from watchtally.session import tuned_for_files
 from watchtally.sinks.folders import find, literal_path, materialize
 
 LOAD = "load"
@@ -41,7 +42,8 @@ class Table:
         if not folders:
             return self.spark.createDataFrame([], numbered).limit(0)
         reader = self.spark.read.schema(numbered).option("basePath", self.path)
-        return reader.parquet(*map(literal_path, folders)).select(*numbered.names)
+        with tuned_for_files(self.spark):
+            return reader.parquet(*map(literal_path, folders)).select(*numbered.names)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Write one load, all or nothing, and return its rows as read back."""
@@ -52,7 +54,8 @@ class Table:
             # Few files per folder, while a folder with a large share of the rows is split over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*self.partition_by).parquet(folder)
+        with tuned_for_files(rows.sparkSession):
+            writer.partitionBy(*self.partition_by).parquet(folder)
         return self.read_loads([folder]).drop(LOAD)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
