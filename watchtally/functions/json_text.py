@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def json_object(text: Column | str) -> Column:
     return F.coalesce(F.from_json(text, STRING_MAP, _STRICT), F.create_map().cast(STRING_MAP))
 
 
+def constant(value: object, data_type: str) -> Column:
+    """Nested Python lists and dicts as one literal. Spark decodes it once, while it plans."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def json_list(text: Column, element_type: str) -> Column:
     """A JSON list as an array of ``element_type``; null text stays null."""
     list_type = f"array<{element_type}>"

@@ -64,7 +64,8 @@ def label_text(label_map: Column | str = LABEL_MAP) -> Column:
 
 def label_json(label_map: Column | str = LABEL_MAP) -> Column:
     """The non-empty labels in the form of the ``labels`` column. Unlike ``label_text`` it is unambiguous."""
-    return F.to_json(F.map_from_entries(_sorted_entries(label_map)))
+    # Never null; saying so keeps a join on it from computing it once more just to filter out nulls.
+    return F.coalesce(F.to_json(F.map_from_entries(_sorted_entries(label_map))), F.lit("{}"))
 
 
 def group_labels(without: Sequence[str]) -> Column:

@@ -28,8 +28,6 @@ def rewritten(text: Column, pattern: str, replacement: str = "$1") -> Column:
     return F.when(full_match(text, pattern), F.regexp_replace(text, anchored(pattern), replacement))
 
 
-def glob_match(path: Column, glob: str) -> Column:
-    """Whether a whole path matches a glob in which ``*`` is any run without ``/`` and all else is literal."""
-    literals = glob.split("*")
-    pattern = "[^/]*".join(re.escape(literal) for literal in literals)
-    return path.startswith(literals[0]) & full_match(path, pattern)
+def glob_pattern(glob: str) -> str:
+    """A whole-text pattern for a glob in which ``*`` is any run without ``/`` and all else is literal."""
+    return anchored("[^/]*".join(map(re.escape, glob.split("*"))))

@@ -1,7 +1,4 @@
-"""Range functions over ``points``: the distinct ``(ts, value)`` samples of one series in one window, by time.
-
-Those that compare neighbouring samples are meaningful only where ``has_pair`` holds.
-"""
+"""Range functions over ``points``: the distinct ``(ts, value)`` samples of one series in one window, by time."""
 
 from __future__ import annotations
 
@@ -41,38 +38,42 @@ def last() -> Column:
     return F.try_element_at(POINTS, F.lit(-1))
 
 
-def total() -> Column:
-    return _add_up(F.col(POINTS)["value"])
+def latest() -> Column:
+    return last()["value"]
+
+
+def mean() -> Column:
+    return _add_up(_values()) / F.size(POINTS)
 
 
 def least() -> Column:
-    return F.array_min(F.col(POINTS)["value"])
+    return F.array_min(_values())
 
 
 def greatest() -> Column:
-    return F.array_max(F.col(POINTS)["value"])
+    return F.array_max(_values())
 
 
 def increase() -> Column:
-    """Counter growth from the first point to the last, without extrapolation to the window's borders."""
-    return _add_up(_over_pairs(counter_growth))
+    """Counter growth from the first point to the last, without extrapolation; null for a single point."""
+    return F.when(has_pair(), _add_up(_over_pairs(counter_growth)))
 
 
 def instant_rate() -> Column:
-    """Counter growth per second between the last two points."""
+    """Counter growth per second between the last two points; null for a single point."""
     return pair_rate(F.try_element_at(POINTS, F.lit(-2)), last())
 
 
 def resets() -> Column:
-    return _add_up(_over_pairs(lambda before, after: (after < before).cast("double"))).cast("long")
+    return _count_pairs(lambda before, after: after < before)
 
 
 def changes() -> Column:
-    return _add_up(_over_pairs(lambda before, after: (after != before).cast("double"))).cast("long")
+    return _count_pairs(lambda before, after: after != before)
 
 
 def slope() -> Column:
-    """The least-squares slope per second; exactly 0 if all values are equal."""
+    """The least-squares slope per second; exactly 0 if all values are equal, and null for a single point."""
     offsets = F.transform(POINTS, lambda point: F.unix_micros(point["ts"]) - F.unix_micros(first()["ts"]))
 
     def fit(offset_total: Column) -> Column:
@@ -83,9 +84,17 @@ def slope() -> Column:
     return F.aggregate(offsets, F.lit(0.0), lambda so_far, offset: so_far + offset, fit)
 
 
+def _values() -> Column:
+    return F.col(POINTS)["value"]
+
+
 def _over_pairs(measure: Callable[[Column, Column], Column]) -> Column:
-    later = F.slice(POINTS, 2, F.size(POINTS))
-    return F.transform(later, lambda point, index: measure(F.get(POINTS, index)["value"], point["value"]))
+    n_pairs = F.size(POINTS) - 1
+    return F.zip_with(F.slice(_values(), 1, n_pairs), F.slice(_values(), 2, n_pairs), measure)
+
+
+def _count_pairs(test: Callable[[Column, Column], Column]) -> Column:
+    return F.size(F.array_remove(_over_pairs(test), False)).cast("long")
 
 
 def _add_up(numbers: Column) -> Column:

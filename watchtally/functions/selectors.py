@@ -5,17 +5,16 @@
 
 from __future__ import annotations
 
-import operator
+import json
 import re
-from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from watchtally.functions.labels import label
+from watchtally.functions.logic import all_of, any_of
 from watchtally.functions.patterns import full_match
 
 MATCHER_TYPE = "struct<label:string,op:string,pattern:string>"
@@ -56,14 +55,6 @@ def none_of(*texts: str) -> Condition:
 PRESENT = differs("")
 
 
-def any_of(tests: Iterable[Column]) -> Column:
-    return reduce(operator.or_, tests, F.lit(False))
-
-
-def all_of(tests: Iterable[Column]) -> Column:
-    return reduce(operator.and_, tests, F.lit(True))
-
-
 @dataclass(frozen=True)
 class Matcher:
     """A test of one label. ``=~`` and ``!~`` take a regular expression over the whole value."""
@@ -107,6 +98,12 @@ class Selector:
     metric: str
     matchers: tuple[Matcher, ...] = ()
 
+    @classmethod
+    def from_json(cls, text: str) -> Selector:
+        """From a JSON object with ``metric`` and ``matchers``, a list of objects with the fields of ``Matcher``."""
+        fields = json.loads(text)
+        return cls(fields["metric"], tuple(Matcher(**matcher) for matcher in fields.get("matchers", ())))
+
     def where(self, **conditions: str | Condition) -> Selector:
         """This selector narrowed by more conditions, keyed by label name."""
         added = [

@@ -29,6 +29,16 @@ def floor_to(seconds: Column, step: int | Column) -> Column:
     return seconds - F.pmod(seconds, F.lit(step))
 
 
+def ceil_to(seconds: Column, step: int) -> Column:
+    """The least multiple of ``step`` at or above ``seconds``."""
+    return seconds + F.pmod(-seconds, F.lit(step))
+
+
+def hour_of(ts: Column | str) -> Column:
+    """Epoch seconds of the start of the hour that holds ``ts``."""
+    return floor_to(F.unix_seconds(ts), HOUR)
+
+
 def first_instant(ts: Column | str, step: int | Column) -> Column:
     """Epoch seconds of the first instant whose window holds ``ts``: the first one after it."""
     return floor_to(F.unix_seconds(ts), step) + step
@@ -44,6 +54,11 @@ def instants_between(first: Column, last: Column, step: int | Column) -> Column:
     return F.when(first <= last, F.sequence(first, last, F.lit(step).cast("long")))
 
 
+def hours_between(first: Column, last: Column) -> Column:
+    """Array of the starts of the hours that the epoch seconds ``first`` through ``last`` fall in."""
+    return instants_between(floor_to(first, HOUR), last, HOUR)
+
+
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """Seconds from one timestamp to another, fractions included."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 1e6

@@ -47,9 +47,17 @@ def alert_state(hold: Column) -> Column:
     return F.when(held_for(hold), "firing").otherwise("pending")
 
 
-def join_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join each key's touching periods. Periods run from ``start`` up to ``end`` and do not overlap."""
+def with_run_start(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``run_start``: where the key's run of touching periods began.
+
+    Periods last from ``start`` up to ``end``, in epoch seconds, and do not overlap.
+    """
     history = Window.partitionBy(*keys).orderBy("start")
     starts_run = ~F.lag("end").over(history).eqNullSafe(F.col("start"))
-    marked = periods.withColumn("run_start", F.max(F.when(starts_run, F.col("start"))).over(history))
-    return marked.groupBy(*keys, F.col("run_start").alias("start")).agg(F.max("end").alias("end"))
+    return periods.withColumn("run_start", F.max(F.when(starts_run, F.col("start"))).over(history))
+
+
+def join_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's runs of touching periods as one period each."""
+    runs = with_run_start(periods, keys).groupBy(*keys, F.col("run_start").alias("start"))
+    return runs.agg(F.max("end").alias("end"))

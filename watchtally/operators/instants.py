@@ -1,8 +1,9 @@
 """From raw samples to one row per series and evaluation instant, for windows of a few steps.
 
-Each operator here is one scan and one shuffle. Samples are reduced on the map side, so repeated rows
-never travel, and groups are one series in one window, so no cluster, metric or series can be hot.
-The results have ``eval_ts``, the ``SERIES`` columns and ``label_map``.
+Each operator here is one scan and one shuffle. Samples are reduced on the map side, so repeated rows never
+travel, and no group is more than an hour of one series, so no cluster, metric or series can be hot. The
+results have ``eval_ts``, the ``SERIES`` columns and ``label_map``. Columns passed as ``per_series`` are added
+where that is cheapest, which is before a series' hour is unfolded into instants.
 """
 
 from __future__ import annotations
@@ -14,9 +15,22 @@ from pyspark.sql import functions as F
 
 from watchtally.functions import points
 from watchtally.functions.labels import SERIES, with_label_map
+from watchtally.functions.logic import any_of
 from watchtally.functions.numbers import is_finite
-from watchtally.functions.selectors import Selector, any_of
-from watchtally.functions.times import LOOKBACK, STEP, first_instant, instants_between, last_instant
+from watchtally.functions.points import POINTS
+from watchtally.functions.selectors import Selector
+from watchtally.functions.times import (
+    HOUR,
+    LOOKBACK,
+    STEP,
+    ceil_to,
+    first_instant,
+    hour_of,
+    hours_between,
+    instants_between,
+    last_instant,
+)
+from watchtally.operators.chunks import neighbours, pack
 
 AT = ("eval_ts", "cluster")
 
@@ -28,25 +42,25 @@ def screened(samples: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
 
 
 def selected(rows: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
-    """The rows of exactly the selected series, with ``label_map``."""
+    """Of ``screened`` rows, those of exactly the selected series, with ``label_map``."""
     decoded = with_label_map(rows)
     if not any(selector.matchers for selector in selectors):
         return decoded
     return decoded.where(any_of(selector.test() for selector in selectors))
 
 
-def with_instants(rows: DataFrame, window: int, step: int) -> DataFrame:
+def at_instants(rows: DataFrame, first: Column, last: Column, step: int) -> DataFrame:
+    """Repeat each row for every instant ``eval_ts`` from ``first`` through ``last``, given in epoch seconds."""
+    repeated = rows.withColumn("eval_ts", F.explode(instants_between(first, last, step)))
+    return repeated.withColumn("eval_ts", F.timestamp_seconds("eval_ts"))
+
+
+def with_instants(rows: DataFrame, window: int | Column, step: int) -> DataFrame:
     """Repeat each row for every instant ``eval_ts`` whose window holds its ``ts``."""
     first = first_instant("ts", step)
-    if window == step:
+    if isinstance(window, int) and window == step:
         return rows.withColumn("eval_ts", F.timestamp_seconds(first))
-    instants = instants_between(first, last_instant("ts", window, step), step)
-    return rows.withColumn("eval_ts", F.explode(instants)).withColumn("eval_ts", F.timestamp_seconds("eval_ts"))
-
-
-def collect_points() -> Column:
-    """Aggregate: the ``points`` of a group that is one series in one short window."""
-    return F.sort_array(F.collect_set(F.struct("ts", "value"))).alias(points.POINTS)
+    return at_instants(rows, first, last_instant("ts", window, step), step)
 
 
 def over_time(
@@ -61,26 +75,76 @@ def over_time(
     return selected(reached.groupBy("eval_ts", *SERIES).agg(*aggregates), selectors)
 
 
-def latest_values(finite: DataFrame, step: int = STEP, lookback: int = LOOKBACK) -> DataFrame:
-    """``instant_values`` of samples that are screened already, with the labels left undecoded."""
-    reached = with_instants(finite, lookback, step)
-    return reached.groupBy("eval_ts", *SERIES).agg(F.max_by("value", "ts").alias("value"))
+def instant_values(
+    samples: DataFrame,
+    *selectors: Selector,
+    step: int = STEP,
+    per_series: Sequence[Column] = (),
+) -> DataFrame:
+    """``value``: each series' latest finite value within the look-back. Without one it has no row."""
+    if step >= LOOKBACK:
+        latest = F.max_by("value", "ts").alias("value")
+        return over_time(samples, *selectors, aggregates=[latest], step=step).select("*", *per_series)
+    # On a finer grid a sample serves several instants, and is repeated for them only after the shuffle.
+    chunks = selected(lookback_chunks(screened(samples, selectors), step), selectors)
+    periods = value_periods(chunks.select("*", *per_series), step)
+    return at_instants(periods, F.col("start"), F.col("end") - step, step).drop("start", "end")
+
+
+def lookback_chunks(finite: DataFrame, step: int) -> DataFrame:
+    """Chunks that hold every sample which an instant of their hour can look back on."""
+    hours = hours_between(first_instant("ts", step), last_instant("ts", LOOKBACK, step))
+    return pack(finite.withColumn("hour", F.explode(hours)))
 
 
-def instant_values(samples: DataFrame, *selectors: Selector, step: int = STEP, lookback: int = LOOKBACK) -> DataFrame:
-    """``value``: each series' latest finite value within the look-back. Without one it has no row."""
-    return selected(latest_values(screened(samples, selectors), step, lookback), selectors)
+def value_periods(chunks: DataFrame, step: int) -> DataFrame:
+    """Each ``value`` of ``lookback_chunks``, as the series' latest at the instants from ``start`` up to ``end``."""
+    hour = F.col("hour")
+    start = F.greatest(first_instant("point.ts", step), ceil_to(hour, step))
+    stale = last_instant("point.ts", LOOKBACK, step) + step
+    end = F.least(stale, first_instant("next.ts", step), ceil_to(hour + HOUR, step))
+    periods = neighbours(chunks).withColumns({"start": start, "end": end, "value": F.col("point.value")})
+    return periods.where(F.col("start") < F.col("end")).drop("chunk_hash", "hour", "point", "next")
 
 
-def sample_windows(samples: DataFrame, *selectors: Selector, window: int = LOOKBACK, step: int = STEP) -> DataFrame:
+def sample_windows(
+    samples: DataFrame,
+    *selectors: Selector,
+    window: int = LOOKBACK,
+    step: int = STEP,
+    per_series: Sequence[Column] = (),
+) -> DataFrame:
     """``points``: each series' distinct finite samples in each window, for ``functions.points``."""
-    return over_time(samples, *selectors, aggregates=[collect_points()], window=window, step=step)
+    chunks = selected(window_chunks(screened(samples, selectors), window, step), selectors)
+    return each_window(chunks.select("*", *per_series))
+
+
+def window_chunks(finite: DataFrame, window: int | Column, step: int, apart: Sequence[str] = ()) -> DataFrame:
+    """One row per series and hour with ``windows``: the points of each of the hour's instants that has any."""
+    reached = with_instants(finite, window, step).withColumn("hour", hour_of("eval_ts"))
+    chunks = pack(reached, ("eval_ts", "ts", "value"), apart)
+    size = F.size(POINTS)
+
+    def opens_window(place: Column) -> Column:
+        return ~F.get(POINTS, place - 1)["eval_ts"].eqNullSafe(F.get(POINTS, place - 2)["eval_ts"])
+
+    def cut(place: Column, next_place: Column) -> Column:
+        return F.slice(POINTS, place, F.coalesce(next_place, size + 1) - place)
+
+    opened = chunks.withColumn("places", F.filter(F.sequence(F.lit(1), size), opens_window))
+    return opened.select(*SERIES, *apart, F.zip_with("places", F.slice("places", 2, size), cut).alias("windows"))
+
+
+def each_window(chunks: DataFrame) -> DataFrame:
+    """Unfold ``window_chunks`` into one row per instant, with ``eval_ts`` and ``points``."""
+    unfolded = chunks.withColumn(POINTS, F.explode_outer("windows")).drop("windows")
+    return unfolded.withColumn("eval_ts", points.first()["eval_ts"])
 
 
 def increases(samples: DataFrame, *selectors: Selector, window: int = LOOKBACK, step: int = STEP) -> DataFrame:
     """``value``: each counter's reset-aware growth, in windows holding at least two of its samples."""
     windows = sample_windows(samples, *selectors, window=window, step=step)
-    return windows.where(points.has_pair()).withColumn("value", points.increase()).drop(points.POINTS)
+    return windows.where(points.has_pair()).withColumn("value", points.increase()).drop(POINTS)
 
 
 def rates(samples: DataFrame, *selectors: Selector, window: int = LOOKBACK, step: int = STEP) -> DataFrame:
@@ -91,4 +155,4 @@ def rates(samples: DataFrame, *selectors: Selector, window: int = LOOKBACK, step
 def instant_rates(samples: DataFrame, *selectors: Selector, window: int = LOOKBACK, step: int = STEP) -> DataFrame:
     """``value``: each counter's growth per second between its last two samples in the window."""
     windows = sample_windows(samples, *selectors, window=window, step=step)
-    return windows.where(points.has_pair()).withColumn("value", points.instant_rate()).drop(points.POINTS)
+    return windows.where(points.has_pair()).withColumn("value", points.instant_rate()).drop(POINTS)

@@ -44,7 +44,8 @@ class RelabelRule:
 
     def source(self) -> Column:
         metric = F.coalesce("metric", F.lit(""))
-        return F.concat_ws(self.separator, *(metric if name == METRIC_NAME else label(name) for name in self.source_labels))
+        values = (metric if name == METRIC_NAME else label(name) for name in self.source_labels)
+        return F.concat_ws(self.separator, *values)
 
 
 def parse_relabel_rules(text: str) -> list[RelabelRule]:

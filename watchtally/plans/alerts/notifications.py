@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from watchtally.functions.times import HOUR, MINUTE
+from watchtally.functions.times import HOUR, MINUTE, floor_to
 from watchtally.operators.folds import with_running_state
-from watchtally.plans.alerts.routing import is_firing, read_reports
+from watchtally.plans.alerts.routing import is_firing, read_reports, routed_alerts
 from watchtally.sinks.folders import output_folder
 from watchtally.sinks.tables import Table
 
@@ -35,12 +36,15 @@ class Pacing:
         if not 0 <= self.group_wait < self.group_interval:
             raise ValueError("group_wait must be shorter than group_interval")
 
-    def check_for(self, last_check: int | None, reported: int) -> int:
-        """The check that sees a report, given the check that saw the group's report before it."""
+    def check_for(self, last_check: int | None, first: int, last: int) -> int:
+        """The check that sees the last of a slot's reports, given the one that saw the group's report before them.
+
+        A slot is one interval long, so the group cannot close between its first report and its last.
+        """
         interval = self.group_interval * _MICROS
-        if last_check is None or reported > last_check + interval:
-            return reported + self.group_wait * _MICROS
-        return last_check if reported <= last_check else last_check + interval
+        is_closed = last_check is None or first > last_check + interval
+        some_check = first + self.group_wait * _MICROS if is_closed else last_check
+        return last + (some_check - last) % interval
 
     def decide(self, state: tuple | None, check: int, all_seen_since: int | None) -> tuple[int, int, str | None]:
         """The check, the time of the group's latest notification, and the reason if this check sends one.
@@ -58,30 +62,39 @@ class Pacing:
         return check, notified, None
 
 
-def notifications(firing: DataFrame, pacing: Pacing) -> DataFrame:
+DEFAULT_PACING = Pacing()
+
+
+def notifications(firing: DataFrame, pacing: Pacing, group: Sequence[str] = _GROUP) -> DataFrame:
     """The notifications that firing reports cause.
 
-    Only the group's clock runs in sequence, over one small row per evaluation and then per check. All
-    work on single alerts is spread over the cluster, however many of them one namespace has.
+    Only a group's clock runs in sequence, over one small row per interval. All work on reports and single
+    alerts is spread over the cluster, however many of them one group has.
     """
-    reports = firing.select(*_GROUP, *_ALERT, F.unix_micros("ts").alias("reported"))
-    evaluations = reports.select(*_GROUP, "reported").distinct()
-    clock = with_running_state(evaluations, pacing.check_for, "bigint", _GROUP, ["reported"])
+    interval, reported = pacing.group_interval * _MICROS, F.unix_micros("ts")
+    ends = [F.min("first").alias("first"), F.max("last").alias("last")]
+    slotted = firing.withColumns({"slot": floor_to(reported, interval), "first": reported, "last": reported})
+    alerts = slotted.groupBy("slot", *group, *_ALERT).agg(*ends)
+    slots = alerts.groupBy("slot", *group).agg(*ends)
+    clock = with_running_state(slots, pacing.check_for, "bigint", group, ["first", "last"]).drop("first", "last")
+
+    # An alert's reports within one slot are seen by two checks at most.
+    seen_by = [F.col(end) + F.pmod(F.col("state") - F.col(end), interval) for end in ("first", "last")]
     active = (
-        reports.join(clock, [*_GROUP, "reported"])
-        .select(*_GROUP, *_ALERT, F.col("state").alias("check"))
-        .distinct()
-        .withColumn("seen", F.lag("check").over(Window.partitionBy(*_GROUP, *_ALERT).orderBy("check")))
+        alerts.join(clock.hint("merge"), ["slot", *group])
+        .select(*group, *_ALERT, F.explode(F.array_distinct(F.array(*seen_by))).alias("check"))
+        .withColumn("seen", F.lag("check").over(Window.partitionBy(*group, *_ALERT).orderBy("check")))
+        .where(~F.col("seen").eqNullSafe(F.col("check")))
     )
-    checks = active.groupBy("check", *_GROUP).agg(
+    checks = active.groupBy("check", *group).agg(
         F.when(F.count("seen") == F.count("*"), F.min("seen")).alias("all_seen_since"),
         F.count("*").alias("n_alerts"),
         F.sort_array(F.collect_set("alertname")).alias("alertnames"),
     )
     decision = "struct<check:bigint,notified:bigint,reason:string>"
-    decided = with_running_state(checks, pacing.decide, decision, _GROUP, ["check", "all_seen_since"])
+    decided = with_running_state(checks, pacing.decide, decision, group, ["check", "all_seen_since"])
     return decided.where(F.col("state.reason").isNotNull()).select(
-        *_GROUP, F.timestamp_micros("check").alias("notified_at"), "state.reason", "n_alerts", "alertnames"
+        *group, F.timestamp_micros("check").alias("notified_at"), "state.reason", "n_alerts", "alertnames"
     )
 
 
@@ -89,10 +102,29 @@ def alert_group_notify(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    pacing: Pacing | None = None,
+    pacing: Pacing = DEFAULT_PACING,
 ) -> DataFrame:
     """Batch firing alerts into notifications per namespace and add those not yet sent to ``notification_log``."""
-    due = notifications(read_reports(spark, data_dir).where(is_firing()), pacing or Pacing())
-    sent = Table(spark, f"{output_folder(spark, out_dir)}/notification_log", due.schema)
-    sent.append_missing(due, [*_GROUP, "notified_at"])
+    due = notifications(read_reports(spark, data_dir).where(is_firing()), pacing)
+    return _sent_once(due, _GROUP, f"{output_folder(spark, out_dir)}/notification_log")
+
+
+def alert_dispatch(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pacing: Pacing = DEFAULT_PACING,
+) -> DataFrame:
+    """The whole way from firing alerts to what people get: mute, route, then batch per route and namespace.
+
+    Notifications that were not sent yet are added to ``dispatch_log``.
+    """
+    audible = routed_alerts(read_reports(spark, data_dir)).where(F.col("muted_by").isNull())
+    group = (*_GROUP, "route")
+    return _sent_once(notifications(audible, pacing, group), group, f"{output_folder(spark, out_dir)}/dispatch_log")
+
+
+def _sent_once(due: DataFrame, group: Sequence[str], path: str) -> DataFrame:
+    sent = Table(due.sparkSession, path, due.schema)
+    sent.append_missing(due, [*group, "notified_at"])
     return sent.read()

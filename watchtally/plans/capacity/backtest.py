@@ -31,6 +31,7 @@ def hourly_fits(samples: DataFrame) -> DataFrame:
     distinct = screened(samples, [AVAILABLE]).select(*_VOLUME, "ts", "value").distinct()
     x, value = F.col("x"), F.col("value")
     following = F.lead(F.struct("eval_ts", "latest")).over(Window.partitionBy(*_VOLUME).orderBy("eval_ts"))
+    outcome = F.when(seconds_between("eval_ts", following["eval_ts"]) == HOUR, following["latest"])
     return (
         with_instants(distinct, HISTORY, HOUR)
         .withColumn("x", seconds_between("eval_ts", "ts"))
@@ -42,7 +43,7 @@ def hourly_fits(samples: DataFrame) -> DataFrame:
             F.regr_slope(F.when(x >= -HOUR, value), x).alias("recent_slope"),
             F.regr_intercept(value, x - HOUR).alias("line_bytes"),
         )
-        .withColumn("actual_bytes", F.when(seconds_between("eval_ts", following["eval_ts"]) == HOUR, following["latest"]))
+        .withColumn("actual_bytes", outcome)
         .where((F.col("n_samples") >= FEWEST_SAMPLES) & F.col("latest").isNotNull())
     )
 

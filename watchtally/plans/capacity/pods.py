@@ -24,6 +24,8 @@ LIMITS = select("kube_pod_container_resource_limits")
 ACTIVE_PHASE = select("kube_pod_status_phase", phase=one_of("Pending", "Running"))
 
 RESOURCES = ("cpu", "memory")
+# The kinds of workload that own their pods themselves. A deployment does so through replica sets.
+DIRECT_OWNERS = ("DaemonSet", "StatefulSet", "Job")
 OWNER_RECORD = "namespace_workload_pod:kube_pod_owner:relabel"
 POD = (*AT, "namespace", "pod")
 _OWNER_LABELS = ("namespace", "pod", "workload", "workload_type")
@@ -63,7 +65,7 @@ def pod_requests(samples: DataFrame) -> DataFrame:
 def workload_owners(samples: DataFrame) -> DataFrame:
     """Each pod's distinct ``workload`` and ``workload_type`` per instant. A replica set stands for its deployment."""
     kind = label("owner_kind")
-    owners = select("kube_pod_owner", owner_kind=one_of("ReplicaSet", "DaemonSet", "StatefulSet", "Job"))
+    owners = select("kube_pod_owner", owner_kind=one_of("ReplicaSet", *DIRECT_OWNERS))
     links = instant_values(samples, owners).select(
         *AT,
         *label_columns("namespace", "pod", "owner_name"),

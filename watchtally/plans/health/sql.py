@@ -74,7 +74,8 @@ CONFIG_HASH_COUNTS_SQL = f"""
         SELECT *, {firing("cluster, namespace, service", 1200, condition="n_hashes > 1")} AS firing
         FROM (SELECT t, cluster, namespace, service, count(*) AS n_hashes FROM members GROUP BY ALL))
     SELECT {EVAL_TS}, cluster, namespace, service,
-           if(value = floor(value), value::VARCHAR::HUGEINT::VARCHAR, rtrim(value::VARCHAR::DECIMAL(38, 21)::VARCHAR, '0'))
+           if(value = floor(value), value::VARCHAR::HUGEINT::VARCHAR,
+              rtrim(value::VARCHAR::DECIMAL(38, 21)::VARCHAR, '0'))
                AS config_hash,
            n_members, n_hashes, firing
     FROM members JOIN services USING (t, cluster, namespace, service)"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtally.functions.times import DAY, utc_day
-from watchtally.session import tuned_for_files
+from watchtally.session import skippable_timestamps
 from watchtally.sinks.folders import find, hadoop_path, literal_path, new_folder, output_folder
 from watchtally.sinks.tables import append_to
 from watchtally.sources.tables import read_samples
@@ -63,7 +63,7 @@ class SampleCopy:
             self._delete(old_file)
 
     def _write(self, by_day: DataFrame) -> None:
-        with tuned_for_files(self.spark):
+        with skippable_timestamps(self.spark):
             by_day.hint("rebalance", "sample_day").write.mode("append").partitionBy("sample_day").parquet(self.folder)
 
     def _day_folder(self, day: date) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtally.functions.avro import leading_varint, take_string
-from watchtally.functions.selectors import any_of
+from watchtally.functions.logic import any_of
 from watchtally.sources.tables import read_table
 
 RecordSchemas = Mapping[int, Sequence[str]]

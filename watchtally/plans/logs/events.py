@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchtally.functions.json_text import json_list
-from watchtally.functions.patterns import glob_match
+from watchtally.functions.json_text import constant, json_list
+from watchtally.functions.patterns import glob_pattern
 from watchtally.functions.times import utc_day
 from watchtally.sources.tables import config_rows, read_table
 
@@ -31,6 +31,9 @@ LINE_FIELDS = {
 }
 LINE_PATTERN = " ".join(LINE_FIELDS.values())
 _JAVA_LINE_PATTERN = "(?d)" + LINE_PATTERN
+# Matches every message once. Its groups are all empty unless the message holds a structured line.
+_WHOLE_MESSAGE = rf"(?d)\A(?:(?s:.*?){LINE_PATTERN})?+(?s:.*+)"
+_INPUT_TYPE = "struct<input_id:bigint,tags:array<string>,marked:boolean,start:string,part:string,pattern:string>"
 
 INDEX_FOLDERS = ("output", "index_name")
 
@@ -47,6 +50,11 @@ class LogInput:
     def marked(self) -> bool:
         return CONTAINER_TAG in (self.tags or ())
 
+    def described(self) -> dict:
+        start, part, *_ = f"{self.path_glob}*".split("*")
+        tests = {"start": start, "part": part, "pattern": glob_pattern(self.path_glob)}
+        return {"input_id": self.input_id, "tags": self.tags, "marked": self.marked, **tests}
+
 
 def read_inputs(spark: SparkSession, data_dir: str) -> list[LogInput]:
     inputs = read_table(spark, data_dir, "log_inputs").withColumn("tags", json_list(F.col("tags"), "string"))
@@ -58,16 +66,16 @@ def with_inputs(lines: DataFrame, inputs: Sequence[LogInput], keep_unclaimed: bo
 
     The globs become part of the plan, so lines are tagged where they are read, without a join or shuffle.
     """
-    input_type = "struct<input_id:bigint,tags:array<string>,marked:boolean>"
-    claims = [
-        F.when(
-            glob_match(F.col("file_path"), source.path_glob),
-            F.struct(F.lit(source.input_id), F.lit(source.tags), F.lit(source.marked)).cast(input_type),
-        )
-        for source in inputs
-    ]
-    unfold = F.inline_outer if keep_unclaimed else F.inline
-    return lines.select("*", unfold(F.array_compact(F.array(*claims).cast(f"array<{input_type}>"))))
+    path = F.col("file_path")
+
+    def claims(source: Column) -> Column:
+        # Plain text tests turn most paths away before the pattern is tried.
+        return path.startswith(source["start"]) & path.contains(source["part"]) & F.rlike(path, source["pattern"])
+
+    unfold = F.explode_outer if keep_unclaimed else F.explode
+    sources = constant([source.described() for source in inputs], f"array<{_INPUT_TYPE}>")
+    claimed = lines.withColumn("source", unfold(F.filter(sources, claims)))
+    return claimed.select(*lines.columns, "source.input_id", "source.tags", "source.marked")
 
 
 def has_fields(message: Column) -> Column:
@@ -77,11 +85,17 @@ def has_fields(message: Column) -> Column:
 
 def line_fields(message: Column) -> Column:
     """Array of the ``LINE_FIELDS`` of the leftmost structured line in a message; null without one."""
-    line = F.regexp_extract(message, _JAVA_LINE_PATTERN, 0)
     # No field can hold a line feed, so one replacement parts them all, in place of one search per field.
     groups = "\n".join(f"${number}" for number in range(1, len(LINE_FIELDS) + 1))
-    parted = F.array(F.split(F.regexp_replace(line, _JAVA_LINE_PATTERN, groups), "\n"))
-    return F.when(_may_have_fields(message), F.get(F.array_remove(parted, F.array(F.lit(""))), 0))
+    parted = F.array(F.regexp_replace(message, _WHOLE_MESSAGE, groups))
+    found = F.get(F.array_remove(parted, "\n" * (len(LINE_FIELDS) - 1)), 0)
+    return F.when(_may_have_fields(message), F.split(found, "\n"))
+
+
+def line_field(message: Column, name: str) -> Column:
+    """One of the ``line_fields``; empty without a structured line."""
+    found = F.regexp_extract(message, _JAVA_LINE_PATTERN, list(LINE_FIELDS).index(name) + 1)
+    return F.when(_may_have_fields(message), found).otherwise("")
 
 
 def container_id(file_path: Column) -> Column:

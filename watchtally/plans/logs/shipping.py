@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from watchtally.functions.json_text import json_object
+from watchtally.functions.once import with_column_once
 from watchtally.functions.times import HOUR, utc_start
+from watchtally.operators.joins import enrich, stack
 from watchtally.plans.logs.events import (
     INDEX_FOLDERS,
-    LINE_FIELDS,
     container_id,
     has_fields,
     index_documents,
-    line_fields,
+    line_field,
     read_inputs,
     with_inputs,
 )
@@ -33,11 +34,7 @@ SERVICE_KEYS = {
 
 
 def current_workloads(containers: DataFrame) -> DataFrame:
-    """One row per ``container_id``, with its newest metadata in the struct ``workload``.
-
-    This grows with the fleet, so joins to it carry no broadcast hint: Spark broadcasts it while it is
-    small, and otherwise splits the partitions of chatty containers.
-    """
+    """One row per ``container_id``, with its newest metadata in the struct ``workload``."""
     workload = F.struct(
         "namespace",
         "pod_name",
@@ -58,7 +55,7 @@ def log_ship_tag_enrich(spark: SparkSession, data_dir: str, out_dir: str | None
     workloads = current_workloads(read_table(spark, data_dir, "pod_containers"))
     columns = ["event_id", "input_id", "tags", "ts", "message", "container_id"]
     located = events.withColumn("container_id", container_id(F.col("file_path")))
-    enriched = located.join(workloads, "container_id", "left").select(*columns, "workload")
+    enriched = enrich(located, workloads, "container_id").select(*columns, "workload")
     return append_to(f"{output_folder(spark, out_dir)}/shipped_events", enriched).select(*columns, "workload.*")
 
 
@@ -91,8 +88,7 @@ def log_input_coverage(spark: SparkSession, data_dir: str, out_dir: str | None =
     input_ids = [None, *(source.input_id for source in inputs)]
     every_input = config_frame(spark, ({"input_id": input_id} for input_id in input_ids), "input_id bigint")
     return (
-        claimed.unionByName(failures, allowMissingColumns=True)
-        .unionByName(every_input, allowMissingColumns=True)
+        stack([claimed, failures, every_input])
         .groupBy("input_id")
         .agg(
             F.zeroifnull(F.sum("n_lines")).alias("n_lines"),
@@ -105,11 +101,11 @@ def log_input_coverage(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def log_levels_by_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of structured container log lines by namespace, app and level, with each level's share."""
-    level = F.lower(F.get(line_fields(F.col("message")), list(LINE_FIELDS).index("log_level")))
+    level = F.lower(line_field(F.col("message"), "log_level"))
     # Counting per container first leaves the join one row per container, hour and level.
     per_container = (
-        read_table(spark, data_dir, "log_lines")
-        .select("ts", "file_path", F.explode(F.array_compact(F.array(level))).alias("log_level"))
+        with_column_once(read_table(spark, data_dir, "log_lines"), "log_level", level)
+        .where(F.col("log_level") != "")
         .groupBy(utc_start("ts", HOUR).alias("hour_start"), "file_path", "log_level")
         .count()
         .withColumn("container_id", container_id(F.col("file_path")))

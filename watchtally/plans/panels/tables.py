@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from watchtally.functions.labels import SERIES, label, label_columns, label_text, render
 from watchtally.functions.numbers import divide
 from watchtally.functions.selectors import PRESENT, Selector, select
-from watchtally.operators.instants import AT, instant_rates, instant_values, latest_values, screened, selected
-from watchtally.operators.tabulate import stack
+from watchtally.functions.times import LOOKBACK, STEP
+from watchtally.operators.instants import AT, instant_rates, instant_values, screened, selected, with_instants
+from watchtally.operators.joins import stack
 from watchtally.plans.capacity.nodes import NODE_JOB
 from watchtally.plans.capacity.pods import CONTAINER_CPU, LIMITS, REQUESTS, active_pod_totals
 from watchtally.plans.health.services import RATE_IN
@@ -20,16 +21,19 @@ def panel_namespace_cpu_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pods, CPU use, requests and limits per namespace, side by side; a figure that is not reported is null."""
     samples = read_samples(spark, data_dir)
     namespace, value = label("namespace").alias("namespace"), F.col("value")
+    requests, limits = REQUESTS.where(resource="cpu"), LIMITS.where(resource="cpu")
     queries = [
         instant_values(samples, select("kube_pod_owner")).select(*AT, namespace, value.alias("pods")),
         instant_rates(samples, CONTAINER_CPU).select(*AT, namespace, value.alias("cpu_usage")),
-        active_pod_totals(samples, cpu_requests=REQUESTS.where(resource="cpu"), cpu_limits=LIMITS.where(resource="cpu")),
+        active_pod_totals(samples, cpu_requests=requests, cpu_limits=limits),
     ]
+    figures = ["pods", "cpu_usage", "cpu_requests", "cpu_limits"]
     shares = {f"usage_of_{kind}": divide(F.col("cpu_usage"), F.col(f"cpu_{kind}")) for kind in ("requests", "limits")}
     return (
         stack(queries)
         .groupBy(*AT, "namespace")
-        .agg(*(F.sum(name).alias(name) for name in ("pods", "cpu_usage", "cpu_requests", "cpu_limits")))
+        .agg(*(F.sum(name).alias(name) for name in figures))
+        .dropna(how="all", subset=figures)
         .withColumns(shares)
     )
 
@@ -77,7 +81,9 @@ def panel_series_reduce(
 ) -> DataFrame:
     """A graph's legend: each series' name from a template, with its mean, least, greatest and current value."""
     reduced = (
-        latest_values(screened(read_samples(spark, data_dir), [selector]))
+        with_instants(screened(read_samples(spark, data_dir), [selector]), LOOKBACK, STEP)
+        .groupBy("eval_ts", *SERIES)
+        .agg(F.max_by("value", "ts").alias("value"))
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("n_points"),

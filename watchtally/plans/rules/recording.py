@@ -13,13 +13,13 @@ from watchtally.functions.json_text import json_list, json_object
 from watchtally.functions.labels import SERIES, labels_with, with_label_text
 from watchtally.functions.selectors import MATCHER_TYPE, Matcher, Selector
 from watchtally.operators.instants import AT
-from watchtally.operators.tabulate import stack
+from watchtally.operators.joins import stack
 from watchtally.operators.terms import Grouping, Term, evaluate_terms
 from watchtally.plans.rules.levels import in_levels, visible_at_once
 from watchtally.sinks.folders import materialize, output_folder
 from watchtally.sinks.samples import RecordedSeries
 from watchtally.sinks.tables import append_to
-from watchtally.sources.tables import config_frame, config_rows, read_samples, read_table
+from watchtally.sources.tables import config_frame, config_lookup, config_rows, read_samples, read_table
 
 log = logging.getLogger(__name__)
 
@@ -52,13 +52,13 @@ def read_record_rules(spark: SparkSession, data_dir: str) -> list[RecordRule]:
 
 def evaluate_rules(samples: DataFrame, rules: Sequence[RecordRule]) -> DataFrame:
     """One row per rule, instant, cluster and group, with the rule's own labels added to the group's."""
-    rows = ({"term": rule.rule_id, "record_name": rule.record_name, "added": rule.add_labels} for rule in rules)
-    names = config_frame(samples.sparkSession, rows, "term bigint, record_name string, added map<string,string>")
+    rows = ({**vars(rule), "term": number} for number, rule in enumerate(rules))
+    columns = "term int, rule_id bigint, record_name string, add_labels map<string,string>"
     return (
-        evaluate_terms(samples, {rule.rule_id: rule.term for rule in rules})
-        .join(names, "term")
-        .withColumn("labels", labels_with(F.col("added")))
-        .select(F.col("term").alias("rule_id"), "record_name", *AT, "labels", "value")
+        evaluate_terms(samples, {number: rule.term for number, rule in enumerate(rules)})
+        .join(config_lookup(samples.sparkSession, rows, columns), "term")
+        .withColumn("labels", labels_with(F.col("add_labels")))
+        .select("rule_id", "record_name", *AT, "labels", "value")
     )
 
 
@@ -84,7 +84,7 @@ def rule_chain_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def _run_levels(raw: DataFrame, levels: Sequence[Sequence[RecordRule]], out_dir: str) -> DataFrame:
-    """Each level is written to the shared folder before the next one reads it."""
+    """Each level's results are stored in the shared folder before the next one reads them from there."""
     first, *later = levels or [[]]
     stored = [materialize(evaluate_rules(raw, first))]
     for rules in later:

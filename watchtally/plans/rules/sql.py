@@ -25,8 +25,9 @@ RULE_RECORD_RUN_SQL = f"""
         GROUP BY ALL),
     readings AS (
         SELECT rule_id, record_name, agg, add_labels, t, cluster,
-               list_filter(map_entries({decoded_map("labels")}),
-                           lambda e: e.value <> '' AND list_contains(from_json(by_labels, '["VARCHAR"]'), e.key)) AS kept,
+               list_filter(
+                   map_entries({decoded_map("labels")}),
+                   lambda e: e.value <> '' AND list_contains(from_json(by_labels, '["VARCHAR"]'), e.key)) AS kept,
                CASE range_fn WHEN 'last' THEN latest WHEN 'avg' THEN mean WHEN 'min' THEN lowest WHEN 'max' THEN highest
                     WHEN 'increase' THEN increase WHEN 'rate' THEN increase / range_seconds END AS reading
         FROM reduced JOIN record_rules USING (rule_id))
@@ -42,13 +43,15 @@ BREACHES = f"""(
         FROM {windows("metric IN (SELECT metric FROM alert_rules)", step=60)} JOIN alert_rules USING (metric)
         WHERE {_PASSES} AND CASE comparison
             WHEN '>' THEN value > threshold WHEN '>=' THEN value >= threshold WHEN '<' THEN value < threshold
-            WHEN '<=' THEN value <= threshold WHEN '==' THEN value = threshold WHEN '!=' THEN value <> threshold END))"""
+            WHEN '<=' THEN value <= threshold WHEN '==' THEN value = threshold
+            WHEN '!=' THEN value <> threshold END))"""
 
 _PLACEHOLDER = r"\{\{ \$labels\.(\w+) \}\}"
 
 ALERT_THRESHOLD_RUN_SQL = f"""
     SELECT rule_id, {EVAL_TS}, cluster, {text_of()} AS label_text, alertname, severity, value,
-           make_timestamp(since * 1000000) AS active_at, if(t - since >= for_seconds, 'firing', 'pending') AS alertstate,
+           make_timestamp(since * 1000000) AS active_at,
+           if(t - since >= for_seconds, 'firing', 'pending') AS alertstate,
            array_to_string(list_transform(
                regexp_split_to_array(summary_template, '{_PLACEHOLDER}'),
                lambda part, place: concat(part, m[regexp_extract_all(summary_template, '{_PLACEHOLDER}', 1)[place]])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,45 +13,56 @@ from watchtally.functions.labels import SERIES, label_text, render, with_label_m
 from watchtally.functions.numbers import compare, is_finite
 from watchtally.functions.selectors import MATCHER_TYPE, passes_matchers
 from watchtally.functions.times import MINUTE
-from watchtally.operators.holds import alert_state, with_active_at
-from watchtally.operators.instants import AT, latest_values
+from watchtally.operators.holds import alert_state, with_run_start
+from watchtally.operators.instants import AT, at_instants, lookback_chunks, value_periods
 from watchtally.sinks.folders import output_folder
-from watchtally.sinks.tables import KeyedTable
-from watchtally.sources.tables import config_rows, read_samples, read_table
+from watchtally.sinks.tables import restate
+from watchtally.sources.tables import config_lookup, config_rows, read_samples, read_table
 
 ALERT_STEP = MINUTE
 
+AlertRules = Sequence[Mapping[str, Any]]
+_RULE_COLUMNS = f"""
+    rule_id bigint, alertname string, metric string, matchers array<{MATCHER_TYPE}>, comparison string,
+    threshold double, for_seconds int, severity string, summary_template string"""
+
+
+def read_alert_rules(spark: SparkSession, data_dir: str) -> AlertRules:
+    rules = read_table(spark, data_dir, "alert_rules")
+    decoded = rules.withColumn("matchers", json_list(F.col("matchers"), MATCHER_TYPE))
+    return [row.asDict(recursive=True) for row in config_rows(decoded)]
+
 
-def read_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "alert_rules").withColumn("matchers", json_list(F.col("matchers"), MATCHER_TYPE))
+def rule_lookup(spark: SparkSession, rules: AlertRules) -> DataFrame:
+    return config_lookup(spark, rules, _RULE_COLUMNS)
 
 
-def watched_samples(samples: DataFrame, rules: DataFrame) -> DataFrame:
+def watched_samples(samples: DataFrame, rules: AlertRules) -> DataFrame:
     """The finite samples of the rules' metrics, by a filter that reaches the scan."""
-    metrics = sorted({row.metric for row in config_rows(rules.select("metric"))})
-    return samples.where(F.col("metric").isin(metrics) & is_finite("value"))
+    return samples.where(F.col("metric").isin(sorted({rule["metric"] for rule in rules})) & is_finite("value"))
 
 
-def breaches(watched: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per rule, series and instant at which the rule holds, with ``label_text`` and the rendered ``summary``.
+def breaches(chunks: DataFrame, rules: AlertRules) -> DataFrame:
+    """Per rule, each value of ``lookback_chunks`` that breaks it, from ``start`` up to ``end``.
 
-    Matchers and templates are applied once per series, and only the comparison once per instant.
+    Matchers, ``label_text`` and the rendered ``summary`` are worked out once per chunk, not once per instant.
     """
     subjects = (
-        with_label_map(watched.select(*SERIES).distinct())
-        .join(rules, "metric")
+        with_label_map(chunks)
+        .join(rule_lookup(chunks.sparkSession, rules), "metric")
         .where(passes_matchers("matchers"))
         .withColumns({"label_text": label_text(), "summary": render(F.col("summary_template"))})
     )
-    values = latest_values(watched, ALERT_STEP).join(subjects, list(SERIES))
-    return values.where(compare(F.col("value"), F.col("comparison"), F.col("threshold")))
+    return value_periods(subjects, ALERT_STEP).where(compare(F.col("value"), F.col("comparison"), F.col("threshold")))
 
 
 def alert_threshold_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Evaluate all threshold rules into pending and firing states, and keep them in the table ``alerts``."""
+    """Evaluate all threshold rules into pending and firing states, which become the table ``alerts``."""
     rules = read_alert_rules(spark, data_dir)
-    held = breaches(watched_samples(read_samples(spark, data_dir), rules), rules)
-    states = with_active_at(held, ["rule_id", *SERIES], ALERT_STEP).select(
+    chunks = lookback_chunks(watched_samples(read_samples(spark, data_dir), rules), ALERT_STEP)
+    periods = with_run_start(breaches(chunks, rules), ["rule_id", *SERIES])
+    active = periods.withColumn("active_at", F.timestamp_seconds("run_start"))
+    states = at_instants(active, F.col("start"), F.col("end") - ALERT_STEP, ALERT_STEP).select(
         "rule_id",
         *AT,
         "label_text",
@@ -59,6 +73,4 @@ def alert_threshold_run(spark: SparkSession, data_dir: str, out_dir: str | None
         alert_state(F.col("for_seconds")).alias("alertstate"),
         "summary",
     )
-    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/alerts", states.schema, ["rule_id", *AT, "label_text"])
-    table.upsert_changed(states)
-    return table.read()
+    return restate(f"{output_folder(spark, out_dir)}/alerts", states)

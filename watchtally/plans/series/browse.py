@@ -92,7 +92,8 @@ def series_grid_by_variables(
     if "cluster" in chosen:
         samples = samples.where(F.col("cluster").isin(*chosen.pop("cluster")))
     selector = select(metric, **{name: one_of(*values) for name, values in chosen.items()})
-    return instant_values(samples, selector, step=step).select(*AT, label_text().alias("label_text"), "value")
+    values = instant_values(samples, selector, step=step, per_series=[label_text().alias("label_text")])
+    return values.select(*AT, "label_text", "value")
 
 
 def label_values(spark: SparkSession, data_dir: str) -> DataFrame:

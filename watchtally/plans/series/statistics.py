@@ -11,8 +11,9 @@ from watchtally.functions import points
 from watchtally.functions.labels import label_columns, label_text
 from watchtally.functions.numbers import variance
 from watchtally.functions.selectors import select
-from watchtally.functions.times import HOUR, LOOKBACK, MINUTE
-from watchtally.operators.instants import AT, instant_values, sample_windows
+from watchtally.functions.times import LOOKBACK, MINUTE
+from watchtally.operators.chunks import hourly_chunks
+from watchtally.operators.instants import AT, instant_values, sample_windows, screened, selected
 from watchtally.operators.ordering import exact_quantile
 from watchtally.plans.capacity.pods import CONTAINER_MEMORY, pod_memory
 from watchtally.sources.tables import read_samples
@@ -24,11 +25,12 @@ _QUANTILE_ACCURACY = 2000
 def counter_rates(spark: SparkSession, data_dir: str, window: int = LOOKBACK) -> DataFrame:
     """Reset-aware increase, rate and instant rate of every counter, without extrapolation."""
     counters = read_samples(spark, data_dir).where(F.col("metric").endswith("_total"))
-    windows = sample_windows(counters, window=window).where(points.has_pair())
-    return windows.withColumn("increase", points.increase()).select(
+    windows = sample_windows(counters, window=window, per_series=[label_text().alias("label_text")])
+    measured = windows.where(points.has_pair()).withColumn("increase", points.increase())
+    return measured.select(
         *AT,
         "metric",
-        label_text().alias("label_text"),
+        "label_text",
         "increase",
         (F.col("increase") / window).alias("rate"),
         points.instant_rate().alias("irate"),
@@ -43,14 +45,15 @@ def gauge_over_time(
     window: int = 10 * MINUTE,
 ) -> DataFrame:
     """Mean, least, greatest and latest value of each series of a gauge over a moving window."""
-    return sample_windows(read_samples(spark, data_dir), select(metric), window=window).select(
+    named = [label_text().alias("label_text")]
+    return sample_windows(read_samples(spark, data_dir), select(metric), window=window, per_series=named).select(
         *AT,
-        label_text().alias("label_text"),
+        "label_text",
         points.count().alias("n_samples"),
-        (points.total() / points.count()).alias("avg_value"),
+        points.mean().alias("avg_value"),
         points.least().alias("min_value"),
         points.greatest().alias("max_value"),
-        points.last()["value"].alias("latest_value"),
+        points.latest().alias("latest_value"),
     )
 
 
@@ -82,7 +85,7 @@ def memory_quantiles_approx(
     quantiles: Sequence[str] = ("0.5", "0.9", "0.99"),
 ) -> DataFrame:
     """Approximate percentiles of each namespace's container memory over the whole history, to size requests."""
-    hours = sample_windows(read_samples(spark, data_dir), CONTAINER_MEMORY, window=HOUR, step=HOUR)
+    hours = selected(hourly_chunks(screened(read_samples(spark, data_dir), [CONTAINER_MEMORY])), [CONTAINER_MEMORY])
     estimates = F.percentile_approx("value", [float(quantile) for quantile in quantiles], _QUANTILE_ACCURACY)
     by_name = F.map_from_arrays(F.lit(list(quantiles)), "estimates")
     return (

@@ -11,14 +11,7 @@ from watchtally.functions.labels import label, label_columns
 from watchtally.functions.numbers import divide
 from watchtally.operators.histograms import bucket_bound, bucket_quantiles
 from watchtally.operators.instants import AT, increases
-from watchtally.plans.slo.objective import (
-    DURATION_BUCKET,
-    DURATION_COUNT,
-    DURATION_SUM,
-    NOT_STREAMING,
-    READS_AND_WRITES,
-    verb_class,
-)
+from watchtally.plans.slo.objective import DURATION_BUCKET, DURATION_COUNT, DURATION_SUM, TIMED_BUCKETS, verb_class
 from watchtally.sources.tables import read_samples
 
 
@@ -28,9 +21,8 @@ def latency_quantiles(
     quantiles: Sequence[str] = ("0.5", "0.9", "0.99"),
 ) -> DataFrame:
     """Latency percentiles per resource, for reads and writes, interpolated in the cumulative buckets."""
-    buckets = DURATION_BUCKET.where(job="apiserver", verb=READS_AND_WRITES, subresource=NOT_STREAMING)
     counts = (
-        increases(read_samples(spark, data_dir), buckets)
+        increases(read_samples(spark, data_dir), TIMED_BUCKETS)
         .groupBy(*AT, *label_columns("resource"), verb_class(), bucket_bound(label("le")).alias("bound"))
         .agg(F.sum("value").alias("count"))
     )

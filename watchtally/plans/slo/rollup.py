@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtally.functions import points
 from watchtally.functions.labels import label_columns
-from watchtally.functions.times import HOUR, first_instant, utc_day
-from watchtally.operators.instants import AT, collect_points, over_time, screened
+from watchtally.functions.logic import is_among
+from watchtally.functions.times import HOUR, hour_of, utc_day
+from watchtally.operators.chunks import pack
+from watchtally.operators.instants import AT, screened, selected
 from watchtally.plans.slo.objective import ANSWERED
 from watchtally.sinks.folders import output_folder
 from watchtally.sinks.samples import SAMPLE_COLUMNS
-from watchtally.sinks.tables import KeyedTable, Table
+from watchtally.sinks.tables import LOAD, KeyedTable, Table
 from watchtally.sources.tables import read_samples
 
+_ARRIVAL_COLUMNS = f"{SAMPLE_COLUMNS}, hour bigint, load_day date"
 _ROLLUP_COLUMNS = "eval_ts timestamp, cluster string, code string, verb string, increase double, last_load_day date"
 
 
@@ -29,18 +32,18 @@ class RequestRollup:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        days = ("load_day", "sample_day")
-        self.arrivals = Table(spark, f"{folder}/request_samples", f"{SAMPLE_COLUMNS}, load_day date", days)
+        self.arrivals = Table(spark, f"{folder}/request_samples", _ARRIVAL_COLUMNS, ["load_day", "sample_day"])
         self.table = KeyedTable(spark, f"{folder}/hourly_requests", _ROLLUP_COLUMNS, [*AT, "code", "verb"])
 
     def load(self, samples: DataFrame) -> None:
         """Take in samples and merge them, one UTC day of arrival after another. Repeating a load does no harm."""
-        days = {"load_day": utc_day("received_at"), "sample_day": utc_day("ts")}
-        landed = self.arrivals.append(screened(samples, [ANSWERED]).withColumns(days))
-        calendar = landed.select(*days).distinct().groupBy("load_day").agg(F.collect_list("sample_day"))
-        known = self.arrivals.read()
-        for load_day, sample_days in sorted(calendar.collect()):
-            self.table.upsert(_touched_hours(known, load_day, sample_days))
+        times = {"hour": hour_of("ts"), "sample_day": utc_day("ts"), "load_day": utc_day("received_at")}
+        delivery = self.arrivals.append(screened(samples, [ANSWERED]).withColumns(times))
+        arrivals = self.arrivals.read_loads(self.arrivals.loads())
+        calendar = arrivals.where(F.col(LOAD) == delivery).groupBy("load_day").agg(F.collect_set("hour"))
+        for load_day, hours in sorted(calendar.collect()):
+            known = arrivals.where((F.col(LOAD) < delivery) | (F.col("load_day") <= load_day))
+            self.table.upsert(_rolled_up(known, hours))
 
 
 def rollup_late_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -50,15 +53,14 @@ def rollup_late_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     return rollup.table.read()
 
 
-def _touched_hours(known: DataFrame, load_day: date, sample_days: Sequence[date]) -> DataFrame:
-    """The roll-up rows of the hours that one day's arrivals fall in, from all samples known for those hours."""
-    nearby = known.where(F.col("sample_day").isin(*sample_days)).withColumn("hour", first_instant("ts", HOUR))
-    touched = nearby.where(F.col("load_day") == load_day).select("hour", "cluster").distinct()
-    aggregates = [collect_points(), F.max("load_day").alias("load_day")]
-    samples = nearby.join(touched, ["hour", "cluster"], "left_semi")
+def _rolled_up(known: DataFrame, hours: Sequence[int]) -> DataFrame:
+    """The roll-up rows of some hours. Only the folders of their days are read."""
+    days = sorted({datetime.fromtimestamp(hour, UTC).date() for hour in hours})
+    samples = known.where(F.col("sample_day").isin(days) & is_among("hour", hours))
+    load_day = F.array_max(F.col(points.POINTS)["load_day"])
     return (
-        over_time(samples, ANSWERED, aggregates=aggregates, window=HOUR, step=HOUR)
+        selected(pack(samples, ("ts", "value", "load_day")), [ANSWERED])
         .where(points.has_pair())
-        .groupBy(*AT, *label_columns("code", "verb"))
-        .agg(F.sum(points.increase()).alias("increase"), F.max("load_day").alias("last_load_day"))
+        .groupBy(F.timestamp_seconds(F.col("hour") + HOUR).alias("eval_ts"), "cluster", *label_columns("code", "verb"))
+        .agg(F.sum(points.increase()).alias("increase"), F.max(load_day).alias("last_load_day"))
     )

@@ -1,4 +1,4 @@
-"""A Spark session with the settings the jobs run best under."""
+"""Spark sessions, and the settings that the jobs run best under. No result depends on any of them."""
 
 from __future__ import annotations
 
@@ -7,41 +7,50 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# No result depends on these; they only make the jobs faster or their output easier to read.
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+TUNING = {
     # Split a hot join key even where that costs the next stage one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Samples compress about fiftyfold and buckets hold many tiny files, so cut tasks by real sizes.
+    "spark.sql.files.openCostInBytes": "64k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # List many folders per task, not one.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
+_TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("watchtally").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("watchtally").config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    return tuned(builder.getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """The session, given those settings of ``TUNING`` that it has no value of its own for. All sources call this."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager
-def tuned_for_files(spark: SparkSession) -> Iterator[None]:
-    """Within the block, use settings that suit tables of many folders, unless the session has its own."""
-    settings = {
-        # Unlike the default encoding, this one has statistics that time filters can skip by.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        # Opening a file takes the same time whatever its size, so even a small write should use every core.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-        # One listing task per core, not one per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-    }
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, settings[name])
+def skippable_timestamps(spark: SparkSession) -> Iterator[None]:
+    """Within the block, write timestamps with the statistics that let time filters skip Parquet files."""
+    is_unset = spark.conf.get(_TIMESTAMP_ENCODING, None) is None
+    if is_unset:
+        spark.conf.set(_TIMESTAMP_ENCODING, "TIMESTAMP_MICROS")
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        if is_unset:
+            spark.conf.unset(_TIMESTAMP_ENCODING)

@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchtally.session import tuned_for_files
+from watchtally.session import skippable_timestamps
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not re.fullmatch(r"local(-cluster)?(\[.*\])?", spark.sparkContext.master):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="watchtally-"))
     return spark.sparkContext.getCheckpointDir()
@@ -47,7 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    with tuned_for_files(spark):
+    with skippable_timestamps(spark):
         rows.write.parquet(folder)
     file_system, path = hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
@@ -81,6 +81,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(located)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fails if the path is taken."""
+    file_system, located = hadoop_path(spark, path)
+    file_system.create(located, False).close()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match a glob."""
     file_system, located = hadoop_path(spark, f"{literal_path(folder)}/{pattern}")

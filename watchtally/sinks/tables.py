@@ -1,7 +1,7 @@
 """Parquet tables that a stopped job cannot leave half written.
 
-Every write goes to a numbered folder of its own, ``load=N``, and readers take only the folders that
-Spark has marked complete. A table has one writer at a time.
+Every write goes to a numbered folder of its own, ``load=N``, and readers take only the folders that Spark
+has marked complete. Nothing is overwritten or removed. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -12,11 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from watchtally.functions.selectors import all_of
-from watchtally.session import tuned_for_files
-from watchtally.sinks.folders import find, literal_path, materialize
+from watchtally.functions.logic import all_of
+from watchtally.functions.times import hour_of
+from watchtally.session import skippable_timestamps
+from watchtally.sinks.folders import find, literal_path, materialize, touch
+from watchtally.sources.tables import no_rows
 
 LOAD = "load"
+# A keyed table without folders is merged whole by every read, so it is compacted when it has this many loads.
+MOST_LOADS = 50
+
+_COMPLETE, _SUPERSEDES = "_SUCCESS", "_SUPERSEDES_EARLIER_LOADS"
 _REMOVED = "removed"
 
 
@@ -29,48 +35,65 @@ class Table:
         self.schema = _as_struct(schema)
         self.partition_by = list(partition_by)
 
-    def loads(self) -> list[str]:
-        """The folders of the complete loads."""
-        return [marker.removesuffix("/_SUCCESS") for marker in find(self.spark, self.path, f"{LOAD}=*/_SUCCESS")]
+    def loads(self) -> list[int]:
+        """The numbers of the loads that make up the table."""
+        first = max(self._numbers(_SUPERSEDES), default=0)
+        return [number for number in self._numbers(_COMPLETE) if number >= first]
 
     def read(self) -> DataFrame:
         return self.read_loads(self.loads()).drop(LOAD)
 
-    def read_loads(self, folders: Sequence[str]) -> DataFrame:
+    def read_loads(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of some loads, with each load's number in the column ``load``."""
         numbered = StructType([*self.schema.fields, StructField(LOAD, LongType())])
-        if not folders:
-            return self.spark.createDataFrame([], numbered).limit(0)
+        if not numbers:
+            return no_rows(self.spark, numbered)
         reader = self.spark.read.schema(numbered).option("basePath", self.path)
-        with tuned_for_files(self.spark):
-            return reader.parquet(*map(literal_path, folders)).select(*numbered.names)
+        return reader.parquet(*(literal_path(self._folder(number)) for number in numbers)).select(*numbered.names)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Write one load, all or nothing, and return its rows as read back."""
-        taken = [int(folder.rpartition("=")[2]) for folder in find(self.spark, self.path, f"{LOAD}=*")]
-        folder = f"{self.path}/{LOAD}={max(taken, default=0) + 1}"
+    def append(self, rows: DataFrame) -> int:
+        """Write one load, all or nothing, and return its number."""
+        number = max(self._numbers(), default=0) + 1
         rows = rows.select(*self.schema.names)
         if self.partition_by:
             # Few files per folder, while a folder with a large share of the rows is split over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        with tuned_for_files(rows.sparkSession):
-            writer.partitionBy(*self.partition_by).parquet(folder)
-        return self.read_loads([folder]).drop(LOAD)
+        with skippable_timestamps(rows.sparkSession):
+            writer.partitionBy(*self.partition_by).parquet(self._folder(number))
+        return number
+
+    def append_and_read(self, rows: DataFrame) -> DataFrame:
+        """Write one load and return its rows as read back."""
+        return self.read_loads([self.append(rows)]).drop(LOAD)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet."""
         if self.loads():
             rows = materialize(rows)
-            rows = _not_among(rows, self.read().where(self.folders_of(rows)), key)
+            rows = _not_among(rows, self.read().where(self.near(rows, key)), key)
         self.append(rows)
 
-    def folders_of(self, rows: DataFrame) -> Column:
-        """A filter that narrows a scan to the range of folders which ``rows`` belong in."""
-        if not self.partition_by:
+    def restate(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. Earlier loads are no longer read, and may be cleared away."""
+        touch(self.spark, f"{self._folder(self.append(rows))}/{_SUPERSEDES}")
+
+    def near(self, rows: DataFrame, key: Sequence[str]) -> Column:
+        """A filter down to the folders that ``rows`` belong in and, if ``key`` has ``ts``, to their hours."""
+        places = [*map(F.col, self.partition_by), *([hour_of("ts")] if "ts" in key else [])]
+        if not places:
             return F.lit(True)
-        bounds = rows.agg(*(F.struct(F.min(name), F.max(name)) for name in self.partition_by)).first()
-        return all_of(F.col(name).between(*extremes) for name, extremes in zip(self.partition_by, bounds))
+        found = rows.agg(*map(F.collect_set, places)).first()
+        return all_of(place.isin(values) for place, values in zip(places, found))
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{LOAD}={number}"
+
+    def _numbers(self, marker: str | None = None) -> list[int]:
+        """The numbers of all load folders, or of those that hold a marker file."""
+        ending = f"/{marker}" if marker else ""
+        paths = find(self.spark, self.path, f"{LOAD}=*{ending}")
+        return sorted(int(path.removesuffix(ending).rpartition("=")[2]) for path in paths)
 
 
 class KeyedTable:
@@ -78,6 +101,7 @@ class KeyedTable:
 
     An upsert writes only the rows it is given, and reading merges the loads by key. The row with the
     greatest ``precedence`` columns wins, then the one loaded last, so repeating an upsert changes nothing.
+    The columns ``partition_by`` must be part of the key and hold no nulls.
     """
 
     def __init__(
@@ -107,37 +131,49 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows, at most one per key. Other keys stay."""
-        self.changes.append(rows.withColumn(_REMOVED, F.lit(False)))
+        self._write(rows.withColumn(_REMOVED, F.lit(False)))
 
     def upsert_changed(self, rows: DataFrame) -> None:
         """Like ``upsert``, but rows that are current already are not written again."""
         if self.changes.loads():
             rows = materialize(rows)
-            rows = _not_among(rows, self.read().where(self.changes.folders_of(rows)), self.schema.names)
+            rows = _not_among(rows, self.read().where(self.changes.near(rows, self.key)), self.schema.names)
         self.upsert(rows)
 
     def replace(self, old: DataFrame, new: DataFrame) -> None:
         """Put ``new`` in the place of ``old``, which are current rows. Only the difference is written."""
+        if not self.changes.loads():
+            self.upsert(new)
+            return
         both = old.withColumn(_REMOVED, F.lit(True)).unionByName(new.withColumn(_REMOVED, F.lit(False)))
         sides = both.groupBy(*self.schema.names).agg(F.count("*").alias("n_sides"), F.max(_REMOVED).alias(_REMOVED))
-        self.changes.append(sides.where(F.col("n_sides") == 1))
+        self._write(sides.where(F.col("n_sides") == 1))
+
+    def compact(self) -> None:
+        """Write the current rows as one load, so that reads have nothing to merge."""
+        self.changes.restate(self.read().withColumn(_REMOVED, F.lit(False)))
 
-    def compacted(self, path: str) -> KeyedTable:
-        """A new table at ``path`` that holds the current rows in one load."""
-        spark, partition_by = self.changes.spark, self.changes.partition_by
-        compact = KeyedTable(spark, path, self.schema, self.key, self.precedence, partition_by)
-        compact.upsert(self.read())
-        return compact
+    def _write(self, changes: DataFrame) -> None:
+        self.changes.append(changes)
+        if not self.changes.partition_by and len(self.changes.loads()) >= MOST_LOADS:
+            self.compact()
 
 
 def append_to(path: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append ``rows`` to the table at ``path`` and return them as read back."""
-    return Table(rows.sparkSession, path, rows.schema, partition_by).append(rows)
+    return Table(rows.sparkSession, path, rows.schema, partition_by).append_and_read(rows)
+
+
+def restate(path: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make ``rows`` the whole table at ``path`` and return them as read back."""
+    table = Table(rows.sparkSession, path, rows.schema, partition_by)
+    table.restate(rows)
+    return table.read()
 
 
 def _not_among(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     equal = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in columns]
-    return rows.alias("new").join(stored.alias("stored"), equal, "left_anti")
+    return rows.alias("new").join(stored.alias("stored").hint("merge"), equal, "left_anti")
 
 
 def _as_struct(schema: StructType | str) -> StructType:

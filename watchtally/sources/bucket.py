@@ -9,6 +9,7 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchtally.session import tuned
 from watchtally.sinks.folders import hadoop_path, is_file, literal_path, qualified
 from watchtally.sources.tables import config_frame
 
@@ -28,7 +29,7 @@ class Bucket:
         """The non-empty objects among ``names``, without listing the bucket."""
         paths = [f"{self.folder}/{name}" for name in set(names) if _stays_inside(name)]
         found = [literal_path(path) for path in paths if is_file(self.spark, path)]
-        return self._as_objects(self.spark.read.format("binaryFile").load(found))
+        return self._as_objects(tuned(self.spark).read.format("binaryFile").load(found))
 
     def names(self, suffix: str) -> DataFrame:
         """``object_name`` of every object ending in ``suffix``, from Spark's file listing, which has empty ones too."""
@@ -37,7 +38,7 @@ class Bucket:
         return names_frame(self.spark, [path[len(root) + 1 :] for path in paths])
 
     def _files(self, suffix: str) -> DataFrame:
-        reader = self.spark.read.format("binaryFile")
+        reader = tuned(self.spark).read.format("binaryFile")
         return reader.load(literal_path(self.folder), recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
 
     def _as_objects(self, files: DataFrame) -> DataFrame:

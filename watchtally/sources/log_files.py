@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchtally.session import tuned
 from watchtally.sinks.folders import literal_path, qualified
 from watchtally.sources.tables import BYTES_PER_BATCH
 
@@ -18,7 +19,7 @@ _NODE_AND_PATH = r"(?s)\A([^/@]*+)@?+(.*?)(?:~[0-9]+)?\z"
 
 def follow_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of ``node``, ``file_path`` and ``line``."""
-    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = tuned(spark).readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     lines = reader.text(literal_path(folder), recursiveFileLookup=True)
     root = qualified(spark, folder).rstrip("/")
     # Streams spell a local path file:///a where Hadoop spells it file:/a.

@@ -7,9 +7,11 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from watchtally.session import tuned
 from watchtally.sinks.folders import is_folder, literal_path
 
 SCHEMAS = {
@@ -40,11 +42,12 @@ SCHEMAS = {
 }
 
 MOST_CONFIG_ROWS = 50_000
+MOST_BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_BATCH = 64 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))
+    return tuned(spark).read.schema(SCHEMAS[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
 def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +56,7 @@ def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """A table as a stream that picks up new files, a bounded amount per batch."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+    reader = tuned(spark).readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
     if is_folder(spark, f"{data_dir}/{name}.parquet"):
         return reader.parquet(literal_path(f"{data_dir}/{name}.parquet"))
     # A stream can follow a single file only through a glob.
@@ -63,7 +66,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
 def config_rows(config: DataFrame, limit: int = MOST_CONFIG_ROWS) -> list[Row]:
     """All rows of a hand-written table such as rules or inputs, which shape a job's plan.
 
-    A table beyond ``limit`` is refused, never cut short. That bounds whatever is built or broadcast from it.
+    A table beyond ``limit`` is refused, never cut short. That bounds whatever is built from it.
     """
     rows = config.take(limit + 1)
     if len(rows) > limit:
@@ -72,12 +75,21 @@ def config_rows(config: DataFrame, limit: int = MOST_CONFIG_ROWS) -> list[Row]:
 
 
 def config_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
-    """Configuration as a local relation. Spark knows its size, and broadcasts it only while that is small."""
-    struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
+    """Configuration as a local relation. Members of a row that the schema does not name are left out."""
+    return spark.createDataFrame(_as_arrow(rows, schema))
 
 
-def across_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan over all cores ahead of costly per-row work, if it has fewer splits than that."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+def config_lookup(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
+    """``config_frame`` as one side of a join: broadcast up to ``MOST_BROADCAST_BYTES``, shuffled beyond."""
+    table = _as_arrow(rows, schema)
+    return spark.createDataFrame(table).hint("broadcast" if table.nbytes <= MOST_BROADCAST_BYTES else "merge")
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame that Spark knows to be empty, so that it drops the work depending on it."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
+
+
+def _as_arrow(rows: Iterable[Mapping[str, Any]], schema: str) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from watchtally.functions.times import utc_day
 from watchtally.plans.logs.events import INDEX_FOLDERS, index_documents, read_inputs, with_inputs
-from watchtally.session import tuned_for_files
+from watchtally.session import skippable_timestamps
 from watchtally.sinks.folders import output_folder
 from watchtally.sinks.tables import Table
 from watchtally.sources.log_files import follow_log_files
@@ -86,6 +86,6 @@ def _write_files(rows: DataFrame, out_dir: str, name: str, folders: tuple[str, .
     """Write a stream through Spark's file sink, whose own log makes each batch count exactly once."""
     spark, path = rows.sparkSession, f"{out_dir}/{name}"
     writer = rows.hint("rebalance", *folders).writeStream.partitionBy(*folders) if folders else rows.writeStream
-    with tuned_for_files(spark):
+    with skippable_timestamps(spark):
         run_stream(writer.format("parquet").option("path", path), out_dir, name, every)
     return spark.read.schema(rows.schema).parquet(path)

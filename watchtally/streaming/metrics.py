@@ -2,26 +2,42 @@
 
 A late sample can land between two old ones and change a rate or split an alert in two. These streams
 therefore keep the samples they need in a table divided by day, not in memory. Each batch works out which
-results it touches and computes those again from that table, reading only the days concerned. Repeated
+results it touches and computes those again from that table, taking only the hours concerned. Repeated
 samples count once, so a batch that is replayed after a crash changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtally.functions.labels import SERIES, label_columns, with_label_text
+from watchtally.functions.logic import is_among
 from watchtally.functions.selectors import select
-from watchtally.functions.times import DAY, LOOKBACK, STEP, first_instant, floor_to, instants_between, last_instant, utc_day
+from watchtally.functions.times import (
+    HOUR,
+    LOOKBACK,
+    STEP,
+    ceil_to,
+    first_instant,
+    hours_between,
+    last_instant,
+    utc_day,
+)
 from watchtally.operators.holds import join_periods
-from watchtally.operators.instants import AT, increases, screened
+from watchtally.operators.instants import AT, increases, lookback_chunks, screened
 from watchtally.plans.capacity.nodes import NODE_JOB
 from watchtally.plans.health.nodes import NOT_LOOPBACK
-from watchtally.plans.rules.thresholds import ALERT_STEP, breaches, read_alert_rules, watched_samples
+from watchtally.plans.rules.thresholds import (
+    ALERT_STEP,
+    AlertRules,
+    breaches,
+    read_alert_rules,
+    rule_lookup,
+    watched_samples,
+)
 from watchtally.sinks.folders import output_folder
 from watchtally.sinks.samples import SAMPLE_COLUMNS
 from watchtally.sinks.tables import KeyedTable, Table
@@ -30,10 +46,10 @@ from watchtally.streaming.runner import run_stream
 
 RECEIVED_BYTES = select("node_network_receive_bytes_total", job=NODE_JOB, device=NOT_LOOPBACK)
 
-_RATE_COLUMNS = "eval_ts timestamp, cluster string, instance string, bytes_per_second double, n_series bigint"
+_RATE_COLUMNS = "eval_ts timestamp, cluster string, instance string, bytes_per_second double, n_series bigint, day date"
 _EPISODE_COLUMNS = """
     rule_id bigint, cluster string, metric string, labels string,
-    active_at timestamp, fired_at timestamp, resolved_at timestamp"""
+    active_at timestamp, fired_at timestamp, resolved_at timestamp, resolved_day date"""
 _SUBJECT = ("rule_id", *SERIES)
 
 
@@ -45,21 +61,22 @@ def rule_record_stream(
 ) -> DataFrame:
     """Follow the samples and keep each node's five-minute receive rate in the keyed table ``receive_rates``."""
     out_dir = output_folder(spark, out_dir)
-    rates = KeyedTable(spark, f"{out_dir}/receive_rates", _RATE_COLUMNS, [*AT, "instance"])
+    rates = KeyedTable(spark, f"{out_dir}/receive_rates", _RATE_COLUMNS, [*AT, "instance", "day"], partition_by=["day"])
 
-    def refresh(new: DataFrame, known: DataFrame) -> None:
+    def refresh(new: DataFrame, kept: Table) -> None:
         instant = first_instant("ts", STEP).alias("instant")
         touched = new.select(instant, "cluster").distinct()
-        samples = _on_days_near(known, new, 0).select("*", instant).join(touched, touched.columns, "left_semi")
+        nearby = kept.read().where(kept.near(new, ["ts"])).select("*", instant)
         rates.upsert(
-            increases(samples, RECEIVED_BYTES)
+            increases(nearby.join(touched, touched.columns, "left_semi"), RECEIVED_BYTES)
             .groupBy(*AT, *label_columns("instance"))
             .agg((F.sum("value") / LOOKBACK).alias("bytes_per_second"), F.count("*").alias("n_series"))
+            .withColumn("day", utc_day("eval_ts"))
         )
 
     arriving = screened(stream_table(spark, data_dir, "metric_samples"), [RECEIVED_BYTES])
     _follow(arriving, out_dir, "receive_rates", refresh, every)
-    return rates.read()
+    return rates.read().drop("day")
 
 
 def alert_episode_stream(
@@ -71,68 +88,71 @@ def alert_episode_stream(
     """Follow the samples and keep in ``episodes`` when each alert became active, fired and was resolved."""
     out_dir = output_folder(spark, out_dir)
     rules = read_alert_rules(spark, data_dir)
-    episodes = KeyedTable(spark, f"{out_dir}/episodes", _EPISODE_COLUMNS, [*_SUBJECT, "active_at"])
-
-    def refresh(new: DataFrame, known: DataFrame) -> None:
-        first, last = first_instant("ts", ALERT_STEP), last_instant("ts", LOOKBACK, ALERT_STEP)
-        touched = new.select(*SERIES, _days_between(first, last)).distinct()
-        samples = _on_days_near(known, new, 1).join(touched, list(SERIES), "left_semi")
-        old = episodes.read().join(touched, list(SERIES), "left_semi")
-        periods = _held_on(touched, breaches(samples, rules)).unionByName(_held_outside(touched, old))
-        episodes.replace(old, _as_episodes(join_periods(periods, _SUBJECT), rules))
+    key = [*_SUBJECT, "active_at", "resolved_day"]
+    episodes = KeyedTable(spark, f"{out_dir}/episodes", _EPISODE_COLUMNS, key, partition_by=["resolved_day"])
+
+    def refresh(new: DataFrame, kept: Table) -> None:
+        hour = _each_hour(first_instant("ts", ALERT_STEP), last_instant("ts", LOOKBACK, ALERT_STEP))
+        touched = new.select(hour, *SERIES).distinct()
+        chunks = lookback_chunks(_looked_back_on(new.select(hour), kept), ALERT_STEP)
+        fresh = breaches(chunks.join(touched, touched.columns, "left_semi"), rules).select(*_SUBJECT, "start", "end")
+        old = _within_reach(episodes.read(), new, rules).join(touched, list(SERIES), "left_semi")
+        periods = join_periods(fresh.unionByName(_held_outside(touched, old)), _SUBJECT)
+        episodes.replace(old, _as_episodes(periods, rules))
 
     arriving = watched_samples(stream_table(spark, data_dir, "metric_samples"), rules)
     _follow(arriving, out_dir, "episodes", refresh, every)
-    return with_label_text(episodes.read().drop("metric"))
+    return with_label_text(episodes.read().drop("metric", "resolved_day"))
 
 
 def _follow(
     arriving: DataFrame,
     out_dir: str,
     name: str,
-    refresh: Callable[[DataFrame, DataFrame], None],
+    refresh: Callable[[DataFrame, Table], None],
     every: str | None,
 ) -> None:
-    """Keep each batch's samples, then call ``refresh`` with them and with all kept so far."""
+    """Keep each batch's samples, then call ``refresh`` with them and with the table of all kept so far."""
     kept = Table(arriving.sparkSession, f"{out_dir}/{name}_samples", SAMPLE_COLUMNS, ["sample_day"])
 
     def take(batch: DataFrame, _: int) -> None:
-        new = kept.append(batch.withColumn("sample_day", utc_day("ts")))
-        refresh(new, kept.read())
+        refresh(kept.append_and_read(batch.withColumn("sample_day", utc_day("ts"))), kept)
 
     run_stream(arriving.writeStream.foreachBatch(take), out_dir, name, every)
 
 
-def _on_days_near(known: DataFrame, new: DataFrame, margin: int) -> DataFrame:
-    """The known samples of the days that have new ones, and of ``margin`` days on either side."""
-    days = [row.sample_day for row in new.select("sample_day").distinct().collect()]
-    near = {day + timedelta(offset) for day in days for offset in range(-margin, margin + 1)}
-    return known.where(F.col("sample_day").isin(sorted(near)))
+def _each_hour(first: Column, last: Column) -> Column:
+    return F.explode(hours_between(first, last)).alias("hour")
 
 
-def _days_between(first: Column, last: Column) -> Column:
-    return F.explode(instants_between(floor_to(first, DAY), last, DAY)).alias("day")
+def _looked_back_on(hours: DataFrame, kept: Table) -> DataFrame:
+    """The kept samples of these hours and of the hours just before them."""
+    starts = hours.select(F.explode(F.array(F.col("hour") - HOUR, "hour")).alias("start"))
+    ts = F.timestamp_seconds("start")
+    return kept.read().where(kept.near(starts.withColumns({"ts": ts, "sample_day": utc_day(ts)}), ["ts"]))
 
 
-def _held_on(touched: DataFrame, held: DataFrame) -> DataFrame:
-    """The instants at which rules hold on touched days, as periods one step long."""
-    start = F.unix_seconds("eval_ts")
-    on_touched_days = held.withColumn("day", floor_to(start, DAY)).join(touched, touched.columns, "left_semi")
-    return on_touched_days.select(*_SUBJECT, start.alias("start"), (start + ALERT_STEP).alias("end"))
+def _within_reach(episodes: DataFrame, new: DataFrame, rules: AlertRules) -> DataFrame:
+    """The episodes of the current rules that were not resolved before the day of the earliest new sample."""
+    first_day = new.agg(F.min("sample_day")).first()[0]
+    of_current_rule = is_among("rule_id", (rule["rule_id"] for rule in rules))
+    return episodes.where((F.col("resolved_day") >= first_day) & of_current_rule)
 
 
 def _held_outside(touched: DataFrame, episodes: DataFrame) -> DataFrame:
-    """The parts of stored episodes that lie on untouched days, and so still stand."""
-    start, end, day = F.unix_seconds("active_at"), F.unix_seconds("resolved_at"), F.col("day")
-    pieces = episodes.select("*", _days_between(start, end - 1)).join(touched, touched.columns, "left_anti")
-    return pieces.select(*_SUBJECT, F.greatest(start, day).alias("start"), F.least(end, day + DAY).alias("end"))
+    """The parts of stored episodes that lie in untouched hours, and so still stand."""
+    start, end, hour = F.unix_seconds("active_at"), F.unix_seconds("resolved_at"), F.col("hour")
+    pieces = episodes.select("*", _each_hour(start, end - 1)).join(touched, touched.columns, "left_anti")
+    return pieces.select(*_SUBJECT, F.greatest(start, hour).alias("start"), F.least(end, hour + HOUR).alias("end"))
 
 
-def _as_episodes(periods: DataFrame, rules: DataFrame) -> DataFrame:
-    fired = F.col("start") + F.ceil(F.greatest("for_seconds", F.lit(0)) / ALERT_STEP) * ALERT_STEP
-    return periods.join(rules.select("rule_id", "for_seconds"), "rule_id").select(
+def _as_episodes(periods: DataFrame, rules: AlertRules) -> DataFrame:
+    fired = F.col("start") + ceil_to(F.greatest("for_seconds", F.lit(0)).cast("long"), ALERT_STEP)
+    holds = rule_lookup(periods.sparkSession, rules).select("rule_id", "for_seconds")
+    return periods.join(holds, "rule_id").select(
         *_SUBJECT,
         F.timestamp_seconds("start").alias("active_at"),
         F.timestamp_seconds(F.when(fired < F.col("end"), fired)).alias("fired_at"),
         F.timestamp_seconds("end").alias("resolved_at"),
+        utc_day(F.timestamp_seconds("end")).alias("resolved_day"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchtally.operators.tabulate import stack
+from watchtally.operators.joins import stack
 from watchtally.plans.payroll.pay import (
     PAY_COLUMNS,
     PAY_KEY,
