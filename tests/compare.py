@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from watchtally.sources.tables import SCHEMAS
 
@@ -32,6 +34,18 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(left) == len(right), f"unmatched rows: {(left[len(right) :] or right[len(left) :])[:3]}"
 
 
+def written(spark: SparkSession, out_dir: str, table: str, *columns: str) -> list[tuple]:
+    """Some columns of all rows in the files of a table that a job has written."""
+    return rows_of(spark.read.parquet(f"{out_dir}/{table}").select(*columns))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan in full. Once the frame has been collected, it is the plan that ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

@@ -12,8 +12,10 @@ from watchtally.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "8g",
+        # Tiny tables never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # An odd zone, to show that no result depends on the session's.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
@@ -22,6 +24,24 @@ def spark():
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
@@ -35,3 +55,8 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def rough_dir(data_dir, tmp_path_factory) -> str:
     return write_rough_copy(Path(data_dir), tmp_path_factory.mktemp("rough"))
+
+
+@pytest.fixture
+def out_dir(tmp_path) -> str:
+    return str(tmp_path / "out")

@@ -8,7 +8,9 @@ import json
 import logging
 from collections.abc import Sequence
 
+from watchtally.functions.selectors import Selector
 from watchtally.jobs import Job, all_jobs
+from watchtally.plans.alerts.notifications import Pacing
 from watchtally.session import build_session
 from watchtally.sinks.connectors import Connector
 
@@ -23,6 +25,8 @@ _OPTIONS = {
     "Sequence[str | None]": {"nargs": "*"},
     "Mapping[str, str]": {"type": json.loads, "metavar": "JSON"},
     "Mapping[str, Sequence[str] | None]": {"type": json.loads, "metavar": "JSON"},
+    "Selector": {"type": Selector.from_json, "metavar": "JSON"},
+    "Pacing": {"type": lambda text: Pacing(**json.loads(text)), "metavar": "JSON"},
     "Connector | None": {"type": Connector.from_file, "metavar": "JSON_FILE"},
 }
 
@@ -56,8 +60,8 @@ def _describe(parser: argparse.ArgumentParser, job: Job) -> None:
     _, folder, *parameters = inspect.signature(job).parameters.values()
     parser.add_argument("folder", metavar=folder.name)
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
-    parser.add_argument("--save-result", metavar="DIR", help="write the result to a new folder instead of showing its top")
+    parser.add_argument("--save-result", metavar="DIR", help="write the result to a new folder instead of showing it")
     for parameter in parameters:
-        if parameter.annotation in _OPTIONS:
+        if (option := _OPTIONS.get(parameter.annotation)) is not None:
             flag = "--" + parameter.name.replace("_", "-")
-            parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **_OPTIONS[parameter.annotation])
+            parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **option)

@@ -1,14 +1,16 @@
 """A learned one-hour forecast of free volume space, tested against the straight line that the alerts use.
 
-The model blends a few simple forecasts. Each volume weights them by how well they did on its own
-earlier hours, so it is refitted every hour and never sees a sample from the time it predicts.
+A line does well on volumes that fill steadily, and badly on those that are cleaned up now and then. The model
+learns such a volume's cycle from its recent samples: how fast it fills, how low it gets before a clean-up, and
+how much that frees. Without a clean-up to learn from it keeps to the line, but never goes below empty. It is
+fitted anew every hour and never sees a sample from the time it predicts.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from watchtally.functions.labels import with_label_text
@@ -21,50 +23,51 @@ from watchtally.sources.tables import read_samples
 
 HISTORY = 6 * HOUR
 FEWEST_SAMPLES = 5
+# A rise is a clean-up, not noise, if it is this many times the largest fall between two samples.
+CLEAN_UP_FACTOR = 3
 _VOLUME = ("cluster", "labels")
 
 log = logging.getLogger(__name__)
 
 
 def hourly_fits(samples: DataFrame) -> DataFrame:
-    """Per volume and hour with enough history: its ``latest`` value, trend lines, and what came an hour later."""
+    """Per volume and hour with enough history: its ``latest`` value, line and cycle, and what came an hour later."""
+    x, value, change, gap = (F.col(name) for name in ("x", "value", "change", "gap"))
+    history = Window.partitionBy("eval_ts", *_VOLUME)
     distinct = screened(samples, [AVAILABLE]).select(*_VOLUME, "ts", "value").distinct()
-    x, value = F.col("x"), F.col("value")
-    following = F.lead(F.struct("eval_ts", "latest")).over(Window.partitionBy(*_VOLUME).orderBy("eval_ts"))
-    outcome = F.when(seconds_between("eval_ts", following["eval_ts"]) == HOUR, following["latest"])
-    return (
+    steps = (
         with_instants(distinct, HISTORY, HOUR)
         .withColumn("x", seconds_between("eval_ts", "ts"))
-        .groupBy("eval_ts", *_VOLUME)
-        .agg(
-            F.count("*").alias("n_samples"),
-            F.max_by(value, F.when(x >= -LOOKBACK, x)).alias("latest"),
-            F.regr_slope(value, x).alias("slope"),
-            F.regr_slope(F.when(x >= -HOUR, value), x).alias("recent_slope"),
-            F.regr_intercept(value, x - HOUR).alias("line_bytes"),
-        )
-        .withColumn("actual_bytes", outcome)
-        .where((F.col("n_samples") >= FEWEST_SAMPLES) & F.col("latest").isNotNull())
+        .withColumns({"change": value - _before(value, history), "gap": x - _before(x, history)})
+        .withColumn("is_clean_up", change > CLEAN_UP_FACTOR * F.greatest(-F.min(change).over(history), F.lit(0.0)))
+    )
+
+    is_clean_up = F.col("is_clean_up")
+    fits = steps.groupBy("eval_ts", *_VOLUME).agg(
+        F.count("*").alias("n_samples"),
+        F.max_by(value, F.when(x >= -LOOKBACK, x)).alias("latest"),
+        F.regr_intercept(value, x - HOUR).alias("line_bytes"),
+        F.try_divide(F.sum(F.when(~is_clean_up, change)), F.sum(F.when(~is_clean_up, gap))).alias("pace"),
+        F.avg(F.when(is_clean_up, value - change)).alias("before_clean_up"),
+        F.avg(F.when(is_clean_up, change)).alias("clean_up_change"),
+        F.avg(F.when(is_clean_up, gap)).alias("clean_up_gap"),
     )
+    following = F.lead(F.struct("eval_ts", "latest")).over(Window.partitionBy(*_VOLUME).orderBy("eval_ts"))
+    outcome = F.when(seconds_between("eval_ts", following["eval_ts"]) == HOUR, following["latest"])
+    has_history = (F.col("n_samples") >= FEWEST_SAMPLES) & F.col("latest").isNotNull()
+    return fits.withColumn("actual_bytes", outcome).where(has_history)
 
 
-def with_prediction(fits: DataFrame) -> DataFrame:
-    """Add ``predicted_bytes``. The outcome of an earlier hour's forecast is known by the start of this one."""
-    latest = F.col("latest")
-    guesses = [
-        F.col("line_bytes"),
-        latest + F.col("slope") * HOUR,
-        latest + F.coalesce("recent_slope", "slope") * HOUR,
-        latest,
-    ]
-    candidates = [F.greatest(guess, F.least(latest, F.lit(0.0))) for guess in guesses]
-    earlier = Window.partitionBy(*_VOLUME).orderBy("eval_ts").rowsBetween(Window.unboundedPreceding, -1)
-    losses = [F.sum(_error(candidate)).over(earlier) for candidate in candidates]
-    scored = fits.withColumn("losses", F.array(*losses))
-    # One byte is added so that a forecast without error so far gets a large weight, not an infinite one.
-    weights = [F.pow((F.array_min("losses") + 1) / (F.get("losses", index) + 1), 2) for index in range(len(losses))]
-    blend = sum(weight * candidate for weight, candidate in zip(weights, candidates)) / sum(weights)
-    return scored.withColumn("predicted_bytes", F.coalesce(blend, candidates[0])).drop("losses")
+def prediction() -> Column:
+    """The free space that the model expects an hour after a row of ``hourly_fits``."""
+    latest, pace = F.col("latest"), F.col("pace")
+    # The volume went on filling between the two samples on either side of a clean-up.
+    unseen = pace * F.col("clean_up_gap")
+    low_mark, freed = F.col("before_clean_up") + unseen / 2, F.col("clean_up_change") - unseen
+    uncleaned = latest + pace * HOUR
+    cycled = F.when(uncleaned < low_mark, low_mark + F.pmod(uncleaned - low_mark, freed)).otherwise(uncleaned)
+    expected = F.when((pace < 0) & (freed > 0), cycled).otherwise(F.col("line_bytes"))
+    return F.greatest(expected, F.when(latest >= 0, 0.0))
 
 
 def volume_forecast_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,7 +76,7 @@ def volume_forecast_backtest(spark: SparkSession, data_dir: str, out_dir: str |
     The summed absolute errors of both are logged and appended to the table ``forecast_errors``.
     """
     out_dir = output_folder(spark, out_dir)
-    predicted = with_prediction(hourly_fits(read_samples(spark, data_dir)))
+    predicted = hourly_fits(read_samples(spark, data_dir)).withColumn("predicted_bytes", prediction())
     columns = [*AT, "labels", "line_bytes", "actual_bytes", "predicted_bytes"]
     forecasts = append_to(f"{out_dir}/forecasts", with_label_text(predicted.select(*columns)))
     errors = forecasts.agg(
@@ -85,5 +88,9 @@ def volume_forecast_backtest(spark: SparkSession, data_dir: str, out_dir: str |
     return forecasts
 
 
+def _before(column: Column, history: WindowSpec) -> Column:
+    return F.lag(column).over(history.orderBy("ts"))
+
+
 def _error(forecast: Column) -> Column:
     return F.abs(forecast - F.col("actual_bytes"))

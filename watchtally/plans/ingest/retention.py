@@ -7,7 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchtally.functions.times import DAY, utc_day
+from watchtally.functions.labels import SERIES
+from watchtally.functions.points import POINTS
+from watchtally.functions.times import DAY, hour_of, utc_day
+from watchtally.operators.chunks import pack
 from watchtally.session import skippable_timestamps
 from watchtally.sinks.folders import find, hadoop_path, literal_path, new_folder, output_folder
 from watchtally.sinks.tables import append_to
@@ -26,7 +29,10 @@ class SampleCopy:
     def __init__(self, samples: DataFrame, parent: str):
         self.spark = samples.sparkSession
         self.folder = new_folder(self.spark, "samples", parent)
-        by_day = samples.distinct().withColumn("sample_day", utc_day("ts"))
+        # Packed by series and hour, repeats collapse early and each series' samples end up side by side.
+        chunks = pack(samples.withColumn("hour", hour_of("ts")), ("ts", "value", "received_at"))
+        dated = chunks.withColumn("sample_day", utc_day(F.timestamp_seconds("hour"))).hint("rebalance", "sample_day")
+        by_day = dated.select(*SERIES, F.inline(POINTS), "sample_day")
         self.schema = by_day.schema
         self._write(by_day)
 
@@ -64,7 +70,7 @@ class SampleCopy:
 
     def _write(self, by_day: DataFrame) -> None:
         with skippable_timestamps(self.spark):
-            by_day.hint("rebalance", "sample_day").write.mode("append").partitionBy("sample_day").parquet(self.folder)
+            by_day.write.mode("append").partitionBy("sample_day").parquet(self.folder)
 
     def _day_folder(self, day: date) -> str:
         return f"{self.folder}/sample_day={day.isoformat()}"

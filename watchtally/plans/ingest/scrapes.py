@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtally.functions.json_text import json_list, json_object
-from watchtally.functions.labels import LABEL_MAP, SERIES, label, label_json, label_set, overlay_labels, with_label_map
+from watchtally.functions.labels import (
+    LABEL_MAP,
+    SERIES,
+    label,
+    label_json,
+    label_set,
+    overlay_labels,
+    with_label_map,
+    with_label_text,
+)
 from watchtally.functions.numbers import read_decimal
 from watchtally.functions.patterns import full_match
 from watchtally.functions.times import HOUR, utc_start
@@ -26,15 +36,15 @@ SAMPLE_DROP_RULES = str(Path(__file__).with_name("sample_drop_rules.json"))
 _DEFAULT_INSTANCE = RelabelRule(source_labels=["__address__"], target_label="instance")
 _SAMPLE_TYPE = "struct<metric:string,labels:map<string,string>,reading:string,ts:string>"
 _NAMED_READINGS = {"NaN": math.nan, "+Inf": math.inf, "-Inf": -math.inf}
+_EXPORTED = "exported_"
 _PLACE = ("scrape_id", "sample_number")
 
 
-def scraped_samples(scrapes: DataFrame, *kept: str) -> DataFrame:
-    """One row per element of each distinct scrape's sample list, with the scrape's ``kept`` columns."""
-    distinct = scrapes.select("scrape_id", "samples", *kept).distinct()
+def scraped_samples(scrapes: DataFrame) -> DataFrame:
+    """One row per element of each scrape's list of ``samples``, beside the scrape's other columns."""
+    kept = scrapes.drop("samples").columns
     elements = F.posexplode(json_list(F.col("samples"), _SAMPLE_TYPE)).alias("position", "sample")
-    return distinct.select("scrape_id", *kept, elements).select(
-        "scrape_id",
+    return scrapes.select(*kept, elements).select(
         *kept,
         (F.col("position") + 1).alias("sample_number"),
         "sample.metric",
@@ -44,44 +54,45 @@ def scraped_samples(scrapes: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def relabel_targets(spark: SparkSession, data_dir: str, rules_file: str = POD_TARGET_RULES) -> DataFrame:
-    """Rewrite each scrape's discovered target labels into the labels that its samples are stored with.
+def with_target(scrapes: DataFrame, rules: Sequence[RelabelRule]) -> DataFrame:
+    """Add ``target``: the discovered ``target_labels`` rewritten into those that samples are stored with.
 
-    The rules in ``rules_file`` apply, in order, to the targets that are pods. Every target then gets
-    its address as instance if it has none, and loses its empty and its double-underscore labels.
+    The rules apply, in order, to the targets that are pods. Every target then gets its address as instance
+    if it has none, and loses its empty and its double-underscore labels.
     """
-    scrapes = read_table(spark, data_dir, "scrape_results").select("scrape_id", F.col("target_labels").alias("labels"))
     # A target is scraped again and again, so the rules run once per distinct label set.
-    targets = with_label_map(scrapes.select("labels").distinct())
-    targets = relabel(targets, _read_rules(rules_file), only_where=label("__meta_kubernetes_pod_name") != "")
+    targets = with_label_map(scrapes.select(F.col("target_labels").alias("labels")).distinct())
+    targets = relabel(targets, rules, only_where=label("__meta_kubernetes_pod_name") != "")
     targets = relabel(targets, [_DEFAULT_INSTANCE], only_where=label("instance") == "")
     public = F.map_filter(LABEL_MAP, lambda name, value: ~name.startswith("__") & (value != ""))
-    labelled = scrapes.distinct().join(targets.withColumn(LABEL_MAP, public), "labels")
-    return labelled.select("scrape_id", F.explode(LABEL_MAP).alias("label_name", "label_value"))
+    return scrapes.join(targets.select(F.col("labels").alias("target_labels"), public.alias("target")), "target_labels")
+
+
+def relabel_targets(spark: SparkSession, data_dir: str, rules_file: str = POD_TARGET_RULES) -> DataFrame:
+    """Rewrite each scrape's discovered target labels, by the rules in ``rules_file``, into its samples' labels."""
+    scrapes = with_target(_distinct_scrapes(spark, data_dir, "target_labels"), _read_rules(rules_file))
+    return scrapes.select("scrape_id", F.explode("target").alias("label_name", "label_value"))
 
 
 def relabel_drop_samples(spark: SparkSession, data_dir: str, rules_file: str = SAMPLE_DROP_RULES) -> DataFrame:
     """The scraped samples that survive the drop rules in ``rules_file``."""
-    samples = scraped_samples(read_table(spark, data_dir, "scrape_results"))
+    samples = scraped_samples(_distinct_scrapes(spark, data_dir, "samples"))
     return relabel(samples, _read_rules(rules_file)).select(*_PLACE, "metric", "reading")
 
 
-def judge_samples(scrapes: DataFrame) -> DataFrame:
-    """Every scraped sample in the store's form, with its ``verdict``.
+def judge_samples(scraped: DataFrame) -> DataFrame:
+    """``scraped_samples`` that have a ``target`` in the store's form, each with its ``verdict``.
 
     It is ``invalid`` without a proper metric name or reading. A series' valid samples are taken in order
     of arrival: one later than all before it is ``stored``, one as late as the latest is a ``duplicate``,
     and an earlier one is ``out_of_order``.
     """
-    addressed = scrapes.withColumn("address", label("__address__", json_object("target_labels")))
-    # The target's address becomes the instance; an instance that the sample brings along is kept beside it.
-    target = label_set(instance=F.col("address"), exported_instance=F.nullif(label("instance"), F.lit("")))
     samples = materialize(
-        scraped_samples(addressed, "cluster", "scraped_at", "address").select(
+        scraped.select(
             *_PLACE,
             "cluster",
             "metric",
-            label_json(overlay_labels(LABEL_MAP, target)).alias("labels"),
+            label_json(_beside_target(F.col(LABEL_MAP), F.col("target"))).alias("labels"),
             F.coalesce(F.col("own_ts").try_cast("timestamp"), "scraped_at").alias("ts"),
             _read_value(F.col("reading")).alias("value"),
             F.col("scraped_at").alias("received_at"),
@@ -102,12 +113,49 @@ def sample_store_load(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Refused samples go to the table ``refused_samples``. Loading the same scrapes again adds nothing.
     """
-    out_dir = output_folder(spark, out_dir)
-    judged = materialize(judge_samples(read_table(spark, data_dir, "scrape_results")))
-    is_stored = F.col("verdict") == "stored"
+    scrapes = _distinct_scrapes(spark, data_dir, "cluster", "scraped_at", "target_labels", "samples")
+    addressed = scrapes.withColumn("target", label_set(instance=label("__address__", json_object("target_labels"))))
+    judged = _load(scraped_samples(addressed), output_folder(spark, out_dir))
+    return judged.select(*_PLACE, "metric", "ts", "value", "verdict")
+
+
+def scrape_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    target_rules_file: str = POD_TARGET_RULES,
+    sample_rules_file: str = SAMPLE_DROP_RULES,
+) -> DataFrame:
+    """The whole way from scrapes to the store ``samples``: relabel the targets, drop noise, validate and load.
+
+    The result is the accepted samples, with their targets' labels among their own.
+    """
+    scrapes = _distinct_scrapes(spark, data_dir, "cluster", "scraped_at", "target_labels", "samples")
+    scraped = scraped_samples(with_target(scrapes, _read_rules(target_rules_file)))
+    judged = _load(relabel(scraped, _read_rules(sample_rules_file)), output_folder(spark, out_dir))
+    return with_label_text(judged.where(F.col("verdict") == "stored").select(*SERIES, "ts", "value"))
+
+
+def _distinct_scrapes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return read_table(spark, data_dir, "scrape_results").select("scrape_id", *columns).distinct()
+
+
+def _load(scraped: DataFrame, out_dir: str) -> DataFrame:
+    judged = materialize(judge_samples(scraped))
+    spark, is_stored = scraped.sparkSession, F.col("verdict") == "stored"
     SampleStore(spark, f"{out_dir}/samples").add(judged.where(is_stored))
     Table(spark, f"{out_dir}/refused_samples", judged.schema).append_missing(judged.where(~is_stored), _PLACE)
-    return judged.select(*_PLACE, "metric", "ts", "value", "verdict")
+    return judged
+
+
+def _beside_target(own: Column, target: Column) -> Column:
+    """A sample's labels and its target's. Own names that clash step aside to ``exported_``, so no series merge."""
+
+    def stepped_aside(name: Column, _: Column) -> Column:
+        bare = F.when(name.startswith(_EXPORTED), F.regexp_replace(name, rf"\A(?:{_EXPORTED})++", "")).otherwise(name)
+        return F.when(F.array_contains(F.map_keys(target), bare), F.concat(F.lit(_EXPORTED), name)).otherwise(name)
+
+    return overlay_labels(F.transform_keys(own, stepped_aside), target)
 
 
 def _read_value(reading: Column) -> Column:

@@ -53,22 +53,37 @@ RELABEL_TARGETS_SQL = f"""
     SELECT scrape_id, e.key AS label_name, e.value AS label_value FROM final
     WHERE e.value <> '' AND NOT starts_with(e.key, '__')"""
 
-SAMPLE_STORE_LOAD_SQL = rf"""
-    WITH readings AS (
-        SELECT *, make_timestamp(epoch_us(coalesce(try_cast(own_ts AS TIMESTAMPTZ), scraped_at))) AS ts,
-               CASE WHEN reading SIMILAR TO '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]Inf'
-                    THEN try_cast(reading AS DOUBLE) END AS value,
-               coalesce(value IS NOT NULL AND metric SIMILAR TO '[a-zA-Z_:][a-zA-Z0-9_:]*', false) AS valid
-        FROM {_ELEMENTS}),
-    ordered AS (
-        SELECT *, max(ts) OVER (
-            PARTITION BY valid, cluster, address, metric, {text_of()} ORDER BY scraped_at, scrape_id, sample_number
-            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
-        FROM readings)
+_READINGS = rf"""(
+    SELECT *, make_timestamp(epoch_us(coalesce(try_cast(own_ts AS TIMESTAMPTZ), scraped_at))) AS ts,
+           CASE WHEN reading SIMILAR TO '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]Inf'
+                THEN try_cast(reading AS DOUBLE) END AS value,
+           coalesce(value IS NOT NULL AND metric SIMILAR TO '[a-zA-Z_:][a-zA-Z0-9_:]*', false) AS valid
+    FROM {_ELEMENTS})"""
+_EARLIER = "ORDER BY scraped_at, scrape_id, sample_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+SAMPLE_STORE_LOAD_SQL = f"""
     SELECT scrape_id, sample_number, metric, ts, value,
            CASE WHEN NOT valid THEN 'invalid' WHEN newest IS NULL OR ts > newest THEN 'stored'
                 WHEN ts = newest THEN 'duplicate' ELSE 'out_of_order' END AS verdict
-    FROM ordered"""
+    FROM (
+        SELECT *, max(ts) OVER (PARTITION BY valid, cluster, address, metric, {text_of()} {_EARLIER}) AS newest
+        FROM {_READINGS})"""
+
+SCRAPE_INGEST_SQL = f"""
+    WITH targets AS (
+        SELECT scrape_id, list(label_name) AS names, list({{key: label_name, value: label_value}}) AS given
+        FROM ({RELABEL_TARGETS_SQL}) GROUP BY ALL),
+    labelled AS (
+        SELECT *, list_concat(given, list_transform(map_entries(m), lambda e: {{
+            key: if(list_contains(names, regexp_replace(e.key, '^(exported_)+', '')), 'exported_', '') || e.key,
+            value: e.value}})) AS pairs
+        FROM {_READINGS}
+        SEMI JOIN ({RELABEL_DROP_SAMPLES_SQL}) USING (scrape_id, sample_number)
+        LEFT JOIN targets USING (scrape_id)
+        WHERE valid)
+    SELECT cluster, metric, label_text, ts, value
+    FROM (SELECT *, {text_of(entries="pairs")} AS label_text FROM labelled)
+    QUALIFY coalesce(ts > max(ts) OVER (PARTITION BY cluster, metric, label_text {_EARLIER}), true)"""
 
 SAMPLE_RETENTION_SQL = """
     SELECT metric, ts::DATE AS sample_day, count(*) FILTER (kept) AS n_kept, count(*) FILTER (NOT kept) AS n_expired,

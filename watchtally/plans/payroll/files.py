@@ -1,4 +1,4 @@
-"""Payroll jobs over a bucket of workbook and CSV files.
+"""Jobs over the workbooks and CSV files of a bucket, given as a folder or as the table ``bucket_objects``.
 
 A file that cannot be used never stops a job. Workbooks are listed with the reason in the table
 ``rejected_objects``, and CSV records with their text in ``malformed_records``.
@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 
 from watchtally.functions.numbers import read_integer
 from watchtally.functions.patterns import full_match
+from watchtally.operators.joins import stack
 from watchtally.plans.payroll.pay import PAY_KEY, PROCESSED_AT, WORKING_DAYS, monthly_pay, stamped
 from watchtally.plans.payroll.sheets import SHEET_COLUMNS
 from watchtally.plans.payroll.status import announce, resolve_object_name, status_message
 from watchtally.sinks.connectors import Connector
 from watchtally.sinks.folders import materialize, output_folder
 from watchtally.sinks.tables import KeyedTable, append_to
+from watchtally.sinks.workbooks import MOST_COLUMNS, MOST_ROWS, encode_workbook
 from watchtally.sources.bucket import Bucket, names_frame
-from watchtally.sources.csv_objects import csv_records
+from watchtally.sources.csv_objects import csv_records, record_fields, record_texts
+from watchtally.sources.tables import read_table
 from watchtally.sources.workbooks import decode_workbooks
 
-WORKBOOK_SUFFIX = ".xlsx"
+WORKBOOK_SUFFIX, CSV_SUFFIX = ".xlsx", ".csv"
 
 
 def payroll_workbook_job(
@@ -44,7 +47,7 @@ def payroll_workbook_job(
     """
     out_dir = output_folder(spark, out_dir)
     names = None if whole_bucket else [resolve_object_name(name) for name in object_names or [None]]
-    rows = _accepted_rows(Bucket(spark, bucket_dir), out_dir, names, columns=SHEET_COLUMNS)
+    rows = _timesheet_rows(Bucket(spark, bucket_dir), out_dir, names)
     lines = _sheet_lines(rows).withColumns(
         {"line_id": F.col("sheet_row"), "company_id": read_integer(F.col("company_id"))}
     )
@@ -57,18 +60,13 @@ def payroll_workbook_job(
 
 def workbook_bulk_read(spark: SparkSession, bucket_dir: str, out_dir: str | None = None) -> DataFrame:
     """The first tabs of all timesheet workbooks in a bucket as one table of text cells."""
-    rows = _accepted_rows(Bucket(spark, bucket_dir), output_folder(spark, out_dir), columns=SHEET_COLUMNS)
-    return _sheet_lines(rows)
+    return _sheet_lines(_timesheet_rows(Bucket(spark, bucket_dir), output_folder(spark, out_dir)))
 
 
-def sheet_digit_total(
-    spark: SparkSession,
-    bucket_dir: str,
-    out_dir: str | None = None,
-    tab: str = "sheet1",
-) -> DataFrame:
+def sheet_digit_total(spark: SparkSession, data_dir: str, out_dir: str | None = None, tab: str = "sheet1") -> DataFrame:
     """Per workbook, the total of the cells made only of digits, in the first data row of ``tab`` and in all."""
-    rows = _accepted_rows(Bucket(spark, bucket_dir), output_folder(spark, out_dir), tab=tab)
+    objects = _stored_objects(spark, data_dir, WORKBOOK_SUFFIX)
+    rows = _accepted(materialize(decode_workbooks(objects, tab)), output_folder(spark, out_dir))
     numbers = F.filter("cells", lambda cell: full_match(cell, "[0-9]+"))
     row_total = F.zeroifnull(F.aggregate(numbers, F.lit(0.0), lambda total, cell: total + cell.cast("double")))
     return (
@@ -85,7 +83,7 @@ def sheet_digit_total(
 def csv_convert(spark: SparkSession, bucket_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read a bucket's CSV files under the timesheet schema and write the well-formed records as Parquet."""
     out_dir = output_folder(spark, out_dir)
-    texts = csv_records(Bucket(spark, bucket_dir).read_all(".csv"), SHEET_COLUMNS)
+    texts = csv_records(Bucket(spark, bucket_dir).read_all(CSV_SUFFIX), SHEET_COLUMNS)
     records = materialize(texts.withColumns({name: read_integer(F.col(name)) for name in ("id", "company_id")}))
     place, well_formed = ["object_name", "record_number"], F.col("well_formed")
     append_to(f"{out_dir}/converted_records", records.where(well_formed).select(*place, *SHEET_COLUMNS))
@@ -93,23 +91,44 @@ def csv_convert(spark: SparkSession, bucket_dir: str, out_dir: str | None = None
     return records.drop("raw_text")
 
 
-def _accepted_rows(
-    bucket: Bucket,
-    out_dir: str,
-    names: Sequence[str] | None = None,
-    tab: str | None = None,
-    columns: Sequence[str] | None = None,
-) -> DataFrame:
-    """Decode the named workbooks, or all, once. Report the rejected ones and return the others' rows."""
-    if names is None:
-        objects, expected = bucket.read_all(WORKBOOK_SUFFIX), bucket.names(WORKBOOK_SUFFIX)
-    else:
-        objects, expected = bucket.read_named(names), names_frame(bucket.spark, names)
-    rows = materialize(decode_workbooks(objects, tab, columns))
-    verdicts = rows.where(F.col("sheet_row").isNull()).select("object_name", "problem")
-    unread = expected.join(verdicts, "object_name", "left_anti").withColumn("problem", F.lit("missing or empty"))
-    append_to(f"{out_dir}/rejected_objects", verdicts.where(F.col("problem").isNotNull()).unionByName(unread))
-    return rows.where(F.col("problem").isNull())
+def csv_to_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn every CSV object into a workbook with the same cells, and append these to ``converted_workbooks``.
+
+    The result has a row per CSV object. One that is empty or too large for a tab gets no ``workbook_name``.
+    """
+    rows = F.col("rows")
+    n_rows, n_columns = F.size(rows), F.zeroifnull(F.array_max(F.transform(rows, lambda row: F.size(row))))
+    fits = n_rows.between(1, MOST_ROWS) & (n_columns <= MOST_COLUMNS)
+    stem = F.left("object_name", F.length("object_name") - len(CSV_SUFFIX))
+    objects = _stored_objects(spark, data_dir, CSV_SUFFIX).hint("rebalance")
+    converted = objects.withColumn("rows", F.transform(record_texts(F.col("content")), record_fields)).select(
+        "object_name",
+        F.when(fits, F.concat(stem, F.lit(WORKBOOK_SUFFIX))).alias("workbook_name"),
+        n_rows.alias("n_rows"),
+        n_columns.alias("n_columns"),
+        F.when(fits, encode_workbook(F.when(fits, rows))).alias("content"),
+    )
+    return append_to(f"{output_folder(spark, out_dir)}/converted_workbooks", converted).drop("content")
+
+
+def _stored_objects(spark: SparkSession, data_dir: str, suffix: str) -> DataFrame:
+    return read_table(spark, data_dir, "bucket_objects").where(F.col("object_name").endswith(suffix))
+
+
+def _timesheet_rows(bucket: Bucket, out_dir: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Decode the named timesheet workbooks, or all, once, and return the rows of the accepted ones."""
+    objects = bucket.read_all(WORKBOOK_SUFFIX) if names is None else bucket.read_named(names)
+    expected = bucket.listing(objects) if names is None else names_frame(bucket.spark, names)
+    rows = materialize(decode_workbooks(objects, columns=SHEET_COLUMNS))
+    unread = expected.join(rows.where(F.col("sheet_row").isNull()), "object_name", "left_anti")
+    return _accepted(stack([rows, unread.withColumn("problem", F.lit("missing or empty"))]), out_dir)
+
+
+def _accepted(rows: DataFrame, out_dir: str) -> DataFrame:
+    """Report the rejected workbooks and return the rows of the others."""
+    problem = F.col("problem")
+    append_to(f"{out_dir}/rejected_objects", rows.where(problem.isNotNull()).select("object_name", problem))
+    return rows.where(problem.isNull())
 
 
 def _sheet_lines(rows: DataFrame) -> DataFrame:

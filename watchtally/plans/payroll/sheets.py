@@ -11,7 +11,7 @@ from watchtally.functions.patterns import full_match
 # The columns that row 1 of a timesheet names.
 NAME_COLUMNS = ("first_name", "middle_name", "last_name")
 PLAIN_COLUMNS = ("id", *NAME_COLUMNS, "date", "company_id", "company_name")
-CLOCK_COLUMNS = tuple(f"{kind}check_{side}" for kind in ("", "break_time_", "ot_") for side in ("in", "out"))
+CLOCK_COLUMNS = ("check_in", "check_out", "break_time_check_in", "break_time_check_out", "ot_check_in", "ot_check_out")
 NUMBER_COLUMNS = (*CLOCK_COLUMNS, "salary_per_month", "salary_per_hour", "bonus")
 SHEET_COLUMNS = (*PLAIN_COLUMNS, *NUMBER_COLUMNS)
 

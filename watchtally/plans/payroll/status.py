@@ -69,8 +69,8 @@ def payroll_status_messages(
     # An object is decoded once, however many runs ask for it.
     objects = read_table(spark, data_dir, "bucket_objects")
     wanted = objects.join(runs.select("object_name").distinct(), "object_name", "left_semi")
-    decoded = decode_workbooks(wanted.repartition(spark.sparkContext.defaultParallelism), columns=SHEET_COLUMNS)
-    verdicts = decoded.where(F.col("sheet_row").isNull()).select("object_name", "problem", F.lit(True).alias("found"))
+    decoded = decode_workbooks(wanted, columns=SHEET_COLUMNS, with_rows=False)
+    verdicts = decoded.select("object_name", "problem", F.lit(True).alias("found"))
     problem = F.when(F.col("found"), F.col("problem")).otherwise("no such object")
     outcomes = materialize(
         runs.join(verdicts, "object_name", "left").select("run_id", "object_name", problem.alias("problem"))

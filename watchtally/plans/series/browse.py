@@ -63,7 +63,7 @@ def select_by_matchers(spark: SparkSession, data_dir: str, selector: Selector =
 def series_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' latest finite sample, and whether an instant query just after the table's end still sees it."""
     samples = read_samples(spark, data_dir)
-    now = first_instant(samples.agg(F.max("ts")).scalar(), MINUTE)
+    now = samples.agg(first_instant(F.max("ts"), MINUTE)).scalar()
     latest = (
         samples.where(is_finite("value"))
         .groupBy(*SERIES)

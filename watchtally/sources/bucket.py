@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from watchtally.session import tuned
@@ -23,23 +23,23 @@ class Bucket:
 
     def read_all(self, suffix: str) -> DataFrame:
         """``object_name`` and ``content`` of every non-empty object whose name ends in ``suffix``."""
-        return self._as_objects(self._files(suffix))
+        files = self._reader().load(literal_path(self.folder), recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+        return self._as_objects(files)
 
     def read_named(self, names: Sequence[str]) -> DataFrame:
         """The non-empty objects among ``names``, without listing the bucket."""
         paths = [f"{self.folder}/{name}" for name in set(names) if _stays_inside(name)]
         found = [literal_path(path) for path in paths if is_file(self.spark, path)]
-        return self._as_objects(tuned(self.spark).read.format("binaryFile").load(found))
+        return self._as_objects(self._reader().load(found))
 
-    def names(self, suffix: str) -> DataFrame:
-        """``object_name`` of every object ending in ``suffix``, from Spark's file listing, which has empty ones too."""
+    def listing(self, objects: DataFrame) -> DataFrame:
+        """``object_name`` of every file that Spark listed for ``objects``, the empty ones it gives no row included."""
         root = hadoop_path(self.spark, qualified(self.spark, self.folder))[1].toUri().getPath().rstrip("/")
-        paths = (unquote(urlsplit(uri).path) for uri in self._files(suffix).inputFiles())
+        paths = (unquote(urlsplit(uri).path) for uri in objects.inputFiles())
         return names_frame(self.spark, [path[len(root) + 1 :] for path in paths])
 
-    def _files(self, suffix: str) -> DataFrame:
-        reader = tuned(self.spark).read.format("binaryFile")
-        return reader.load(literal_path(self.folder), recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    def _reader(self) -> DataFrameReader:
+        return tuned(self.spark).read.format("binaryFile")
 
     def _as_objects(self, files: DataFrame) -> DataFrame:
         root = qualified(self.spark, self.folder).rstrip("/")

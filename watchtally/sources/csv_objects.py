@@ -14,20 +14,29 @@ from pyspark.sql import functions as F
 
 # An optional quoted part, then anything up to the next comma or line end.
 _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_RECORD = rf"\G(?:\A﻿)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+
+
+def record_texts(content: Column) -> Column:
+    """Array of the raw texts of an object's records, header included. Empty lines are no records."""
+    return F.regexp_extract_all(F.make_valid_utf8(content.cast("string")), F.lit(_RECORD), 1)
+
+
+def record_fields(record: Column) -> Column:
+    """Array of the fields of one record, without their quoting."""
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), _unquoted)
 
 
 def csv_records(objects: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per record after the header: ``record_number``, ``raw_text``, ``well_formed`` and ``columns`` as text.
 
     A record is well formed if it has as many fields as its header; otherwise all its columns are null.
-    Empty fields and columns that the header lacks are null too. Empty lines are no records.
+    Empty fields and columns that the header lacks are null too.
     """
-    text = F.make_valid_utf8(F.col("content").cast("string"))
     header = F.col("header")
     records = (
-        objects.select("object_name", F.regexp_extract_all(text, F.lit(_RECORD), 1).alias("records"))
-        .withColumn("header", F.transform(_fields(F.get("records", 0)), _unquoted))
+        objects.select("object_name", record_texts(F.col("content")).alias("records"))
+        .withColumn("header", record_fields(F.get("records", 0)))
         .withColumns(
             {
                 "width": F.size(header),
@@ -36,10 +45,12 @@ def csv_records(objects: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         .select("object_name", "width", "places", F.posexplode_outer("records").alias("record_number", "raw_text"))
         .where(F.col("record_number") > 0)
-        .withColumn("fields", _fields(F.col("raw_text")))
+        # An object can only be cut into records in one task; the larger work on their fields is shared out.
+        .hint("rebalance")
+        .withColumn("fields", record_fields(F.col("raw_text")))
     )
     well_formed = F.size("fields") == F.col("width")
-    cells = F.transform("places", lambda place: F.nullif(_unquoted(F.get("fields", place)), F.lit("")))
+    cells = F.transform("places", lambda place: F.nullif(F.get("fields", place), F.lit("")))
     return records.withColumn("cells", F.when(well_formed, cells)).select(
         "object_name",
         F.col("record_number").cast("long"),
@@ -49,11 +60,8 @@ def csv_records(objects: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-
-
 def _unquoted(field: Column) -> Column:
     quoted_and_rest = r'(?s)\A"((?:[^"]++|"")*+)"?+(.*)'
     quoted = F.replace(F.regexp_extract(field, quoted_and_rest, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(quoted, F.regexp_extract(field, quoted_and_rest, 2))).otherwise(field)
+    rest = F.regexp_extract(field, quoted_and_rest, 2)
+    return F.when(field.startswith('"'), F.concat(quoted, rest)).otherwise(field)

@@ -14,8 +14,6 @@ from watchtally.session import tuned
 from watchtally.sinks.folders import literal_path, qualified
 from watchtally.sources.tables import BYTES_PER_BATCH
 
-_NODE_AND_PATH = r"(?s)\A([^/@]*+)@?+(.*?)(?:~[0-9]+)?\z"
-
 
 def follow_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of ``node``, ``file_path`` and ``line``."""
@@ -25,10 +23,16 @@ def follow_log_files(spark: SparkSession, folder: str) -> DataFrame:
     # Streams spell a local path file:///a where Hadoop spells it file:/a.
     path = F.regexp_replace(_percent_decoded(F.col("_metadata.file_path")), r"\A(\w+):///", "$1:/")
     location = F.replace(F.substr(path, F.lit(len(root) + 2)), F.lit("+/"))
-    return lines.select(location.alias("location"), "value").select(
-        _percent_decoded(F.regexp_extract("location", _NODE_AND_PATH, 1)).alias("node"),
-        _percent_decoded(F.regexp_extract("location", _NODE_AND_PATH, 2)).alias("file_path"),
-        F.col("value").alias("line"),
+    return (
+        lines.select(location.alias("location"), "value")
+        .withColumn("node", F.substring_index(F.substring_index("location", "/", 1), "@", 1))
+        .withColumn("path", F.substr("location", F.length("node") + 1))
+        .withColumn("path", F.regexp_replace("path", r"\A@|~[0-9]++\z", ""))
+        .select(
+            _percent_decoded(F.col("node")).alias("node"),
+            _percent_decoded(F.col("path")).alias("file_path"),
+            F.col("value").alias("line"),
+        )
     )
 
 

@@ -24,6 +24,7 @@ _ROWS = pa.schema(
     {"object_name": pa.string(), "sheet_row": pa.int32(), "cells": pa.list_(pa.string()), "problem": pa.string()}
 )
 _ROWS_PER_BATCH = 10_000
+_LARGE_PART_BYTES = 4 * 2**20
 _LAST_SHEET_ROW = 2**31 - 1
 _ESCAPED_CHARACTERS = re.compile(r"(?:_x[0-9A-Fa-f]{4}_)+")
 _DAMAGE = (
@@ -44,12 +45,17 @@ class Rejected(Exception):
     """A sound workbook that lacks what the job asks for."""
 
 
-def decode_workbooks(objects: DataFrame, tab: str | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+def decode_workbooks(
+    objects: DataFrame,
+    tab: str | None = None,
+    columns: Sequence[str] | None = None,
+    with_rows: bool = True,
+) -> DataFrame:
     """Decode the tab named ``tab``, or else the first, of each ``object_name`` and ``content``.
 
     Each object gives one row without ``sheet_row``, whose ``problem`` says why it was rejected and is
-    null otherwise. An accepted one also gives its non-empty rows after row 1. Their ``cells`` follow
-    ``columns``, which row 1 must all name; without ``columns`` they are the row's non-empty cells.
+    null otherwise. ``with_rows``, an accepted one also gives its non-empty rows after row 1. Their ``cells``
+    follow ``columns``, which row 1 must all name; without ``columns`` they are the row's non-empty cells.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,12 +63,14 @@ def decode_workbooks(objects: DataFrame, tab: str | None = None, columns: Sequen
             row
             for batch in batches
             for name, content in zip(batch["object_name"], batch["content"])
-            for row in _object_rows(name.as_py(), content.as_py(), tab, columns)
+            for row in _object_rows(name.as_py(), content.as_py(), tab, columns)[: None if with_rows else 1]
         )
         while chunk := list(itertools.islice(rows, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*chunk)), _ROWS)
 
-    return objects.select("object_name", "content").mapInArrow(decode, from_arrow_schema(_ROWS))
+    # Decoding costs far more than moving the bytes, and a scan would hand the largest files to one task.
+    spread = objects.select("object_name", "content").hint("rebalance")
+    return spread.mapInArrow(decode, from_arrow_schema(_ROWS))
 
 
 def _object_rows(name: str, content: bytes, tab: str | None, columns: Sequence[str] | None) -> list[tuple]:
@@ -110,7 +118,7 @@ def _tab_rows(archive: zipfile.ZipFile, tab: str | None) -> Iterator[SheetRow]:
             raise ValueError(f"row number {number}")
         for cell in row:
             address = cell.get("r")
-            place = _column_number(address) if address else place + 1
+            place = _column_number(address.rstrip("0123456789")) if address else place + 1
             if text := _cell_text(cell, shared, space):
                 cells[place] = text
         if cells:
@@ -118,6 +126,10 @@ def _tab_rows(archive: zipfile.ZipFile, tab: str | None) -> Iterator[SheetRow]:
 
 
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    """The elements of one kind. A large part is read piece by piece, which is slower but needs little memory."""
+    if archive.getinfo(part).file_size <= _LARGE_PART_BYTES:
+        yield from ElementTree.fromstring(archive.read(part)).iter(tag)
+        return
     with archive.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
             if element.tag == tag:
@@ -125,9 +137,9 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
                 element.clear()
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("@")
     return number
 
@@ -135,14 +147,17 @@ def _column_number(address: str) -> int:
 def _cell_text(cell: ElementTree.Element, shared: list[str], space: str) -> str | None:
     kind = cell.get("t")
     if kind == "inlineStr":
-        return "".join(_string_text(item, space) for item in cell.findall(f"{space}is"))
+        item = cell.find(f"{space}is")
+        return None if item is None else _string_text(item, space)
     stored = cell.findtext(f"{space}v")
     return shared[int(stored)] if kind == "s" and stored else stored
 
 
 def _string_text(item: ElementTree.Element, space: str) -> str:
     """A string's own text followed by that of its formatted runs; pronunciation hints are left out."""
-    text = "".join(run.findtext(f"{space}t", "") for run in (item, *item.findall(f"{space}r")))
+    text = item.findtext(f"{space}t", "")
+    for run in item.findall(f"{space}r"):
+        text += run.findtext(f"{space}t", "")
     return _ESCAPED_CHARACTERS.sub(_unescape, text) if "_x" in text else text
 
 
