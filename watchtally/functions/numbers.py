@@ -41,7 +41,8 @@ def compare(left: Column, comparison: str | Column, right: Column | float) -> Co
     if isinstance(comparison, str):
         passes = COMPARISONS[comparison](left, right)
     else:
-        passes = F.coalesce(*(F.when(comparison == name, test(left, right)) for name, test in COMPARISONS.items()))
+        order = F.when(left < right, "<").when(left > right, ">").when(left == right, "=")
+        passes = F.replace(comparison, F.lit("!="), F.lit("<>")).contains(order)
     return passes & ~F.isnan(left) & ~F.isnan(right)
 
 
