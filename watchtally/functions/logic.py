@@ -41,4 +41,6 @@ def per_setting(column: str, settings: Mapping[int, Setting], build: Callable[[S
     alike: dict[Setting, list[int]] = defaultdict(list)
     for number, setting in settings.items():
         alike[setting].append(number)
+    if len(alike) == 1:
+        return build(*alike)
     return F.coalesce(*(F.when(is_among(column, numbers), build(setting)) for setting, numbers in alike.items()))

@@ -81,7 +81,7 @@ def notifications(firing: DataFrame, pacing: Pacing, group: Sequence[str] = _GRO
     # An alert's reports within one slot are seen by two checks at most.
     seen_by = [F.col(end) + F.pmod(F.col("state") - F.col(end), interval) for end in ("first", "last")]
     active = (
-        alerts.join(clock.hint("merge"), ["slot", *group], "left")
+        alerts.join(clock, ["slot", *group], "left")
         .select(*group, *_ALERT, F.explode(F.array_distinct(F.array(*seen_by))).alias("check"))
         .withColumn("seen", F.lag("check").over(Window.partitionBy(*group, *_ALERT).orderBy("check")))
         .where(~F.col("seen").eqNullSafe(F.col("check")))

@@ -19,15 +19,17 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-TUNING = {
+TUNING = (
+    # Broadcast a join side only once it has been measured. Estimates from file sizes can be far too low.
+    {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"},
     # Split a hot join key even where that costs the next stage one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"},
     # Samples compress about fiftyfold and buckets hold many tiny files, so cut tasks by real sizes.
-    "spark.sql.files.openCostInBytes": "64k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    {"spark.sql.files.openCostInBytes": "64k"},
+    {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"},
     # List many folders per task, not one.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-}
+    {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"},
+)
 
 _TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
 
@@ -41,10 +43,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """The session, given those settings of ``TUNING`` that it has no value of its own for. All sources call this."""
-    for name, value in TUNING.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    """The session, given each group of ``TUNING`` that it has no setting of its own for. All sources call this."""
+    for settings in TUNING:
+        if all(spark.conf.get(name, None) is None for name in settings):
+            for name, value in settings.items():
+                spark.conf.set(name, value)
     return spark
 
 

@@ -63,19 +63,22 @@ def rule_record_stream(
     out_dir = output_folder(spark, out_dir)
     rates = KeyedTable(spark, f"{out_dir}/receive_rates", _RATE_COLUMNS, [*AT, "instance", "day"], partition_by=["day"])
 
-    def refresh(new: DataFrame, kept: Table) -> None:
-        instant = first_instant("ts", STEP).alias("instant")
-        touched = new.select(instant, "cluster").distinct()
-        nearby = kept.read().where(kept.near(new, ["ts"])).select("*", instant)
+    def record(samples: DataFrame) -> None:
         rates.upsert(
-            increases(nearby.join(touched, touched.columns, "left_semi"), RECEIVED_BYTES)
+            increases(samples, RECEIVED_BYTES)
             .groupBy(*AT, *label_columns("instance"))
             .agg((F.sum("value") / LOOKBACK).alias("bytes_per_second"), F.count("*").alias("n_series"))
             .withColumn("day", utc_day("eval_ts"))
         )
 
+    def correct(new: DataFrame, kept: Table) -> None:
+        instant = first_instant("ts", STEP).alias("instant")
+        touched = new.select(instant, "cluster").distinct()
+        nearby = kept.read().where(kept.near(new, ["ts"])).select("*", instant)
+        record(nearby.join(touched, touched.columns, "left_semi"))
+
     arriving = screened(stream_table(spark, data_dir, "metric_samples"), [RECEIVED_BYTES])
-    _follow(arriving, out_dir, "receive_rates", refresh, every)
+    _follow(arriving, out_dir, "receive_rates", record, correct, every)
     return rates.read().drop("day")
 
 
@@ -91,17 +94,19 @@ def alert_episode_stream(
     key = [*_SUBJECT, "active_at", "resolved_day"]
     episodes = KeyedTable(spark, f"{out_dir}/episodes", _EPISODE_COLUMNS, key, partition_by=["resolved_day"])
 
-    def refresh(new: DataFrame, kept: Table) -> None:
+    def record(samples: DataFrame) -> None:
+        episodes.upsert(_as_episodes(breaches(lookback_chunks(samples, ALERT_STEP), rules), rules))
+
+    def correct(new: DataFrame, kept: Table) -> None:
         hour = _each_hour(first_instant("ts", ALERT_STEP), last_instant("ts", LOOKBACK, ALERT_STEP))
         touched = new.select(hour, *SERIES).distinct()
         chunks = lookback_chunks(_looked_back_on(new.select(hour), kept), ALERT_STEP)
         fresh = breaches(chunks.join(touched, touched.columns, "left_semi"), rules).select(*_SUBJECT, "start", "end")
         old = _within_reach(episodes.read(), new, rules).join(touched, list(SERIES), "left_semi")
-        periods = join_periods(fresh.unionByName(_held_outside(touched, old)), _SUBJECT)
-        episodes.replace(old, _as_episodes(periods, rules))
+        episodes.replace(old, _as_episodes(fresh.unionByName(_held_outside(touched, old)), rules))
 
     arriving = watched_samples(stream_table(spark, data_dir, "metric_samples"), rules)
-    _follow(arriving, out_dir, "episodes", refresh, every)
+    _follow(arriving, out_dir, "episodes", record, correct, every)
     return with_label_text(episodes.read().drop("metric", "resolved_day"))
 
 
@@ -109,14 +114,20 @@ def _follow(
     arriving: DataFrame,
     out_dir: str,
     name: str,
-    refresh: Callable[[DataFrame, Table], None],
+    record: Callable[[DataFrame], None],
+    correct: Callable[[DataFrame, Table], None],
     every: str | None,
 ) -> None:
-    """Keep each batch's samples, then call ``refresh`` with them and with the table of all kept so far."""
+    """Keep each batch's samples. ``record`` takes the first batch; ``correct`` each later one, and all kept so far."""
     kept = Table(arriving.sparkSession, f"{out_dir}/{name}_samples", SAMPLE_COLUMNS, ["sample_day"])
 
     def take(batch: DataFrame, _: int) -> None:
-        refresh(kept.append_and_read(batch.withColumn("sample_day", utc_day("ts"))), kept)
+        is_first = not kept.loads()
+        new = kept.append_and_read(batch.withColumn("sample_day", utc_day("ts")))
+        if is_first:
+            record(new)
+        else:
+            correct(new, kept)
 
     run_stream(arriving.writeStream.foreachBatch(take), out_dir, name, every)
 
@@ -149,7 +160,7 @@ def _held_outside(touched: DataFrame, episodes: DataFrame) -> DataFrame:
 def _as_episodes(periods: DataFrame, rules: AlertRules) -> DataFrame:
     fired = F.col("start") + ceil_to(F.greatest("for_seconds", F.lit(0)).cast("long"), ALERT_STEP)
     holds = rule_lookup(periods.sparkSession, rules).select("rule_id", "for_seconds")
-    return periods.join(holds, "rule_id").select(
+    return join_periods(periods, _SUBJECT).join(holds, "rule_id").select(
         *_SUBJECT,
         F.timestamp_seconds("start").alias("active_at"),
         F.timestamp_seconds(F.when(fired < F.col("end"), fired)).alias("fired_at"),
