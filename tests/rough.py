@@ -19,7 +19,7 @@ _MESSAGES = [
     "",
     _LINE.format("", ""),
     _LINE.format('a" file=x group=y msg="b', 'c" d="e'),
-    "noise\n" + _LINE.format("x\ry", "one two") + " tail\n" + _LINE.format("second", "line"),
+    "noise\n" + _LINE.format("x\ry", "one\u2028two") + " tail\n" + _LINE.format("second", "line"),
     _LINE.format("broken\nhere", "m"),
     " mynode=",
     "d mynode=a  mynode=b=c =x podName podIp= Namespace=n\tserviceAccountName=s",

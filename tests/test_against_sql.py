@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.build import deliver
 from tests.compare import assert_matches_sql
+from tests.together import started_together
 from watchtally.jobs import all_jobs, job_modules
 from watchtally.sources.tables import SCHEMAS
 
@@ -22,17 +21,13 @@ TWINS = {
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_dir, rough_dir, tmp_path_factory):
-    """The selected comparisons, run a few at a time: on tables this small most of a job's time is planning."""
     empty_dir = deliver(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
     folders = {"given": data_dir, "rough": rough_dir, "empty": empty_dir}
 
     def compare(name: str, tables: str) -> int:
         return assert_matches_sql(JOBS[name](spark, folders[tables]), TWINS[name], folders[tables])
 
-    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(5)
-    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    yield from started_together(request, compare)
 
 
 @pytest.mark.parametrize("tables", ["given", "rough", "empty"])

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from itertools import product
 from pathlib import Path
 
 import pytest
 
 from tests.build import as_json, at, deliver, frame, load, micros, sample
-from tests.compare import assert_same_rows, rows_of, written
+from tests.compare import assert_same_rows, plan_of, rows_of, written
+from watchtally.plans.health.targets import up_counts_without
 from watchtally.plans.ingest.retention import SampleCopy
 from watchtally.plans.ingest.scrapes import relabel_drop_samples, sample_store_load, scrape_ingest
 from watchtally.plans.ingest.topics import latest_fields, topic_latest_schema_read
@@ -46,6 +48,17 @@ def test_the_store_takes_each_sample_once_and_is_read_by_folder(spark, tmp_path,
     assert rows_of(found.select("value")) == [(-math.inf,)]
 
 
+def test_metric_jobs_read_the_store_or_a_given_frame(spark, tmp_path, out_dir):
+    scrapes = [scrape(n, 600 * n, {"metric": "up", "reading": str(n)}, {"metric": "other"}) for n in range(2)]
+    scrape_ingest(spark, deliver(tmp_path, scrape_results=scrapes), out_dir)
+    counts = up_counts_without(spark, out_dir)
+    assert re.search(r"PartitionFilters: .*metric#\d+ = up", plan_of(counts))
+    assert_same_rows(counts, [(micros(300), "c", "", None, 1), (micros(900), "c", "", 1, None)])
+
+    recent = {"metric_samples": SampleStore(spark, f"{out_dir}/samples").scan(start=at(600))}
+    assert rows_of(up_counts_without(spark, recent)) == [(micros(900), "c", "", 1, None)]
+
+
 def test_labels_that_clash_with_the_targets_keep_series_apart(spark, tmp_path):
     own = [{"labels": {"job": "own"}}, {"labels": {"exported_job": "own"}}, {"metric": "container_spec_cpu_shares"}]
     pod = {"__meta_kubernetes_pod_name": "p", "__meta_kubernetes_pod_label_component": "web"}

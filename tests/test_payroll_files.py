@@ -12,7 +12,7 @@ from pathlib import Path
 import pytest
 
 from tests.books import LINE, fill_bucket, read_tabs, read_timesheet, sheet_xml, timesheet, workbook
-from tests.build import at, deliver, load
+from tests.build import as_json, at, deliver, load
 from tests.compare import assert_same_rows, rows_of, run_sql, written
 from watchtally.plans.payroll.files import (
     csv_convert,
@@ -38,7 +38,7 @@ ODD_OBJECTS = {
     "odd/header only.xlsx": workbook({"sheet1": sheet_xml([SHEET_COLUMNS])}),
     "odd/cut off.xlsx": timesheet({})[:-40],
     "odd/empty.xlsx": b"",
-    "odd/quotes.csv": '﻿last_name,id,x\r\n\r\n"a,""b""\r\nc",+7,\n"",7.0,""\n too,few\n1,2,3,4\n x ,"8",'.encode(),
+    "odd/quotes.csv": '\ufefflast_name,id,x\r\n\r\n"a,""b""\r\nc",+7,\n"",7.0,""\n too,few\n1,2,3,4\n x ,"8",'.encode(),
     "odd/header only.csv": HEADER.encode(),
     "odd/empty.csv": b"",
 }
@@ -95,14 +95,16 @@ def test_every_way_to_store_a_cell(spark, padding):
 
 
 def test_each_workbook_is_paid_like_a_table_of_its_lines(spark, bucket, timesheets, tmp_path, out_dir):
+    rows = []
+    for name, lines in timesheets.items():
+        for number, line in (lines or {}).items():
+            # With the workbook's name in its company names, the query keeps the workbooks apart.
+            company = {"company_id": integer(line["company_id"]), "company_name": as_json([name, line["company_name"]])}
+            rows.append({**line, **company, "line_id": number, "id": None})
     expected = []
-    for place, (name, lines) in enumerate(timesheets.items()):
-        rows = [
-            {**line, "line_id": number, "id": None, "company_id": integer(line["company_id"])}
-            for number, line in (lines or {}).items()
-        ]
-        pay = run_sql(PAYROLL_MONTHLY_SQL, deliver(tmp_path / str(place), timesheet_rows=rows))
-        expected += [(name, *row) for row in rows_of(pay)]
+    for row in rows_of(run_sql(PAYROLL_MONTHLY_SQL, deliver(tmp_path, timesheet_rows=rows))):
+        name, company_name = json.loads(row[4])
+        expected.append((name, *row[:4], company_name, *row[5:]))
     assert_same_rows(payroll_workbook_job(spark, bucket, out_dir, whole_bucket=True), expected)
     announced = [json.loads(text)["input_object_name"] for (text,) in written(spark, out_dir, "topics/*", "value")]
     assert sorted(announced) == sorted(name for name, lines in timesheets.items() if lines is not None)

@@ -10,18 +10,19 @@ import pytest
 from tests.books import fill_bucket
 from tests.build import deliver, load, micros, sample
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, written
+from tests.together import started_together
 from watchtally.streaming import sql
 from watchtally.streaming.logs import log_file_tail, log_index_stream, log_resend_dedup_stream
 from watchtally.streaming.metrics import alert_episode_stream, rule_record_stream
 from watchtally.streaming.payroll import payroll_stream_update
 
-STREAMS = [
-    (payroll_stream_update, "timesheet_rows", sql.PAYROLL_STREAM_UPDATE_SQL),
-    (log_index_stream, "log_lines", sql.LOG_INDEX_STREAM_SQL),
-    (log_resend_dedup_stream, "log_lines", sql.LOG_RESEND_DEDUP_STREAM_SQL),
-    (rule_record_stream, "metric_samples", sql.RULE_RECORD_STREAM_SQL),
-    (alert_episode_stream, "metric_samples", sql.ALERT_EPISODE_STREAM_SQL),
-]
+STREAMS = {
+    payroll_stream_update: ("timesheet_rows", sql.PAYROLL_STREAM_UPDATE_SQL),
+    log_index_stream: ("log_lines", sql.LOG_INDEX_STREAM_SQL),
+    log_resend_dedup_stream: ("log_lines", sql.LOG_RESEND_DEDUP_STREAM_SQL),
+    rule_record_stream: ("metric_samples", sql.RULE_RECORD_STREAM_SQL),
+    alert_episode_stream: ("metric_samples", sql.ALERT_EPISODE_STREAM_SQL),
+}
 
 
 def forget_last_batch(out_dir: str) -> None:
@@ -32,18 +33,30 @@ def forget_last_batch(out_dir: str) -> None:
             file.unlink()
 
 
-@pytest.mark.parametrize("job, table, query", STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
-def test_shuffled_deliveries_with_a_crash_between_them(spark, data_dir, tmp_path, out_dir, job, table, query):
-    folder = deliver(tmp_path / "data", **{name: load(data_dir, name) for name in ("log_inputs", "alert_rules")})
-    rows = load(data_dir, table)
-    order = random.Random(10).sample(range(rows.num_rows), rows.num_rows)
-    most, stragglers = order[:-300], order[-300:]
+@pytest.fixture(scope="module")
+def troubled_runs(request, spark, data_dir, tmp_path_factory):
+    """Each stream's result and data folder after three shuffled deliveries, with a crash before the last."""
+    root = tmp_path_factory.mktemp("streams")
+
+    def run(job):
+        folder, table = root / job.__name__, STREAMS[job][0]
+        out_dir = str(folder / "out")
+        deliver(folder, **{name: load(data_dir, name) for name in ("log_inputs", "alert_rules")})
+        rows = load(data_dir, table)
+        order = random.Random(10).sample(range(rows.num_rows), rows.num_rows)
+        most, stragglers = order[:-300], order[-300:]
+
+        job(spark, deliver(folder, **{table: rows.take(most[::2])}), out_dir)
+        job(spark, deliver(folder, **{table: rows.take(most[1::2])}), out_dir)
+        forget_last_batch(out_dir)
+        return job(spark, deliver(folder, **{table: rows.take(stragglers)}), out_dir), folder
+
+    yield from started_together(request, run)
 
-    job(spark, deliver(Path(folder), **{table: rows.take(most[::2])}), out_dir)
-    job(spark, deliver(Path(folder), **{table: rows.take(most[1::2])}), out_dir)
-    forget_last_batch(out_dir)
-    result = job(spark, deliver(Path(folder), **{table: rows.take(stragglers)}), out_dir)
 
+@pytest.mark.parametrize("job", STREAMS)
+def test_shuffled_deliveries_with_a_crash_between_them(troubled_runs, job):
+    (result, folder), query = troubled_runs[(job,)].result(), STREAMS[job][1]
     if job is log_resend_dedup_stream:
         # Which copy of a line is kept depends on the order of arrival.
         result, query = result.drop("event_id", "message"), f"SELECT * EXCLUDE (event_id, message) FROM ({query})"
@@ -69,7 +82,7 @@ def test_an_episode_grows_across_restarts_and_midnight_and_is_split_by_a_late_sa
 
 def test_log_files_are_followed_piece_by_piece(spark, tmp_path, out_dir):
     def arrive(files: dict[str, bytes]):
-        return log_file_tail(spark, str(tmp_path), out_dir, fill_bucket(tmp_path / "node logs", files))
+        return log_file_tail(spark, str(tmp_path), fill_bucket(tmp_path / "node logs", files), out_dir)
 
     inputs = [{"input_id": 1, "path_glob": "/var/log/*.log"}, {"input_id": 2, "path_glob": "/var/log/a*"}]
     deliver(tmp_path, log_inputs=inputs)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from watchtally.session import tuned
 from watchtally.sinks import tables
-from watchtally.sinks.folders import materialize, shared_folder
+from watchtally.sinks.connectors import Connector
+from watchtally.sinks.folders import exists, materialize, materialized, shared_folder
 from watchtally.sinks.tables import KeyedTable, Table, restate
 from watchtally.sources.tables import config_rows
 
@@ -82,6 +83,20 @@ def test_lineage_is_cut_by_files_in_the_shared_folder(spark):
     assert stored.count() == 20
 
 
+def test_files_for_one_block_are_gone_after_it(spark):
+    with materialized(spark.range(20)) as stored:
+        file, *_ = stored.inputFiles()
+        assert exists(spark, file)
+    assert not exists(spark, file) and exists(spark, shared_folder(spark))
+
+
+def test_upserted_rows_are_forwarded(spark, rows, tmp_path, out_dir):
+    table = KeyedTable(spark, out_dir, COLUMNS, ["key"])
+    table.upsert(rows(("a", 1, "kept here")))
+    table.upsert(rows(("b", 1, "sent on")), Connector("parquet", {"path": str(tmp_path / "outside")}))
+    assert rows_of(spark.read.parquet(str(tmp_path / "outside"))) == [("b", 1, "sent on")]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -63,5 +63,6 @@ def _describe(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("--save-result", metavar="DIR", help="write the result to a new folder instead of showing it")
     for parameter in parameters:
         if (option := _OPTIONS.get(parameter.annotation)) is not None:
-            flag = "--" + parameter.name.replace("_", "-")
-            parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **option)
+            optional = {"default": parameter.default, "help": "default: %(default)s"}
+            given = {"required": True} if parameter.default is parameter.empty else optional
+            parser.add_argument("--" + parameter.name.replace("_", "-"), **given, **option)

@@ -1,4 +1,4 @@
-"""Finding the jobs: the public functions of ``plans`` and ``streaming`` that turn a folder into a DataFrame."""
+"""Finding the jobs: the public functions of ``plans`` and ``streaming`` that turn input data into a DataFrame."""
 
 from __future__ import annotations
 
@@ -30,5 +30,5 @@ def all_jobs() -> dict[str, Job]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith(("_", "read_"))
-        and list(inspect.signature(function).parameters)[:2] in (["spark", "data_dir"], ["spark", "bucket_dir"])
+        and list(inspect.signature(function).parameters)[:2] in (["spark", "data"], ["spark", "bucket_dir"])
     }

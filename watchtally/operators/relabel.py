@@ -54,7 +54,7 @@ def parse_relabel_rules(text: str) -> list[RelabelRule]:
 
 
 def relabel(rows: DataFrame, rules: Sequence[RelabelRule], only_where: Column | None = None) -> DataFrame:
-    """Apply the rules in order to ``label_map``. ``only_where`` is judged once, before the first rule."""
+    """Apply the rules in order to ``label_map``. ``only_where`` is tested once, before the first rule."""
     rows = rows.withColumn("in_scope", F.lit(True) if only_where is None else only_where)
     in_scope = F.col("in_scope")
     for rule in rules:

@@ -1,6 +1,6 @@
 """The batch jobs, one package per subject.
 
-A job is a function of a session and a data folder that returns its result as a DataFrame. Jobs that
-store something also take ``out_dir``. Each package's ``sql`` module states the same results as plain
-DuckDB queries, which the tests compare the jobs with.
+A job is a function of a session and its ``data``, a folder or frames by table name, that returns its result
+as a DataFrame. Jobs that store something also take ``out_dir``. Each package's ``sql`` module states the same
+results as plain DuckDB queries, which the tests compare the jobs with.
 """

@@ -13,6 +13,7 @@ from watchtally.operators.folds import with_running_state
 from watchtally.plans.alerts.routing import is_firing, read_reports, routed_alerts
 from watchtally.sinks.folders import output_folder
 from watchtally.sinks.tables import Table
+from watchtally.sources.tables import Data
 
 _GROUP = ("cluster", "namespace")
 _ALERT = ("alertname", "severity", "instance")
@@ -100,18 +101,18 @@ def notifications(firing: DataFrame, pacing: Pacing, group: Sequence[str] = _GRO
 
 def alert_group_notify(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out_dir: str | None = None,
     pacing: Pacing = DEFAULT_PACING,
 ) -> DataFrame:
     """Batch firing alerts into notifications per namespace and add those not yet sent to ``notification_log``."""
-    due = notifications(read_reports(spark, data_dir).where(is_firing()), pacing)
+    due = notifications(read_reports(spark, data).where(is_firing()), pacing)
     return _sent_once(due, _GROUP, f"{output_folder(spark, out_dir)}/notification_log")
 
 
 def alert_dispatch(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out_dir: str | None = None,
     pacing: Pacing = DEFAULT_PACING,
 ) -> DataFrame:
@@ -119,7 +120,7 @@ def alert_dispatch(
 
     Notifications that were not sent yet are added to ``dispatch_log``.
     """
-    audible = routed_alerts(read_reports(spark, data_dir)).where(F.col("muted_by").isNull())
+    audible = routed_alerts(read_reports(spark, data)).where(F.col("muted_by").isNull())
     group = (*_GROUP, "route")
     return _sent_once(notifications(audible, pacing, group), group, f"{output_folder(spark, out_dir)}/dispatch_log")
 

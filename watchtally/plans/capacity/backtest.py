@@ -19,7 +19,8 @@ from watchtally.operators.instants import AT, screened, with_instants
 from watchtally.plans.capacity.volumes import AVAILABLE
 from watchtally.sinks.folders import output_folder
 from watchtally.sinks.tables import append_to
-from watchtally.sources.tables import read_samples
+from watchtally.sources.samples import read_samples
+from watchtally.sources.tables import Data
 
 HISTORY = 6 * HOUR
 FEWEST_SAMPLES = 5
@@ -70,13 +71,13 @@ def prediction() -> Column:
     return F.greatest(expected, F.when(latest >= 0, 0.0))
 
 
-def volume_forecast_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def volume_forecast_backtest(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Hourly forecasts of each volume's free space by line and by model, beside the outcome.
 
     The summed absolute errors of both are logged and appended to the table ``forecast_errors``.
     """
     out_dir = output_folder(spark, out_dir)
-    predicted = hourly_fits(read_samples(spark, data_dir)).withColumn("predicted_bytes", prediction())
+    predicted = hourly_fits(read_samples(spark, data)).withColumn("predicted_bytes", prediction())
     columns = [*AT, "labels", "line_bytes", "actual_bytes", "predicted_bytes"]
     forecasts = append_to(f"{out_dir}/forecasts", with_label_text(predicted.select(*columns)))
     errors = forecasts.agg(

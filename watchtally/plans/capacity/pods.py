@@ -14,7 +14,8 @@ from watchtally.functions.selectors import PRESENT, Selector, one_of, select
 from watchtally.operators.instants import AT, instant_rates, instant_values
 from watchtally.sinks.folders import output_folder
 from watchtally.sinks.samples import RecordedSeries, as_samples
-from watchtally.sources.tables import read_samples
+from watchtally.sources.samples import read_samples
+from watchtally.sources.tables import Data
 
 # Series without an image are whole-pod totals, which would count every container twice.
 CONTAINER_CPU = select("container_cpu_usage_seconds_total", image=PRESENT)
@@ -86,18 +87,18 @@ def workload_owners(samples: DataFrame) -> DataFrame:
     )
 
 
-def active_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_requests(spark: SparkSession, data: Data) -> DataFrame:
     """CPU and memory requested by the pending and running pods of each namespace."""
     return (
-        pod_requests(read_samples(spark, data_dir))
+        pod_requests(read_samples(spark, data))
         .groupBy(*AT, "namespace", "resource")
         .agg(F.sum("requested").alias("requested"), F.count("*").alias("n_pods"))
     )
 
 
-def container_cpu_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
+def container_cpu_by_node(spark: SparkSession, data: Data) -> DataFrame:
     """Each container's CPU cores in use, labelled with the one node its pod runs on, even while the pod moves."""
-    samples = read_samples(spark, data_dir)
+    samples = read_samples(spark, data)
     cores = (
         instant_rates(samples, CONTAINER_CPU.where(job="kubelet"))
         .groupBy(*AT, *label_columns("namespace", "pod", "container"))
@@ -111,18 +112,18 @@ def container_cpu_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
     return cores.join(nodes, list(POD)).select(*POD, "container", "node", "cores")
 
 
-def pod_workload_owner(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def pod_workload_owner(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Map every pod to its deployment, daemon set, stateful set or job, and record the map as one metric."""
-    owners = workload_owners(read_samples(spark, data_dir))
+    owners = workload_owners(read_samples(spark, data))
     store = RecordedSeries(spark, f"{output_folder(spark, out_dir)}/recorded")
     store.record(as_samples(owners, OWNER_RECORD, label_set(**{name: F.col(name) for name in _OWNER_LABELS}), 1.0))
     recorded = with_label_map(store.scan(OWNER_RECORD))
     return recorded.select(F.col("ts").alias("eval_ts"), "cluster", *label_columns(*_OWNER_LABELS))
 
 
-def workload_cpu_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def workload_cpu_usage(spark: SparkSession, data: Data) -> DataFrame:
     """CPU cores in use per workload, by the owner map of the same instant."""
-    samples = read_samples(spark, data_dir)
+    samples = read_samples(spark, data)
     return (
         instant_rates(samples, CONTAINER_CPU)
         .groupBy(*AT, *label_columns("namespace", "pod"))

@@ -14,7 +14,8 @@ from watchtally.operators.chunks import pack
 from watchtally.session import skippable_timestamps
 from watchtally.sinks.folders import find, hadoop_path, literal_path, new_folder, output_folder
 from watchtally.sinks.tables import append_to
-from watchtally.sources.tables import read_samples
+from watchtally.sources.samples import read_samples
+from watchtally.sources.tables import Data
 
 RETENTION = 10 * DAY
 
@@ -82,10 +83,10 @@ class SampleCopy:
 
 def sample_retention(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out_dir: str | None = None,
     retention: int = RETENTION,
 ) -> DataFrame:
     """Write a copy of the samples, expire the old ones from it, and count kept and expired per metric and day."""
     out_dir = output_folder(spark, out_dir)
-    return SampleCopy(read_samples(spark, data_dir), out_dir).expire(f"{out_dir}/retention_reports", retention)
+    return SampleCopy(read_samples(spark, data), out_dir).expire(f"{out_dir}/retention_reports", retention)

@@ -28,7 +28,8 @@ from watchtally.operators.relabel import RelabelRule, parse_relabel_rules, relab
 from watchtally.sinks.folders import materialize, output_folder
 from watchtally.sinks.samples import SampleStore
 from watchtally.sinks.tables import Table
-from watchtally.sources.tables import read_table
+from watchtally.sources.samples import STORE_FOLDER
+from watchtally.sources.tables import Data, read_table
 
 POD_TARGET_RULES = str(Path(__file__).with_name("pod_target_rules.json"))
 SAMPLE_DROP_RULES = str(Path(__file__).with_name("sample_drop_rules.json"))
@@ -68,20 +69,20 @@ def with_target(scrapes: DataFrame, rules: Sequence[RelabelRule]) -> DataFrame:
     return scrapes.join(targets.select(F.col("labels").alias("target_labels"), public.alias("target")), "target_labels")
 
 
-def relabel_targets(spark: SparkSession, data_dir: str, rules_file: str = POD_TARGET_RULES) -> DataFrame:
+def relabel_targets(spark: SparkSession, data: Data, rules_file: str = POD_TARGET_RULES) -> DataFrame:
     """Rewrite each scrape's discovered target labels, by the rules in ``rules_file``, into its samples' labels."""
-    scrapes = with_target(_distinct_scrapes(spark, data_dir, "target_labels"), _read_rules(rules_file))
+    scrapes = with_target(_distinct_scrapes(spark, data, "target_labels"), _read_rules(rules_file))
     return scrapes.select("scrape_id", F.explode("target").alias("label_name", "label_value"))
 
 
-def relabel_drop_samples(spark: SparkSession, data_dir: str, rules_file: str = SAMPLE_DROP_RULES) -> DataFrame:
+def relabel_drop_samples(spark: SparkSession, data: Data, rules_file: str = SAMPLE_DROP_RULES) -> DataFrame:
     """The scraped samples that survive the drop rules in ``rules_file``."""
-    samples = scraped_samples(_distinct_scrapes(spark, data_dir, "samples"))
+    samples = scraped_samples(_distinct_scrapes(spark, data, "samples"))
     return relabel(samples, _read_rules(rules_file)).select(*_PLACE, "metric", "reading")
 
 
-def judge_samples(scraped: DataFrame) -> DataFrame:
-    """``scraped_samples`` that have a ``target`` in the store's form, each with its ``verdict``.
+def validate_samples(scraped: DataFrame) -> DataFrame:
+    """Each of ``scraped_samples``, given its ``target``, in the store's form and with its ``verdict``.
 
     It is ``invalid`` without a proper metric name or reading. A series' valid samples are taken in order
     of arrival: one later than all before it is ``stored``, one as late as the latest is a ``duplicate``,
@@ -108,20 +109,20 @@ def judge_samples(scraped: DataFrame) -> DataFrame:
     return ordered.withColumn("verdict", verdict).drop("newest").unionByName(invalid)
 
 
-def sample_store_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sample_store_load(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Validate scraped samples and load them into the store ``samples``, laid out by metric and day.
 
     Refused samples go to the table ``refused_samples``. Loading the same scrapes again adds nothing.
     """
-    scrapes = _distinct_scrapes(spark, data_dir, "cluster", "scraped_at", "target_labels", "samples")
+    scrapes = _distinct_scrapes(spark, data, "cluster", "scraped_at", "target_labels", "samples")
     addressed = scrapes.withColumn("target", label_set(instance=label("__address__", json_object("target_labels"))))
-    judged = _load(scraped_samples(addressed), output_folder(spark, out_dir))
-    return judged.select(*_PLACE, "metric", "ts", "value", "verdict")
+    validated = _load(scraped_samples(addressed), output_folder(spark, out_dir))
+    return validated.select(*_PLACE, "metric", "ts", "value", "verdict")
 
 
 def scrape_ingest(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out_dir: str | None = None,
     target_rules_file: str = POD_TARGET_RULES,
     sample_rules_file: str = SAMPLE_DROP_RULES,
@@ -130,22 +131,22 @@ def scrape_ingest(
 
     The result is the accepted samples, with their targets' labels among their own.
     """
-    scrapes = _distinct_scrapes(spark, data_dir, "cluster", "scraped_at", "target_labels", "samples")
+    scrapes = _distinct_scrapes(spark, data, "cluster", "scraped_at", "target_labels", "samples")
     scraped = scraped_samples(with_target(scrapes, _read_rules(target_rules_file)))
-    judged = _load(relabel(scraped, _read_rules(sample_rules_file)), output_folder(spark, out_dir))
-    return with_label_text(judged.where(F.col("verdict") == "stored").select(*SERIES, "ts", "value"))
+    validated = _load(relabel(scraped, _read_rules(sample_rules_file)), output_folder(spark, out_dir))
+    return with_label_text(validated.where(F.col("verdict") == "stored").select(*SERIES, "ts", "value"))
 
 
-def _distinct_scrapes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return read_table(spark, data_dir, "scrape_results").select("scrape_id", *columns).distinct()
+def _distinct_scrapes(spark: SparkSession, data: Data, *columns: str) -> DataFrame:
+    return read_table(spark, data, "scrape_results").select("scrape_id", *columns).distinct()
 
 
 def _load(scraped: DataFrame, out_dir: str) -> DataFrame:
-    judged = materialize(judge_samples(scraped))
+    validated = materialize(validate_samples(scraped))
     spark, is_stored = scraped.sparkSession, F.col("verdict") == "stored"
-    SampleStore(spark, f"{out_dir}/samples").add(judged.where(is_stored))
-    Table(spark, f"{out_dir}/refused_samples", judged.schema).append_missing(judged.where(~is_stored), _PLACE)
-    return judged
+    SampleStore(spark, f"{out_dir}/{STORE_FOLDER}").add(validated.where(is_stored))
+    Table(spark, f"{out_dir}/refused_samples", validated.schema).append_missing(validated.where(~is_stored), _PLACE)
+    return validated
 
 
 def _beside_target(own: Column, target: Column) -> Column:

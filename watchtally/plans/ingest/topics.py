@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from watchtally.functions.avro import leading_varint, take_string
 from watchtally.functions.logic import any_of
-from watchtally.sources.tables import read_table
+from watchtally.sources.tables import Data, read_table
 
 RecordSchemas = Mapping[int, Sequence[str]]
 
@@ -52,7 +52,7 @@ def decode_records(messages: DataFrame, schemas: RecordSchemas) -> DataFrame:
     return rows.select(*messages.drop("payload").columns, decoded, *texts)
 
 
-def topic_latest_schema_read(spark: SparkSession, data_dir: str, schemas: RecordSchemas = NOTE_SCHEMAS) -> DataFrame:
+def topic_latest_schema_read(spark: SparkSession, data: Data, schemas: RecordSchemas = NOTE_SCHEMAS) -> DataFrame:
     """Each message once, as a row of the latest record schema. Undecodable ones are flagged, not dropped."""
-    messages = read_table(spark, data_dir, "topic_messages")
+    messages = read_table(spark, data, "topic_messages")
     return decode_records(messages.select("message_id", "topic", "schema_version", "payload").distinct(), schemas)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from watchtally.functions.json_text import constant, json_list
 from watchtally.functions.patterns import glob_pattern
 from watchtally.functions.times import utc_day
-from watchtally.sources.tables import config_rows, read_table
+from watchtally.sources.tables import Data, config_rows, read_table
 
 # The tag that marks container logs, and the start of every index name.
 CONTAINER_TAG = "kubernetes-container"
@@ -51,13 +51,14 @@ class LogInput:
         return CONTAINER_TAG in (self.tags or ())
 
     def described(self) -> dict:
+        """This input as a value in a plan, with the glob's first two literal parts and its pattern."""
         start, part, *_ = f"{self.path_glob}*".split("*")
         tests = {"start": start, "part": part, "pattern": glob_pattern(self.path_glob)}
         return {"input_id": self.input_id, "tags": self.tags, "marked": self.marked, **tests}
 
 
-def read_inputs(spark: SparkSession, data_dir: str) -> list[LogInput]:
-    inputs = read_table(spark, data_dir, "log_inputs").withColumn("tags", json_list(F.col("tags"), "string"))
+def read_inputs(spark: SparkSession, data: Data) -> list[LogInput]:
+    inputs = read_table(spark, data, "log_inputs").withColumn("tags", json_list(F.col("tags"), "string"))
     return [LogInput(**row.asDict()) for row in config_rows(inputs)]
 
 

@@ -21,7 +21,7 @@ from watchtally.plans.logs.events import (
 from watchtally.sinks.connectors import Connector
 from watchtally.sinks.folders import output_folder
 from watchtally.sinks.tables import append_to
-from watchtally.sources.tables import config_frame, read_table
+from watchtally.sources.tables import Data, config_frame, read_table
 
 # Columns of the services' key=value lines, by the key that the services write.
 SERVICE_KEYS = {
@@ -46,13 +46,13 @@ def current_workloads(containers: DataFrame) -> DataFrame:
     return containers.groupBy("container_id").agg(F.max_by(workload, "resource_version").alias("workload"))
 
 
-def log_ship_tag_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def log_ship_tag_enrich(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Join all log inputs into one feed of events, tagged by path and enriched with workload metadata.
 
     The table ``shipped_events`` gets the metadata as one nested field; the result shows it flat.
     """
-    events = with_inputs(read_table(spark, data_dir, "log_lines"), read_inputs(spark, data_dir))
-    workloads = current_workloads(read_table(spark, data_dir, "pod_containers"))
+    events = with_inputs(read_table(spark, data, "log_lines"), read_inputs(spark, data))
+    workloads = current_workloads(read_table(spark, data, "pod_containers"))
     columns = ["event_id", "input_id", "tags", "ts", "message", "container_id"]
     located = events.withColumn("container_id", container_id(F.col("file_path")))
     enriched = enrich(located, workloads, "container_id").select(*columns, "workload")
@@ -61,24 +61,24 @@ def log_ship_tag_enrich(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def log_index_daily(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out_dir: str | None = None,
     forward_to: Connector | None = None,
 ) -> DataFrame:
     """Extract the fields of container log lines and append every event to the folder of its daily index."""
-    events = with_inputs(read_table(spark, data_dir, "log_lines"), read_inputs(spark, data_dir))
+    events = with_inputs(read_table(spark, data, "log_lines"), read_inputs(spark, data))
     written = append_to(f"{output_folder(spark, out_dir)}/indexes", index_documents(events), INDEX_FOLDERS)
     if forward_to:
         forward_to.append(written.drop("output"))
     return written.drop("output", "ts", "tags")
 
 
-def log_input_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def log_input_coverage(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Lines, files and parse failures per input. Idle inputs show zeros; unclaimed lines count under a null input.
 
     The lines that fail to parse are kept whole in the table ``unparsed_lines``.
     """
-    lines, inputs = read_table(spark, data_dir, "log_lines"), read_inputs(spark, data_dir)
+    lines, inputs = read_table(spark, data, "log_lines"), read_inputs(spark, data)
     marked_inputs = [source for source in inputs if source.marked]
     unparsed = with_inputs(lines.where(~has_fields(F.col("message"))), marked_inputs).drop("marked")
     failures = append_to(f"{output_folder(spark, out_dir)}/unparsed_lines", unparsed).select("input_id", "event_id")
@@ -99,19 +99,19 @@ def log_input_coverage(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def log_levels_by_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_levels_by_workload(spark: SparkSession, data: Data) -> DataFrame:
     """Hourly counts of structured container log lines by namespace, app and level, with each level's share."""
     level = F.lower(line_field(F.col("message"), "log_level"))
     # Counting per container first leaves the join one row per container, hour and level.
     per_container = (
-        with_column_once(read_table(spark, data_dir, "log_lines"), "log_level", level)
+        with_column_once(read_table(spark, data, "log_lines"), "log_level", level)
         .where(F.col("log_level") != "")
         .groupBy(utc_start("ts", HOUR).alias("hour_start"), "file_path", "log_level")
         .count()
         .withColumn("container_id", container_id(F.col("file_path")))
         .where(F.col("container_id").isNotNull())
     )
-    workloads = current_workloads(read_table(spark, data_dir, "pod_containers"))
+    workloads = current_workloads(read_table(spark, data, "pod_containers"))
     workload_hour = ["hour_start", "namespace", "app"]
     return (
         per_container.join(workloads.select("container_id", "workload.*"), "container_id", "left")
@@ -121,10 +121,10 @@ def log_levels_by_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def log_key_value_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_key_value_parse(spark: SparkSession, data: Data) -> DataFrame:
     """The services' lines of a date followed by ``key=value`` pairs, as columns. Of a repeated key the last counts."""
     opening = " mynode="
-    lines = read_table(spark, data_dir, "log_lines").where(F.col("message").contains(opening))
+    lines = read_table(spark, data, "log_lines").where(F.col("message").contains(opening))
     pairs = F.substr("message", F.instr("message", opening))
     pair = F.lit(" ([^ =]++)=([^ ]*+)")
     last_first = lines.select(

@@ -17,13 +17,14 @@ from watchtally.operators.instants import AT, increases, instant_rates, instant_
 from watchtally.plans.capacity.nodes import NODE_JOB
 from watchtally.plans.capacity.pods import CONTAINER_MEMORY
 from watchtally.plans.health.nodes import DIRECTIONS, NOT_LOOPBACK
-from watchtally.sources.tables import read_samples
+from watchtally.sources.samples import read_samples
+from watchtally.sources.tables import Data
 
 
-def panel_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_gap_fill(spark: SparkSession, data: Data) -> DataFrame:
     """Memory per namespace on a complete grid, with missing points as null, as zero and as carried forward."""
     lines = (
-        instant_values(read_samples(spark, data_dir), CONTAINER_MEMORY)
+        instant_values(read_samples(spark, data), CONTAINER_MEMORY)
         .groupBy(*AT, *label_columns("namespace"))
         .agg(F.sum("value").alias("connected"))
     )
@@ -33,7 +34,7 @@ def panel_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def panel_stack_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_stack_mirror(spark: SparkSession, data: Data) -> DataFrame:
     """The network traffic of a cluster's nodes in bits per second, stacked, with transmission below zero."""
     received, transmitted = (
         select(f"node_network_{direction}_bytes_total", job=NODE_JOB, device=NOT_LOOPBACK) for direction in DIRECTIONS
@@ -42,7 +43,7 @@ def panel_stack_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     mirrored = F.when(received.test(), F.col("value")).otherwise(-F.col("value"))
     pile = Window.partitionBy(*AT, "direction").orderBy("instance")
     return (
-        increases(read_samples(spark, data_dir), received, transmitted)
+        increases(read_samples(spark, data), received, transmitted)
         .groupBy(*AT, direction, *label_columns("instance"))
         .agg((F.sum(mirrored) * 8 / LOOKBACK).alias("bits_per_second"))
         .where(F.col("bits_per_second") != 0)
@@ -50,24 +51,24 @@ def panel_stack_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def panel_ranked_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_ranked_bandwidth(spark: SparkSession, data: Data) -> DataFrame:
     """Each cluster's namespaces ranked by the bandwidth they receive at each instant."""
     received = select("container_network_receive_bytes_total", namespace=PRESENT)
     busiest_first = Window.partitionBy(*AT).orderBy(F.desc("bytes_per_second"), "namespace")
     return (
-        instant_rates(read_samples(spark, data_dir), received)
+        instant_rates(read_samples(spark, data), received)
         .groupBy(*AT, *label_columns("namespace"))
         .agg(F.sum("value").alias("bytes_per_second"))
         .withColumn("bandwidth_rank", F.row_number().over(busiest_first))
     )
 
 
-def panel_threshold_band(spark: SparkSession, data_dir: str, orange: float = 70, red: float = 80) -> DataFrame:
+def panel_threshold_band(spark: SparkSession, data: Data, orange: float = 70, red: float = 80) -> DataFrame:
     """A memory tile per node: the percentage in use, its colour by two limits, and N/A without data."""
     total, available = select("node_memory_MemTotal_bytes"), select("node_memory_MemAvailable_bytes")
     used = F.col("used_percent")
     return (
-        instant_values(read_samples(spark, data_dir), total, available)
+        instant_values(read_samples(spark, data), total, available)
         .groupBy(*AT, *label_columns("instance"))
         .agg(F.max(total.value()).alias("total"), F.max(available.value()).alias("available"))
         .where(F.col("total") > 0)

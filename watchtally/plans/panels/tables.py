@@ -14,12 +14,13 @@ from watchtally.operators.joins import stack
 from watchtally.plans.capacity.nodes import NODE_JOB
 from watchtally.plans.capacity.pods import CONTAINER_CPU, LIMITS, REQUESTS, active_pod_totals
 from watchtally.plans.health.services import RATE_IN
-from watchtally.sources.tables import read_samples
+from watchtally.sources.samples import read_samples
+from watchtally.sources.tables import Data
 
 
-def panel_namespace_cpu_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_namespace_cpu_table(spark: SparkSession, data: Data) -> DataFrame:
     """Pods, CPU use, requests and limits per namespace, side by side; a figure that is not reported is null."""
-    samples = read_samples(spark, data_dir)
+    samples = read_samples(spark, data)
     namespace, value = label("namespace").alias("namespace"), F.col("value")
     requests, limits = REQUESTS.where(resource="cpu"), LIMITS.where(resource="cpu")
     queries = [
@@ -38,7 +39,7 @@ def panel_namespace_cpu_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def panel_disk_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_disk_table(spark: SparkSession, data: Data) -> DataFrame:
     """Each node's mounts in order, with their last known size and free space and the use that follows from them."""
     size, available = (
         select(f"node_filesystem_{name}_bytes", job=NODE_JOB, fstype=PRESENT, mountpoint=PRESENT)
@@ -49,7 +50,7 @@ def panel_disk_table(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.max(selector.value(F.struct("eval_ts", "value")))["value"]
 
     return (
-        instant_values(read_samples(spark, data_dir), size, available)
+        instant_values(read_samples(spark, data), size, available)
         .groupBy("cluster", *label_columns("instance"), label("mountpoint").alias("mounted_on"))
         .agg(last_known(size).alias("size_bytes"), last_known(available).alias("available_bytes"))
         .withColumn("used_bytes", F.col("size_bytes") - F.col("available_bytes"))
@@ -58,11 +59,11 @@ def panel_disk_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def panel_labels_to_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_labels_to_fields(spark: SparkSession, data: Data) -> DataFrame:
     """An inventory of the versions that each component has run, from the labels of its build info."""
     builds = [select("kubernetes_build_info")]
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    samples = screened(read_samples(spark, data_dir), builds)
+    samples = screened(read_samples(spark, data), builds)
     series = samples.withColumns({"first_seen": F.col("ts"), "last_seen": F.col("ts")}).groupBy(*SERIES).agg(*seen)
     newest = F.max("last_seen").over(Window.partitionBy("cluster", "job", "instance"))
     return (
@@ -75,13 +76,13 @@ def panel_labels_to_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_series_reduce(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     selector: Selector = RATE_IN,
     legend: str = "{{ $labels.kubernetes_pod_name }} - {{ $labels.topic }}",
 ) -> DataFrame:
     """A graph's legend: each series' name from a template, with its mean, least, greatest and current value."""
     reduced = (
-        with_instants(screened(read_samples(spark, data_dir), [selector]), LOOKBACK, STEP)
+        with_instants(screened(read_samples(spark, data), [selector]), LOOKBACK, STEP)
         .groupBy("eval_ts", *SERIES)
         .agg(F.max_by("value", "ts").alias("value"))
         .groupBy(*SERIES)

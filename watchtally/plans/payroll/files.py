@@ -23,7 +23,7 @@ from watchtally.sinks.tables import KeyedTable, append_to
 from watchtally.sinks.workbooks import MOST_COLUMNS, MOST_ROWS, encode_workbook
 from watchtally.sources.bucket import Bucket, names_frame
 from watchtally.sources.csv_objects import csv_records, record_fields, record_texts
-from watchtally.sources.tables import read_table
+from watchtally.sources.tables import Data, read_table
 from watchtally.sources.workbooks import decode_workbooks
 
 WORKBOOK_SUFFIX, CSV_SUFFIX = ".xlsx", ".csv"
@@ -38,12 +38,13 @@ def payroll_workbook_job(
     table: str = "workbook_pay",
     working_days: int = WORKING_DAYS,
     forward_to: Connector | None = None,
+    announce_to: Connector | None = None,
 ) -> DataFrame:
     """Turn timesheet workbooks into monthly pay rows in a keyed table, then announce each workbook.
 
     It reads ``object_names``, or every workbook with ``whole_bucket``. No name, an empty one and an
-    unfilled placeholder all mean ``input.xlsx``. A rerun replaces the rows of equal key. Status messages
-    go to the topic folder and to ``forward_to``, and only once the table has been written.
+    unfilled placeholder all mean ``input.xlsx``. A rerun replaces the rows of equal key. The rows also go
+    to ``forward_to``. Only then do status messages go to the topic folder and to ``announce_to``.
     """
     out_dir = output_folder(spark, out_dir)
     names = None if whole_bucket else [resolve_object_name(name) for name in object_names or [None]]
@@ -53,8 +54,8 @@ def payroll_workbook_job(
     )
     pay = stamped(monthly_pay(lines, working_days, per=["object_name"]))
     pay_table = KeyedTable(spark, f"{out_dir}/{table}", pay.schema, ["object_name", *PAY_KEY])
-    pay_table.upsert(pay)
-    announce(rows.where(F.col("sheet_row").isNull()), status_message(), out_dir, forward_to)
+    pay_table.upsert(pay, forward_to)
+    announce(rows.where(F.col("sheet_row").isNull()), status_message(), out_dir, announce_to)
     return pay_table.read().drop(PROCESSED_AT)
 
 
@@ -63,9 +64,9 @@ def workbook_bulk_read(spark: SparkSession, bucket_dir: str, out_dir: str | None
     return _sheet_lines(_timesheet_rows(Bucket(spark, bucket_dir), output_folder(spark, out_dir)))
 
 
-def sheet_digit_total(spark: SparkSession, data_dir: str, out_dir: str | None = None, tab: str = "sheet1") -> DataFrame:
+def sheet_digit_total(spark: SparkSession, data: Data, out_dir: str | None = None, tab: str = "sheet1") -> DataFrame:
     """Per workbook, the total of the cells made only of digits, in the first data row of ``tab`` and in all."""
-    objects = _stored_objects(spark, data_dir, WORKBOOK_SUFFIX)
+    objects = _stored_objects(spark, data, WORKBOOK_SUFFIX)
     rows = _accepted(materialize(decode_workbooks(objects, tab)), output_folder(spark, out_dir))
     numbers = F.filter("cells", lambda cell: full_match(cell, "[0-9]+"))
     row_total = F.zeroifnull(F.aggregate(numbers, F.lit(0.0), lambda total, cell: total + cell.cast("double")))
@@ -91,7 +92,7 @@ def csv_convert(spark: SparkSession, bucket_dir: str, out_dir: str | None = None
     return records.drop("raw_text")
 
 
-def csv_to_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def csv_to_workbooks(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Turn every CSV object into a workbook with the same cells, and append these to ``converted_workbooks``.
 
     The result has a row per CSV object. One that is empty or too large for a tab gets no ``workbook_name``.
@@ -100,7 +101,7 @@ def csv_to_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = N
     n_rows, n_columns = F.size(rows), F.zeroifnull(F.array_max(F.transform(rows, lambda row: F.size(row))))
     fits = n_rows.between(1, MOST_ROWS) & (n_columns <= MOST_COLUMNS)
     stem = F.left("object_name", F.length("object_name") - len(CSV_SUFFIX))
-    objects = _stored_objects(spark, data_dir, CSV_SUFFIX).hint("rebalance")
+    objects = _stored_objects(spark, data, CSV_SUFFIX).hint("rebalance")
     converted = objects.withColumn("rows", F.transform(record_texts(F.col("content")), record_fields)).select(
         "object_name",
         F.when(fits, F.concat(stem, F.lit(WORKBOOK_SUFFIX))).alias("workbook_name"),
@@ -111,8 +112,8 @@ def csv_to_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return append_to(f"{output_folder(spark, out_dir)}/converted_workbooks", converted).drop("content")
 
 
-def _stored_objects(spark: SparkSession, data_dir: str, suffix: str) -> DataFrame:
-    return read_table(spark, data_dir, "bucket_objects").where(F.col("object_name").endswith(suffix))
+def _stored_objects(spark: SparkSession, data: Data, suffix: str) -> DataFrame:
+    return read_table(spark, data, "bucket_objects").where(F.col("object_name").endswith(suffix))
 
 
 def _timesheet_rows(bucket: Bucket, out_dir: str, names: Sequence[str] | None = None) -> DataFrame:

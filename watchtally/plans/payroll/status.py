@@ -12,7 +12,7 @@ from watchtally.plans.payroll.timesheets import LINE_INDEX, RESULT_INDEX
 from watchtally.sinks.connectors import Connector
 from watchtally.sinks.folders import materialize, output_folder
 from watchtally.sinks.tables import append_to
-from watchtally.sources.tables import read_table
+from watchtally.sources.tables import Data, read_table
 from watchtally.sources.workbooks import decode_workbooks
 
 DEFAULT_OBJECT = "input.xlsx"
@@ -43,19 +43,19 @@ def status_message(members: Mapping[str, str] = STATUS_MEMBERS) -> Column:
     return F.to_json(F.struct(*fixed, F.col("object_name").alias("input_object_name")))
 
 
-def announce(runs: DataFrame, message: Column, out_dir: str, forward_to: Connector | None = None) -> None:
-    """Publish one ``key`` and ``value`` per run, to the topic's folder and to ``forward_to``."""
+def announce(runs: DataFrame, message: Column, out_dir: str, announce_to: Connector | None = None) -> None:
+    """Publish one ``key`` and ``value`` per run, to the topic's folder and to ``announce_to``."""
     messages = runs.select(F.lit(STATUS_KEY).alias("key"), message.alias("value"))
     written = append_to(f"{out_dir}/topics/{STATUS_TOPIC}", messages)
-    if forward_to:
-        forward_to.append(written.withColumn("topic", F.lit(STATUS_TOPIC)))
+    if announce_to:
+        announce_to.append(written.withColumn("topic", F.lit(STATUS_TOPIC)))
 
 
 def payroll_status_messages(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out_dir: str | None = None,
-    forward_to: Connector | None = None,
+    announce_to: Connector | None = None,
 ) -> DataFrame:
     """Resolve each requested run's workbook and publish one status message per run that succeeds.
 
@@ -64,10 +64,10 @@ def payroll_status_messages(
     out_dir = output_folder(spark, out_dir)
     requested = F.col("file_param")
     object_name = F.when(~requested.isin(*UNSET_NAMES), requested).otherwise(DEFAULT_OBJECT)
-    runs = read_table(spark, data_dir, "payroll_runs").select("run_id", object_name.alias("object_name"))
+    runs = read_table(spark, data, "payroll_runs").select("run_id", object_name.alias("object_name"))
 
     # An object is decoded once, however many runs ask for it.
-    objects = read_table(spark, data_dir, "bucket_objects")
+    objects = read_table(spark, data, "bucket_objects")
     wanted = objects.join(runs.select("object_name").distinct(), "object_name", "left_semi")
     decoded = decode_workbooks(wanted, columns=SHEET_COLUMNS, with_rows=False)
     verdicts = decoded.select("object_name", "problem", F.lit(True).alias("found"))
@@ -78,7 +78,7 @@ def payroll_status_messages(
 
     succeeded = F.col("problem").isNull()
     append_to(f"{out_dir}/failed_runs", outcomes.where(~succeeded))
-    announce(outcomes.where(succeeded), status_message(), out_dir, forward_to)
+    announce(outcomes.where(succeeded), status_message(), out_dir, announce_to)
     return outcomes.select(
         "run_id",
         "object_name",

@@ -12,7 +12,7 @@ from watchtally.plans.payroll.sheets import NUMBER_COLUMNS, PLAIN_COLUMNS, clean
 from watchtally.sinks.connectors import Connector
 from watchtally.sinks.folders import output_folder
 from watchtally.sinks.tables import KeyedTable, append_to
-from watchtally.sources.tables import read_table
+from watchtally.sources.tables import Data, read_table
 
 LINE_INDEX = "excel_data"
 RESULT_INDEX = "excel_result"
@@ -20,7 +20,7 @@ RESULT_INDEX = "excel_result"
 
 def payroll_monthly(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out_dir: str | None = None,
     working_days: int = WORKING_DAYS,
     forward_to: Connector | None = None,
@@ -29,30 +29,30 @@ def payroll_monthly(
 
     The rows are appended, with their processing time, to the table ``excel_result`` and to ``forward_to``.
     """
-    pay = monthly_pay(read_table(spark, data_dir, "timesheet_rows"), working_days)
+    pay = monthly_pay(read_table(spark, data, "timesheet_rows"), working_days)
     return _publish(pay, f"{output_folder(spark, out_dir)}/{RESULT_INDEX}", forward_to)
 
 
-def payroll_partial_names(spark: SparkSession, data_dir: str, working_days: int = WORKING_DAYS) -> DataFrame:
+def payroll_partial_names(spark: SparkSession, data: Data, working_days: int = WORKING_DAYS) -> DataFrame:
     """Monthly pay that keeps people without a middle name apart instead of merging them under a null name."""
-    return monthly_pay(read_table(spark, data_dir, "timesheet_rows"), working_days, partial_name())
+    return monthly_pay(read_table(spark, data, "timesheet_rows"), working_days, partial_name())
 
 
 def payroll_line_archive(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out_dir: str | None = None,
     forward_to: Connector | None = None,
 ) -> DataFrame:
     """Clean every timesheet line and append it, with its processing time, to the index ``excel_data``."""
-    lines = clean_lines(read_table(spark, data_dir, "timesheet_rows"))
+    lines = clean_lines(read_table(spark, data, "timesheet_rows"))
     archived = lines.select("line_id", *PLAIN_COLUMNS, "work_date", *NUMBER_COLUMNS)
     return _publish(archived, f"{output_folder(spark, out_dir)}/{LINE_INDEX}", forward_to)
 
 
-def payroll_cell_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def payroll_cell_validation(spark: SparkSession, data: Data) -> DataFrame:
     """Per upload and column, the blank cells and the unreadable ones that payroll would turn into null."""
-    lines = read_table(spark, data_dir, "timesheet_rows")
+    lines = read_table(spark, data, "timesheet_rows")
     cells = lines.unpivot(["upload_id", "line_id"], ["date", *NUMBER_COLUMNS], "column_name", "cell")
     cell, key = F.col("cell"), ["upload_id", "column_name"]
     is_blank = F.coalesce(F.trim(cell), F.lit("")) == ""
@@ -91,9 +91,9 @@ def merge_uploads(lines: DataFrame, path: str, working_days: int = WORKING_DAYS)
     return table
 
 
-def payroll_keyed_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 3) -> DataFrame:
+def payroll_keyed_upsert(spark: SparkSession, data: Data, out_dir: str | None = None, runs: int = 3) -> DataFrame:
     """Load all uploads into one keyed table, in ``runs`` runs, so that corrected sheets replace earlier pay rows."""
-    lines = read_table(spark, data_dir, "timesheet_rows")
+    lines = read_table(spark, data, "timesheet_rows")
     path = f"{output_folder(spark, out_dir)}/current_pay"
     upload_id = F.col("upload_id")
     lowest, highest = lines.agg(F.zeroifnull(F.min(upload_id)), F.zeroifnull(F.max(upload_id))).first()

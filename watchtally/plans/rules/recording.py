@@ -19,7 +19,8 @@ from watchtally.plans.rules.levels import in_levels, visible_at_once
 from watchtally.sinks.folders import materialize, output_folder
 from watchtally.sinks.samples import RecordedSeries
 from watchtally.sinks.tables import append_to
-from watchtally.sources.tables import config_frame, config_lookup, config_rows, read_samples, read_table
+from watchtally.sources.samples import read_samples
+from watchtally.sources.tables import Data, config_frame, config_lookup, config_rows, read_table
 
 log = logging.getLogger(__name__)
 
@@ -36,14 +37,14 @@ class RecordRule:
         return [self.term.selector.metric]
 
 
-def read_record_rules(spark: SparkSession, data_dir: str) -> list[RecordRule]:
+def read_record_rules(spark: SparkSession, data: Data) -> list[RecordRule]:
     decoded = {
         "matchers": json_list(F.col("matchers"), MATCHER_TYPE),
         "by_labels": json_list(F.col("by_labels"), "string"),
         "add_labels": json_object("add_labels"),
     }
     rules = []
-    for row in config_rows(read_table(spark, data_dir, "record_rules").withColumns(decoded)):
+    for row in config_rows(read_table(spark, data, "record_rules").withColumns(decoded)):
         selector = Selector(row.source_metric, tuple(Matcher(*matcher) for matcher in row.matchers))
         term = Term(selector, row.range_fn, row.range_seconds, Grouping(row.agg, tuple(row.by_labels)))
         rules.append(RecordRule(row.rule_id, row.record_name, term, row.add_labels))
@@ -62,25 +63,25 @@ def evaluate_rules(samples: DataFrame, rules: Sequence[RecordRule]) -> DataFrame
     )
 
 
-def rule_record_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rule_record_run(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Evaluate the recording rules that read raw metrics, and add their results to the store ``recorded``."""
-    levels, _ = in_levels(read_record_rules(spark, data_dir))
-    return _run_levels(read_samples(spark, data_dir), levels[:1], output_folder(spark, out_dir))
+    levels, _ = in_levels(read_record_rules(spark, data))
+    return _run_levels(read_samples(spark, data), levels[:1], output_folder(spark, out_dir))
 
 
-def rule_chain_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rule_chain_run(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Evaluate all recording rules, level by level, and add their results to the store ``recorded``.
 
     Rules on or behind a cycle cannot run. They are logged and listed in the table ``blocked_rules``.
     """
     out_dir = output_folder(spark, out_dir)
-    levels, blocked = in_levels(read_record_rules(spark, data_dir))
+    levels, blocked = in_levels(read_record_rules(spark, data))
     if blocked:
         log.warning("rules on or behind a cycle: %s", sorted(rule.rule_id for rule in blocked))
         rows = ({"rule_id": rule.rule_id, "record_name": rule.record_name, "reads": rule.sources} for rule in blocked)
         report = config_frame(spark, rows, "rule_id bigint, record_name string, reads array<string>")
         append_to(f"{out_dir}/blocked_rules", report)
-    return _run_levels(read_samples(spark, data_dir), levels, out_dir)
+    return _run_levels(read_samples(spark, data), levels, out_dir)
 
 
 def _run_levels(raw: DataFrame, levels: Sequence[Sequence[RecordRule]], out_dir: str) -> DataFrame:

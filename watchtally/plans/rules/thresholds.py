@@ -17,7 +17,8 @@ from watchtally.operators.holds import alert_state, with_run_start
 from watchtally.operators.instants import AT, at_instants, lookback_chunks, value_periods
 from watchtally.sinks.folders import output_folder
 from watchtally.sinks.tables import restate
-from watchtally.sources.tables import config_lookup, config_rows, read_samples, read_table
+from watchtally.sources.samples import read_samples
+from watchtally.sources.tables import Data, config_lookup, config_rows, read_table
 
 ALERT_STEP = MINUTE
 
@@ -27,8 +28,8 @@ _RULE_COLUMNS = f"""
     threshold double, for_seconds int, severity string, summary_template string"""
 
 
-def read_alert_rules(spark: SparkSession, data_dir: str) -> AlertRules:
-    rules = read_table(spark, data_dir, "alert_rules")
+def read_alert_rules(spark: SparkSession, data: Data) -> AlertRules:
+    rules = read_table(spark, data, "alert_rules")
     decoded = rules.withColumn("matchers", json_list(F.col("matchers"), MATCHER_TYPE))
     return [row.asDict(recursive=True) for row in config_rows(decoded)]
 
@@ -56,10 +57,10 @@ def breaches(chunks: DataFrame, rules: AlertRules) -> DataFrame:
     return value_periods(subjects, ALERT_STEP).where(compare(F.col("value"), F.col("comparison"), F.col("threshold")))
 
 
-def alert_threshold_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def alert_threshold_run(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Evaluate all threshold rules into pending and firing states, which become the table ``alerts``."""
-    rules = read_alert_rules(spark, data_dir)
-    chunks = lookback_chunks(watched_samples(read_samples(spark, data_dir), rules), ALERT_STEP)
+    rules = read_alert_rules(spark, data)
+    chunks = lookback_chunks(watched_samples(read_samples(spark, data), rules), ALERT_STEP)
     periods = with_run_start(breaches(chunks, rules), ["rule_id", *SERIES])
     active = periods.withColumn("active_at", F.timestamp_seconds("run_start"))
     states = at_instants(active, F.col("start"), F.col("end") - ALERT_STEP, ALERT_STEP).select(

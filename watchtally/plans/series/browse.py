@@ -24,7 +24,8 @@ from watchtally.functions.selectors import PRESENT, Matcher, Selector, matches,
 from watchtally.functions.times import LOOKBACK, MINUTE, first_instant, utc_day
 from watchtally.operators.instants import AT, instant_values, selected
 from watchtally.operators.ordering import with_rank
-from watchtally.sources.tables import read_samples
+from watchtally.sources.samples import read_samples
+from watchtally.sources.tables import Data
 
 QUICK_SINGLE_READS = select(
     "apiserver_request_slo_duration_seconds_bucket",
@@ -54,15 +55,15 @@ ONE_SIDES = {
 _SKETCH_BITS = 14
 
 
-def select_by_matchers(spark: SparkSession, data_dir: str, selector: Selector = QUICK_SINGLE_READS) -> DataFrame:
+def select_by_matchers(spark: SparkSession, data: Data, selector: Selector = QUICK_SINGLE_READS) -> DataFrame:
     """The raw samples of the series that a selector accepts, each once, whatever their value."""
-    samples = read_samples(spark, data_dir).where(selector.screen()).select(*SERIES, "ts", "value").distinct()
+    samples = read_samples(spark, data).where(selector.screen()).select(*SERIES, "ts", "value").distinct()
     return selected(samples, [selector]).select("cluster", label_text().alias("label_text"), "ts", "value")
 
 
-def series_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_latest(spark: SparkSession, data: Data) -> DataFrame:
     """Each series' latest finite sample, and whether an instant query just after the table's end still sees it."""
-    samples = read_samples(spark, data_dir)
+    samples = read_samples(spark, data)
     now = samples.agg(first_instant(F.max("ts"), MINUTE)).scalar()
     latest = (
         samples.where(is_finite("value"))
@@ -81,13 +82,13 @@ def series_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_grid_by_variables(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     metric: str = "container_memory_working_set_bytes",
     variables: Mapping[str, Sequence[str] | None] = VARIABLES,
     step: int = MINUTE,
 ) -> DataFrame:
     """A dashboard range query: the series that the variables accept, sampled every ``step`` seconds."""
-    samples = read_samples(spark, data_dir)
+    samples = read_samples(spark, data)
     chosen = {name: values for name, values in variables.items() if values is not ALL}
     if "cluster" in chosen:
         samples = samples.where(F.col("cluster").isin(*chosen.pop("cluster")))
@@ -96,10 +97,10 @@ def series_grid_by_variables(
     return values.select(*AT, "label_text", "value")
 
 
-def label_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_values(spark: SparkSession, data: Data) -> DataFrame:
     """The numbered distinct values of every label of every metric, to fill pick lists."""
     values = (
-        read_samples(spark, data_dir)
+        read_samples(spark, data)
         .select(*SERIES)
         .distinct()
         .select("metric", F.explode(json_object("labels")).alias("label_name", "label_value"))
@@ -113,13 +114,13 @@ def label_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_values_capture(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     job: str = "broker",
     captures: Mapping[str, str] = CAPTURES,
 ) -> DataFrame:
     """The numbered values of dashboard variables that are captured from the rendered names of a job's series."""
     of_job = Matcher("job", "=", job)
-    series = selected(read_samples(spark, data_dir).where(of_job.screen()).select(*SERIES).distinct(), [])
+    series = selected(read_samples(spark, data).where(of_job.screen()).select(*SERIES).distinct(), [])
     name = series_name(overlay_labels(LABEL_MAP, label_set(cluster=F.col("cluster"))))
     captured = label_set(**{variable: rewritten(F.col("name"), pattern) for variable, pattern in captures.items()})
     values = (
@@ -132,9 +133,9 @@ def label_values_capture(
     return with_rank(values, "value_rank", ["variable_name"], ["captured"])
 
 
-def match_conflicts(spark: SparkSession, data_dir: str, one_sides: Mapping[str, str] = ONE_SIDES) -> DataFrame:
+def match_conflicts(spark: SparkSession, data: Data, one_sides: Mapping[str, str] = ONE_SIDES) -> DataFrame:
     """The objects that had several info series at once, which would make a many-to-one match fail."""
-    values = instant_values(read_samples(spark, data_dir), *map(select, one_sides))
+    values = instant_values(read_samples(spark, data), *map(select, one_sides))
     object_name = label(label_set(**one_sides)[F.col("metric")]).alias("object_name")
     return (
         values.groupBy(*AT, "metric", *label_columns("namespace"), object_name)
@@ -150,14 +151,14 @@ def match_conflicts(spark: SparkSession, data_dir: str, one_sides: Mapping[str,
     )
 
 
-def series_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_cardinality_approx(spark: SparkSession, data: Data) -> DataFrame:
     """Rows and estimated series per metric and day, and per metric overall, to size the store.
 
     Only fixed-size sketches are shuffled, and the overall estimates merge the daily ones.
     """
     sketch = F.hll_sketch_agg(F.xxhash64("cluster", "labels"), _SKETCH_BITS)
     daily = (
-        read_samples(spark, data_dir)
+        read_samples(spark, data)
         .groupBy(utc_day("ts").alias("sample_day"), "metric")
         .agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
     )

@@ -16,15 +16,16 @@ from watchtally.operators.chunks import hourly_chunks
 from watchtally.operators.instants import AT, instant_values, sample_windows, screened, selected
 from watchtally.operators.ordering import exact_quantile
 from watchtally.plans.capacity.pods import CONTAINER_MEMORY, pod_memory
-from watchtally.sources.tables import read_samples
+from watchtally.sources.samples import read_samples
+from watchtally.sources.tables import Data
 
 # Ranks are off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
 
 
-def counter_rates(spark: SparkSession, data_dir: str, window: int = LOOKBACK) -> DataFrame:
+def counter_rates(spark: SparkSession, data: Data, window: int = LOOKBACK) -> DataFrame:
     """Reset-aware increase, rate and instant rate of every counter, without extrapolation."""
-    counters = read_samples(spark, data_dir).where(F.col("metric").endswith("_total"))
+    counters = read_samples(spark, data).where(F.col("metric").endswith("_total"))
     windows = sample_windows(counters, window=window, per_series=[label_text().alias("label_text")])
     measured = windows.where(points.has_pair()).withColumn("increase", points.increase())
     return measured.select(
@@ -40,13 +41,13 @@ def counter_rates(spark: SparkSession, data_dir: str, window: int = LOOKBACK) ->
 
 def gauge_over_time(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     metric: str = CONTAINER_MEMORY.metric,
     window: int = 10 * MINUTE,
 ) -> DataFrame:
     """Mean, least, greatest and latest value of each series of a gauge over a moving window."""
     named = [label_text().alias("label_text")]
-    return sample_windows(read_samples(spark, data_dir), select(metric), window=window, per_series=named).select(
+    return sample_windows(read_samples(spark, data), select(metric), window=window, per_series=named).select(
         *AT,
         "label_text",
         points.count().alias("n_samples"),
@@ -57,9 +58,9 @@ def gauge_over_time(
     )
 
 
-def memory_stats_by_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
+def memory_stats_by_namespace(spark: SparkSession, data: Data) -> DataFrame:
     """Count, sum, mean, extremes, variance and exact median of container memory across each namespace."""
-    values = instant_values(read_samples(spark, data_dir), CONTAINER_MEMORY)
+    values = instant_values(read_samples(spark, data), CONTAINER_MEMORY)
     values, group = values.select(*AT, *label_columns("namespace"), "value"), [*AT, "namespace"]
     moments = values.groupBy(*group).agg(
         F.count("*").alias("n_series"),
@@ -72,20 +73,20 @@ def memory_stats_by_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
     return moments.join(exact_quantile(values, "median_bytes", "value", group, 0.5), group)
 
 
-def top_pods_by_memory(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+def top_pods_by_memory(spark: SparkSession, data: Data, top: int = 3) -> DataFrame:
     """The ``top`` pods by memory in each namespace at each instant. Each task sends on only its own best."""
     heaviest_first = Window.partitionBy(*AT, "namespace").orderBy(F.desc("memory_bytes"), "pod")
-    ranked = pod_memory(read_samples(spark, data_dir)).withColumn("pod_rank", F.row_number().over(heaviest_first))
+    ranked = pod_memory(read_samples(spark, data)).withColumn("pod_rank", F.row_number().over(heaviest_first))
     return ranked.where(F.col("pod_rank") <= top).select(*AT, "namespace", "pod_rank", "pod", "memory_bytes")
 
 
 def memory_quantiles_approx(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     quantiles: Sequence[str] = ("0.5", "0.9", "0.99"),
 ) -> DataFrame:
     """Approximate percentiles of each namespace's container memory over the whole history, to size requests."""
-    hours = selected(hourly_chunks(screened(read_samples(spark, data_dir), [CONTAINER_MEMORY])), [CONTAINER_MEMORY])
+    hours = selected(hourly_chunks(screened(read_samples(spark, data), [CONTAINER_MEMORY])), [CONTAINER_MEMORY])
     estimates = F.percentile_approx("value", [float(quantile) for quantile in quantiles], _QUANTILE_ACCURACY)
     by_name = F.map_from_arrays(F.lit(list(quantiles)), "estimates")
     return (

@@ -12,17 +12,14 @@ from watchtally.functions.numbers import divide
 from watchtally.operators.histograms import bucket_bound, bucket_quantiles
 from watchtally.operators.instants import AT, increases
 from watchtally.plans.slo.objective import DURATION_BUCKET, DURATION_COUNT, DURATION_SUM, TIMED_BUCKETS, verb_class
-from watchtally.sources.tables import read_samples
+from watchtally.sources.samples import read_samples
+from watchtally.sources.tables import Data
 
 
-def latency_quantiles(
-    spark: SparkSession,
-    data_dir: str,
-    quantiles: Sequence[str] = ("0.5", "0.9", "0.99"),
-) -> DataFrame:
+def latency_quantiles(spark: SparkSession, data: Data, quantiles: Sequence[str] = ("0.5", "0.9", "0.99")) -> DataFrame:
     """Latency percentiles per resource, for reads and writes, interpolated in the cumulative buckets."""
     counts = (
-        increases(read_samples(spark, data_dir), TIMED_BUCKETS)
+        increases(read_samples(spark, data), TIMED_BUCKETS)
         .groupBy(*AT, *label_columns("resource"), verb_class(), bucket_bound(label("le")).alias("bound"))
         .agg(F.sum("value").alias("count"))
     )
@@ -30,12 +27,12 @@ def latency_quantiles(
     return estimates.withColumnRenamed("value", "seconds")
 
 
-def latency_mean_slow_share(spark: SparkSession, data_dir: str, bound: str = "1") -> DataFrame:
+def latency_mean_slow_share(spark: SparkSession, data: Data, bound: str = "1") -> DataFrame:
     """Mean latency per verb, and the share of requests slower than the bucket ``bound``."""
     parts = {"requests": DURATION_COUNT, "seconds": DURATION_SUM, "quick": DURATION_BUCKET.where(le=bound)}
     requests = F.col("requests")
     return (
-        increases(read_samples(spark, data_dir), *parts.values())
+        increases(read_samples(spark, data), *parts.values())
         .groupBy(*AT, *label_columns("verb"))
         .agg(*(F.sum(selector.value()).alias(name) for name, selector in parts.items()))
         .dropna()

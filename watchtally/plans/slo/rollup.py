@@ -18,7 +18,8 @@ from watchtally.plans.slo.objective import ANSWERED
 from watchtally.sinks.folders import output_folder
 from watchtally.sinks.samples import SAMPLE_COLUMNS
 from watchtally.sinks.tables import LOAD, KeyedTable, Table
-from watchtally.sources.tables import read_samples
+from watchtally.sources.samples import read_samples
+from watchtally.sources.tables import Data
 
 _ARRIVAL_COLUMNS = f"{SAMPLE_COLUMNS}, hour bigint, load_day date"
 _ROLLUP_COLUMNS = "eval_ts timestamp, cluster string, code string, verb string, increase double, last_load_day date"
@@ -46,10 +47,10 @@ class RequestRollup:
             self.table.upsert(_rolled_up(known, hours))
 
 
-def rollup_late_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rollup_late_merge(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Load the samples day by day into the hourly request roll-up, and return it as stored."""
     rollup = RequestRollup(spark, output_folder(spark, out_dir))
-    rollup.load(read_samples(spark, data_dir))
+    rollup.load(read_samples(spark, data))
     return rollup.table.read()
 
 

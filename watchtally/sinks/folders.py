@@ -6,6 +6,8 @@ import logging
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,13 +47,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The files are removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    with skippable_timestamps(spark):
-        rows.write.parquet(folder)
-    file_system, path = hadoop_path(spark, folder)
+    folder = new_folder(rows.sparkSession, "scratch")
+    stored = _written_to(folder, rows)
+    file_system, path = hadoop_path(rows.sparkSession, folder)
     file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+    return stored
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for one block only, so that a stream which runs for months leaves nothing behind."""
+    folder = new_folder(rows.sparkSession, "scratch")
+    file_system, path = hadoop_path(rows.sparkSession, folder)
+    try:
+        yield _written_to(folder, rows)
+    finally:
+        file_system.delete(path, True)
 
 
 def literal_path(path: str) -> str:
@@ -71,6 +82,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, located = hadoop_path(spark, path)
+    return file_system.exists(located)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, located = hadoop_path(spark, path)
     return file_system.isDirectory(located)
@@ -91,3 +107,9 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match a glob."""
     file_system, located = hadoop_path(spark, f"{literal_path(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or [])
+
+
+def _written_to(folder: str, rows: DataFrame) -> DataFrame:
+    with skippable_timestamps(rows.sparkSession):
+        rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))

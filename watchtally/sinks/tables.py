@@ -15,7 +15,8 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from watchtally.functions.logic import all_of
 from watchtally.functions.times import hour_of
 from watchtally.session import skippable_timestamps
-from watchtally.sinks.folders import find, literal_path, materialize, touch
+from watchtally.sinks.connectors import Connector
+from watchtally.sinks.folders import find, literal_path, materialized, touch
 from watchtally.sources.tables import no_rows
 
 LOAD = "load"
@@ -69,10 +70,11 @@ class Table:
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet."""
-        if self.loads():
-            rows = materialize(rows)
-            rows = _not_among(rows, self.read().where(self.near(rows, key)), key)
-        self.append(rows)
+        if not self.loads():
+            self.append(rows)
+            return
+        with materialized(rows) as given:
+            self.append(_not_among(given, self.read().where(self.near(given, key)), key))
 
     def restate(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Earlier loads are no longer read, and may be cleared away."""
@@ -129,16 +131,19 @@ class KeyedTable:
             current = current.groupBy(*self.key).agg(winner.alias("winner")).select(*self.key, "winner.*")
         return current.where(~F.col(_REMOVED)).select(*self.schema.names)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace rows, at most one per key. Other keys stay."""
-        self._write(rows.withColumn(_REMOVED, F.lit(False)))
+    def upsert(self, rows: DataFrame, forward_to: Connector | None = None) -> None:
+        """Insert or replace rows, at most one per key, and then hand them to ``forward_to``. Other keys stay."""
+        load = self._write(rows.withColumn(_REMOVED, F.lit(False)))
+        if forward_to:
+            forward_to.append(self.changes.read_loads([load]).select(*self.schema.names))
 
     def upsert_changed(self, rows: DataFrame) -> None:
         """Like ``upsert``, but rows that are current already are not written again."""
-        if self.changes.loads():
-            rows = materialize(rows)
-            rows = _not_among(rows, self.read().where(self.changes.near(rows, self.key)), self.schema.names)
-        self.upsert(rows)
+        if not self.changes.loads():
+            self.upsert(rows)
+            return
+        with materialized(rows) as given:
+            self.upsert(_not_among(given, self.read().where(self.changes.near(given, self.key)), self.schema.names))
 
     def replace(self, old: DataFrame, new: DataFrame) -> None:
         """Put ``new`` in the place of ``old``, which are current rows. Only the difference is written."""
@@ -150,10 +155,11 @@ class KeyedTable:
         """Write the current rows as one load, so that reads have nothing to merge."""
         self.changes.restate(self.read().withColumn(_REMOVED, F.lit(False)))
 
-    def _write(self, changes: DataFrame) -> None:
-        self.changes.append(changes)
+    def _write(self, changes: DataFrame) -> int:
+        load = self.changes.append(changes)
         if not self.changes.partition_by and len(self.changes.loads()) >= MOST_LOADS:
             self.compact()
+        return load
 
 
 def append_to(path: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -46,7 +46,7 @@ _FIXED_PARTS = {
 # Numbers that a spreadsheet shows as they are written: no padding zeros and at most 15 digits.
 _PLAIN_NUMBER = r"-?(?=.{1,15}\z)(?:0|[1-9][0-9]*)(?:\.[0-9]*[1-9])?"
 # Characters that XML cannot hold, and an underscore that would be taken for the escape of one.
-_NEEDS_ESCAPE = r"[\x00-\x08\x0B-\x1F￾￿]|_(?=x\p{XDigit}{4})"
+_NEEDS_ESCAPE = r"[\x00-\x08\x0B-\x1F\ufffe\uffff]|_(?=x\p{XDigit}{4})"
 
 
 def encode_workbook(rows: Column) -> Column:

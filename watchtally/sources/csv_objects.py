@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # An optional quoted part, then anything up to the next comma or line end.
 _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\A﻿)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_RECORD = rf"\G(?:\A\ufeff)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 
 
 def record_texts(content: Column) -> Column:

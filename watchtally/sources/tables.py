@@ -1,4 +1,4 @@
-"""The input tables. Each is a Parquet file or folder called ``<name>.parquet`` in one data folder."""
+"""The input tables, and the small configuration tables that shape a job's plan."""
 
 from __future__ import annotations
 
@@ -14,6 +14,10 @@ from pyspark.sql.types import StructType
 from watchtally.session import tuned
 from watchtally.sinks.folders import is_folder, literal_path
 
+# Where a job finds its tables: in a folder, each as a Parquet file or folder called ``<name>.parquet``,
+# or as frames by name. The latter may come from any source, narrowed to any stretch of time.
+Data = str | Mapping[str, DataFrame]
+
 SCHEMAS = {
     "timesheet_rows": """
         line_id bigint, upload_id bigint, uploaded_at timestamp, id bigint, first_name string,
@@ -46,21 +50,20 @@ MOST_BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_BATCH = 64 * 2**30
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return tuned(spark).read.schema(SCHEMAS[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))
-
-
-def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "metric_samples")
+def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
+    reader = tuned(spark).read.schema(SCHEMAS[name])
+    return _given(data, name) if isinstance(data, Mapping) else reader.parquet(literal_path(f"{data}/{name}.parquet"))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """A table as a stream that picks up new files, a bounded amount per batch."""
-    reader = tuned(spark).readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
-    if is_folder(spark, f"{data_dir}/{name}.parquet"):
-        return reader.parquet(literal_path(f"{data_dir}/{name}.parquet"))
+def stream_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
+    """A table as a stream that picks up new files, a bounded amount per batch. A given frame must be a stream."""
+    reader = tuned(spark).readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    if isinstance(data, Mapping):
+        return _given(data, name)
+    if is_folder(spark, f"{data}/{name}.parquet"):
+        return reader.parquet(literal_path(f"{data}/{name}.parquet"))
     # A stream can follow a single file only through a glob.
-    return reader.parquet(f"{literal_path(data_dir)}/{{{name}.parquet}}")
+    return reader.parquet(literal_path(f"{data}/") + f"{{{name}.parquet}}")
 
 
 def config_rows(config: DataFrame, limit: int = MOST_CONFIG_ROWS) -> list[Row]:
@@ -91,5 +94,10 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
 
 
+def _given(frames: Mapping[str, DataFrame], name: str) -> DataFrame:
+    fields = StructType.fromDDL(SCHEMAS[name])
+    return frames[name].select(*(F.col(field.name).cast(field.dataType) for field in fields))
+
+
 def _as_arrow(rows: Iterable[Mapping[str, Any]], schema: str) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema)))

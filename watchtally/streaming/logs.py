@@ -11,7 +11,7 @@ from watchtally.session import skippable_timestamps
 from watchtally.sinks.folders import output_folder
 from watchtally.sinks.tables import Table
 from watchtally.sources.log_files import follow_log_files
-from watchtally.sources.tables import stream_table
+from watchtally.sources.tables import Data, stream_table
 from watchtally.streaming.runner import run_stream
 
 _LINE_KEY = ("node", "file_path", "byte_offset", "ts")
@@ -19,19 +19,19 @@ _LINE_KEY = ("node", "file_path", "byte_offset", "ts")
 
 def log_file_tail(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
+    log_dir: str,
     out_dir: str | None = None,
-    log_dir: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Follow the text files under ``log_dir`` and write each line once per input to ``tailed_lines``.
 
-    ``log_dir`` is laid out as ``sources.log_files`` describes and defaults to ``log_files`` in the data
-    folder. The result counts the lines and bytes read so far per input and file.
+    ``log_dir`` is laid out as ``sources.log_files`` describes. The result counts the lines and bytes read
+    so far per input and file.
     """
     out_dir = output_folder(spark, out_dir)
-    lines = follow_log_files(spark, log_dir or f"{data_dir}/log_files")
-    events = with_inputs(lines, read_inputs(spark, data_dir)).drop("marked")
+    lines = follow_log_files(spark, log_dir)
+    events = with_inputs(lines, read_inputs(spark, data)).drop("marked")
     written = _write_files(events, out_dir, "tailed_lines", (), every)
     return written.groupBy("input_id", "node", "file_path").agg(
         F.count("*").alias("n_lines"), F.sum(F.octet_length("line")).alias("n_bytes")
@@ -40,13 +40,13 @@ def log_file_tail(
 
 def log_index_stream(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out_dir: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Follow the log lines, parse them and write each event to its daily index; the result sums up each index."""
     out_dir = output_folder(spark, out_dir)
-    events = with_inputs(stream_table(spark, data_dir, "log_lines"), read_inputs(spark, data_dir))
+    events = with_inputs(stream_table(spark, data, "log_lines"), read_inputs(spark, data))
     written = _write_files(index_documents(events), out_dir, "streamed_indexes", INDEX_FOLDERS, every)
     return written.groupBy("index_name").agg(
         F.count("*").alias("n_events"),
@@ -59,7 +59,7 @@ def log_index_stream(
 
 def log_resend_dedup_stream(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out_dir: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
@@ -69,7 +69,7 @@ def log_resend_dedup_stream(
     Copies share their event time, though, so each batch is checked against just those days of the table.
     """
     out_dir = output_folder(spark, out_dir)
-    lines = stream_table(spark, data_dir, "log_lines")
+    lines = stream_table(spark, data, "log_lines")
     dated = lines.select(*_LINE_KEY, "event_id", "message", utc_day("ts").alias("day"))
     table = Table(spark, f"{out_dir}/unique_lines", dated.schema, ["day"])
 

@@ -41,7 +41,7 @@ from watchtally.plans.rules.thresholds import (
 from watchtally.sinks.folders import output_folder
 from watchtally.sinks.samples import SAMPLE_COLUMNS
 from watchtally.sinks.tables import KeyedTable, Table
-from watchtally.sources.tables import stream_table
+from watchtally.sources.tables import Data, stream_table
 from watchtally.streaming.runner import run_stream
 
 RECEIVED_BYTES = select("node_network_receive_bytes_total", job=NODE_JOB, device=NOT_LOOPBACK)
@@ -55,7 +55,7 @@ _SUBJECT = ("rule_id", *SERIES)
 
 def rule_record_stream(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out_dir: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
@@ -77,20 +77,20 @@ def rule_record_stream(
         nearby = kept.read().where(kept.near(new, ["ts"])).select("*", instant)
         record(nearby.join(touched, touched.columns, "left_semi"))
 
-    arriving = screened(stream_table(spark, data_dir, "metric_samples"), [RECEIVED_BYTES])
+    arriving = screened(stream_table(spark, data, "metric_samples"), [RECEIVED_BYTES])
     _follow(arriving, out_dir, "receive_rates", record, correct, every)
     return rates.read().drop("day")
 
 
 def alert_episode_stream(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out_dir: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Follow the samples and keep in ``episodes`` when each alert became active, fired and was resolved."""
     out_dir = output_folder(spark, out_dir)
-    rules = read_alert_rules(spark, data_dir)
+    rules = read_alert_rules(spark, data)
     key = [*_SUBJECT, "active_at", "resolved_day"]
     episodes = KeyedTable(spark, f"{out_dir}/episodes", _EPISODE_COLUMNS, key, partition_by=["resolved_day"])
 
@@ -105,7 +105,7 @@ def alert_episode_stream(
         old = _within_reach(episodes.read(), new, rules).join(touched, list(SERIES), "left_semi")
         episodes.replace(old, _as_episodes(fresh.unionByName(_held_outside(touched, old)), rules))
 
-    arriving = watched_samples(stream_table(spark, data_dir, "metric_samples"), rules)
+    arriving = watched_samples(stream_table(spark, data, "metric_samples"), rules)
     _follow(arriving, out_dir, "episodes", record, correct, every)
     return with_label_text(episodes.read().drop("metric", "resolved_day"))
 

@@ -17,25 +17,27 @@ from watchtally.plans.payroll.pay import (
     stamped,
     with_salary,
 )
+from watchtally.sinks.connectors import Connector
 from watchtally.sinks.folders import output_folder
 from watchtally.sinks.tables import KeyedTable
-from watchtally.sources.tables import stream_table
+from watchtally.sources.tables import Data, stream_table
 from watchtally.streaming.runner import run_stream
 
 
 def payroll_stream_update(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out_dir: str | None = None,
     working_days: int = WORKING_DAYS,
+    forward_to: Connector | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Follow the timesheet lines and upsert each batch's changed pay rows into the table ``running_pay``.
 
-    The state is one fixed-size row per pay row, and one per distinct unreadable date.
+    They also go to ``forward_to``. The state is one fixed-size row per pay row, and one per distinct unreadable date.
     """
     out_dir = output_folder(spark, out_dir)
-    facts = line_facts(stream_table(spark, data_dir, "timesheet_rows"), complete_name())
+    facts = line_facts(stream_table(spark, data, "timesheet_rows"), complete_name())
     first_sightings = facts.select(*PAY_KEY, "unreadable_date").dropna(subset="unreadable_date").dropDuplicates()
     months = (
         stack([facts.drop("unreadable_date"), first_sightings])
@@ -44,6 +46,6 @@ def payroll_stream_update(
     )
     pay = stamped(with_salary(months, working_days).select(*PAY_COLUMNS))
     table = KeyedTable(spark, f"{out_dir}/running_pay", pay.schema, PAY_KEY)
-    writer = pay.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
+    writer = pay.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed, forward_to))
     run_stream(writer, out_dir, "running_pay", every)
     return table.read().drop(PROCESSED_AT)
