@@ -51,7 +51,7 @@ def objects(data_dir) -> dict[str, bytes]:
 
 @pytest.fixture(scope="module")
 def bucket(objects, tmp_path_factory) -> str:
-    return fill_bucket(tmp_path_factory.mktemp("bucket"), objects)
+    return fill_bucket(tmp_path_factory.mktemp("bucket") / "uploads [é]", objects)
 
 
 @pytest.fixture(scope="module")

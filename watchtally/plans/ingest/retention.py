@@ -43,7 +43,7 @@ class SampleCopy:
     def expire(self, report_path: str, retention: int = RETENTION) -> DataFrame:
         """Drop the samples more than ``retention`` seconds older than the newest, and report per metric and day.
 
-        Days that expire whole are deleted unread. Only the day that the cutoff falls in is rewritten.
+        Days that expire whole are deleted as folders. Only the day that the cutoff falls in is rewritten.
         """
         samples = self.read()
         newest = samples.agg(F.zeroifnull(F.max(F.unix_micros("ts")))).first()[0]

@@ -16,9 +16,9 @@ from watchtally.operators.instants import AT
 from watchtally.operators.joins import stack
 from watchtally.operators.terms import Grouping, Term, evaluate_terms
 from watchtally.plans.rules.levels import in_levels, visible_at_once
-from watchtally.sinks.folders import materialize, output_folder
+from watchtally.sinks.folders import output_folder
 from watchtally.sinks.samples import RecordedSeries
-from watchtally.sinks.tables import append_to
+from watchtally.sinks.tables import append_to, restate
 from watchtally.sources.samples import read_samples
 from watchtally.sources.tables import Data, config_frame, config_lookup, config_rows, read_table
 
@@ -85,11 +85,11 @@ def rule_chain_run(spark: SparkSession, data: Data, out_dir: str | None = None)
 
 
 def _run_levels(raw: DataFrame, levels: Sequence[Sequence[RecordRule]], out_dir: str) -> DataFrame:
-    """Each level's results are stored in the shared folder before the next one reads them from there."""
-    first, *later = levels or [[]]
-    stored = [materialize(evaluate_rules(raw, first))]
-    for rules in later:
-        stored.append(materialize(evaluate_rules(visible_at_once(_as_samples(stack(stored))), rules)))
+    """Each level's results are stored, by rule, in a table under ``rule_results``, where the next level reads them."""
+    stored: list[DataFrame] = []
+    for number, rules in enumerate(levels or [[]], 1):
+        samples = visible_at_once(_as_samples(stack(stored))) if stored else raw
+        stored.append(restate(f"{out_dir}/rule_results/level_{number}", evaluate_rules(samples, rules)))
     RecordedSeries(raw.sparkSession, f"{out_dir}/recorded").record(_as_samples(stack(stored)))
     return with_label_text(stack(stored))
 
