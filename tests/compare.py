@@ -12,8 +12,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from watchtally.sources.tables import SCHEMAS
-
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Rows as tuples, with timestamps as epoch microseconds."""
@@ -48,11 +46,9 @@ def plan_of(result: DataFrame) -> str:
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = f"{path}/*.parquet" if path.is_dir() else str(path)
-                connection.read_parquet(files).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
