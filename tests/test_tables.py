@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
@@ -14,7 +15,7 @@ from watchtally.sinks import tables
 from watchtally.sinks.connectors import Connector
 from watchtally.sinks.folders import exists, materialize, materialized, shared_folder
 from watchtally.sinks.tables import KeyedTable, Table, restate
-from watchtally.sources.tables import config_rows
+from watchtally.sources.tables import CONFIG_ROWS_SETTING, config_rows
 
 COLUMNS = "key string, version int, text string"
 
@@ -77,6 +78,22 @@ def test_a_restated_table_has_only_the_latest_rows(rows, out_dir):
     assert rows_of(restate(out_dir, rows(("fresh", 1, "x")))) == [("fresh", 1, "x")]
 
 
+def test_a_stop_while_restating_leaves_the_old_rows_or_the_new(spark, rows, out_dir, monkeypatch):
+    table, write = Table(spark, out_dir, COLUMNS), DataFrameWriter.parquet
+    table.append(rows(("old", 1, "x")))
+    for is_written, expected in ((False, "old"), (True, "new")):
+
+        def stop(writer, path, is_written=is_written):
+            if is_written:
+                write(writer, path)
+            raise OSError("stopped")
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", stop)
+        with pytest.raises(OSError, match="stopped"):
+            table.restate(rows(("new", 1, "x")))
+        assert rows_of(table.read()) == [(expected, 1, "x")]
+
+
 def test_lineage_is_cut_by_files_in_the_shared_folder(spark):
     stored = materialize(spark.range(20).select(F.rand()))
     assert all(shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
@@ -112,7 +129,8 @@ def test_tuning_leaves_the_sessions_own_settings_alone(spark, configure):
     assert tuned(spark).conf.get("spark.sql.files.openCostInBytes") == "1m"
 
 
-def test_an_oversized_configuration_is_refused_not_cut(spark):
-    assert len(config_rows(spark.range(3), limit=3)) == 3
-    with pytest.raises(ValueError, match="more than 3 rows"):
-        config_rows(spark.range(4), limit=3)
+def test_an_oversized_configuration_is_refused_not_cut(spark, configure):
+    configure({CONFIG_ROWS_SETTING: "3"})
+    assert len(config_rows(spark.range(3))) == 3
+    with pytest.raises(ValueError, match=f"more than 3 rows; raise {CONFIG_ROWS_SETTING}"):
+        config_rows(spark.range(4))

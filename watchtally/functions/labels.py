@@ -91,11 +91,17 @@ def series_name(label_map: Column | str = LABEL_MAP) -> Column:
     return F.concat("metric", F.lit("{"), F.concat_ws(",", pairs), F.lit("}"))
 
 
-def render(template: Column) -> Column:
-    """A template with each ``{{ $labels.NAME }}`` filled in. Filled-in values are not looked at again."""
-    names = F.regexp_extract_all(template, F.lit(_PLACEHOLDER), 1)
-    pieces = F.zip_with(F.split(template, _PLACEHOLDER), names, lambda literal, name: F.concat(literal, label(name)))
-    return F.array_join(pieces, "")
+def render(template: Column, label_map: Column | str = LABEL_MAP, placeholder: str = _PLACEHOLDER) -> Column:
+    """A template with each ``{{ $labels.NAME }}`` filled in. Filled-in values are not looked at again.
+
+    ``placeholder`` may give another form, as a pattern whose group is the label's name.
+    """
+
+    def filled(literal: Column, name: Column) -> Column:
+        return F.concat(literal, label(name, label_map))
+
+    names = F.regexp_extract_all(template, F.lit(placeholder), 1)
+    return F.array_join(F.zip_with(F.split(template, placeholder), names, filled), "")
 
 
 def _sorted_entries(label_map: Column | str) -> Column:

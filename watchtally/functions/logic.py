@@ -30,6 +30,12 @@ def is_among(column: str, numbers: Iterable[int]) -> Column:
     return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
 
 
+def is_one_of(column: str, texts: Iterable[str]) -> Column:
+    """The same for long lists of texts."""
+    listed = ", ".join(f"string(x'{text.encode().hex()}')" for text in texts)
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+
+
 def setting_of(column: str, settings: Mapping[int, object], data_type: str) -> Column:
     """The setting that the small number in ``column`` has, as a value. The plan does not grow with their count."""
     listed = [settings.get(number) for number in range(max(settings, default=-1) + 1)]

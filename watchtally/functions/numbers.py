@@ -72,6 +72,11 @@ def plain_decimal(value: Column) -> Column:
     return F.when(is_small_integer, value.try_cast("bigint").cast("string")).otherwise(F.concat(sign, digits))
 
 
+def readable(value: Column) -> Column:
+    """Any value as text for people: six significant digits, without trailing zeros."""
+    return F.regexp_replace(F.format_string("%.6g", value), r"(?:\.0++|(\.[0-9]*[1-9])0++)(?=e|\z)", "$1")
+
+
 def _without_exponent(scientific: Column) -> Column:
     digits = F.translate(F.substring_index(scientific, "e", 1), ".", "")
     point = F.substring_index(scientific, "e", -1).cast("int") + 1

@@ -6,6 +6,8 @@ covers ``[t - w, t)``. All durations are in seconds.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 STEP = 5 * MINUTE
+# No rule is evaluated more often than this for the sake of its hold.
+FINEST_STEP = 30
 LOOKBACK = 5 * MINUTE
 
 _UNITS = {"s": 1, "m": MINUTE, "h": HOUR, "d": DAY}
@@ -24,12 +28,18 @@ def duration(text: str) -> int:
     return int(text[:-1]) * _UNITS[text[-1]]
 
 
+def epoch_seconds(moment: str) -> int:
+    """An ISO date or time, in UTC unless it names its own offset."""
+    parsed = datetime.fromisoformat(moment)
+    return int(parsed.replace(tzinfo=parsed.tzinfo or UTC).timestamp())
+
+
 def floor_to(seconds: Column, step: int | Column) -> Column:
     """The greatest multiple of ``step`` at or below ``seconds``."""
     return seconds - F.pmod(seconds, F.lit(step))
 
 
-def ceil_to(seconds: Column, step: int) -> Column:
+def ceil_to(seconds: Column, step: int | Column) -> Column:
     """The least multiple of ``step`` at or above ``seconds``."""
     return seconds + F.pmod(-seconds, F.lit(step))
 
@@ -69,6 +79,6 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / DAY).cast("int"))
 
 
-def utc_start(ts: Column | str, length: int) -> Column:
+def utc_start(ts: Column | str, length: int | Column) -> Column:
     """Start of the UTC hour, day or other period of ``length`` seconds that holds ``ts``."""
     return F.timestamp_seconds(floor_to(F.unix_seconds(ts), length))

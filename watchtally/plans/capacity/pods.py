@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from watchtally.functions.labels import label, label_columns, label_set, with_label_map
 from watchtally.functions.selectors import PRESENT, Selector, one_of, select
+from watchtally.functions.times import STEP
 from watchtally.operators.instants import AT, instant_rates, instant_values
 from watchtally.sinks.folders import output_folder
 from watchtally.sinks.samples import RecordedSeries, as_samples
@@ -63,17 +64,17 @@ def pod_requests(samples: DataFrame) -> DataFrame:
     return totals.unpivot(list(POD), list(RESOURCES), "resource", "requested").where(F.col("requested").isNotNull())
 
 
-def workload_owners(samples: DataFrame) -> DataFrame:
+def workload_owners(samples: DataFrame, step: int = STEP) -> DataFrame:
     """Each pod's distinct ``workload`` and ``workload_type`` per instant. A replica set stands for its deployment."""
     kind = label("owner_kind")
     owners = select("kube_pod_owner", owner_kind=one_of("ReplicaSet", *DIRECT_OWNERS))
-    links = instant_values(samples, owners).select(
+    links = instant_values(samples, owners, step=step).select(
         *AT,
         *label_columns("namespace", "pod", "owner_name"),
         F.when(kind == "ReplicaSet", "deployment").otherwise(F.lower(kind)).alias("workload_type"),
     )
     deployments = (
-        instant_values(samples, select("kube_replicaset_owner"))
+        instant_values(samples, select("kube_replicaset_owner"), step=step)
         .groupBy(*AT, *label_columns("namespace"), label("replicaset").alias("owner_name"))
         .agg(_strongest("owner_name").alias("deployment"))
     )
@@ -114,9 +115,10 @@ def container_cpu_by_node(spark: SparkSession, data: Data) -> DataFrame:
 
 def pod_workload_owner(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Map every pod to its deployment, daemon set, stateful set or job, and record the map as one metric."""
-    owners = workload_owners(read_samples(spark, data))
+    samples = read_samples(spark, data)
+    labels = label_set(**{name: F.col(name) for name in _OWNER_LABELS})
     store = RecordedSeries(spark, f"{output_folder(spark, out_dir)}/recorded")
-    store.record(as_samples(owners, OWNER_RECORD, label_set(**{name: F.col(name) for name in _OWNER_LABELS}), 1.0))
+    store.record(as_samples(workload_owners(samples), OWNER_RECORD, labels, 1.0), [OWNER_RECORD], samples)
     recorded = with_label_map(store.scan(OWNER_RECORD))
     return recorded.select(F.col("ts").alias("eval_ts"), "cluster", *label_columns(*_OWNER_LABELS))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtally.functions.json_text import json_list, json_object
-from watchtally.functions.labels import SERIES, labels_with, with_label_text
+from watchtally.functions.labels import SERIES, label_text, labels_with, with_label_text
 from watchtally.functions.selectors import MATCHER_TYPE, Matcher, Selector
 from watchtally.operators.instants import AT
 from watchtally.operators.joins import stack
@@ -52,14 +52,14 @@ def read_record_rules(spark: SparkSession, data: Data) -> list[RecordRule]:
 
 
 def evaluate_rules(samples: DataFrame, rules: Sequence[RecordRule]) -> DataFrame:
-    """One row per rule, instant, cluster and group, with the rule's own labels added to the group's."""
+    """One row per rule, instant, cluster and ``group_text``. ``labels`` has the rule's own added to the group's."""
     rows = ({**vars(rule), "term": number} for number, rule in enumerate(rules))
     columns = "term int, rule_id bigint, record_name string, add_labels map<string,string>"
     return (
         evaluate_terms(samples, {number: rule.term for number, rule in enumerate(rules)})
         .join(config_lookup(samples.sparkSession, rows, columns), "term")
-        .withColumn("labels", labels_with(F.col("add_labels")))
-        .select("rule_id", "record_name", *AT, "labels", "value")
+        .withColumns({"group_text": label_text(json_object("labels")), "labels": labels_with(F.col("add_labels"))})
+        .select("rule_id", "record_name", *AT, "group_text", "labels", "value")
     )
 
 
@@ -81,7 +81,7 @@ def rule_chain_run(spark: SparkSession, data: Data, out_dir: str | None = None)
         rows = ({"rule_id": rule.rule_id, "record_name": rule.record_name, "reads": rule.sources} for rule in blocked)
         report = config_frame(spark, rows, "rule_id bigint, record_name string, reads array<string>")
         append_to(f"{out_dir}/blocked_rules", report)
-    return _run_levels(read_samples(spark, data), levels, out_dir)
+    return _run_levels(read_samples(spark, data), levels, out_dir).drop("group_text")
 
 
 def _run_levels(raw: DataFrame, levels: Sequence[Sequence[RecordRule]], out_dir: str) -> DataFrame:
@@ -90,7 +90,8 @@ def _run_levels(raw: DataFrame, levels: Sequence[Sequence[RecordRule]], out_dir:
     for number, rules in enumerate(levels or [[]], 1):
         samples = visible_at_once(_as_samples(stack(stored))) if stored else raw
         stored.append(restate(f"{out_dir}/rule_results/level_{number}", evaluate_rules(samples, rules)))
-    RecordedSeries(raw.sparkSession, f"{out_dir}/recorded").record(_as_samples(stack(stored)))
+    names = {rule.record_name for rules in levels for rule in rules}
+    RecordedSeries(raw.sparkSession, f"{out_dir}/recorded").record(_as_samples(stack(stored)), names, raw)
     return with_label_text(stack(stored))
 
 

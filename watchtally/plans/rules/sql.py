@@ -31,7 +31,8 @@ RULE_RECORD_RUN_SQL = f"""
                CASE range_fn WHEN 'last' THEN latest WHEN 'avg' THEN mean WHEN 'min' THEN lowest WHEN 'max' THEN highest
                     WHEN 'increase' THEN increase WHEN 'rate' THEN increase / range_seconds END AS reading
         FROM reduced JOIN record_rules USING (rule_id))
-    SELECT rule_id, record_name, {EVAL_TS}, cluster, {text_of(entries=_OWN_LABELS)} AS label_text,
+    SELECT rule_id, record_name, {EVAL_TS}, cluster, {text_of(entries="kept")} AS group_text,
+           {text_of(entries=_OWN_LABELS)} AS label_text,
            CASE agg WHEN 'sum' THEN sum(reading) WHEN 'avg' THEN avg(reading) WHEN 'min' THEN min(reading)
                 WHEN 'max' THEN max(reading) WHEN 'count' THEN count(reading) END AS value
     FROM readings WHERE reading IS NOT NULL GROUP BY rule_id, record_name, agg, add_labels, t, cluster, kept"""

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtally.functions.labels import SERIES, label_json
-from watchtally.functions.times import utc_day
+from watchtally.functions.times import LOOKBACK, utc_day
 from watchtally.sinks.tables import KeyedTable, Table
 
 Moment = datetime | Column | None
@@ -19,31 +20,46 @@ _KEY = (*SERIES, "ts", "sample_day")
 
 
 class SampleStore:
-    """Scraped samples. The first sample stored for a series and time stays."""
+    """Scraped samples, each with its place in the scrapes. The first sample stored for a series and time stays."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, f"{SAMPLE_COLUMNS}, received_at timestamp", _FOLDERS)
+        columns = f"{SAMPLE_COLUMNS}, received_at timestamp, scrape_id bigint, sample_number int"
+        self.table = Table(spark, path, columns, _FOLDERS)
 
     def add(self, samples: DataFrame) -> None:
         self.table.append_missing(samples.withColumn("sample_day", utc_day("ts")), _KEY)
 
     def scan(self, *metrics: str, start: Moment = None, end: Moment = None) -> DataFrame:
         """The samples of these metrics, or of all, in ``[start, end)``. Only the matching folders are read."""
-        return _narrowed(self.table.read(), metrics, start, end)
+        return _narrowed(self.table.read(), metrics, start, end).drop("sample_day")
 
 
 class RecordedSeries:
-    """Results of rules, kept as samples. Recording again stores only what is new or has changed."""
+    """Results of rules, kept as samples. Recording again stores only what has changed, come or gone."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, SAMPLE_COLUMNS, _KEY, partition_by=_FOLDERS)
 
-    def record(self, samples: DataFrame) -> None:
-        self.table.upsert_changed(samples.withColumn("sample_day", utc_day("ts")))
+    def record(
+        self, samples: DataFrame, metrics: Collection[str], source: DataFrame, start: Moment = None, end: Moment = None
+    ) -> None:
+        """Make ``samples`` all that ``metrics`` hold for the time that was computed from the samples ``source``.
+
+        That is each cluster's time from its first sample to its last result, within ``[start, end)``.
+        """
+        old = self.table.read().where(F.col("metric").isin(*metrics))
+        if self.table.changes.loads():
+            reached = F.timestamp_micros(F.unix_micros("ts") + LOOKBACK * 1_000_000)
+            times = source.select("cluster", "ts", reached.alias("last")).union(samples.select("cluster", "ts", "ts"))
+            spans = times.groupBy("cluster").agg(F.min("ts").alias("first"), F.max("last").alias("last"))
+            earliest = F.timestamp_micros(F.lit(source.agg(F.min(F.unix_micros("ts"))).first()[0]).cast("long"))
+            recent = _narrowed(_narrowed(old, (), earliest, None), (), start, end).join(spans, "cluster")
+            old = recent.where(F.col("ts").between(F.col("first"), F.col("last"))).select(*old.columns)
+        self.table.replace(old, samples.withColumn("sample_day", utc_day("ts")))
 
     def scan(self, *metrics: str, start: Moment = None, end: Moment = None) -> DataFrame:
         """The samples of these metrics, or of all, in ``[start, end)``. Only the matching folders are read."""
-        return _narrowed(self.table.read(), metrics, start, end)
+        return _narrowed(self.table.read(), metrics, start, end).drop("sample_day")
 
 
 def as_samples(rows: DataFrame, metric: Column | str, label_map: Column, value: Column | float) -> DataFrame:
@@ -64,4 +80,4 @@ def _narrowed(samples: DataFrame, metrics: tuple[str, ...], start: Moment, end:
         samples = samples.where((F.col("sample_day") >= utc_day(F.lit(start))) & (F.col("ts") >= start))
     if end is not None:
         samples = samples.where((F.col("sample_day") <= utc_day(F.lit(end))) & (F.col("ts") < end))
-    return samples.drop("sample_day")
+    return samples

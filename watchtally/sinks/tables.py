@@ -16,15 +16,16 @@ from watchtally.functions.logic import all_of
 from watchtally.functions.times import hour_of
 from watchtally.session import skippable_timestamps
 from watchtally.sinks.connectors import Connector
-from watchtally.sinks.folders import find, literal_path, materialized, touch
+from watchtally.sinks.folders import exists, find, literal_path, materialized, touch
 from watchtally.sources.tables import no_rows
 
 LOAD = "load"
+# Marks the change that withdraws a row of a keyed table.
+REMOVED = "removed"
 # A keyed table without folders is merged whole by every read, so it is compacted when it has this many loads.
 MOST_LOADS = 50
 
 _COMPLETE, _SUPERSEDES = "_SUCCESS", "_SUPERSEDES_EARLIER_LOADS"
-_REMOVED = "removed"
 
 
 class Table:
@@ -38,8 +39,13 @@ class Table:
 
     def loads(self) -> list[int]:
         """The numbers of the loads that make up the table."""
-        first = max(self._numbers(_SUPERSEDES), default=0)
-        return [number for number in self._numbers(_COMPLETE) if number >= first]
+        current = []
+        for number in reversed(self._numbers()):
+            if exists(self.spark, f"{self._folder(number)}/{_COMPLETE}"):
+                current.append(number)
+                if exists(self.spark, f"{self._folder(number)}/{_SUPERSEDES}"):
+                    break
+        return current[::-1]
 
     def read(self) -> DataFrame:
         return self.read_loads(self.loads()).drop(LOAD)
@@ -54,15 +60,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Write one load, all or nothing, and return its number."""
-        number = max(self._numbers(), default=0) + 1
-        rows = rows.select(*self.schema.names)
-        if self.partition_by:
-            # Few files per folder, while a folder with a large share of the rows is split over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        with skippable_timestamps(rows.sparkSession):
-            writer.partitionBy(*self.partition_by).parquet(self._folder(number))
-        return number
+        return self._write(rows, self._next_number())
 
     def append_and_read(self, rows: DataFrame) -> DataFrame:
         """Write one load and return its rows as read back."""
@@ -76,9 +74,12 @@ class Table:
         with materialized(rows) as given:
             self.append(_not_among(given, self.read().where(self.near(given, key)), key))
 
-    def restate(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. Earlier loads are no longer read, and may be cleared away."""
-        touch(self.spark, f"{self._folder(self.append(rows))}/{_SUPERSEDES}")
+    def restate(self, rows: DataFrame, number: int | None = None) -> int:
+        """Make ``rows`` the whole table, all or nothing. Earlier loads are no longer read, and may be cleared away."""
+        number = max(number or 0, self._next_number())
+        # The mark is set first and counts only in a complete load, so completing the load is the one step that shows.
+        touch(self.spark, f"{self._folder(number)}/{_SUPERSEDES}")
+        return self._write(rows, number)
 
     def near(self, rows: DataFrame, key: Sequence[str]) -> Column:
         """A filter down to the folders that ``rows`` belong in and, if ``key`` has ``ts``, to their hours."""
@@ -91,11 +92,22 @@ class Table:
     def _folder(self, number: int) -> str:
         return f"{self.path}/{LOAD}={number}"
 
-    def _numbers(self, marker: str | None = None) -> list[int]:
-        """The numbers of all load folders, or of those that hold a marker file."""
-        ending = f"/{marker}" if marker else ""
-        paths = find(self.spark, self.path, f"{LOAD}=*{ending}")
-        return sorted(int(path.removesuffix(ending).rpartition("=")[2]) for path in paths)
+    def _numbers(self) -> list[int]:
+        """The numbers of all load folders, complete or not."""
+        return sorted(int(path.rpartition("=")[2]) for path in find(self.spark, self.path, f"{LOAD}=*"))
+
+    def _next_number(self) -> int:
+        return max(self._numbers(), default=0) + 1
+
+    def _write(self, rows: DataFrame, number: int) -> int:
+        rows = rows.select(*self.schema.names)
+        if self.partition_by:
+            # Few files per folder, while a folder with a large share of the rows is split over many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        with skippable_timestamps(rows.sparkSession):
+            writer.partitionBy(*self.partition_by).parquet(self._folder(number))
+        return number
 
 
 class KeyedTable:
@@ -118,7 +130,7 @@ class KeyedTable:
         self.schema = _as_struct(schema)
         self.key = list(key)
         self.precedence = list(precedence)
-        flagged = StructType([*self.schema.fields, StructField(_REMOVED, BooleanType())])
+        flagged = StructType([*self.schema.fields, StructField(REMOVED, BooleanType())])
         self.changes = Table(spark, path, flagged, partition_by)
 
     def read(self) -> DataFrame:
@@ -126,34 +138,25 @@ class KeyedTable:
         loads = self.changes.loads()
         current = self.changes.read_loads(loads)
         if len(loads) > 1:
-            content = F.struct(*(name for name in self.changes.schema.names if name not in self.key))
-            winner = F.max_by(content, F.struct(*self.precedence, LOAD, ~F.col(_REMOVED)))
-            current = current.groupBy(*self.key).agg(winner.alias("winner")).select(*self.key, "winner.*")
-        return current.where(~F.col(_REMOVED)).select(*self.schema.names)
+            current = latest_changes(current, self.key, [*self.precedence, LOAD])
+        return current.where(~F.col(REMOVED)).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, forward_to: Connector | None = None) -> None:
         """Insert or replace rows, at most one per key, and then hand them to ``forward_to``. Other keys stay."""
-        load = self._write(rows.withColumn(_REMOVED, F.lit(False)))
+        load = self._write(rows.withColumn(REMOVED, F.lit(False)))
         if forward_to:
             forward_to.append(self.changes.read_loads([load]).select(*self.schema.names))
 
-    def upsert_changed(self, rows: DataFrame) -> None:
-        """Like ``upsert``, but rows that are current already are not written again."""
-        if not self.changes.loads():
-            self.upsert(rows)
-            return
-        with materialized(rows) as given:
-            self.upsert(_not_among(given, self.read().where(self.changes.near(given, self.key)), self.schema.names))
-
     def replace(self, old: DataFrame, new: DataFrame) -> None:
         """Put ``new`` in the place of ``old``, which are current rows. Only the difference is written."""
-        both = old.withColumn(_REMOVED, F.lit(True)).unionByName(new.withColumn(_REMOVED, F.lit(False)))
-        sides = both.groupBy(*self.schema.names).agg(F.count("*").alias("n_sides"), F.max(_REMOVED).alias(_REMOVED))
-        self._write(sides.where(F.col("n_sides") == 1))
+        if self.changes.loads():
+            self._write(changes_between(old, new, self.key))
+        else:
+            self.upsert(new)
 
     def compact(self) -> None:
         """Write the current rows as one load, so that reads have nothing to merge."""
-        self.changes.restate(self.read().withColumn(_REMOVED, F.lit(False)))
+        self.changes.restate(self.read().withColumn(REMOVED, F.lit(False)))
 
     def _write(self, changes: DataFrame) -> int:
         load = self.changes.append(changes)
@@ -174,6 +177,23 @@ def restate(path: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Dat
     return table.read()
 
 
+def changes_between(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``new`` that ``old`` lacks and, marked as ``removed``, those of ``old`` whose key has gone."""
+    both = old.withColumn(REMOVED, F.lit(True)).unionByName(new.select(*old.columns, F.lit(False).alias(REMOVED)))
+    content, before, after = F.struct(*old.drop(*key).columns), F.col("before"), F.col("after")
+    sides = both.groupBy(*key).agg(
+        F.max(F.when(F.col(REMOVED), content)).alias("before"), F.max(F.when(~F.col(REMOVED), content)).alias("after")
+    )
+    changed = sides.where(~before.eqNullSafe(after)).withColumn("content", F.coalesce(after, before))
+    return changed.select(*key, "content.*", after.isNull().alias(REMOVED))
+
+
+def latest_changes(changes: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the change that is last by the columns ``order``."""
+    winner = F.max_by(F.struct(*changes.drop(*key).columns), F.struct(*order))
+    return changes.groupBy(*key).agg(winner.alias("winner")).select(*key, "winner.*")
+
+
 def _not_among(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     equal = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in columns]
     return rows.alias("new").join(stored.alias("stored"), equal, "left_anti")

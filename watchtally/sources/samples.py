@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchtally.session import tuned
 from watchtally.sinks.folders import exists
 from watchtally.sinks.samples import SampleStore
-from watchtally.sources.tables import Data, read_table
+from watchtally.sources.tables import Data, has_table, read_table
 
 STORE_FOLDER = "samples"
 
@@ -20,5 +20,12 @@ def read_samples(spark: SparkSession, data: Data) -> DataFrame:
     if isinstance(data, str):
         store = f"{data}/{STORE_FOLDER}"
         if not exists(spark, f"{data}/metric_samples.parquet") and exists(spark, store):
-            return SampleStore(tuned(spark), store).scan()
+            return SampleStore(tuned(spark), store).scan().drop("scrape_id", "sample_number")
     return read_table(spark, data, "metric_samples")
+
+
+def read_all_samples(spark: SparkSession, data: Data) -> DataFrame:
+    """``read_samples`` together with the further metrics of the table ``exporter_samples``, if there is one."""
+    samples = read_samples(spark, data)
+    has_more = has_table(spark, data, "exporter_samples")
+    return samples.unionByName(read_table(spark, data, "exporter_samples")) if has_more else samples

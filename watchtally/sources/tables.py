@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from watchtally.session import tuned
-from watchtally.sinks.folders import is_folder, literal_path
+from watchtally.sinks.folders import exists, is_folder, literal_path
 
 # Where a job finds its tables: in a folder, each as a Parquet file or folder called ``<name>.parquet``,
 # or as frames by name. The latter may come from any source, narrowed to any stretch of time.
@@ -44,12 +44,18 @@ SCHEMAS = {
         cluster string, ts timestamp, alertname string, severity string, namespace string, instance string,
         alertstate string""",
 }
+SCHEMAS |= {"exporter_samples": SCHEMAS["metric_samples"], "relay_scrapes": SCHEMAS["scrape_results"]}
 
-MOST_CONFIG_ROWS = 50_000
+# The session setting for the most rows that a configuration table may have, and its default.
+CONFIG_ROWS_SETTING, MOST_CONFIG_ROWS = "spark.watchtally.mostConfigRows", 50_000
 MOST_BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_BATCH = 64 * 2**30
 
 
+def has_table(spark: SparkSession, data: Data, name: str) -> bool:
+    return name in data if isinstance(data, Mapping) else exists(spark, f"{data}/{name}.parquet")
+
+
 def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     reader = tuned(spark).read.schema(SCHEMAS[name])
     return _given(data, name) if isinstance(data, Mapping) else reader.parquet(literal_path(f"{data}/{name}.parquet"))
@@ -66,14 +72,15 @@ def stream_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     return reader.parquet(literal_path(f"{data}/") + f"{{{name}.parquet}}")
 
 
-def config_rows(config: DataFrame, limit: int = MOST_CONFIG_ROWS) -> list[Row]:
+def config_rows(config: DataFrame) -> list[Row]:
     """All rows of a hand-written table such as rules or inputs, which shape a job's plan.
 
-    A table beyond ``limit`` is refused, never cut short. That bounds whatever is built from it.
+    A table beyond ``CONFIG_ROWS_SETTING`` is refused, never cut short. That bounds whatever is built from it.
     """
+    limit = int(config.sparkSession.conf.get(CONFIG_ROWS_SETTING, str(MOST_CONFIG_ROWS)))
     rows = config.take(limit + 1)
     if len(rows) > limit:
-        raise ValueError(f"a configuration table has more than {limit} rows; run it in several parts")
+        raise ValueError(f"a configuration table has more than {limit} rows; raise {CONFIG_ROWS_SETTING}")
     return rows
 
 
