@@ -7,7 +7,9 @@ import io
 import json
 import random
 import re
+import zipfile
 from pathlib import Path
+from xml.etree import ElementTree
 
 import pytest
 
@@ -41,6 +43,10 @@ ODD_OBJECTS = {
     "odd/quotes.csv": '\ufefflast_name,id,x\r\n\r\n"a,""b""\r\nc",+7,\n"",7.0,""\n too,few\n1,2,3,4\n x ,"8",'.encode(),
     "odd/header only.csv": HEADER.encode(),
     "odd/empty.csv": b"",
+    "_a.xlsx": timesheet({}),
+    ".b.xlsx": timesheet({}),
+    "_late/in/a/deep/folder/c:d.xlsx": timesheet({}),
+    "_dir/c.csv": b"id\n1",
 }
 
 
@@ -77,7 +83,7 @@ def test_bulk_read_gives_every_line_and_lists_the_rejected(spark, bucket, timesh
     assert_same_rows(workbook_bulk_read(spark, bucket, out_dir), expected)
     rejected = dict(written(spark, out_dir, "rejected_objects", "object_name", "problem"))
     assert rejected.keys() == {name for name, lines in timesheets.items() if lines is None}
-    assert rejected["odd/empty.xlsx"] == "missing or empty"
+    assert rejected["odd/empty.xlsx"] == "empty"
     assert rejected["odd/cut off.xlsx"].startswith("unreadable")
     assert rejected["odd/late header.xlsx"].startswith("missing columns: id, first_name")
 
@@ -134,7 +140,12 @@ def test_nothing_is_announced_when_the_write_fails(spark, tmp_path, out_dir, mon
 
 def test_a_missing_workbook_is_reported_and_gives_no_rows(spark, tmp_path, out_dir):
     assert payroll_workbook_job(spark, str(tmp_path), out_dir).count() == 0
-    assert written(spark, out_dir, "rejected_objects", "object_name") == [("input.xlsx",)]
+    assert written(spark, out_dir, "rejected_objects", "object_name", "problem") == [("input.xlsx", "missing")]
+
+
+def test_a_workbook_of_any_name_can_be_asked_for(spark, bucket):
+    pay = payroll_workbook_job(spark, bucket, object_names=["_a.xlsx", ".b.xlsx"])
+    assert_same_rows(pay.select("object_name"), [("_a.xlsx",), (".b.xlsx",)])
 
 
 def test_digit_totals(spark, objects, tmp_path, out_dir):
@@ -184,6 +195,8 @@ def test_csv_records_and_their_copies(spark, bucket, objects, out_dir):
     assert_same_rows(converted, [(*row[:2], *row[3:]) for row in expected if row[2]])
     malformed = written(spark, out_dir, "malformed_records", "object_name", "record_number", "raw_text")
     assert len(malformed) == len(expected) - len(converted) and ("odd/quotes.csv", 3, " too,few") in malformed
+    rejected = [(name, "empty") for name, content in objects.items() if name.endswith(".csv") and not content]
+    assert_same_rows(written(spark, out_dir, "rejected_objects", "object_name", "problem"), rejected)
 
 
 def test_workbooks_made_from_csv_read_back_with_the_same_cells(spark, objects, tmp_path, out_dir):
@@ -193,14 +206,29 @@ def test_workbooks_made_from_csv_read_back_with_the_same_cells(spark, objects, t
     sources = {name: data for name, data in objects.items() if name.endswith(".csv")}
     sources |= {"noise.csv": noise.getvalue().encode(), "wide.csv": b"," * 2**14}
     records = {name: records_of(content) for name, content in sources.items()}
-    names = {name: None if name == "wide.csv" or not rows else name[:-4] + ".xlsx" for name, rows in records.items()}
+    names = {name: name[:-4] + ".xlsx" if rows else None for name, rows in records.items()}
 
     result = csv_to_workbooks(spark, as_table(tmp_path, objects | sources), out_dir)
-    sizes = [(name, names[name], len(rows), max(map(len, rows), default=0)) for name, rows in records.items()]
-    assert_same_rows(result, sizes)
+    widths = {name: min(2**14, max(map(len, rows))) for name, rows in records.items() if rows}
+    sizes = [(name, names[name], 1, 1, len(records[name]), width) for name, width in widths.items()]
+    assert_same_rows(result, [*sizes, ("wide.csv", "wide (row 1, column 16385).xlsx", 1, 16385, 1, 1)])
+    rejected = written(spark, out_dir, "rejected_objects", "object_name", "problem")
+    assert_same_rows(rejected, [(name, "empty") for name in names if not names[name]])
     books = spark.read.parquet(f"{out_dir}/converted_workbooks").dropna()
     cells = decode_workbooks(books).where("sheet_row is not null").select("object_name", "sheet_row", "cells")
     lines = [(name, *line) for name, rows in records.items() if names[name] for line in enumerate(rows[1:], 2)]
     assert_same_rows(cells, [(name, number, list(filter(None, row))) for name, number, row in lines if any(row)])
     by_name = decode_workbooks(books.where("object_name = 'odd/quotes.csv'"), columns=["id", "last_name"])
     assert rows_of(by_name.where("sheet_row = 3").select("cells")) == [(["7.0", None],)]
+
+
+def test_a_csv_larger_than_a_tab_reads_back_with_all_its_cells(spark, tmp_path, out_dir):
+    rows = [[f"r{row}c{column}" for column in range(1, 9 - row % 3)] for row in range(1, 12)]
+    folder = as_table(tmp_path, {"big.csv": "\n".join(map(",".join, rows)).encode()})
+    assert csv_to_workbooks(spark, folder, out_dir, tab_rows=4, tab_columns=3).count() == 9
+    cells = []
+    for content, top, left in written(spark, out_dir, "converted_workbooks", "content", "first_row", "first_column"):
+        sheet = zipfile.ZipFile(io.BytesIO(content)).read("xl/worksheets/sheet1.xml")
+        for row, line in enumerate(ElementTree.fromstring(sheet)[0], top):
+            cells += [(f"r{row}c{column}", "".join(cell.itertext())) for column, cell in enumerate(line, left)]
+    assert sorted(cells) == sorted((cell, cell) for row in rows for cell in row)

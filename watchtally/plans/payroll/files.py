@@ -1,19 +1,18 @@
 """Jobs over the workbooks and CSV files of a bucket, given as a folder or as the table ``bucket_objects``.
 
-A file that cannot be used never stops a job. Workbooks are listed with the reason in the table
-``rejected_objects``, and CSV records with their text in ``malformed_records``.
+A file that cannot be used never stops a job. It is listed with the reason in the table
+``rejected_objects``, and single CSV records with their text in ``malformed_records``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtally.functions.numbers import read_integer
 from watchtally.functions.patterns import full_match
-from watchtally.operators.joins import stack
 from watchtally.plans.payroll.pay import PAY_KEY, PROCESSED_AT, WORKING_DAYS, monthly_pay, stamped
 from watchtally.plans.payroll.sheets import SHEET_COLUMNS
 from watchtally.plans.payroll.status import announce, resolve_object_name, status_message
@@ -21,7 +20,7 @@ from watchtally.sinks.connectors import Connector
 from watchtally.sinks.folders import materialize, output_folder
 from watchtally.sinks.tables import KeyedTable, append_to
 from watchtally.sinks.workbooks import MOST_COLUMNS, MOST_ROWS, encode_workbook
-from watchtally.sources.bucket import Bucket, names_frame
+from watchtally.sources.bucket import Bucket
 from watchtally.sources.csv_objects import csv_records, record_fields, record_texts
 from watchtally.sources.tables import Data, read_table
 from watchtally.sources.workbooks import decode_workbooks
@@ -85,31 +84,57 @@ def csv_convert(spark: SparkSession, bucket_dir: str, out_dir: str | None = None
     """Read a bucket's CSV files under the timesheet schema and write the well-formed records as Parquet."""
     out_dir = output_folder(spark, out_dir)
     texts = csv_records(Bucket(spark, bucket_dir).read_all(CSV_SUFFIX), SHEET_COLUMNS)
-    records = materialize(texts.withColumns({name: read_integer(F.col(name)) for name in ("id", "company_id")}))
+    typed = texts.withColumns({name: read_integer(F.col(name)) for name in ("id", "company_id")})
+    records = _accepted(materialize(typed), out_dir)
     place, well_formed = ["object_name", "record_number"], F.col("well_formed")
     append_to(f"{out_dir}/converted_records", records.where(well_formed).select(*place, *SHEET_COLUMNS))
     append_to(f"{out_dir}/malformed_records", records.where(~well_formed).select(*place, "raw_text"))
-    return records.drop("raw_text")
+    return records.drop("problem", "raw_text")
 
 
-def csv_to_workbooks(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
-    """Turn every CSV object into a workbook with the same cells, and append these to ``converted_workbooks``.
+def csv_to_workbooks(
+    spark: SparkSession,
+    data: Data,
+    out_dir: str | None = None,
+    tab_rows: int = MOST_ROWS,
+    tab_columns: int = MOST_COLUMNS,
+) -> DataFrame:
+    """Turn every CSV object into workbooks with the same cells, and append these to ``converted_workbooks``.
 
-    The result has a row per CSV object. One that is empty or too large for a tab gets no ``workbook_name``.
+    What does not fit one tab goes on in further workbooks, named after the ``first_row`` and ``first_column`` that
+    they hold. The result has a row per workbook. Objects without a record are listed in ``rejected_objects``.
     """
-    rows = F.col("rows")
+    rows, first_row, first_column = F.col("rows"), F.col("first_row"), F.col("first_column")
     n_rows, n_columns = F.size(rows), F.zeroifnull(F.array_max(F.transform(rows, lambda row: F.size(row))))
-    fits = n_rows.between(1, MOST_ROWS) & (n_columns <= MOST_COLUMNS)
+
+    def starts(length: Column, room: int) -> Column:
+        return F.explode(F.sequence(F.lit(1), F.greatest(length, F.lit(1)), F.lit(room)))
+
+    tabs = (
+        _stored_objects(spark, data, CSV_SUFFIX)
+        .select("object_name", record_texts(F.col("content")).alias("records"))
+        .withColumn("first_row", starts(F.size("records"), tab_rows))
+        .withColumn("records", F.slice("records", first_row, tab_rows))
+        .hint("rebalance")
+        .withColumn("rows", F.transform("records", record_fields))
+        .withColumn("first_column", starts(n_columns, tab_columns))
+        .withColumn("rows", F.transform(rows, lambda row: F.slice(row, first_column, tab_columns)))
+    )
     stem = F.left("object_name", F.length("object_name") - len(CSV_SUFFIX))
-    objects = _stored_objects(spark, data, CSV_SUFFIX).hint("rebalance")
-    converted = objects.withColumn("rows", F.transform(record_texts(F.col("content")), record_fields)).select(
+    place = F.when(first_row + first_column > 2, F.format_string(" (row %d, column %d)", first_row, first_column))
+    workbooks = tabs.select(
         "object_name",
-        F.when(fits, F.concat(stem, F.lit(WORKBOOK_SUFFIX))).alias("workbook_name"),
+        F.concat_ws("", stem, place, F.lit(WORKBOOK_SUFFIX)).alias("workbook_name"),
+        first_row,
+        first_column,
         n_rows.alias("n_rows"),
         n_columns.alias("n_columns"),
-        F.when(fits, encode_workbook(F.when(fits, rows))).alias("content"),
+        encode_workbook(rows).alias("content"),
+        F.when(n_rows == 0, "empty").alias("problem"),
     )
-    return append_to(f"{output_folder(spark, out_dir)}/converted_workbooks", converted).drop("content")
+    out_dir = output_folder(spark, out_dir)
+    converted = _accepted(materialize(workbooks), out_dir).drop("problem")
+    return append_to(f"{out_dir}/converted_workbooks", converted).drop("content")
 
 
 def _stored_objects(spark: SparkSession, data: Data, suffix: str) -> DataFrame:
@@ -119,10 +144,7 @@ def _stored_objects(spark: SparkSession, data: Data, suffix: str) -> DataFrame:
 def _timesheet_rows(bucket: Bucket, out_dir: str, names: Sequence[str] | None = None) -> DataFrame:
     """Decode the named timesheet workbooks, or all, once, and return the rows of the accepted ones."""
     objects = bucket.read_all(WORKBOOK_SUFFIX) if names is None else bucket.read_named(names)
-    expected = bucket.listing(objects) if names is None else names_frame(bucket.spark, names)
-    rows = materialize(decode_workbooks(objects, columns=SHEET_COLUMNS))
-    unread = expected.join(rows.where(F.col("sheet_row").isNull()), "object_name", "left_anti")
-    return _accepted(stack([rows, unread.withColumn("problem", F.lit("missing or empty"))]), out_dir)
+    return _accepted(materialize(decode_workbooks(objects, columns=SHEET_COLUMNS)), out_dir)
 
 
 def _accepted(rows: DataFrame, out_dir: str) -> DataFrame:

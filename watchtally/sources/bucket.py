@@ -1,54 +1,116 @@
-"""The objects of a bucket, read as whole files by the executors."""
+"""The objects of a bucket, listed and read by the executors.
+
+Spark's file readers pass over empty files and all names that start with ``_`` or ``.``, and hold every name in the
+submitting process. Buckets are therefore opened through ``pyarrow.fs``, which takes its credentials from the
+executors' environment.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote, urlsplit
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from watchtally.session import tuned
-from watchtally.sinks.folders import hadoop_path, is_file, literal_path, qualified
+from watchtally.sinks.folders import hadoop_path, qualified
 from watchtally.sources.tables import config_frame
 
+# Sent along with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_LISTED = pa.schema({"object_name": pa.string(), "is_folder": pa.bool_()})
+_OBJECTS = pa.schema({"object_name": pa.string(), "content": pa.binary(), "problem": pa.string()})
+# The folders of this many levels are dealt out anew among the tasks, which then list all below them.
+_DEALT_LEVELS = 2
+_BYTES_PER_BATCH, _OBJECTS_PER_BATCH = 16 * 2**20, 4096
+
 
 @dataclass(frozen=True)
 class Bucket:
-    """A folder on any file system that Spark reads. An object's name is its path within the folder."""
+    """A folder on a shared disk, S3, GCS, Azure or HDFS. An object's name is its path within the folder."""
 
     spark: SparkSession
     folder: str
 
-    def read_all(self, suffix: str) -> DataFrame:
-        """``object_name`` and ``content`` of every non-empty object whose name ends in ``suffix``."""
-        files = self._reader().load(literal_path(self.folder), recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-        return self._as_objects(files)
-
-    def read_named(self, names: Sequence[str]) -> DataFrame:
-        """The non-empty objects among ``names``, without listing the bucket."""
-        paths = [f"{self.folder}/{name}" for name in set(names) if _stays_inside(name)]
-        found = [literal_path(path) for path in paths if is_file(self.spark, path)]
-        return self._as_objects(self._reader().load(found))
-
-    def listing(self, objects: DataFrame) -> DataFrame:
-        """``object_name`` of every file that Spark listed for ``objects``, the empty ones it gives no row included."""
-        root = hadoop_path(self.spark, qualified(self.spark, self.folder))[1].toUri().getPath().rstrip("/")
-        paths = (unquote(urlsplit(uri).path) for uri in objects.inputFiles())
-        return names_frame(self.spark, [path[len(root) + 1 :] for path in paths])
-
-    def _reader(self) -> DataFrameReader:
-        return tuned(self.spark).read.format("binaryFile")
-
-    def _as_objects(self, files: DataFrame) -> DataFrame:
-        root = qualified(self.spark, self.folder).rstrip("/")
-        return files.select(F.substr("path", F.lit(len(root) + 2)).alias("object_name"), "content")
+    @property
+    def uri(self) -> str:
+        """The folder as ``pyarrow.fs`` names it."""
+        uri = hadoop_path(self.spark, qualified(self.spark, self.folder))[1].toUri().toASCIIString()
+        return f"s3:{uri.removeprefix('s3a:')}" if uri.startswith("s3a:") else uri
 
+    def listing(self) -> DataFrame:
+        """``object_name`` of every object, whatever it is called."""
+        schema = from_arrow_schema(_LISTED)
+        found = config_frame(tuned(self.spark), [{"object_name": "", "is_folder": True}], schema.toDDL())
+        for _ in range(_DEALT_LEVELS):
+            found = self.dealt(found.mapInArrow(partial(_expand, uri=self.uri, recursive=False), schema))
+        return found.mapInArrow(partial(_expand, uri=self.uri, recursive=True), schema).select("object_name")
 
-def names_frame(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    return config_frame(spark, ({"object_name": name} for name in set(names)), "object_name string")
-
+    def read_all(self, suffix: str) -> DataFrame:
+        """``object_name`` and either ``content`` or a ``problem`` of every object whose name ends in ``suffix``."""
+        return self._read(self.listing().where(F.col("object_name").endswith(suffix)))
 
-def _stays_inside(name: str) -> bool:
-    return not {"", ".", ".."} & set(name.split("/"))
+    def read_named(self, names: Sequence[str]) -> DataFrame:
+        """The same for each of ``names``, without listing the bucket."""
+        rows = ({"object_name": name} for name in set(names))
+        return self._read(config_frame(tuned(self.spark), rows, "object_name string"))
+
+    def dealt(self, names: DataFrame) -> DataFrame:
+        """Names spread evenly over all cores, since their size says nothing of the work behind them."""
+        return names.repartition(self.spark.sparkContext.defaultParallelism)
+
+    def _read(self, names: DataFrame) -> DataFrame:
+        return self.dealt(names).mapInArrow(partial(_fetch, uri=self.uri), from_arrow_schema(_OBJECTS))
+
+
+def open_folder(uri: str) -> tuple[FileSystem, str]:
+    """The file system of ``Bucket.uri``, and what to put before an object's name to get its path there."""
+    file_system, root = FileSystem.from_uri(uri)
+    return file_system, f"{root.rstrip('/')}/"
+
+
+def _expand(batches: Iterator[pa.RecordBatch], uri: str, recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Pass files on, and replace folders by what they hold."""
+    file_system, root = open_folder(uri)
+    for batch in batches:
+        is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
+        yield batch.filter(~is_folder).cast(_LISTED)
+        for folder in batch["object_name"].filter(is_folder).to_pylist():
+            entries = file_system.get_file_info(FileSelector(root + folder, recursive=recursive))
+            kinds = {entry.path[len(root) :]: entry.type == FileType.Directory for entry in entries}
+            names = [name for name in kinds if not (recursive and kinds[name])]
+            yield pa.record_batch([names, [kinds[name] for name in names]], _LISTED)
+
+
+def _fetch(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    file_system, root = open_folder(uri)
+    rows, n_bytes = [], 0
+    for name in (name for batch in batches for name in batch["object_name"].to_pylist()):
+        rows.append({"object_name": name, **_content_or_problem(file_system, root, name)})
+        n_bytes += len(rows[-1].get("content", b""))
+        if n_bytes >= _BYTES_PER_BATCH or len(rows) == _OBJECTS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(rows, _OBJECTS)
+            rows, n_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(rows, _OBJECTS)
+
+
+def _content_or_problem(file_system: FileSystem, root: str, name: str) -> dict[str, bytes | str]:
+    """Any other error may pass, so it fails the task and Spark tries again."""
+    if {"", ".", ".."} & set(name.split("/")):
+        return {"problem": "not a name within the bucket"}
+    if not file_system.get_file_info(root + name).is_file:
+        return {"problem": "missing"}
+    try:
+        with file_system.open_input_file(root + name) as stream:
+            content = stream.read()
+    except PermissionError:
+        return {"problem": "access denied"}
+    return {"content": content} if content else {"problem": "empty"}

@@ -31,11 +31,12 @@ def csv_records(objects: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per record after the header: ``record_number``, ``raw_text``, ``well_formed`` and ``columns`` as text.
 
     A record is well formed if it has as many fields as its header; otherwise all its columns are null.
-    Empty fields and columns that the header lacks are null too.
+    Empty fields and columns that the header lacks are null too. An object with a ``problem`` gives one row with that
+    and no ``record_number``.
     """
     header = F.col("header")
     records = (
-        objects.select("object_name", record_texts(F.col("content")).alias("records"))
+        objects.select("object_name", "problem", record_texts(F.col("content")).alias("records"))
         .withColumn("header", record_fields(F.get("records", 0)))
         .withColumns(
             {
@@ -43,8 +44,9 @@ def csv_records(objects: DataFrame, columns: Sequence[str]) -> DataFrame:
                 "places": F.array(*(F.array_position(header, name).cast("int") - 1 for name in columns)),
             }
         )
-        .select("object_name", "width", "places", F.posexplode_outer("records").alias("record_number", "raw_text"))
-        .where(F.col("record_number") > 0)
+        .select("*", F.posexplode_outer("records").alias("record_number", "raw_text"))
+        .drop("records", "header")
+        .where((F.col("record_number") > 0) | F.col("problem").isNotNull())
         # An object can only be cut into records in one task; the larger work on their fields is shared out.
         .hint("rebalance")
         .withColumn("fields", record_fields(F.col("raw_text")))
@@ -53,6 +55,7 @@ def csv_records(objects: DataFrame, columns: Sequence[str]) -> DataFrame:
     cells = F.transform("places", lambda place: F.nullif(F.get("fields", place), F.lit("")))
     return records.withColumn("cells", F.when(well_formed, cells)).select(
         "object_name",
+        "problem",
         F.col("record_number").cast("long"),
         "raw_text",
         well_formed.alias("well_formed"),

@@ -7,32 +7,68 @@ arrives in pieces, told apart by a suffix ``~<number>``. For names that a file s
 
 from __future__ import annotations
 
+import io
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtally.session import tuned
 from watchtally.sinks.folders import literal_path, qualified
+from watchtally.sources.bucket import Bucket, open_folder
 from watchtally.sources.tables import BYTES_PER_BATCH
 
+# Sent along with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The locations that Spark's file stream may pass over: a name or folder that starts with one of these signs.
+_HIDDEN = r"(?:\A|/)[_.]"
+_CHARACTERS_PER_BATCH = 4 * 2**20
+
 
 def follow_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of ``node``, ``file_path`` and ``line``."""
+    """A stream of ``node``, ``file_path`` and ``line``, from all files but the ``hidden_log_files``."""
     reader = tuned(spark).readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     lines = reader.text(literal_path(folder), recursiveFileLookup=True)
     root = qualified(spark, folder).rstrip("/")
     # Streams spell a local path file:///a where Hadoop spells it file:/a.
     path = F.regexp_replace(_percent_decoded(F.col("_metadata.file_path")), r"\A(\w+):///", "$1:/")
-    location = F.replace(F.substr(path, F.lit(len(root) + 2)), F.lit("+/"))
+    located = lines.select(F.substr(path, F.lit(len(root) + 2)).alias("location"), F.col("value").alias("line"))
+    return _with_origin(located.where(~F.col("location").rlike(_HIDDEN))).select("node", "file_path", "line")
+
+
+def hidden_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``location``, ``node`` and ``file_path`` of the files with a name or folder that starts with ``_`` or ``.``."""
+    files = Bucket(spark, folder).listing().withColumnRenamed("object_name", "location")
+    return _with_origin(files.where(F.col("location").rlike(_HIDDEN)))
+
+
+def read_log_files(files: DataFrame, folder: str) -> DataFrame:
+    """``location``, ``line``, ``node`` and ``file_path`` for every line of the files at the given ``location``."""
+    bucket = Bucket(files.sparkSession, folder)
+    read = partial(_read_lines, uri=bucket.uri)
+    return _with_origin(bucket.dealt(files.select("location")).mapInArrow(read, "location string, line string"))
+
+
+def _read_lines(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    file_system, root = open_folder(uri)
+    for location in (location for batch in batches for location in batch["location"].to_pylist()):
+        with io.TextIOWrapper(file_system.open_input_stream(root + location), "utf-8-sig", "replace") as text:
+            while lines := [line.removesuffix("\n") for line in text.readlines(_CHARACTERS_PER_BATCH)]:
+                yield pa.record_batch({"location": pa.repeat(location, len(lines)), "line": lines})
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
+    """Add the ``node`` and the ``file_path`` that a ``location`` within the folder stands for."""
+    joined = F.replace("location", F.lit("+/"))
     return (
-        lines.select(location.alias("location"), "value")
-        .withColumn("node", F.substring_index(F.substring_index("location", "/", 1), "@", 1))
-        .withColumn("path", F.substr("location", F.length("node") + 1))
-        .withColumn("path", F.regexp_replace("path", r"\A@|~[0-9]++\z", ""))
-        .select(
-            _percent_decoded(F.col("node")).alias("node"),
-            _percent_decoded(F.col("path")).alias("file_path"),
-            F.col("value").alias("line"),
-        )
+        rows.withColumn("node", F.substring_index(F.substring_index(joined, "/", 1), "@", 1))
+        .withColumn("file_path", F.regexp_replace(F.substr(joined, F.length("node") + 1), r"\A@|~[0-9]++\z", ""))
+        .withColumns({name: _percent_decoded(F.col(name)) for name in ("node", "file_path")})
     )
 
 

@@ -15,6 +15,7 @@ from xml.etree import ElementTree
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 # Sent along with the task, so executors need not have this package installed.
@@ -56,25 +57,31 @@ def decode_workbooks(
     Each object gives one row without ``sheet_row``, whose ``problem`` says why it was rejected and is
     null otherwise. ``with_rows``, an accepted one also gives its non-empty rows after row 1. Their ``cells``
     follow ``columns``, which row 1 must all name; without ``columns`` they are the row's non-empty cells.
+    Objects that come with a ``problem`` keep it.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
             row
             for batch in batches
-            for name, content in zip(batch["object_name"], batch["content"])
-            for row in _object_rows(name.as_py(), content.as_py(), tab, columns)[: None if with_rows else 1]
+            for fields in zip(*batch.columns)
+            for row in _object_rows(*(field.as_py() for field in fields), tab, columns)[: None if with_rows else 1]
         )
         while chunk := list(itertools.islice(rows, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*chunk)), _ROWS)
 
     # Decoding costs far more than moving the bytes, and a scan would hand the largest files to one task.
-    spread = objects.select("object_name", "content").hint("rebalance")
+    problem = "problem" if "problem" in objects.columns else F.lit(None).cast("string")
+    spread = objects.select("object_name", "content", problem).hint("rebalance")
     return spread.mapInArrow(decode, from_arrow_schema(_ROWS))
 
 
-def _object_rows(name: str, content: bytes, tab: str | None, columns: Sequence[str] | None) -> list[tuple]:
+def _object_rows(
+    name: str, content: bytes | None, problem: str | None, tab: str | None, columns: Sequence[str] | None
+) -> list[tuple]:
     """Damage may show only at a tab's end, so its rows are given once all of it has been read."""
+    if not content:
+        return [(name, None, None, problem or "empty")]
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             rows = [(name, number, cells, None) for number, cells in _data_rows(_tab_rows(archive, tab), columns)]
