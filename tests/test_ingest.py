@@ -10,10 +10,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.build import as_json, at, deliver, frame, load, micros, sample
+from tests.build import as_json, at, deliver, load, micros, sample
 from tests.compare import assert_same_rows, plan_of, rows_of, written
 from watchtally.plans.health.targets import up_counts_without
-from watchtally.plans.ingest.retention import SampleCopy
+from watchtally.plans.ingest.retention import retained_samples, sample_retention
 from watchtally.plans.ingest.scrapes import relabel_drop_samples, sample_store_load, scrape_ingest
 from watchtally.plans.ingest.topics import latest_fields, topic_latest_schema_read
 from watchtally.sinks.samples import SampleStore
@@ -75,19 +75,40 @@ def test_drop_rules_come_from_a_file(spark, tmp_path):
     assert rows_of(relabel_drop_samples(spark, folder, str(rules))) == [(1, 2, "n", "1")]
 
 
-def test_retention_leaves_exactly_the_kept_samples_and_then_changes_nothing(spark, tmp_path):
+def test_loads_one_after_another_give_the_verdicts_of_a_single_load(spark, tmp_path, out_dir):
+    stamps = ["00:01:00", "00:00:30", "00:01:00", "00:02:00"]
+    scrapes = [scrape(n, 600 * n, {"ts": f"2024-03-01T{stamp}.000000Z"}) for n, stamp in enumerate(stamps, 1)]
+    at_once = rows_of(sample_store_load(spark, deliver(tmp_path / "all", scrape_results=scrapes)))
+    assert [row[-1] for row in sorted(at_once)] == ["stored", "out_of_order", "duplicate", "stored"]
+
+    folders = [deliver(tmp_path / str(n), scrape_results=part) for n, part in enumerate((scrapes[:1], scrapes[1:]))]
+    assert_same_rows([row for part in folders for row in rows_of(sample_store_load(spark, part, out_dir))], at_once)
+    assert_same_rows(sample_store_load(spark, str(tmp_path / "all"), out_dir), at_once)
+    assert_same_rows(written(spark, out_dir, "samples", "scrape_id"), [(1,), (4,)])
+    assert_same_rows(written(spark, out_dir, "refused_samples", "scrape_id"), [(2,), (3,)])
+
+
+def test_ingestion_takes_relayed_scrapes_and_refuses_what_the_store_has_passed(spark, tmp_path, out_dir):
+    first = deliver(tmp_path / "first", scrape_results=[], relay_scrapes=[scrape(1, 60, {})])
+    assert scrape_ingest(spark, first, out_dir).count() == 1
+    second = deliver(tmp_path / "second", scrape_results=[scrape(2, 30, {}), scrape(3, 90, {})])
+    assert rows_of(scrape_ingest(spark, second, out_dir).select("ts")) == [(micros(90),)]
+
+
+def test_retention_leaves_exactly_the_kept_samples_and_then_changes_nothing(spark, tmp_path, out_dir):
     times = [-3 * DAY, 99.999999, 100, 5 * DAY, 10 * DAY + 100]
-    bystander = tmp_path / "sample_day=2024-02-27"
-    bystander.mkdir()
-    samples = frame(spark, "metric_samples", [sample("m", time, math.nan) for time in times] * 2)
-    copy = SampleCopy(samples, str(tmp_path))
-
-    report = copy.expire(str(tmp_path / "reports"))
-    assert [sum(column) for column in zip(*rows_of(report.select("n_kept", "n_expired")))] == [3, 2]
-    assert_same_rows(spark.read.parquet(copy.folder).select("ts"), zip(map(micros, times[2:])))
-    files = sorted(Path(copy.folder).rglob("*"))
-    assert copy.expire(str(tmp_path / "reports")).where("n_expired > 0").count() == 0
-    assert sorted(Path(copy.folder).rglob("*")) == files and bystander.exists()
+    folder = deliver(tmp_path, metric_samples=[sample("m", time, math.nan) for time in times] * 2)
+    report = rows_of(sample_retention(spark, folder, out_dir))
+    assert [sum(row[column] for row in report) for column in (2, 3)] == [3, 2]
+    assert_same_rows(written(spark, out_dir, "retained_samples", "ts"), zip(map(micros, times[2:])))
+
+    files = sorted(Path(out_dir).rglob("*"))
+    assert_same_rows(sample_retention(spark, folder, out_dir), report)
+    assert sorted(Path(out_dir).rglob("*")) == files
+
+    deliver(tmp_path, metric_samples=[sample("m", 11 * DAY, 1)])
+    assert_same_rows(sample_retention(spark, folder, out_dir), sample_retention(spark, folder))
+    assert_same_rows(retained_samples(spark, out_dir).read().select("ts"), zip(map(micros, [*times[3:], 11 * DAY])))
 
 
 def encode(*texts: bytes) -> bytes:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,74 +9,20 @@ from watchtally.functions.labels import SERIES
 from watchtally.functions.points import POINTS
 from watchtally.functions.times import DAY, hour_of, utc_day
 from watchtally.operators.chunks import pack
-from watchtally.session import skippable_timestamps
-from watchtally.sinks.folders import find, hadoop_path, literal_path, new_folder, output_folder
-from watchtally.sinks.tables import append_to
+from watchtally.sinks.folders import materialized, output_folder
+from watchtally.sinks.samples import SAMPLE_COLUMNS
+from watchtally.sinks.tables import Table, changes_between
 from watchtally.sources.samples import read_samples
 from watchtally.sources.tables import Data
 
 RETENTION = 10 * DAY
 
+_REPORT = "metric string, sample_day date, n_kept bigint, n_expired bigint, oldest_kept timestamp, checksum bigint"
 
-class SampleCopy:
-    """A copy of some samples, without repeats, in a new folder under ``parent`` with one subfolder per day.
-
-    This is the only store that files are ever deleted from. It cannot be opened on an existing folder,
-    so all it can delete is what it wrote itself.
-    """
-
-    def __init__(self, samples: DataFrame, parent: str):
-        self.spark = samples.sparkSession
-        self.folder = new_folder(self.spark, "samples", parent)
-        # Packed by series and hour, repeats collapse early and each series' samples end up side by side.
-        chunks = pack(samples.withColumn("hour", hour_of("ts")), ("ts", "value", "received_at"))
-        dated = chunks.withColumn("sample_day", utc_day(F.timestamp_seconds("hour"))).hint("rebalance", "sample_day")
-        by_day = dated.select(*SERIES, F.inline(POINTS), "sample_day")
-        self.schema = by_day.schema
-        self._write(by_day)
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(literal_path(self.folder))
-
-    def expire(self, report_path: str, retention: int = RETENTION) -> DataFrame:
-        """Drop the samples more than ``retention`` seconds older than the newest, and report per metric and day.
-
-        Days that expire whole are deleted as folders. Only the day that the cutoff falls in is rewritten.
-        """
-        samples = self.read()
-        newest = samples.agg(F.zeroifnull(F.max(F.unix_micros("ts")))).first()[0]
-        is_kept = F.col("ts") >= F.timestamp_micros(F.lit(newest - retention * 1_000_000))
-        counts = samples.groupBy("metric", "sample_day").agg(
-            F.count_if(is_kept).alias("n_kept"),
-            F.count_if(~is_kept).alias("n_expired"),
-            F.min(F.when(is_kept, F.col("ts"))).alias("oldest_kept"),
-        )
-        report = append_to(report_path, counts)
-
-        days = report.groupBy("sample_day").agg(F.sum("n_kept"), F.sum("n_expired").alias("n_expired"))
-        for day, n_kept, _ in days.where(F.col("n_expired") > 0).collect():
-            if n_kept:
-                self._replace_day(day, samples.where((F.col("sample_day") == day) & is_kept))
-            else:
-                self._delete(self._day_folder(day))
-        return report
-
-    def _replace_day(self, day: date, kept: DataFrame) -> None:
-        old_files = find(self.spark, self._day_folder(day), "part-*")
-        self._write(kept)
-        for old_file in old_files:
-            self._delete(old_file)
-
-    def _write(self, by_day: DataFrame) -> None:
-        with skippable_timestamps(self.spark):
-            by_day.write.mode("append").partitionBy("sample_day").parquet(self.folder)
 
-    def _day_folder(self, day: date) -> str:
-        return f"{self.folder}/sample_day={day.isoformat()}"
-
-    def _delete(self, own_path: str) -> None:
-        file_system, path = hadoop_path(self.spark, own_path)
-        file_system.delete(path, True)
+def retained_samples(spark: SparkSession, out_dir: str) -> Table:
+    """The store that ``sample_retention`` keeps under ``out_dir``, with one folder per UTC day."""
+    return Table(spark, f"{out_dir}/retained_samples", f"{SAMPLE_COLUMNS}, received_at timestamp", ["sample_day"])
 
 
 def sample_retention(
@@ -87,6 +31,30 @@ def sample_retention(
     out_dir: str | None = None,
     retention: int = RETENTION,
 ) -> DataFrame:
-    """Write a copy of the samples, expire the old ones from it, and count kept and expired per metric and day."""
+    """Keep in ``retained_samples`` what is at most ``retention`` seconds older than the newest sample, without repeats.
+
+    The job works on a written copy and never changes its input. It returns the table ``retention_report``: the kept
+    and the expired samples per metric and day. If that report, which has a checksum of the kept samples, is the same
+    as last time, nothing under ``out_dir`` is touched. Otherwise the store is replaced in one step.
+    """
     out_dir = output_folder(spark, out_dir)
-    return SampleCopy(read_samples(spark, data), out_dir).expire(f"{out_dir}/retention_reports", retention)
+    reports = Table(spark, f"{out_dir}/retention_report", _REPORT)
+    # Packed by series and hour, repeats collapse early and each series' samples end up side by side.
+    chunks = pack(read_samples(spark, data).withColumn("hour", hour_of("ts")), ("ts", "value", "received_at"))
+
+    with materialized(chunks.select(*SERIES, F.inline(POINTS))) as copy:
+        newest = copy.agg(F.zeroifnull(F.max(F.unix_micros("ts")))).first()[0]
+        is_kept = F.col("ts") >= F.timestamp_micros(F.lit(newest - retention * 1_000_000))
+        dated = copy.withColumn("sample_day", utc_day("ts"))
+        report = dated.groupBy("metric", "sample_day").agg(
+            F.count_if(is_kept).alias("n_kept"),
+            F.count_if(~is_kept).alias("n_expired"),
+            F.min(F.when(is_kept, F.col("ts"))).alias("oldest_kept"),
+            F.bit_xor(F.when(is_kept, F.xxhash64(*copy.columns))).alias("checksum"),
+        )
+        store = retained_samples(spark, out_dir)
+        is_in_step = reports.loads() and reports.loads() == store.loads()
+        if not is_in_step or not changes_between(reports.read(), report, ["metric", "sample_day"]).isEmpty():
+            # Equal numbers tell a later run that the report describes the store.
+            reports.restate(report, number=store.restate(dated.where(is_kept)))
+    return reports.read().drop("checksum")

@@ -23,13 +23,14 @@ from watchtally.functions.labels import (
 from watchtally.functions.numbers import read_decimal
 from watchtally.functions.patterns import full_match
 from watchtally.functions.times import HOUR, utc_start
+from watchtally.operators.joins import stack
 from watchtally.operators.ordering import with_earlier_max
 from watchtally.operators.relabel import RelabelRule, parse_relabel_rules, relabel
 from watchtally.sinks.folders import materialize, output_folder
 from watchtally.sinks.samples import SampleStore
 from watchtally.sinks.tables import Table
 from watchtally.sources.samples import STORE_FOLDER
-from watchtally.sources.tables import Data, read_table
+from watchtally.sources.tables import Data, has_table, read_table
 
 POD_TARGET_RULES = str(Path(__file__).with_name("pod_target_rules.json"))
 SAMPLE_DROP_RULES = str(Path(__file__).with_name("sample_drop_rules.json"))
@@ -81,38 +82,43 @@ def relabel_drop_samples(spark: SparkSession, data: Data, rules_file: str = SAMP
     return relabel(samples, _read_rules(rules_file)).select(*_PLACE, "metric", "reading")
 
 
-def validate_samples(scraped: DataFrame) -> DataFrame:
-    """Each of ``scraped_samples``, given its ``target``, in the store's form and with its ``verdict``.
+def in_store_form(scraped: DataFrame) -> DataFrame:
+    """Each of ``scraped_samples``, given its ``target``, with the columns of the store."""
+    return scraped.select(
+        *_PLACE,
+        "cluster",
+        "metric",
+        label_json(_beside_target(F.col(LABEL_MAP), F.col("target"))).alias("labels"),
+        F.coalesce(F.col("own_ts").try_cast("timestamp"), "scraped_at").alias("ts"),
+        _read_value(F.col("reading")).alias("value"),
+        F.col("scraped_at").alias("received_at"),
+    )
+
+
+def validate_samples(samples: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Add to each of ``in_store_form`` its ``verdict``, given the samples that were ``stored`` before.
 
     It is ``invalid`` without a proper metric name or reading. A series' valid samples are taken in order
     of arrival: one later than all before it is ``stored``, one as late as the latest is a ``duplicate``,
     and an earlier one is ``out_of_order``.
     """
-    samples = materialize(
-        scraped.select(
-            *_PLACE,
-            "cluster",
-            "metric",
-            label_json(_beside_target(F.col(LABEL_MAP), F.col("target"))).alias("labels"),
-            F.coalesce(F.col("own_ts").try_cast("timestamp"), "scraped_at").alias("ts"),
-            _read_value(F.col("reading")).alias("value"),
-            F.col("scraped_at").alias("received_at"),
-        )
-    )
-    has_name = full_match(F.col("metric"), "[a-zA-Z_:][a-zA-Z0-9_:]*").eqNullSafe(True)
-    is_valid = has_name & F.col("value").isNotNull()
-    arrival = ["received_at", *_PLACE]
-    ordered = with_earlier_max(samples.where(is_valid), "newest", "ts", SERIES, arrival, utc_start("received_at", HOUR))
-    ts, newest = F.col("ts"), F.col("newest")
-    verdict = F.when(ts < newest, "out_of_order").when(ts == newest, "duplicate").otherwise("stored")
-    invalid = samples.where(~is_valid).withColumn("verdict", F.lit("invalid"))
-    return ordered.withColumn("verdict", verdict).drop("newest").unionByName(invalid)
+    is_valid = full_match(F.col("metric"), "[a-zA-Z_:][a-zA-Z0-9_:]*") & F.col("value").isNotNull()
+    named = samples.withColumns({"name": F.coalesce("metric", F.lit("")), "valid_ts": F.when(is_valid, F.col("ts"))})
+    series, arrival = ["cluster", "name", "labels"], ["received_at", *_PLACE]
+    ordered = with_earlier_max(named, "newest", "valid_ts", series, arrival, utc_start("received_at", HOUR))
+    if stored is not None:
+        ends = stored.groupBy(*SERIES).agg(F.max("ts").alias("stored_ts"))
+        ordered = ordered.join(ends, list(SERIES), "left").withColumn("newest", F.greatest("newest", "stored_ts"))
+    ts, newest = F.col("valid_ts"), F.col("newest")
+    verdict = F.when(ts.isNull(), "invalid").when(ts < newest, "out_of_order").when(ts == newest, "duplicate")
+    return ordered.select(*samples.columns, verdict.otherwise("stored").alias("verdict"))
 
 
 def sample_store_load(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Validate scraped samples and load them into the store ``samples``, laid out by metric and day.
 
-    Refused samples go to the table ``refused_samples``. Loading the same scrapes again adds nothing.
+    Refused samples go to the table ``refused_samples``. Each series goes on from its newest stored sample. Loading the
+    same scrapes again adds nothing and gives their first verdicts.
     """
     scrapes = _distinct_scrapes(spark, data, "cluster", "scraped_at", "target_labels", "samples")
     addressed = scrapes.withColumn("target", label_set(instance=label("__address__", json_object("target_labels"))))
@@ -129,9 +135,11 @@ def scrape_ingest(
 ) -> DataFrame:
     """The whole way from scrapes to the store ``samples``: relabel the targets, drop noise, validate and load.
 
-    The result is the accepted samples, with their targets' labels among their own.
+    It also reads the table ``relay_scrapes``, if there is one; no ``scrape_id`` may be in both tables. The result is
+    the accepted samples, with their targets' labels among their own.
     """
-    scrapes = _distinct_scrapes(spark, data, "cluster", "scraped_at", "target_labels", "samples")
+    relayed = ["relay_scrapes"] if has_table(spark, data, "relay_scrapes") else []
+    scrapes = stack(read_table(spark, data, name) for name in ["scrape_results", *relayed]).distinct()
     scraped = scraped_samples(with_target(scrapes, _read_rules(target_rules_file)))
     validated = _load(relabel(scraped, _read_rules(sample_rules_file)), output_folder(spark, out_dir))
     return with_label_text(validated.where(F.col("verdict") == "stored").select(*SERIES, "ts", "value"))
@@ -142,13 +150,27 @@ def _distinct_scrapes(spark: SparkSession, data: Data, *columns: str) -> DataFra
 
 
 def _load(scraped: DataFrame, out_dir: str) -> DataFrame:
-    validated = materialize(validate_samples(scraped))
-    spark, is_stored = scraped.sparkSession, F.col("verdict") == "stored"
-    SampleStore(spark, f"{out_dir}/{STORE_FOLDER}").add(validated.where(is_stored))
-    Table(spark, f"{out_dir}/refused_samples", validated.schema).append_missing(validated.where(~is_stored), _PLACE)
+    samples, spark, is_stored = in_store_form(scraped), scraped.sparkSession, F.col("verdict") == "stored"
+    store = SampleStore(spark, f"{out_dir}/{STORE_FOLDER}")
+    refused = Table(spark, f"{out_dir}/refused_samples", samples.withColumn("verdict", F.lit("")).schema.toNullable())
+    has_history = bool(refused.loads())
+    validated = materialize(_validate_after(samples, store, refused) if has_history else validate_samples(samples))
+    # Refusals go first: judged again after a stop, the other samples get the same verdicts only against the old store.
+    refused.append_missing(validated.where(~is_stored), _PLACE)
+    store.add(validated.where(is_stored))
     return validated
 
 
+def _validate_after(samples: DataFrame, store: SampleStore, refused: Table) -> DataFrame:
+    """Verdicts that follow earlier loads. Nothing older than the oldest of ``samples`` can matter, or is read."""
+    start = F.timestamp_micros(F.lit(samples.agg(F.min(F.unix_micros("ts"))).first()[0]).cast("long"))
+    stored = store.scan(start=start)
+    judged = stack([stored.withColumn("verdict", F.lit("stored")), refused.read().where(F.col("ts") >= start)])
+    known = samples.join(judged.select(*_PLACE, "verdict"), list(_PLACE), "left")
+    fresh = known.where(F.col("verdict").isNull()).drop("verdict")
+    return stack([validate_samples(fresh, stored), known.where(F.col("verdict").isNotNull())])
+
+
 def _beside_target(own: Column, target: Column) -> Column:
     """A sample's labels and its target's. Own names that clash step aside to ``exported_``, so no series merge."""
 

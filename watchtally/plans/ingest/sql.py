@@ -18,12 +18,10 @@ _ELEMENTS = f"""(
 RELABEL_DROP_SAMPLES_SQL = f"""
     SELECT scrape_id, sample_number, metric, reading FROM (SELECT *, coalesce(metric, '') AS name FROM {_ELEMENTS})
     WHERE NOT (
-        name IN ('container_cpu_cfs_throttled_seconds_total', 'container_cpu_load_average_10s',
-                 'container_cpu_system_seconds_total', 'container_cpu_user_seconds_total',
-                 'container_fs_io_current', 'container_fs_io_time_seconds_total',
-                 'container_fs_io_time_weighted_seconds_total', 'container_fs_reads_merged_total',
-                 'container_fs_sector_reads_total', 'container_fs_sector_writes_total',
-                 'container_fs_writes_merged_total')
+        name SIMILAR TO
+           'container_cpu_(cfs_throttled_seconds_total|load_average_10s|system_seconds_total|user_seconds_total)'
+        OR name SIMILAR TO 'container_fs_(io_current|io_time_seconds_total|io_time_weighted_seconds_total|'
+           'reads_merged_total|sector_reads_total|sector_writes_total|writes_merged_total)'
         OR name SIMILAR TO 'container_memory_(mapped_file|swap)'
         OR name SIMILAR TO 'container_(file_descriptors|tasks_state|threads_max)'
         OR name SIMILAR TO 'container_spec.*'
@@ -69,7 +67,7 @@ SAMPLE_STORE_LOAD_SQL = f"""
         SELECT *, max(ts) OVER (PARTITION BY valid, cluster, address, metric, {text_of()} {_EARLIER}) AS newest
         FROM {_READINGS})"""
 
-SCRAPE_INGEST_SQL = f"""
+_INGESTED = f"""
     WITH targets AS (
         SELECT scrape_id, list(label_name) AS names, list({{key: label_name, value: label_value}}) AS given
         FROM ({RELABEL_TARGETS_SQL}) GROUP BY ALL),
@@ -92,3 +90,5 @@ SAMPLE_RETENTION_SQL = """
         SELECT *, ts >= max(ts) OVER () - INTERVAL 10 DAYS AS kept
         FROM (SELECT DISTINCT cluster, metric, labels, make_timestamp(epoch_us(ts)) AS ts FROM metric_samples))
     GROUP BY ALL"""
+
+SCRAPE_INGEST_SQL = _INGESTED.replace("FROM scrape_results", "FROM (FROM scrape_results UNION ALL FROM relay_scrapes)")
