@@ -22,7 +22,7 @@ def with_running_state(
     """Add the ``state`` after each row: ``advance(state, *inputs)``, starting from ``None`` in each group.
 
     Rows are taken in the order of the first input. Spark partitions and sorts them, and Python sees one
-    Arrow batch at a time, so no group is ever held in memory.
+    Arrow batch at a time, so no group is ever held in memory. Pass only the rows that can change the state.
     """
     # Sent along with the task, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[advance.__module__])

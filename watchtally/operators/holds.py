@@ -30,7 +30,7 @@ def with_firing(
     return rows.withColumn("firing", unbroken if condition is None else unbroken & condition.eqNullSafe(True))
 
 
-def with_active_at(rows: DataFrame, keys: Sequence[str], step: int = STEP) -> DataFrame:
+def with_active_at(rows: DataFrame, keys: Sequence[str], step: int | Column = STEP) -> DataFrame:
     """Add ``active_at``: the first instant of the key's unbroken run of rows."""
     history = Window.partitionBy(*keys).orderBy("eval_ts")
     seconds = F.unix_seconds("eval_ts")

@@ -49,16 +49,16 @@ def selected(rows: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
     return decoded.where(any_of(selector.test() for selector in selectors))
 
 
-def at_instants(rows: DataFrame, first: Column, last: Column, step: int) -> DataFrame:
+def at_instants(rows: DataFrame, first: Column, last: Column, step: int | Column) -> DataFrame:
     """Repeat each row for every instant ``eval_ts`` from ``first`` through ``last``, given in epoch seconds."""
     repeated = rows.withColumn("eval_ts", F.explode(instants_between(first, last, step)))
     return repeated.withColumn("eval_ts", F.timestamp_seconds("eval_ts"))
 
 
-def with_instants(rows: DataFrame, window: int | Column, step: int) -> DataFrame:
+def with_instants(rows: DataFrame, window: int | Column, step: int | Column) -> DataFrame:
     """Repeat each row for every instant ``eval_ts`` whose window holds its ``ts``."""
     first = first_instant("ts", step)
-    if isinstance(window, int) and window == step:
+    if isinstance(window, int) and isinstance(step, int) and window == step:
         return rows.withColumn("eval_ts", F.timestamp_seconds(first))
     return at_instants(rows, first, last_instant("ts", window, step), step)
 
@@ -119,7 +119,7 @@ def sample_windows(
     return each_window(chunks.select("*", *per_series))
 
 
-def window_chunks(finite: DataFrame, window: int | Column, step: int, apart: Sequence[str] = ()) -> DataFrame:
+def window_chunks(finite: DataFrame, window: int | Column, step: int | Column, apart: Sequence[str] = ()) -> DataFrame:
     """One row per series and hour with ``windows``: the points of each of the hour's instants that has any."""
     reached = with_instants(finite, window, step).withColumn("hour", hour_of("eval_ts"))
     chunks = pack(reached, ("eval_ts", "ts", "value"), apart)

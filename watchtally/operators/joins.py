@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchtally.sinks.folders import materialize
 from watchtally.sources.tables import MOST_BROADCAST_BYTES
 
 
@@ -22,8 +23,9 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def enrich(facts: DataFrame, dimension: DataFrame, key: str, most_bytes: int = MOST_BROADCAST_BYTES) -> DataFrame:
     """Left join to a dimension that has one row per ``key`` and grows with the data.
 
-    The dimension is measured first. Up to ``most_bytes`` it is broadcast and the facts stay where they are.
+    The dimension is stored and measured first. Up to ``most_bytes`` it is broadcast and the facts stay in place.
     Beyond that both sides are shuffled, and adaptive execution splits the partitions of hot and null keys.
     """
+    dimension = materialize(dimension)
     n_bytes = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return facts.join(dimension.hint("broadcast" if n_bytes <= most_bytes else "merge"), key, "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from watchtally.plans.sql_parts import EVAL_TS, firing, of, tag, tags, text_of, windows
+from watchtally.plans.sql_parts import EVAL_TS, decoded_map, firing, of, tag, tags, text_of, windows
 
 CONTAINER_MEMORY = of("container_memory_working_set_bytes", "m['image'] <> ''")
 POD_MEMORY = f"""(
@@ -66,6 +66,27 @@ WORKLOAD_CPU_USAGE_SQL = f"""
     SELECT {EVAL_TS}, cluster, namespace, workload, workload_type, sum(irate) AS cores, count(DISTINCT pod) AS n_pods
     FROM {CONTAINER_CPU} JOIN {_OWNERS} USING (t, cluster, namespace, pod) GROUP BY ALL"""
 
+WORKLOAD_NETWORK_STATUS_SQL = f"""
+    WITH resampled AS (
+        SELECT cluster, metric, labels, (epoch_us(ts) // 300000000 + 1) * 300 AS s,
+               first(value ORDER BY ts DESC, value DESC) AS value
+        FROM (FROM metric_samples UNION ALL BY NAME FROM exporter_samples)
+        WHERE isfinite(value)
+          AND metric SIMILAR TO 'container_network_(receive|transmit)_(bytes|packets|packets_dropped)_total'
+        GROUP BY ALL),
+    rates AS (
+        SELECT t, cluster, metric, {decoded_map("labels")} AS m,
+               if(v[1] < v[2], v[1], v[1] - v[2]) / (times[1] - times[2]) AS rate
+        FROM (
+            SELECT t, cluster, metric, labels, list(value ORDER BY s DESC) AS v, list(s ORDER BY s DESC) AS times
+            FROM (SELECT *, unnest(generate_series(s + 300, s + 14400, 300)) AS t FROM resampled)
+            GROUP BY ALL HAVING count(*) > 1))
+    SELECT {EVAL_TS}, cluster, namespace, workload, workload_type, split_part(metric, '_', 3) AS direction,
+           regexp_extract(metric, '(bytes|packets.*)_total', 1) AS kind,
+           sum(rate) AS per_second, avg(rate) AS mean_per_second
+    FROM (SELECT *, {tags("namespace", "pod")} FROM rates) JOIN {_OWNERS} USING (t, cluster, namespace, pod)
+    GROUP BY ALL"""
+
 QUOTA_BANDS_SQL = f"""
     SELECT {EVAL_TS}, cluster, label_text, used / hard AS ratio,
            CASE WHEN ratio < 1 THEN 'almost_full' WHEN ratio = 1 THEN 'fully_used' ELSE 'exceeded' END AS band,
