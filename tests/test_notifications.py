@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import random
+import re
 from bisect import bisect_right
 from collections import defaultdict
 
 import pytest
 
-from tests.build import at, deliver, load, micros
+from tests.build import at, deliver, load, micros, steady
 from tests.compare import assert_same_rows, rows_of, run_sql, written
 from tests.plain import SECOND
-from watchtally.plans.alerts.notifications import Pacing, alert_dispatch, alert_group_notify
+from watchtally.plans.alerts import pacing as pacing_module
+from watchtally.plans.alerts.notifications import alert_dispatch, alert_group_notify, alert_rule_notifications
+from watchtally.plans.alerts.pacing import Pacing
 from watchtally.plans.alerts.sql import ALERT_INHIBIT_ROUTE_SQL
+from watchtally.plans.catalogue.backfill import rule_catalogue_run
+from watchtally.plans.catalogue.entries import alert
+from watchtally.plans.rules.sql import ALERT_THRESHOLD_RUN_SQL
 
 
 def played_through(reports: list[tuple[tuple, int, tuple]], pacing: Pacing) -> list[tuple]:
@@ -84,16 +90,88 @@ def test_erratic_reports(spark, tmp_path, configure, pacing):
     assert_same_rows(alert_group_notify(spark, deliver(tmp_path, alert_states=rows), pacing=pacing), expected)
 
 
-def test_a_restart_sends_nothing_twice(spark, tmp_path, out_dir):
-    def report(seconds: int, name: str) -> dict:
-        return {"cluster": "c", "ts": at(seconds), "alertname": name, "alertstate": "firing"}
+def report(seconds: int, name: str = "A") -> dict:
+    return {"cluster": "c", "ts": at(seconds), "alertname": name, "alertstate": "firing"}
+
 
+def test_a_restart_sends_nothing_twice(spark, tmp_path, out_dir):
     alert_group_notify(spark, deliver(tmp_path, alert_states=[report(0, "A")]), out_dir)
     alert_group_notify(spark, deliver(tmp_path, alert_states=[report(0, "A"), report(200, "B")]), out_dir)
     log = written(spark, out_dir, "notification_log", "load", "notified_at", "reason")
     assert_same_rows(log, [(1, micros(30), "opened"), (2, micros(330), "changed")])
 
 
+@pytest.mark.parametrize("job", [alert_group_notify, alert_dispatch])
+def test_a_late_earlier_report_opens_no_group_again(spark, tmp_path, out_dir, job):
+    job(spark, deliver(tmp_path, alert_states=[report(60), report(120)]), out_dir)
+    log = job(spark, deliver(tmp_path, alert_states=[report(0)]), out_dir)
+    assert rows_of(log.select("notified_at", "reason")) == [(micros(90), "opened")]
+
+
+def test_runs_that_each_get_only_the_new_reports_send_what_one_run_sends(spark, tmp_path, out_dir):
+    pacing = Pacing(repeat_interval=900)
+    rows = [report(seconds) for seconds in (*range(0, 4000, 60), *range(6000, 7000, 60))]
+    rows += [report(seconds, "B") for seconds in (700, 1300, 2900, 3400)]
+    for start, end in ((0, 1000), (1000, 2800), (2800, 5000), (5000, 7000)):
+        part = [row for row in rows if at(start) <= row["ts"] < at(end)]
+        log = alert_group_notify(spark, deliver(tmp_path / str(start), alert_states=part), out_dir, pacing)
+    unlabelled = dict.fromkeys(("namespace", "severity", "instance"))
+    assert_same_rows(log, played_through(firing([row | unlabelled for row in rows]), pacing))
+
+
+def test_python_sees_only_the_rows_that_can_change_a_state(spark, tmp_path, monkeypatch):
+    fold, sizes = pacing_module.with_running_state, []
+
+    def counted(rows, *arguments):
+        sizes.append(rows.count())
+        return fold(rows, *arguments)
+
+    monkeypatch.setattr(pacing_module, "with_running_state", counted)
+    rows = [*(report(seconds) for seconds in range(0, 2 * 86400, 240)), report(5000, "B")]
+    reasons = alert_group_notify(spark, deliver(tmp_path, alert_states=rows)).select("reason")
+    assert_same_rows(reasons, zip(["opened", "changed", "repeat", "repeat", "repeat"]))
+    assert sizes == [1, 2]
+
+
+def test_rule_notifications_list_each_alert_with_its_latest_report(spark, data_dir, tmp_path, out_dir):
+    states = run_sql(f"FROM ({ALERT_THRESHOLD_RUN_SQL}) WHERE alertstate = 'firing'", data_dir)
+    states = [dict(zip(states.column_names, row)) for row in rows_of(states)]
+    for state in states:
+        namespace = re.search("(?:^|,)namespace=([^,]*)|$", state["label_text"])[1]
+        state |= {"ts": state["eval_ts"], "namespace": namespace or "", "severity": state["severity"] or ""}
+    routed = rows_of(run_sql(ALERT_INHIBIT_ROUTE_SQL, deliver(tmp_path, alert_states=states)))
+    routes = {row[:5]: row[-1] for row in routed if row[-2] is None}
+    groups = defaultdict(list)
+    for state in sorted(states, key=lambda state: state["ts"]):
+        if route := routes.get(tuple(state[name] for name in ("cluster", "ts", "alertname", "severity", "namespace"))):
+            groups[state["cluster"], route, state["namespace"]].append(((state["rule_id"], state["label_text"]), state))
+
+    sent = played_through([(group, own["ts"], key) for group in groups for key, own in groups[group]], Pacing())
+    details, expected = ("alertname", "severity", "value", "active_at", "summary"), []
+    for *group, time, reason, _, _ in sent:
+        latest = {key: own for key, own in groups[tuple(group)] if time - 300 * SECOND < own["ts"] <= time}
+        expected += [(*group, time, reason, *key, *map(own.get, details)) for key, own in latest.items()]
+    result = alert_rule_notifications(spark, data_dir, out_dir)
+    assert_same_rows(result.drop("message"), expected)
+    for row in result.collect():
+        text, value = re.fullmatch(r"(?s)(.*) \(value: (.*)\)", row.message).groups()
+        assert text == (row.alertname if row.summary is None else row.summary)
+        assert float(value) == pytest.approx(row.value, rel=1e-5)
+
+    assert_same_rows(alert_rule_notifications(spark, data_dir, out_dir).drop("message"), expected)
+    logged = written(spark, out_dir, "rule_notification_log", "messages")
+    assert len(logged) == len(sent) and sum(len(messages) for (messages,) in logged) == len(expected) > 0
+
+
+def test_the_catalogue_feeds_the_router(spark, tmp_path, out_dir):
+    rules = [alert("Hot", "heat", ">", 5, "1m"), alert("Hot", "heat", ">", 8, "5m", "critical")]
+    folder = deliver(tmp_path, metric_samples=steady("heat", 9, range(20), namespace="shop"))
+    rule_catalogue_run(spark, folder, out_dir, rules)
+    # The warning fires at 120 s. The critical alert joins it at 600 s and mutes it from then on.
+    expected = [("shop", micros(150), "opened", 1), ("shop", micros(750), "changed", 2)]
+    assert_same_rows(alert_dispatch(spark, out_dir).select("namespace", "notified_at", "reason", "n_alerts"), expected)
+
+
 def test_dispatch_batches_the_unmuted_alerts_of_each_route(spark, rough_dir):
     routed = rows_of(run_sql(ALERT_INHIBIT_ROUTE_SQL, rough_dir))
     audible = [

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from watchtally.functions.selectors import Selector
 from watchtally.jobs import Job, all_jobs
-from watchtally.plans.alerts.notifications import Pacing
+from watchtally.plans.alerts.pacing import Pacing
 from watchtally.session import build_session
 from watchtally.sinks.connectors import Connector
 

@@ -1,102 +1,78 @@
-"""Batching firing alerts into notifications, one group per cluster and namespace."""
+"""Batching firing alerts into notifications, and remembering what was sent."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from watchtally.functions.times import HOUR, MINUTE, floor_to
-from watchtally.operators.folds import with_running_state
+from watchtally.functions.numbers import readable
+from watchtally.functions.times import floor_to
+from watchtally.plans.alerts.pacing import Pacing, active_alerts, noteworthy_checks
 from watchtally.plans.alerts.routing import is_firing, read_reports, routed_alerts
+from watchtally.plans.rules.thresholds import alert_threshold_run
 from watchtally.sinks.folders import output_folder
 from watchtally.sinks.tables import Table
+from watchtally.sources.alert_states import threshold_alerts
 from watchtally.sources.tables import Data
 
+DEFAULT_PACING = Pacing()
+
 _GROUP = ("cluster", "namespace")
 _ALERT = ("alertname", "severity", "instance")
-_MICROS = 1_000_000
 
 
 @dataclass(frozen=True)
-class Pacing:
-    """When a group is checked and when it speaks, in seconds. Its methods count in epoch microseconds.
+class Notifier:
+    """Notifies groups of alerts, both named by columns of the reports, and goes on from where it last stopped.
 
-    A firing report opens a closed group. The group is checked ``group_wait`` later and then every
-    ``group_interval``. An alert is active at a check if it was reported within the interval before, and
-    the first check with nothing active closes the group.
+    The table ``<log>_alerts`` is its memory: the alerts of every notification, and how far each group's clock has run.
+    A run adds to it in one step and then brings the table ``log`` up to date, so no stop can cause a second sending.
+    ``details`` are further columns, which are taken from an alert's latest report.
     """
 
-    group_wait: int = 30
-    group_interval: int = 5 * MINUTE
-    repeat_interval: int = 12 * HOUR
-
-    def __post_init__(self) -> None:
-        if not 0 <= self.group_wait < self.group_interval:
-            raise ValueError("group_wait must be shorter than group_interval")
-
-    def check_for(self, last_check: int | None, first: int, last: int) -> int:
-        """The check that sees the last of a slot's reports, given the one that saw the group's report before them.
-
-        A slot is one interval long, so the group cannot close between its first report and its last.
-        """
-        interval = self.group_interval * _MICROS
-        is_closed = last_check is None or first > last_check + interval
-        some_check = first + self.group_wait * _MICROS if is_closed else last_check
-        return last + (some_check - last) % interval
-
-    def decide(self, state: tuple | None, check: int, all_seen_since: int | None) -> tuple[int, int, str | None]:
-        """The check, the time of the group's latest notification, and the reason if this check sends one.
-
-        ``all_seen_since`` is the earliest of the active alerts' previous checks, or None if one is new. An
-        alert seen at or after the last notification was part of it, or it would have caused a later one.
-        """
-        if state is None or check != state[0] + self.group_interval * _MICROS:
-            return check, check, "opened"
-        notified = state[1]
-        if all_seen_since is None or all_seen_since < notified:
-            return check, check, "changed"
-        if check - notified >= self.repeat_interval * _MICROS:
-            return check, check, "repeat"
-        return check, notified, None
-
-
-DEFAULT_PACING = Pacing()
-
-
-def notifications(firing: DataFrame, pacing: Pacing, group: Sequence[str] = _GROUP) -> DataFrame:
-    """The notifications that firing reports cause.
-
-    Only a group's clock runs in sequence, over one small row per interval. All work on reports and single
-    alerts is spread over the cluster, however many of them one group has.
-    """
-    interval, reported = pacing.group_interval * _MICROS, F.unix_micros("ts")
-    ends = [F.min("first").alias("first"), F.max("last").alias("last")]
-    slotted = firing.withColumns({"slot": floor_to(reported, interval), "first": reported, "last": reported})
-    alerts = slotted.groupBy("slot", *group, *_ALERT).agg(*ends)
-    slots = alerts.groupBy("slot", *group).agg(*ends)
-    clock = with_running_state(slots, pacing.check_for, "bigint", group, ["first", "last"]).drop("first", "last")
-
-    # An alert's reports within one slot are seen by two checks at most.
-    seen_by = [F.col(end) + F.pmod(F.col("state") - F.col(end), interval) for end in ("first", "last")]
-    active = (
-        alerts.join(clock, ["slot", *group], "left")
-        .select(*group, *_ALERT, F.explode(F.array_distinct(F.array(*seen_by))).alias("check"))
-        .withColumn("seen", F.lag("check").over(Window.partitionBy(*group, *_ALERT).orderBy("check")))
-        .where(~F.col("seen").eqNullSafe(F.col("check")))
-    )
-    checks = active.groupBy("check", *group).agg(
-        F.when(F.count("seen") == F.count("*"), F.min("seen")).alias("all_seen_since"),
-        F.count("*").alias("n_alerts"),
-        F.sort_array(F.collect_set("alertname")).alias("alertnames"),
-    )
-    decision = "struct<check:bigint,notified:bigint,reason:string>"
-    decided = with_running_state(checks, pacing.decide, decision, group, ["check", "all_seen_since"])
-    return decided.where(F.col("state.reason").isNotNull()).select(
-        *group, F.timestamp_micros("check").alias("notified_at"), "state.reason", "n_alerts", "alertnames"
-    )
+    log: str
+    pacing: Pacing
+    group: Sequence[str]
+    alert: Sequence[str]
+    details: Sequence[str] = ()
+
+    def notify(self, firing: DataFrame, *summaries: Column) -> tuple[DataFrame, DataFrame]:
+        """The log, with ``summaries`` aggregated over each notification's alerts, and those alerts themselves."""
+        named = firing.select(*self.group, *self.alert, *self.details).schema.toNullable()
+        columns = StructType([*named, *StructType.fromDDL("check bigint, reason string")])
+        memory = Table(firing.sparkSession, f"{self.log}_alerts", columns)
+        resumed = self._last_notified(memory.read()) if memory.loads() else None
+
+        active = active_alerts(firing, self.pacing, self.group, self.alert, resumed)
+        checks = noteworthy_checks(active, self.pacing, self.group).withColumn("speaks", F.col("reason").isNotNull())
+        members = active.withColumn("speaks", F.lit(True)).join(checks, [*self.group, "check", "speaks"], "right")
+        members = members.where(~F.col("is_resumed").eqNullSafe(True))
+        memory.append(self._with_details(members, firing) if self.details else members)
+
+        sent = memory.read().where(F.col("reason").isNotNull()).withColumn("notified_at", F.timestamp_micros("check"))
+        entries = sent.groupBy(*self.group, "notified_at", "reason").agg(F.count("*").alias("n_alerts"), *summaries)
+        log = Table(firing.sparkSession, self.log, entries.schema)
+        log.append_missing(entries, [*self.group, "notified_at"])
+        return log.read(), sent
+
+    def _last_notified(self, memory: DataFrame) -> DataFrame:
+        notified = F.when(F.col("reason").isNotNull(), F.col("check"))
+        clocks = memory.groupBy(*self.group).agg(F.max(notified).alias("notified"), F.max("check").alias("checked"))
+        return memory.withColumn("notified", notified).join(clocks, [*self.group, "notified"])
+
+    def _with_details(self, members: DataFrame, firing: DataFrame) -> DataFrame:
+        """An active alert's latest report lies in the slot of the check or in the one before."""
+        interval, reported, named = self.pacing.interval, F.unix_micros("ts"), [*self.group, *self.alert]
+        reports = firing.select(*named, "ts", floor_to(reported, interval).alias("slot"), *self.details)
+        slot = floor_to(F.col("check"), interval)
+        nearby = members.withColumn("slot", F.explode(F.array(slot - interval, slot)))
+        latest = F.max(F.when(reported <= F.col("check"), F.struct("ts", *self.details))).alias("latest")
+        found = nearby.join(reports, [*named, "slot"], "left").groupBy(*named, "check", "reason").agg(latest)
+        return found.select("*", "latest.*")
 
 
 def alert_group_notify(
@@ -106,8 +82,9 @@ def alert_group_notify(
     pacing: Pacing = DEFAULT_PACING,
 ) -> DataFrame:
     """Batch firing alerts into notifications per namespace and add those not yet sent to ``notification_log``."""
-    due = notifications(read_reports(spark, data).where(is_firing()), pacing)
-    return _sent_once(due, _GROUP, f"{output_folder(spark, out_dir)}/notification_log")
+    notifier = Notifier(f"{output_folder(spark, out_dir)}/notification_log", pacing, _GROUP, _ALERT)
+    log, _ = notifier.notify(read_reports(spark, data).where(is_firing()), _names())
+    return log
 
 
 def alert_dispatch(
@@ -118,14 +95,38 @@ def alert_dispatch(
 ) -> DataFrame:
     """The whole way from firing alerts to what people get: mute, route, then batch per route and namespace.
 
-    Notifications that were not sent yet are added to ``dispatch_log``.
+    ``data`` may also be the ``out_dir`` of the rule jobs. Notifications not sent yet are added to ``dispatch_log``.
+    """
+    notifier = Notifier(f"{output_folder(spark, out_dir)}/dispatch_log", pacing, (*_GROUP, "route"), _ALERT)
+    log, _ = notifier.notify(_audible(read_reports(spark, data)), _names())
+    return log
+
+
+def alert_rule_notifications(
+    spark: SparkSession,
+    data: Data,
+    out_dir: str | None = None,
+    pacing: Pacing = DEFAULT_PACING,
+) -> DataFrame:
+    """From samples through threshold rules, muting and routing to notifications that tell each alert's text and value.
+
+    The states go to the table ``alerts``, from which the router reads them. ``rule_notification_log`` gets one entry
+    per notification with its alerts' messages; the result has one row per notification and alert.
     """
-    audible = routed_alerts(read_reports(spark, data)).where(F.col("muted_by").isNull())
-    group = (*_GROUP, "route")
-    return _sent_once(notifications(audible, pacing, group), group, f"{output_folder(spark, out_dir)}/dispatch_log")
+    out_dir = output_folder(spark, out_dir)
+    alert_threshold_run(spark, data, out_dir)
+    reports = threshold_alerts(spark, out_dir).read().withColumnRenamed("eval_ts", "ts").fillna("", ["severity"])
+    group, alert = ("cluster", "route", "namespace"), ("rule_id", "label_text")
+    details = ("alertname", "severity", "value", "active_at", "summary")
+    message = F.concat(F.coalesce("summary", "alertname"), F.lit(" (value: "), readable(F.col("value")), F.lit(")"))
+    notifier = Notifier(f"{out_dir}/rule_notification_log", pacing, group, alert, details)
+    _, sent = notifier.notify(_audible(reports), F.sort_array(F.collect_list(message)).alias("messages"))
+    return sent.select(*group, "notified_at", "reason", *alert, *details, message.alias("message"))
+
+
+def _audible(reports: DataFrame) -> DataFrame:
+    return routed_alerts(reports).where(F.col("muted_by").isNull())
 
 
-def _sent_once(due: DataFrame, group: Sequence[str], path: str) -> DataFrame:
-    sent = Table(due.sparkSession, path, due.schema)
-    sent.append_missing(due, [*group, "notified_at"])
-    return sent.read()
+def _names() -> Column:
+    return F.sort_array(F.collect_set("alertname")).alias("alertnames")

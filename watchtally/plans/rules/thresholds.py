@@ -9,19 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtally.functions.json_text import json_list
-from watchtally.functions.labels import SERIES, label_text, render, with_label_map
+from watchtally.functions.labels import SERIES, label, label_text, render, with_label_map
 from watchtally.functions.numbers import compare, is_finite
 from watchtally.functions.selectors import MATCHER_TYPE, passes_matchers
-from watchtally.functions.times import MINUTE
 from watchtally.operators.holds import alert_state, with_run_start
-from watchtally.operators.instants import AT, at_instants, lookback_chunks, value_periods
+from watchtally.operators.instants import at_instants, lookback_chunks, value_periods
 from watchtally.sinks.folders import output_folder
-from watchtally.sinks.tables import restate
+from watchtally.sources.alert_states import ALERT_STEP, threshold_alerts
 from watchtally.sources.samples import read_samples
 from watchtally.sources.tables import Data, config_lookup, config_rows, read_table
 
-ALERT_STEP = MINUTE
-
 AlertRules = Sequence[Mapping[str, Any]]
 _RULE_COLUMNS = f"""
     rule_id bigint, alertname string, metric string, matchers array<{MATCHER_TYPE}>, comparison string,
@@ -52,7 +49,8 @@ def breaches(chunks: DataFrame, rules: AlertRules) -> DataFrame:
         with_label_map(chunks)
         .join(rule_lookup(chunks.sparkSession, rules), "metric")
         .where(passes_matchers("matchers"))
-        .withColumns({"label_text": label_text(), "summary": render(F.col("summary_template"))})
+        .withColumns({"label_text": label_text(), "namespace": label("namespace")})
+        .withColumn("summary", render(F.col("summary_template")))
     )
     return value_periods(subjects, ALERT_STEP).where(compare(F.col("value"), F.col("comparison"), F.col("threshold")))
 
@@ -63,15 +61,7 @@ def alert_threshold_run(spark: SparkSession, data: Data, out_dir: str | None = N
     chunks = lookback_chunks(watched_samples(read_samples(spark, data), rules), ALERT_STEP)
     periods = with_run_start(breaches(chunks, rules), ["rule_id", *SERIES])
     active = periods.withColumn("active_at", F.timestamp_seconds("run_start"))
-    states = at_instants(active, F.col("start"), F.col("end") - ALERT_STEP, ALERT_STEP).select(
-        "rule_id",
-        *AT,
-        "label_text",
-        "alertname",
-        "severity",
-        "value",
-        "active_at",
-        alert_state(F.col("for_seconds")).alias("alertstate"),
-        "summary",
-    )
-    return restate(f"{output_folder(spark, out_dir)}/alerts", states)
+    states = at_instants(active, F.col("start"), F.col("end") - ALERT_STEP, ALERT_STEP)
+    table = threshold_alerts(spark, output_folder(spark, out_dir))
+    table.restate(states.withColumn("alertstate", alert_state(F.col("for_seconds"))))
+    return table.read().drop("namespace")
