@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import random
+import threading
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tests.books import fill_bucket
-from tests.build import deliver, load, micros, sample
+from tests.build import at, deliver, load, micros, sample
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, written
 from tests.together import started_together
 from watchtally.streaming import sql
 from watchtally.streaming.logs import log_file_tail, log_index_stream, log_resend_dedup_stream
-from watchtally.streaming.metrics import alert_episode_stream, rule_record_stream
+from watchtally.streaming.metrics import RECEIVED_BYTES, alert_episode_stream, rule_record_stream
 from watchtally.streaming.payroll import payroll_stream_update
 
 STREAMS = {
@@ -80,6 +82,41 @@ def test_an_episode_grows_across_restarts_and_midnight_and_is_split_by_a_late_sa
     assert episodes_after(sample("m", 60 * 100 + 1, 9)) == [(-5, 5, 205)]
 
 
+@pytest.mark.parametrize("job", [rule_record_stream, alert_episode_stream, log_resend_dedup_stream])
+def test_a_batch_lists_no_day_that_it_does_not_touch(spark, tmp_path, out_dir, monkeypatch, job):
+    def arrive(day: int) -> None:
+        noon = 86400 * day + 43200
+        samples = [sample(RECEIVED_BYTES.metric, noon + n, n, job="node-exporter") for n in (10, 20)]
+        lines = [{"event_id": day, "node": "n", "file_path": "/f", "byte_offset": 0, "ts": at(noon)}]
+        job(spark, deliver(tmp_path, metric_samples=samples, log_lines=lines), out_dir)
+
+    rule = {"rule_id": 1, "metric": RECEIVED_BYTES.metric, "matchers": "[]", "comparison": ">", "threshold": 5.0}
+    deliver(tmp_path, alert_rules=[{**rule, "for_seconds": 0}])
+    arrive(0)
+    read, listed = DataFrameReader.parquet, []
+
+    def noted(reader, *paths):
+        if threading.current_thread() is not threading.main_thread():
+            listed.extend(path for path in paths if out_dir in path)
+        return read(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", noted)
+    for _ in range(2):
+        arrive(4)
+    assert listed and all(path.endswith("day=2024-03-05") for path in listed)
+
+
+def test_log_files_that_spark_takes_for_hidden_are_read_once(spark, tmp_path, out_dir):
+    def arrive(files: dict[str, bytes]):
+        return log_file_tail(spark, str(tmp_path), fill_bucket(tmp_path / "logs", files), out_dir)
+
+    deliver(tmp_path, log_inputs=[{"input_id": 1, "path_glob": "/*/*.log"}])
+    arrive({"n/log/_x.log": b"one\r\n\nthree", "n/log/_a=b.log": b"x\n", "n/log/.y.log.crc": b"x", "n/log/_e.log": b""})
+    counts = arrive({"n/log/_x.log~1": b"four\n", "_m/.cache/z.log": "\ufeffé".encode()})
+    expected = [("n", "/log/_x.log", 4, 12), ("n", "/log/_a=b.log", 1, 1), ("_m", "/.cache/z.log", 1, 2)]
+    assert_same_rows(counts.drop("input_id"), expected)
+
+
 def test_log_files_are_followed_piece_by_piece(spark, tmp_path, out_dir):
     def arrive(files: dict[str, bytes]):
         return log_file_tail(spark, str(tmp_path), fill_bucket(tmp_path / "node logs", files), out_dir)

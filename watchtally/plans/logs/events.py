@@ -33,7 +33,7 @@ LINE_PATTERN = " ".join(LINE_FIELDS.values())
 _JAVA_LINE_PATTERN = "(?d)" + LINE_PATTERN
 # Matches every message once. Its groups are all empty unless the message holds a structured line.
 _WHOLE_MESSAGE = rf"(?d)\A(?:(?s:.*?){LINE_PATTERN})?+(?s:.*+)"
-_INPUT_TYPE = "struct<input_id:bigint,tags:array<string>,marked:boolean,start:string,part:string,pattern:string>"
+_INPUT_TYPE = "struct<input_id:bigint,tags:array<string>,marked:boolean>"
 
 INDEX_FOLDERS = ("output", "index_name")
 
@@ -50,11 +50,10 @@ class LogInput:
     def marked(self) -> bool:
         return CONTAINER_TAG in (self.tags or ())
 
-    def described(self) -> dict:
-        """This input as a value in a plan, with the glob's first two literal parts and its pattern."""
+    def claims(self, path: Column) -> Column:
+        """Whether a path matches the glob. Its literal parts turn most paths away before the pattern is tried."""
         start, part, *_ = f"{self.path_glob}*".split("*")
-        tests = {"start": start, "part": part, "pattern": glob_pattern(self.path_glob)}
-        return {"input_id": self.input_id, "tags": self.tags, "marked": self.marked, **tests}
+        return path.startswith(start) & path.contains(part) & path.rlike(glob_pattern(self.path_glob))
 
 
 def read_inputs(spark: SparkSession, data: Data) -> list[LogInput]:
@@ -67,15 +66,11 @@ def with_inputs(lines: DataFrame, inputs: Sequence[LogInput], keep_unclaimed: bo
 
     The globs become part of the plan, so lines are tagged where they are read, without a join or shuffle.
     """
-    path = F.col("file_path")
-
-    def claims(source: Column) -> Column:
-        # Plain text tests turn most paths away before the pattern is tried.
-        return path.startswith(source["start"]) & path.contains(source["part"]) & F.rlike(path, source["pattern"])
-
+    numbers = (F.when(source.claims(F.col("file_path")), number).otherwise(-1) for number, source in enumerate(inputs))
     unfold = F.explode_outer if keep_unclaimed else F.explode
-    sources = constant([source.described() for source in inputs], f"array<{_INPUT_TYPE}>")
-    claimed = lines.withColumn("source", unfold(F.filter(sources, claims)))
+    sources = constant([{**vars(source), "marked": source.marked} for source in inputs], f"array<{_INPUT_TYPE}>")
+    claimed = lines.withColumn("source", unfold(F.array_remove(F.array(F.lit(-1), *numbers), -1)))
+    claimed = claimed.withColumn("source", F.get(sources, "source"))
     return claimed.select(*lines.columns, "source.input_id", "source.tags", "source.marked")
 
 

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtally.functions.times import utc_day
 from watchtally.plans.logs.events import INDEX_FOLDERS, index_documents, read_inputs, with_inputs
 from watchtally.session import skippable_timestamps
-from watchtally.sinks.folders import output_folder
+from watchtally.sinks.daily import DailyTable
+from watchtally.sinks.folders import materialized, output_folder
 from watchtally.sinks.tables import Table
-from watchtally.sources.log_files import follow_log_files
+from watchtally.sources.log_files import follow_log_files, hidden_log_files, read_log_files
 from watchtally.sources.tables import Data, stream_table
 from watchtally.streaming.runner import run_stream
 
 _LINE_KEY = ("node", "file_path", "byte_offset", "ts")
+_LINE_COLUMNS = """
+    node string, file_path string, byte_offset bigint, ts timestamp, event_id bigint, message string, day date"""
+_HIDDEN_COLUMNS = "node string, file_path string, line string, input_id bigint, tags array<string>, location string"
 
 
 def log_file_tail(
@@ -26,13 +32,21 @@ def log_file_tail(
 ) -> DataFrame:
     """Follow the text files under ``log_dir`` and write each line once per input to ``tailed_lines``.
 
-    ``log_dir`` is laid out as ``sources.log_files`` describes. The result counts the lines and bytes read
-    so far per input and file.
+    ``log_dir`` is laid out as ``sources.log_files`` describes. Files that Spark's stream takes for hidden are read
+    beside it, into ``tailed_hidden_lines``. The result counts the lines and bytes read so far per input and file.
     """
-    out_dir = output_folder(spark, out_dir)
-    lines = follow_log_files(spark, log_dir)
-    events = with_inputs(lines, read_inputs(spark, data)).drop("marked")
-    written = _write_files(events, out_dir, "tailed_lines", (), every)
+    out_dir, inputs = output_folder(spark, out_dir), read_inputs(spark, data)
+    hidden = Table(spark, f"{out_dir}/tailed_hidden_lines", _HIDDEN_COLUMNS)
+
+    def read_new_hidden_files() -> None:
+        claimed = with_inputs(hidden_log_files(spark, log_dir), inputs).select("location")
+        with materialized(claimed.subtract(hidden.read().select("location"))) as unread:
+            if not unread.isEmpty():
+                hidden.append(with_inputs(read_log_files(unread, log_dir), inputs))
+
+    events = with_inputs(follow_log_files(spark, log_dir), inputs).drop("marked")
+    written = _write_files(events, out_dir, "tailed_lines", (), every, read_new_hidden_files)
+    written = written.unionByName(hidden.read().drop("location"))
     return written.groupBy("input_id", "node", "file_path").agg(
         F.count("*").alias("n_lines"), F.sum(F.octet_length("line")).alias("n_bytes")
     )
@@ -71,21 +85,29 @@ def log_resend_dedup_stream(
     out_dir = output_folder(spark, out_dir)
     lines = stream_table(spark, data, "log_lines")
     dated = lines.select(*_LINE_KEY, "event_id", "message", utc_day("ts").alias("day"))
-    table = Table(spark, f"{out_dir}/unique_lines", dated.schema, ["day"])
+    table = DailyTable(spark, f"{out_dir}/unique_lines", _LINE_COLUMNS, "day")
 
-    def add_new_lines(batch: DataFrame, _: int) -> None:
+    def add_new_lines(batch: DataFrame, number: int) -> None:
         earliest = F.min(F.struct("event_id", "message")).alias("earliest")
         unique = batch.groupBy(*reversed(_LINE_KEY), "day").agg(earliest).select(*_LINE_KEY, "earliest.*", "day")
-        table.append_missing(unique, _LINE_KEY)
+        stored = table.read(batch.agg(F.collect_set("day")).first()[0])
+        table.append(unique.join(stored, list(_LINE_KEY), "left_anti"), number)
 
     run_stream(dated.writeStream.foreachBatch(add_new_lines), out_dir, "unique_lines", every)
     return table.read().drop("day")
 
 
-def _write_files(rows: DataFrame, out_dir: str, name: str, folders: tuple[str, ...], every: str | None) -> DataFrame:
+def _write_files(
+    rows: DataFrame,
+    out_dir: str,
+    name: str,
+    folders: tuple[str, ...],
+    every: str | None,
+    chore: Callable[[], None] = lambda: None,
+) -> DataFrame:
     """Write a stream through Spark's file sink, whose own log makes each batch count exactly once."""
     spark, path = rows.sparkSession, f"{out_dir}/{name}"
     writer = rows.hint("rebalance", *folders).writeStream.partitionBy(*folders) if folders else rows.writeStream
     with skippable_timestamps(spark):
-        run_stream(writer.format("parquet").option("path", path), out_dir, name, every)
+        run_stream(writer.format("parquet").option("path", path), out_dir, name, every, chore)
     return spark.read.schema(rows.schema).parquet(path)

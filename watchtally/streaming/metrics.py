@@ -9,6 +9,7 @@ samples count once, so a batch that is replayed after a crash changes nothing.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from watchtally.functions.times import (
     STEP,
     ceil_to,
     first_instant,
+    hour_of,
     hours_between,
     last_instant,
     utc_day,
@@ -30,17 +32,11 @@ from watchtally.operators.holds import join_periods
 from watchtally.operators.instants import AT, increases, lookback_chunks, screened
 from watchtally.plans.capacity.nodes import NODE_JOB
 from watchtally.plans.health.nodes import NOT_LOOPBACK
-from watchtally.plans.rules.thresholds import (
-    ALERT_STEP,
-    AlertRules,
-    breaches,
-    read_alert_rules,
-    rule_lookup,
-    watched_samples,
-)
-from watchtally.sinks.folders import output_folder
+from watchtally.plans.rules.thresholds import AlertRules, breaches, read_alert_rules, rule_lookup, watched_samples
+from watchtally.sinks.daily import DailyTable
+from watchtally.sinks.folders import materialized, output_folder
 from watchtally.sinks.samples import SAMPLE_COLUMNS
-from watchtally.sinks.tables import KeyedTable, Table
+from watchtally.sources.alert_states import ALERT_STEP
 from watchtally.sources.tables import Data, stream_table
 from watchtally.streaming.runner import run_stream
 
@@ -61,24 +57,22 @@ def rule_record_stream(
 ) -> DataFrame:
     """Follow the samples and keep each node's five-minute receive rate in the keyed table ``receive_rates``."""
     out_dir = output_folder(spark, out_dir)
-    rates = KeyedTable(spark, f"{out_dir}/receive_rates", _RATE_COLUMNS, [*AT, "instance", "day"], partition_by=["day"])
+    rates = DailyTable(spark, f"{out_dir}/receive_rates", _RATE_COLUMNS, "day", [*AT, "instance", "day"])
 
-    def record(samples: DataFrame) -> None:
-        rates.upsert(
-            increases(samples, RECEIVED_BYTES)
+    def update(new: DataFrame, kept: DailyTable, batch: int) -> None:
+        instant = first_instant("ts", STEP).alias("instant")
+        touched = new.select(instant, "cluster").distinct()
+        nearby = _within_hours(kept, new.select(hour_of("ts"))).select("*", instant)
+        rates.append(
+            increases(nearby.join(touched, touched.columns, "left_semi") if batch else new, RECEIVED_BYTES)
             .groupBy(*AT, *label_columns("instance"))
             .agg((F.sum("value") / LOOKBACK).alias("bytes_per_second"), F.count("*").alias("n_series"))
-            .withColumn("day", utc_day("eval_ts"))
+            .withColumn("day", utc_day("eval_ts")),
+            batch,
         )
 
-    def correct(new: DataFrame, kept: Table) -> None:
-        instant = first_instant("ts", STEP).alias("instant")
-        touched = new.select(instant, "cluster").distinct()
-        nearby = kept.read().where(kept.near(new, ["ts"])).select("*", instant)
-        record(nearby.join(touched, touched.columns, "left_semi"))
-
     arriving = screened(stream_table(spark, data, "metric_samples"), [RECEIVED_BYTES])
-    _follow(arriving, out_dir, "receive_rates", record, correct, every)
+    _follow(arriving, out_dir, "receive_rates", update, every)
     return rates.read().drop("day")
 
 
@@ -92,21 +86,22 @@ def alert_episode_stream(
     out_dir = output_folder(spark, out_dir)
     rules = read_alert_rules(spark, data)
     key = [*_SUBJECT, "active_at", "resolved_day"]
-    episodes = KeyedTable(spark, f"{out_dir}/episodes", _EPISODE_COLUMNS, key, partition_by=["resolved_day"])
-
-    def record(samples: DataFrame) -> None:
-        episodes.upsert(_as_episodes(breaches(lookback_chunks(samples, ALERT_STEP), rules), rules))
+    episodes = DailyTable(spark, f"{out_dir}/episodes", _EPISODE_COLUMNS, "resolved_day", key)
 
-    def correct(new: DataFrame, kept: Table) -> None:
+    def update(new: DataFrame, kept: DailyTable, batch: int) -> None:
+        if batch == 0:
+            episodes.append(_as_episodes(breaches(lookback_chunks(new, ALERT_STEP), rules), rules), batch)
+            return
         hour = _each_hour(first_instant("ts", ALERT_STEP), last_instant("ts", LOOKBACK, ALERT_STEP))
         touched = new.select(hour, *SERIES).distinct()
-        chunks = lookback_chunks(_looked_back_on(new.select(hour), kept), ALERT_STEP)
+        looked_back_on = new.select(hour).select(F.explode(F.array(F.col("hour") - HOUR, "hour")))
+        chunks = lookback_chunks(_within_hours(kept, looked_back_on), ALERT_STEP)
         fresh = breaches(chunks.join(touched, touched.columns, "left_semi"), rules).select(*_SUBJECT, "start", "end")
-        old = _within_reach(episodes.read(), new, rules).join(touched, list(SERIES), "left_semi")
-        episodes.replace(old, _as_episodes(fresh.unionByName(_held_outside(touched, old)), rules))
+        old = _within_reach(episodes, new, rules, batch).join(touched, list(SERIES), "left_semi")
+        episodes.replace(old, _as_episodes(fresh.unionByName(_held_outside(touched, old)), rules), batch)
 
     arriving = watched_samples(stream_table(spark, data, "metric_samples"), rules)
-    _follow(arriving, out_dir, "episodes", record, correct, every)
+    _follow(arriving, out_dir, "episodes", update, every)
     return with_label_text(episodes.read().drop("metric", "resolved_day"))
 
 
@@ -114,20 +109,16 @@ def _follow(
     arriving: DataFrame,
     out_dir: str,
     name: str,
-    record: Callable[[DataFrame], None],
-    correct: Callable[[DataFrame, Table], None],
+    update: Callable[[DataFrame, DailyTable, int], None],
     every: str | None,
 ) -> None:
-    """Keep each batch's samples. ``record`` takes the first batch; ``correct`` each later one, and all kept so far."""
-    kept = Table(arriving.sparkSession, f"{out_dir}/{name}_samples", SAMPLE_COLUMNS, ["sample_day"])
+    """Keep each batch's samples, then call ``update`` with them, with all kept so far and with the batch's number."""
+    kept = DailyTable(arriving.sparkSession, f"{out_dir}/{name}_samples", SAMPLE_COLUMNS, "sample_day")
 
-    def take(batch: DataFrame, _: int) -> None:
-        is_first = not kept.loads()
-        new = kept.append_and_read(batch.withColumn("sample_day", utc_day("ts")))
-        if is_first:
-            record(new)
-        else:
-            correct(new, kept)
+    def take(batch: DataFrame, number: int) -> None:
+        with materialized(batch.withColumn("sample_day", utc_day("ts"))) as new:
+            kept.append(new, number)
+            update(new, kept, number)
 
     run_stream(arriving.writeStream.foreachBatch(take), out_dir, name, every)
 
@@ -136,18 +127,18 @@ def _each_hour(first: Column, last: Column) -> Column:
     return F.explode(hours_between(first, last)).alias("hour")
 
 
-def _looked_back_on(hours: DataFrame, kept: Table) -> DataFrame:
-    """The kept samples of these hours and of the hours just before them."""
-    starts = hours.select(F.explode(F.array(F.col("hour") - HOUR, "hour")).alias("start"))
-    ts = F.timestamp_seconds("start")
-    return kept.read().where(kept.near(starts.withColumns({"ts": ts, "sample_day": utc_day(ts)}), ["ts"]))
+def _within_hours(kept: DailyTable, hours: DataFrame) -> DataFrame:
+    """The kept samples of the hours whose starts are the one column of ``hours``. Only their days are listed."""
+    starts = hours.toDF("start").agg(F.collect_set("start")).first()[0]
+    rows = kept.read(datetime.fromtimestamp(start, UTC).date() for start in starts)
+    return rows.withColumn("hour", hour_of("ts")).where(is_among("hour", starts)).drop("hour")
 
 
-def _within_reach(episodes: DataFrame, new: DataFrame, rules: AlertRules) -> DataFrame:
+def _within_reach(episodes: DailyTable, new: DataFrame, rules: AlertRules, batch: int) -> DataFrame:
     """The episodes of the current rules that were not resolved before the day of the earliest new sample."""
     first_day = new.agg(F.min("sample_day")).first()[0]
-    of_current_rule = is_among("rule_id", (rule["rule_id"] for rule in rules))
-    return episodes.where((F.col("resolved_day") >= first_day) & of_current_rule)
+    days = [day for day in episodes.days() if first_day and day >= first_day]
+    return episodes.read(days, batch).where(is_among("rule_id", (rule["rule_id"] for rule in rules)))
 
 
 def _held_outside(touched: DataFrame, episodes: DataFrame) -> DataFrame:

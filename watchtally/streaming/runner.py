@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql.streaming import DataStreamWriter
 
+_SECONDS_BETWEEN_CHORES = 60
+
+
+def run_stream(
+    writer: DataStreamWriter, out_dir: str, name: str, every: str | None, chore: Callable[[], None] = lambda: None
+) -> None:
+    """Run until all that has arrived is done or, with an interval like ``1 minute``, until stopped.
 
-def run_stream(writer: DataStreamWriter, out_dir: str, name: str, every: str | None) -> None:
-    """Run until all that has arrived is done or, with an interval like ``1 minute``, until stopped."""
+    ``chore`` is called beside the stream: at its start, and then once a minute.
+    """
     paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     query = paced.option("checkpointLocation", f"{out_dir}/progress/{name}").start()
     try:
-        query.awaitTermination()
+        chore()
+        while not query.awaitTermination(_SECONDS_BETWEEN_CHORES):
+            chore()
     finally:
         query.stop()
