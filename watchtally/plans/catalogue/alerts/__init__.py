@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from watchtally.plans.catalogue.alerts import capacity, control_plane, monitoring, nodes, services, storage, workloads
+from watchtally.plans.catalogue.alerts.summaries import SUMMARIES
 from watchtally.plans.catalogue.entries import Entry
 
 
-def standard_alerts() -> list[Entry]:
-    """All alerts but the info inhibitor, which follows from the others, and the helpers that they read."""
-    subjects = (workloads, capacity, control_plane, nodes, monitoring, storage, services)
-    return [entry for subject in subjects for entry in subject.entries()]
+def standard_alerts(office_prefix: str = services.OFFICE_PREFIX) -> list[Entry]:
+    """All alerts but the info inhibitor, which follows from the others, and the helpers that they read.
+
+    The names of the office service's alerts start with ``office_prefix``; set it to the name that your routes use.
+    """
+    subjects = (workloads, capacity, control_plane, nodes, monitoring, storage)
+    entries = [*(entry for subject in subjects for entry in subject.entries()), *services.entries(office_prefix)]
+    return [entry.saying(SUMMARIES.get(entry.name, entry.summary)) for entry in entries]

@@ -2,16 +2,19 @@
 
 A dashboard variable such as namespace, pod or instance is a label of the results, so one computation serves
 every choice of it. Panels that differ only in such a choice, or that show the same figure as a graph and
-as a table, are one entry here.
+as a table, are one entry here. Entries are named ``topic/title``; ``dashboards`` says where each is shown.
 """
 
 from __future__ import annotations
 
-from watchtally.plans.catalogue.entries import Entry
+from watchtally.plans.catalogue.dashboards import queries_served
+from watchtally.plans.catalogue.entries import PANEL, Entry
 from watchtally.plans.catalogue.panels import control_plane, messaging, monitoring, nodes, resources
 
 
 def standard_panels() -> list[Entry]:
-    """All panel queries, and the helpers that they read."""
+    """The entries that some standard dashboard shows, and the helpers that they read."""
     subjects = (resources, nodes, control_plane, monitoring, messaging)
-    return [entry for subject in subjects for entry in subject.entries()]
+    entries = [entry for subject in subjects for entry in subject.entries()]
+    shown = {name for _, name in queries_served(entries)}
+    return [entry for entry in entries if entry.kind != PANEL or entry.name in shown]

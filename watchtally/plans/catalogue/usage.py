@@ -12,7 +12,7 @@ from watchtally.operators.joins import stack
 from watchtally.plans.catalogue.backfill import raw_metrics, standard_rules
 from watchtally.plans.catalogue.entries import ALERT, HELPER, PANEL, RECORD, Entry
 from watchtally.plans.catalogue.panels import standard_panels
-from watchtally.sources.samples import read_samples
+from watchtally.sources.samples import read_all_samples
 from watchtally.sources.tables import Data, config_frame
 
 _COUNTED_AS = {RECORD: "n_records", HELPER: "n_records", ALERT: "n_alerts", PANEL: "n_panels"}
@@ -32,7 +32,7 @@ def metric_usage_report(spark: SparkSession, data: Data, entries: Sequence[Entry
     rows = ({"metric": metric, **counts} for metric, counts in readers.items())
     read = config_frame(spark, rows, "metric string, n_records bigint, n_alerts bigint, n_panels bigint")
 
-    per_cluster = read_samples(spark, data).groupBy("metric", "cluster")
+    per_cluster = read_all_samples(spark, data).groupBy("metric", "cluster")
     stored = per_cluster.agg(F.count("*").alias("n_rows"), F.max("ts").alias("last_ts"))
     totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("n_rows", "n_records", "n_alerts", "n_panels"))
     n_readers = F.col("n_records") + F.col("n_alerts") + F.col("n_panels")
