@@ -5,16 +5,21 @@ from __future__ import annotations
 import inspect
 import re
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import watchtally
+from tests.books import fill_bucket, timesheet
 from tests.compare import plan_of, rows_of
 from watchtally.functions.points import POINTS
 from watchtally.jobs import all_jobs
 from watchtally.operators.chunks import hourly_chunks
 from watchtally.operators.joins import enrich
+from watchtally.plans.catalogue.backfill import dashboard_catalogue_refresh, rule_catalogue_run, standard_rules
+from watchtally.plans.catalogue.panels import standard_panels
 from watchtally.plans.health.services import cache_hit_ratio
 from watchtally.plans.series.statistics import counter_rates, top_pods_by_memory
 
@@ -33,6 +38,33 @@ def test_no_query_crosses_tables_leaves_the_jvm_or_gathers_rows_in_one_task(spar
         assert shuffles(plan).count("SinglePartition") == (name == "series_latest"), name
 
 
+def test_no_write_crosses_tables_or_gathers_rows_and_few_leave_the_jvm(spark, small_dir, tmp_path, monkeypatch):
+    files = fill_bucket(tmp_path / "files", {"input.xlsx": timesheet({}), "a.csv": b"id\n1", "n/_a.log": b"x"})
+    jobs = {name: job for name, job in all_jobs().items() if "out_dir" in inspect.signature(job).parameters}
+    # A part of each catalogue has the same kinds of plan as the whole.
+    jobs["rule_catalogue_run"] = partial(rule_catalogue_run, rules=standard_rules()[::7])
+    jobs["dashboard_catalogue_refresh"] = partial(dashboard_catalogue_refresh, panels=standard_panels()[::25])
+    arguments = {"bucket_dir": files, "log_dir": files, "data": small_dir}
+    write, plans = DataFrameWriter.parquet, []
+
+    def noted(writer: DataFrameWriter, path: str) -> None:
+        plans.append((path, plan_of(writer._df)))
+        write(writer, path)
+
+    def run(job) -> None:
+        job(spark, **{name: arguments[name] for name in inspect.signature(job).parameters.keys() & arguments})
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(run, jobs.values()))
+    assert len(plans) > len(jobs)
+    for path, plan in plans:
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), path
+        assert "SinglePartition" not in shuffles(plan), path
+        # Python only handles files and the state of notification groups.
+        assert "Arrow" not in plan or re.search("object_name|location|all_seen_since", plan), path
+
+
 def test_nothing_lives_only_on_executors():
     source = "".join(file.read_text(encoding="utf-8") for file in Path(watchtally.__file__).parent.rglob("*.py"))
     assert not re.search(r"(?i)local_?checkpoint|\.rdd\b|toPandas", source)
