@@ -60,7 +60,8 @@ def test_no_write_crosses_tables_or_gathers_rows_and_few_leave_the_jvm(spark, sm
     assert len(plans) > len(jobs)
     for path, plan in plans:
         assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), path
-        assert "SinglePartition" not in shuffles(plan), path
+        # The one exception gathers each task's sums of errors.
+        assert shuffles(plan).count("SinglePartition") == ("/forecast_errors/" in path), path
         # Python only handles files and the state of notification groups.
         assert "Arrow" not in plan or re.search("object_name|location|all_seen_since", plan), path
 

@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from watchtally.functions.selectors import Selector
 from watchtally.jobs import Job, all_jobs
@@ -31,8 +31,8 @@ _OPTIONS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = dict(sorted(all_jobs().items()))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    jobs = dict(sorted((jobs or all_jobs()).items()))
     parser = argparse.ArgumentParser(prog="watchtally", description="Run one job on a folder of data.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     commands.add_parser("list", help="name all jobs")
