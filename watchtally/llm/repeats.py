@@ -58,7 +58,8 @@ def mark_repeats(
     anchor_lengths = sorted({max(1, window // 4), window - window // 12, window})
     with scratch_tables(docs.sparkSession) as store:
         runs = _repeated_windows(texts, window, anchor_lengths, most_segments, store)
-        covered = materialize(_merged_spans(runs, window))
+        spans = _merged(runs.withColumn("end", F.col("end") + (window - 1))).groupBy("key")
+        covered = materialize(spans.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
 
     keyed = docs.select(F.struct("*").alias("row"), row_key().alias("key"))
     marked = keyed.join(covered, "key", "left").select("row", "row.text", "spans")
@@ -81,14 +82,12 @@ def remove_repeats(docs: DataFrame, window: int = 400) -> DataFrame:
     return marked.select(*((text if name == "text" else F.col("others")[name]).alias(name) for name in docs.columns))
 
 
-def _merged_spans(runs: DataFrame, window: int) -> DataFrame:
-    """Runs of windows as each text's list of byte ranges, joined where they overlap or touch."""
+def _merged(ranges: DataFrame) -> DataFrame:
+    """Each key's ranges from ``start`` up to ``end``, none within another, joined where they overlap or touch."""
     in_order = Window.partitionBy("key").orderBy("start")
-    ranges = runs.withColumn("end", F.col("start") + F.col("n_windows") + (window - 1))
     opens = F.col("start") > F.lag("end", default=-1).over(in_order)
     numbered = ranges.withColumn("opens", opens).withColumn("number", F.count_if("opens").over(in_order))
-    spans = numbered.groupBy("key", "number").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    return numbered.groupBy("key", "number").agg(F.min("start").alias("start"), F.max("end").alias("end"))
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.Array:
@@ -103,7 +102,7 @@ def _cut_out(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.Arr
 def _repeated_windows(
     texts: DataFrame, window: int, anchor_lengths: Sequence[int], most_segments: int, store: Store
 ) -> DataFrame:
-    """For texts (key, text, copies), the runs (key, start, n_windows) of windows that occur more than once."""
+    """For texts (key, text, copies), the runs (key, start, end) of starts of windows that occur more than once."""
     anchor_length, *longer = anchor_lengths
     segments = store(_segments(texts, window, anchor_length))
     sightings = segments.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("n"))
@@ -116,14 +115,14 @@ def _repeated_windows(
     judged = distinct.join(distinct.groupBy("anchor").agg(is_crowded.alias("is_crowded")), "anchor")
     passages = store(_with_bytes(judged, texts, window))
 
-    schema = "anchor long, digest long, first int, n_repeated int"
+    schema = "anchor long, digest long, run_start int, run_end int"
     found = map_groups(passages.where(~F.col("is_crowded")), ["anchor"], partial(_search, window=window), schema)
     crowded = passages.where("is_crowded").select(F.struct(*_SEGMENT).alias("key"), "text", "copies")
     if not crowded.isEmpty():
         deeper = _repeated_windows(crowded, window, longer, most_segments, store)
-        found = found.union(deeper.select("key.*", "start", "n_windows"))
-    start = F.col("start") + F.col("first")
-    return places.join(found, _SEGMENT).select("key", start.alias("start"), F.col("n_repeated").alias("n_windows"))
+        found = found.union(_merged(deeper).select("key.*", "start", "end"))
+    sides = ((F.col("start") + F.col(f"run_{side}")).alias(side) for side in ("start", "end"))
+    return places.join(found, _SEGMENT).select("key", *sides)
 
 
 def _segments(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
@@ -178,7 +177,7 @@ def _search(batch: pa.RecordBatch, groups: np.ndarray, window: int) -> Iterator[
         is_repeated = _weigh_windows(np.insert(data, offsets[1:], _SEPARATOR), weights, window) * (weights > 0) > 1
         starts, ends = np.flatnonzero(np.diff(is_repeated, prepend=False)).reshape(-1, 2).T
         owners = {name: some[name].take(segment[starts]) for name in _SEGMENT}
-        yield {**owners, "first": place[starts], "n_repeated": ends - starts}
+        yield {**owners, "run_start": place[starts], "run_end": place[ends]}
 
 
 def _weigh_windows(data: np.ndarray, weights: np.ndarray, window: int) -> np.ndarray:
