@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchtally.llm.common.tables import Store
+from watchtally.llm.common.tables import Store, summary_by
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
@@ -34,7 +34,7 @@ def _has_only_stars(edges: DataFrame) -> bool:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    return summary_by(edges, "node", F.min("root").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -41,6 +41,15 @@ def row_key(*more: Column) -> Column:
     return F.struct(doc_id(), F.xxhash64(text_bytes(), *more).alias("content"))
 
 
+def summary_by(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """``rows.groupBy(key).agg(...)`` for a result that is to be joined back to the rows.
+
+    Adaptive execution splits the hot keys of a join only if both sides come straight from a shuffle. Giving the key
+    as an aggregate makes Spark shuffle the summary again, where it would otherwise join in the aggregating tasks.
+    """
+    return rows.groupBy(F.col(key).alias("grouped")).agg(F.min(key).alias(key), *aggregates).drop("grouped")
+
+
 def lookup(rows: DataFrame, n_bytes: int) -> DataFrame:
     """One side of a join that is known to hold at most ``n_bytes``: broadcast if that is little, else shuffled."""
     return rows.hint("broadcast" if n_bytes <= MOST_BROADCAST_BYTES else "merge")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from watchtally.llm.anchors import Segmenter
 from watchtally.llm.common.arrays import bytes_of, changes, expand
 from watchtally.llm.common.batches import Columns, map_batches, map_groups, numbers, pools
-from watchtally.llm.common.tables import Store, row_key, scratch_tables, text_bytes
+from watchtally.llm.common.tables import Store, row_key, scratch_tables, summary_by, text_bytes
 from watchtally.llm.suffix_array import common_prefixes, suffix_array
 from watchtally.sinks.folders import materialize
 
@@ -105,14 +105,14 @@ def _repeated_windows(
     """For texts (key, text, copies), the runs (key, start, end) of starts of windows that occur more than once."""
     anchor_length, *longer = anchor_lengths
     segments = store(_segments(texts, window, anchor_length))
-    sightings = segments.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("n"))
+    sightings = summary_by(segments, "anchor", F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("n"))
     places = store(segments.join(sightings.where(F.col("n") > 1), "anchor", "left_semi"))
 
     distinct = places.groupBy(*_SEGMENT).agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start", "n_windows")).alias("source")
     )
     is_crowded = (F.count("*") > most_segments) & F.lit(bool(longer))
-    judged = distinct.join(distinct.groupBy("anchor").agg(is_crowded.alias("is_crowded")), "anchor")
+    judged = distinct.join(summary_by(distinct, "anchor", is_crowded.alias("is_crowded")), "anchor")
     passages = store(_with_bytes(judged, texts, window))
 
     schema = "anchor long, digest long, run_start int, run_end int"
