@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.llm.common.batches import numbers
+from watchtally.llm.common.tables import summary_by
 
 
 def tiled(rows: DataFrame, group: str, member: str, is_left: Column, is_right: Column, load: Column) -> DataFrame:
@@ -23,7 +24,7 @@ def tiled(rows: DataFrame, group: str, member: str, is_left: Column, is_right: C
     sided = rows.withColumns({"left": is_left, "right": is_right})
     blocks = (F.ceil(F.sum(F.when(F.col(side), load))).alias(f"n_{side}") for side in ("left", "right"))
     n_left, n_right = F.col("n_left"), F.col("n_right")
-    shapes = sided.groupBy(group).agg(*blocks).where((n_left > 0) & (n_right > 0))
+    shapes = summary_by(sided, group, *blocks).where((n_left > 0) & (n_right > 0))
 
     row, column = F.pmod(F.xxhash64(member), n_left), F.pmod(F.xxhash64(member), n_right)
     across = F.when(F.col("left"), F.sequence(row * n_right, (row + 1) * n_right - 1)).otherwise(F.array())

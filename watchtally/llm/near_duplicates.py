@@ -3,7 +3,7 @@
 Listing the pairs of a bucket would cost the square of its size. Groups need only enough links to be connected:
 
 1. Texts with equal sets become one.
-2. Every member of a bucket is compared with the bucket's leader. That connects nearly all of any group of copies.
+2. Every text is compared with the leader of most of its buckets. That connects nearly all of any group of copies.
 3. Buckets that still hold several components are searched in full, so no link between components is lost. Members
    with too many shingles of their own to resemble anyone leave first, the largest component is not compared with
    itself, and the rest is compared in bounded tiles that emit one link per pair of components.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from watchtally.llm.common.arrays import list_rows, offsets_of, sums_between, values_of
 from watchtally.llm.common.batches import Columns, map_groups, map_texts, numbers
 from watchtally.llm.common.components import connected_components, to_roots
-from watchtally.llm.common.tables import doc_id, row_key, scratch_tables, whole_text
+from watchtally.llm.common.tables import doc_id, row_key, scratch_tables, summary_by, whole_text
 from watchtally.llm.common.tiles import tile_sides, tiled
 from watchtally.llm.sketches import SIGNATURE, Resemblance, estimate_similarities, sketch_matrix
 from watchtally.sinks.folders import materialize
@@ -55,8 +55,7 @@ def near_duplicate_groups(
 
         members = store(_shared_buckets(distinct))
         sets = store(_full_sets(docs, distinct.join(members.select("doc_id").distinct(), "doc_id"), rule))
-        with_leaders = members.select(F.col("leader").alias("host"), "doc_id", "n_shingles").distinct()
-        links = _confirmed_links(store(with_leaders).withColumn("component", F.col("doc_id")), sets, rule, tile_docs)
+        links = _confirmed_links(store(_leader_meetings(members)), sets, rule, tile_docs)
         components = connected_components(links, store)
 
         groups = signed.join(distinct.select("digest", F.col("doc_id").alias("group")), "digest", "left")
@@ -86,10 +85,19 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
 def _shared_buckets(distinct: DataFrame) -> DataFrame:
     """The members of every bucket with several, each with the bucket's ``leader``."""
     members = distinct.select(F.explode("buckets").alias("bucket"), "doc_id", "n_shingles")
-    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
+    buckets = summary_by(members, "bucket", F.min("doc_id").alias("leader"), F.count("*").alias("n"))
     return members.join(buckets.where(F.col("n") > 1).drop("n"), "bucket")
 
 
+def _leader_meetings(members: DataFrame) -> DataFrame:
+    """Each leader as a ``host``, with the texts that find it at the head of more of their buckets than any other."""
+    is_leader = F.col("leader") == F.col("doc_id")
+    tallies = members.groupBy("doc_id", "n_shingles", "leader").agg(F.count("*").alias("n"))
+    closest = F.min_by("leader", F.struct(-F.col("n"), "leader")).alias("host")
+    chosen = tallies.groupBy("doc_id", "n_shingles", is_leader).agg(closest)
+    return chosen.select("host", "doc_id", "n_shingles", F.col("doc_id").alias("component"))
+
+
 def _full_sets(docs: DataFrame, wanted: DataFrame, rule: Resemblance) -> DataFrame:
     def shingle(texts: pa.Array) -> Columns:
         hashes, offsets = rule.shingles(texts)
@@ -103,7 +111,9 @@ def _mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
     """The members of buckets with several components, with the ``largest`` of those and the ``fewest`` shingles."""
     placed = to_roots(members.withColumn("component", F.col("doc_id")).drop("leader"), "component", components)
     parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min("n_shingles").alias("fewest"))
-    buckets = parts.groupBy("bucket").agg(
+    buckets = summary_by(
+        parts,
+        "bucket",
         F.min_by("component", F.struct(-F.col("n"), "component")).alias("largest"),
         F.min("fewest").alias("fewest"),
         F.count("*").alias("n"),
