@@ -18,13 +18,13 @@ from watchtally.llm.common.arrays import binary_rows, bytes_of, list_rows, offse
 # Ids leave the operators as binary columns of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 # Text per call. The more there is, the more of its words are repeats, which cost next to nothing.
-TOKEN_POOL_BYTES = 20 * 2**20
+TOKEN_POOL_BYTES = 8 * 2**20
 
 # The bytes that a white-space character can end with in UTF-8.
 _SPACE_TAILS = bytes(sorted({chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()}))
 _CHUNKS_PER_STRING, _STRINGS_PER_CALL = 64, 32
 _BYTES_PER_SCAN = 2**18
-_MOST_REMEMBERED_BYTES = 48 * 2**20
+_MOST_REMEMBERED_BYTES = 32 * 2**20
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:
