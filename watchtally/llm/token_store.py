@@ -20,15 +20,15 @@ from pyspark.sql import functions as F
 
 from watchtally.llm.common.arrays import binary_rows, offsets_of
 from watchtally.llm.common.batches import Columns, map_batches, pools
-from watchtally.llm.common.tables import doc_id, whole_text
+from watchtally.llm.common.tables import doc_id, lookup, whole_text
 from watchtally.llm.common.tokens import TOKEN_POOL_BYTES, shared_encoder
 from watchtally.llm.range_coder import CorruptBlock, decode_block, encode_block
-from watchtally.operators.joins import enrich
 from watchtally.sinks.folders import literal_path
 from watchtally.sources.tables import config_frame
 
 _FRAMES = "part int, start long, n_ids long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
 _PARTS = "part int, part_start long"
+_BYTES_PER_PART = 32
 # Frames are large and already compressed, so row groups are measured after every row.
 _FRAME_FILES = {
     "compression": "none",
@@ -97,7 +97,8 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                     "ids": binary_rows(ids, offsets),
                 }
 
-    frames = enrich(_read(spark, path, "frames", _FRAMES), _read(spark, path, "parts", _PARTS), "part")
+    parts = _read(spark, path, "parts", _PARTS)
+    frames = _read(spark, path, "frames", _FRAMES).join(lookup(parts, _BYTES_PER_PART * parts.count()), "part")
     return map_batches(frames, decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
