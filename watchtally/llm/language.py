@@ -11,6 +11,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchtally.functions.json_text import constant
 from watchtally.llm.common.batches import Columns, map_batches, pools
 from watchtally.llm.common.tables import doc_id, whole_text
 
@@ -18,6 +19,8 @@ UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _LEVEL = 5
+# Only about this many times the wanted texts of a language are ranked, however frequent it is.
+_OVERSAMPLING = 2
 # A compressor soon prefers a text's own past to its dictionary, so it starts afresh after this many bytes.
 _PIECE_BYTES = 4096
 # ASCII digits, punctuation and layout say little about a language, and become spaces.
@@ -29,7 +32,7 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """A raw-content zstandard dictionary for each ``lang`` of ``labelled``, the most frequent language first.
 
-    A dictionary is a sample of the language: ``excerpt_chars`` characters from the middle of each of
+    A dictionary is a sample of the language: ``excerpt_chars`` characters from the middle of each of up to
     ``docs_per_language`` texts, chosen by hash; equal excerpts are entered once. Rows with a null ``lang``, or whose
     ``text`` has no letter, teach nothing. More than ``most_languages`` labels are refused, which bounds the model.
     """
@@ -39,9 +42,10 @@ def learn_dictionaries(
         raise ValueError(f"there are more than {most_languages} languages; raise most_languages")
 
     middle = F.greatest((F.length("text") - excerpt_chars) / 2, F.lit(0)).cast("int") + 1
-    excerpts = known.where(F.col("text").rlike(_LETTER)).select(
-        "lang", F.substring("text", middle, excerpt_chars).alias("excerpt"), F.xxhash64("doc_id").alias("draw")
-    )
+    frequency = constant(frequencies, "map<string,double>")[F.col("lang")]
+    drawn = known.withColumn("draw", frequency * (F.xxhash64("doc_id") / 2.0**64 + 0.5))
+    usable = drawn.where(F.col("draw") <= _OVERSAMPLING * docs_per_language).where(F.col("text").rlike(_LETTER))
+    excerpts = usable.select("lang", "draw", F.substring("text", middle, excerpt_chars).alias("excerpt"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
     chosen = excerpts.withColumn("place", place).where(F.col("place") <= docs_per_language)
     samples = dict(chosen.groupBy("lang").agg(F.array_join(F.array_sort(F.collect_set("excerpt")), " ")).collect())
