@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,9 @@ def learn_dictionaries(
     """A raw-content zstandard dictionary for each ``lang`` of ``labelled``, the most frequent language first.
 
     A dictionary is a sample of the language: ``excerpt_chars`` characters from the middle of each of up to
-    ``docs_per_language`` texts, chosen by hash; equal excerpts are entered once. Rows with a null ``lang``, or whose
-    ``text`` has no letter, teach nothing. More than ``most_languages`` labels are refused, which bounds the model.
+    ``docs_per_language`` texts, chosen by hash. Equal excerpts are entered once, and those that read like another
+    language not at all. Rows with a null ``lang``, or whose ``text`` has no letter, teach nothing. More than
+    ``most_languages`` labels are refused, which bounds the model.
     """
     known = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), doc_id(), whole_text())
     frequencies = dict(known.groupBy("lang").count().take(most_languages + 1))
@@ -48,9 +50,10 @@ def learn_dictionaries(
     excerpts = usable.select("lang", "draw", F.substring("text", middle, excerpt_chars).alias("excerpt"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
     chosen = excerpts.withColumn("place", place).where(F.col("place") <= docs_per_language)
-    samples = dict(chosen.groupBy("lang").agg(F.array_join(F.array_sort(F.collect_set("excerpt")), " ")).collect())
+    samples = dict(chosen.groupBy("lang").agg(F.array_sort(F.collect_set("excerpt"))).collect())
     languages = sorted(samples, key=lambda lang: (-frequencies[lang], lang))
-    return dict(zip(languages, _plain_words(pa.array([samples[lang] for lang in languages], pa.string()))))
+    plain = [_plain_words(pa.array(samples[lang])) for lang in languages]
+    return {lang: b"".join(map(bytes.rstrip, own)) for lang, own in zip(languages, _without_strays(plain))}
 
 
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], least_margin: float = 0.02) -> DataFrame:
@@ -75,7 +78,7 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], least
             best, margin = np.full(len(pool), -1), np.zeros(len(pool))
             readable = np.flatnonzero(pc.match_substring_regex(pool["text"], _LETTER))
             if shared.value and len(readable):
-                best[readable], margin[readable] = _compare(pool["text"].take(readable), compressors)
+                best[readable], margin[readable] = _compare(_plain_words(pool["text"].take(readable)), compressors)
             accepted = np.where(margin >= least_margin, best, -1)
             yield {"doc_id": pool["doc_id"], "language": names[accepted], "closest": names[best], "margin": margin}
 
@@ -83,6 +86,17 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], least
     return map_batches(docs.select(doc_id(), whole_text()), identify, schema)
 
 
+def _without_strays(samples: list[list[bytes]]) -> list[list[bytes]]:
+    """Judge each half of every language's excerpts by the other halves. Wrong labels and quotations fail that test."""
+    kept = [[] for _ in samples]
+    for half in (0, 1):
+        compressors = [_compressor(b"".join(own[1 - half :: 2])) for own in [*samples, []]]
+        for number, own in enumerate(samples):
+            closest, _ = _compare(own[half::2], compressors)
+            kept[number] += compress(own[half::2], closest == number)
+    return [sound or own for sound, own in zip(kept, samples)]
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(
         _LEVEL, dict_size=len(content), min_match=4, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False
@@ -101,9 +115,8 @@ def _compressed_size(text: bytes, compressor: zstandard.ZstdCompressor) -> int:
     return sum(len(compressor.compress(text[at : at + _PIECE_BYTES])) for at in range(0, len(text), _PIECE_BYTES))
 
 
-def _compare(texts: pa.Array, compressors: list[zstandard.ZstdCompressor]) -> tuple[np.ndarray, np.ndarray]:
+def _compare(plain: list[bytes], compressors: list[zstandard.ZstdCompressor]) -> tuple[np.ndarray, np.ndarray]:
     """Per text, the best of all compressors but the last, and its margin over all others."""
-    plain = _plain_words(texts)
     sizes = np.array([[_compressed_size(text, compressor) for text in plain] for compressor in compressors], float)
     best, each = sizes[:-1].argmin(axis=0), np.arange(len(plain))
     smallest = sizes[best, each]
