@@ -114,3 +114,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = judge_quality(read_corpus_table(spark, data_dir, "documents"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+CORPUS_JOBS = (
+    language_predictions,
+    stored_token_digests,
+    balanced_shards,
+    near_duplicate_documents,
+    quality_scores,
+    repeated_span_digests,
+    near_duplicate_embeddings,
+    mixed_corpus,
+    packed_piece_digests,
+    quality_verdicts,
+)
