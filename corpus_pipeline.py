@@ -20,8 +20,8 @@ from watchtally.llm.repeats import remove_repeats
 from watchtally.sinks.folders import find, literal_path, new_folder, output_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-# Fifty words take more than this even where words are short.
-REPEAT_BYTES = 200
+# Passages of over fifty words take more than this.
+REPEAT_BYTES = 250
 END_ID = 1
 
 
