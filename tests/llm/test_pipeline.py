@@ -67,6 +67,12 @@ def test_a_second_run_repeats_no_finished_stage(spark, folder):
     assert sorted((folder / "out").iterdir()) == before
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[1:]])
+def test_a_later_stage_takes_odd_rows_on_its_own(spark, odd_docs, stage):
+    rows = stage(spark, odd_docs, "").collect()
+    assert rows and {row.doc_id for row in rows} <= {row[0] for row in ODD_ROWS}
+
+
 def test_an_empty_table_gives_no_pieces(spark, no_docs, tmp_path):
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -55,6 +55,17 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     any others. Rows equal in id, text and source get equal counts and take their positions in any order. An empty
     table stays empty.
     """
+    copies = _drawn_copies(docs.drop("copy", "position"), rates, seed)
+    return with_total_before(copies, "position", F.lit(1), F.lit(0), 1).select("row.*", "copy", "position")
+
+
+def shuffled_mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+    """The rows of ``mix_sources`` with just the columns of ``docs``, sorted into the order of their positions."""
+    return _drawn_copies(docs, rates, seed).orderBy("draw").select("row.*")
+
+
+def _drawn_copies(docs: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
+    """Every ``copy`` of each ``row``, with the hash ``draw`` that gives its place in the shuffle."""
     part_rate = F.col("rate") / F.col("n_draws")
     tables = rates.where(F.col("rate") > 0).withColumn("n_draws", F.ceil(F.col("rate") / _MOST_RATE_PER_DRAW))
     tables = tables.select(F.col("source").alias("name"), "n_draws", _poisson_distribution(part_rate).alias("cdf"))
@@ -71,8 +82,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     counted = rated.select("row", "ticket", count.alias("count"))
     numbers = F.when(F.col("count") > 0, F.sequence(F.lit(0), F.col("count") - 1))
     copies = counted.select("row", "ticket", F.explode(numbers).alias("copy"))
-    drawn = copies.select("row", "copy", F.xxhash64("ticket", "copy").alias("draw"))
-    return with_total_before(drawn, "position", F.lit(1), F.lit(0), 1).select("row.*", "copy", "position")
+    return copies.select("row", "copy", F.xxhash64("ticket", "copy").alias("draw"))
 
 
 def _source() -> Column:
