@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from watchtally.llm.common.tables import read_corpus_table
 from watchtally.llm.jobs import default_tokenizer
-from watchtally.llm.mixing import mix_sources, repetition_rates
+from watchtally.llm.mixing import repetition_rates, shuffled_mix
 from watchtally.llm.near_duplicates import drop_near_duplicates
 from watchtally.llm.packing import pack_sequences, pieces_of
 from watchtally.llm.quality_rules import drop_outliers
@@ -44,7 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw one shuffled epoch in which a source weighs the root of its bytes. Copies keep their document's id."""
     docs = docs.select(*DOCUMENT_COLUMNS)
-    return mix_sources(docs, repetition_rates(docs)).select(*DOCUMENT_COLUMNS)
+    return shuffled_mix(docs, repetition_rates(docs))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
