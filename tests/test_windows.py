@@ -35,9 +35,17 @@ def per_series(samples: list[dict], range_fn: str, window: int, step: int, horiz
     return [row for row in rows if row[-1] is not None]
 
 
+def resampled(resolution: int) -> list[dict]:
+    return [
+        sample(metric, (instant - micros(0)) // 1_000_000, value, cluster, **json.loads(labels))
+        for instant, cluster, metric, labels, value in per_series(SAMPLES, "last", 300, resolution)
+    ]
+
+
 def per_group(number: int, term: Term, step: int) -> list[tuple]:
     groups, grouping = defaultdict(list), term.grouping
-    for instant, cluster, _, text, value in per_series(SAMPLES, term.range_fn, term.window, step, term.horizon):
+    samples, step = resampled(term.resolution) if term.resolution else SAMPLES, term.step or step
+    for instant, cluster, _, text, value in per_series(samples, term.range_fn, term.window, step, term.horizon):
         labels = json.loads(text)
         names = labels.keys() - set(grouping.without) if grouping.by is None else labels.keys() & set(grouping.by)
         is_kept = not term.test or COMPARISONS[term.test.comparison](value, term.test.limit)
@@ -52,6 +60,16 @@ def assert_terms(spark, terms: list[Term], step: int) -> None:
     assert_same_rows(evaluate_terms(frame(spark, "metric_samples", SAMPLES), dict(enumerate(terms)), step), expected)
 
 
+def test_terms_of_different_steps_in_one_pass(spark):
+    grids = product(("increase", "max", "forecast"), (120, 1800), (30, 180, None))
+    assert_terms(spark, [Term(ALL, range_fn, window, step=step) for range_fn, window, step in grids], 300)
+
+
+def test_sub_queries_read_resampled_series(spark):
+    grids = product(("irate", "increase", "avg"), (700, 7200), (60, 300))
+    assert_terms(spark, [Term(ALL, range_fn, window, resolution=inner) for range_fn, window, inner in grids], 180)
+
+
 @pytest.mark.parametrize("step", [60, 77, 300, 420])
 def test_instant_values(spark, step):
     values = instant_values(frame(spark, "metric_samples", SAMPLES), ALL, step=step)
