@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from watchtally.llm.common.tables import lookup
 
-_RANGES_PER_TASK = 8
+_RANGES_PER_TASK = 32
 _BYTES_PER_RANGE = 32
 
 
