@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from watchtally.llm.common.tables import Store, doc_id, scratch_tables, text_bytes
+from watchtally.llm.common.tables import Store, doc_id, scratch_tables, summary_by, text_bytes
 from watchtally.llm.common.totals import with_total_before
 from watchtally.sinks.folders import materialize
 from watchtally.sources.tables import config_lookup
@@ -26,7 +26,7 @@ _LOT = ["shard", "target", "urgency", "lot"]
 def equal_text_links(docs: DataFrame) -> DataFrame:
     """A link from each document to the first one with the same text, which is fewer than all pairs. Null is empty."""
     digests = materialize(docs.select(doc_id(), F.unhex(F.sha2(text_bytes(), 256)).alias("digest")))
-    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    firsts = summary_by(digests, "digest", F.min("doc_id").alias("first"), F.count("*").alias("n"))
     return digests.join(firsts.where(F.col("n") > 1), "digest").select("doc_id", "first")
 
 
