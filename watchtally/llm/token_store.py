@@ -38,7 +38,7 @@ _FRAME_FILES = {
 }
 
 
-def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, block_ids: int = 2**21) -> None:
+def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, block_ids: int = 2**22) -> None:
     """Tokenize every whole text, end it with ``end_id``, and write a new store at ``path``.
 
     Only ``doc_id`` and ``text`` are read. A null or empty text is just the end id. Null ids come first; rows that
