@@ -66,10 +66,10 @@ def with_inputs(lines: DataFrame, inputs: Sequence[LogInput], keep_unclaimed: bo
 
     The globs become part of the plan, so lines are tagged where they are read, without a join or shuffle.
     """
-    numbers = (F.when(source.claims(F.col("file_path")), number).otherwise(-1) for number, source in enumerate(inputs))
+    numbers = (F.when(source.claims(F.col("file_path")), number) for number, source in enumerate(inputs))
     unfold = F.explode_outer if keep_unclaimed else F.explode
     sources = constant([{**vars(source), "marked": source.marked} for source in inputs], f"array<{_INPUT_TYPE}>")
-    claimed = lines.withColumn("source", unfold(F.array_remove(F.array(F.lit(-1), *numbers), -1)))
+    claimed = lines.withColumn("source", unfold(F.array_compact(F.array(*numbers).cast("array<int>"))))
     claimed = claimed.withColumn("source", F.get(sources, "source"))
     return claimed.select(*lines.columns, "source.input_id", "source.tags", "source.marked")
 

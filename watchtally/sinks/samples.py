@@ -45,12 +45,12 @@ class RecordedSeries:
     ) -> None:
         """Make ``samples`` all that ``metrics`` hold for the time that was computed from the samples ``source``.
 
-        That is each cluster's time from its first sample to its last result, within ``[start, end)``.
+        That is each cluster's time after its first sample up to its last result, within ``[start, end)``.
         """
         old = self.table.read().where(F.col("metric").isin(*metrics))
         if self.table.changes.loads():
-            reached = F.timestamp_micros(F.unix_micros("ts") + LOOKBACK * 1_000_000)
-            times = source.select("cluster", "ts", reached.alias("last")).union(samples.select("cluster", "ts", "ts"))
+            reached = (F.timestamp_micros(F.unix_micros("ts") + ahead) for ahead in (1, LOOKBACK * 1_000_000))
+            times = samples.select("cluster", "ts", F.col("ts").alias("last")).union(source.select("cluster", *reached))
             spans = times.groupBy("cluster").agg(F.min("ts").alias("first"), F.max("last").alias("last"))
             earliest = F.timestamp_micros(F.lit(source.agg(F.min(F.unix_micros("ts"))).first()[0]).cast("long"))
             recent = _narrowed(_narrowed(old, (), earliest, None), (), start, end).join(spans, "cluster")
