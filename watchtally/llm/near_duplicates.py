@@ -63,6 +63,7 @@ def near_duplicate_groups(
         groups = to_roots(groups, "group", components)
         undecided = store(_mixed_buckets(members, components))
         if not undecided.isEmpty():
+            sets = store(sets.join(undecided.select("doc_id").distinct(), "doc_id"))
             meetings = store(_likely_meetings(store(_hopeful(undecided, sets, rule)), sets, rule, tile_docs))
             links = _confirmed_links(meetings, sets, rule, tile_docs)
             groups = to_roots(groups, "group", connected_components(links, store))
@@ -126,10 +127,9 @@ def _hopeful(undecided: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFr
 
     This empties the large buckets that boilerplate and templates cause, at a cost linear in their size.
     """
-    own_sets = sets.join(undecided.select("doc_id").distinct(), "doc_id")
-    holders = own_sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    holders = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
     private = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where(F.col("n") == 1)
-    balance = own_sets.select("doc_id", F.size("shingles").alias("n")).union(private.select("doc_id", F.lit(-1)))
+    balance = sets.select("doc_id", F.size("shingles").alias("n")).union(private.select("doc_id", F.lit(-1)))
     judged = undecided.join(balance.groupBy("doc_id").agg(F.sum("n").alias("n_shared")), "doc_id")
     least_union = F.col("n_shingles") + F.greatest(F.col("fewest") - F.col("n_shared"), F.lit(0))
     return judged.where(rule.is_reached(F.col("n_shared"), least_union)).drop("fewest", "n_shared")
