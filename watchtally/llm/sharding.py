@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from watchtally.llm.common.tables import Store, doc_id, scratch_tables, summary_by, text_bytes
 from watchtally.llm.common.totals import with_total_before
+from watchtally.operators.joins import stack
 from watchtally.sinks.folders import materialize
 from watchtally.sources.tables import config_lookup
 
@@ -20,6 +21,8 @@ MOST_SHARDS = 256
 _N_LOTS = 2**14
 # Gains are told apart up to this power of two.
 _MOST_URGENCY = 3
+# Documents above this part of a shard are placed first, so that the small ones can even out what they leave.
+_BULKY = 1 / 32
 _LOT = ["shard", "target", "urgency", "lot"]
 
 
@@ -56,12 +59,15 @@ def assign_shards(
         nodes = rows.groupBy("doc_id").agg(F.sum("size").alias("size"), F.min("draw").alias("draw"))
         nodes = store(nodes.join(edges.select("doc_id").distinct(), "doc_id"))
         spread = store(_fill(nodes, [1] * n_shards))
-        placed, loads = _propagate(spread, edges, n_shards, (1 + slack) * share, most_sweeps, store)
+        placed = _propagate(spread, edges, n_shards, (1 + slack) * share, most_sweeps, store)
 
         labelled = store(rows.join(placed.select("doc_id", "shard"), "doc_id", "left"))
-        filled = _fill(labelled.where(F.col("shard").isNull()), [max(share - load, 0) for load in loads])
-        sharded = store(labelled.where(F.col("shard").isNotNull()).unionByName(filled))
-        redrawn = sharded.withColumn("draw", F.xxhash64("draw"))
+        parts, unlinked = [labelled.where(F.col("shard").isNotNull())], labelled.where(F.col("shard").isNull())
+        is_bulky = F.col("size") > _BULKY * share
+        for some in (unlinked.where(is_bulky), unlinked.where(~is_bulky)):
+            if not some.isEmpty():
+                parts.append(store(_fill(some, [max(share - load, 0) for load in _loads(stack(parts), n_shards)])))
+        redrawn = stack(parts).withColumn("draw", F.xxhash64("draw"))
         slotted = with_total_before(redrawn, "slot", F.lit(1), F.col("shard"), n_shards)
         return materialize(slotted.select("row.*", "shard", "slot"))
 
@@ -73,6 +79,11 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return proper.select(F.inline(F.array(F.struct("doc_id", "neighbour"), turned))).distinct()
 
 
+def _loads(rows: DataFrame, n_shards: int) -> list[int]:
+    held = dict(rows.groupBy("shard").sum("size").collect())
+    return [held.get(shard, 0) for shard in range(n_shards)]
+
+
 def _fill(rows: DataFrame, rooms: Sequence[float]) -> DataFrame:
     """Lay the rows end to end and cut them into one ``shard`` per room, in proportion to the rooms."""
     scale = (rows.agg(F.sum("size")).first()[0] or 0) / (sum(rooms) or 1)
@@ -84,10 +95,9 @@ def _fill(rows: DataFrame, rooms: Sequence[float]) -> DataFrame:
 
 def _propagate(
     nodes: DataFrame, edges: DataFrame, n_shards: int, capacity: float, most_sweeps: int, store: Store
-) -> tuple[DataFrame, list[int]]:
-    """The nodes after all moves, and the load of each shard."""
-    held = dict(nodes.groupBy("shard").sum("size").collect())
-    loads = [held.get(shard, 0) for shard in range(n_shards)]
+) -> DataFrame:
+    """The nodes after all moves."""
+    loads = _loads(nodes, n_shards)
     nodes, n_refused, has_moved = nodes.withColumn("rests", F.lit(False)), 0, True
     for sweep in range(most_sweeps):
         lot = F.pmod(F.xxhash64("doc_id", F.lit(sweep)), F.lit(max(1, _N_LOTS // n_shards**2))).cast("int")
@@ -102,7 +112,7 @@ def _propagate(
             break
         n_refused, has_moved = len(lots) - len(granted), bool(granted)
         nodes = store(_moved(nodes, wishes, granted))
-    return nodes, loads
+    return nodes
 
 
 def _wishes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
