@@ -17,6 +17,7 @@ from watchtally.llm.common.tables import doc_id, text_bytes, whole_text
 from watchtally.llm.common.text_counts import COUNTS, count_text
 from watchtally.llm.common.words import Words, window_hashes
 from watchtally.llm.weak_labels import LabelModel, fit_label_model, logistic, standard_labellers, votes_of
+from watchtally.sinks.folders import materialized
 
 FEATURE_BITS = 18
 
@@ -53,15 +54,18 @@ def train_classifier(
     scores all texts with words 0.5.
     """
     labellers = labellers or standard_labellers()
-    has_words = F.col("n_words") > 0
-    label_model = fit_label_model(map_texts(docs.select(whole_text()), count_text, COUNTS).where(has_words), labellers)
+    size = F.octet_length(text_bytes()).alias("size")
+    drawn = docs.select(F.xxhash64(text_bytes()).alias("draw"), size, whole_text())
+    with materialized(map_texts(drawn, count_text, COUNTS).where(F.col("n_words") > 0)) as counted:
+        label_model = fit_label_model(counted, labellers)
+        is_sampled = _sampling(counted, sample_docs, sample_bytes)
 
     def describe(texts: pa.Array) -> Columns:
         features, values, offsets = hashed_features(texts)
         return {**count_text(texts), "features": list_rows(features, offsets), "values": list_rows(values, offsets)}
 
     added = f"{COUNTS}, features array<int>, values array<float>"
-    described = map_texts(_sample(docs, sample_docs, sample_bytes), describe, added).where(has_words)
+    described = map_texts(drawn.where(is_sampled).dropDuplicates(["draw"]), describe, added)
     sample = described.select("draw", votes_of(labellers), "features", "values").toArrow().sort_by("draw")
     if not len(sample):
         return QualityClassifier(np.zeros(2**FEATURE_BITS), 0.0, label_model)
@@ -107,14 +111,14 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return features.astype(np.int32), values.astype(np.float32), np.searchsorted(owners, np.arange(len(texts) + 1))
 
 
-def _sample(docs: DataFrame, most_docs: int, most_bytes: int) -> DataFrame:
-    """The distinct texts with the lowest hashes that fit both bounds."""
-    drawn = docs.select(F.xxhash64(text_bytes()).alias("draw"), whole_text())
-    drawn = drawn.where(F.octet_length("text").between(1, most_bytes // 8))
-    lowest = drawn.select("draw", F.octet_length("text").alias("size")).distinct().orderBy("draw").take(most_docs)
+def _sampling(drawn: DataFrame, most_docs: int, most_bytes: int) -> Column:
+    """A filter down to the distinct texts with the lowest ``draw`` that fit both bounds."""
+    is_modest = F.col("size") <= most_bytes // 8
+    lowest = drawn.where(is_modest).select("draw", "size").distinct().orderBy("draw").take(most_docs)
     n_fitting = np.searchsorted(np.cumsum([row.size for row in lowest]), most_bytes, "right")
-    is_chosen = F.col("draw") <= lowest[n_fitting - 1].draw if n_fitting else F.lit(False)
-    return drawn.where(is_chosen).dropDuplicates(["draw"])
+    if not n_fitting:
+        return F.lit(False)
+    return (F.col("draw") <= lowest[n_fitting - 1].draw) & is_modest & F.col("text").rlike(r"\S")
 
 
 def _regress(
