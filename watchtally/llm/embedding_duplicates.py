@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from watchtally.llm.common.arrays import expand, matrix_rows, values_of
 from watchtally.llm.common.batches import Columns, map_batches, map_groups, numbers
 from watchtally.llm.common.components import connected_components, to_roots
-from watchtally.llm.common.tables import Store, scratch_tables
+from watchtally.llm.common.tables import Store, scratch_tables, summary_by
 from watchtally.llm.common.tiles import tile_sides, tiled
 from watchtally.operators.joins import stack
 from watchtally.sinks.folders import materialize
 
 # The levels that one pass over the projections cuts. Their medians are all taken from the node that the pass starts at.
 _LEVELS_PER_PASS = 6
-# Both quartiles must lie this many spill widths from a cut. One through a dense clump would part links and save nothing.
+# Both quartiles must lie this many spill widths from a cut. One through a dense clump would only part links.
 _CLEARANCE = 1.5
 
 
@@ -128,7 +128,7 @@ def _grow(rows: DataFrame, n_passes: int, leaf_size: int, overlap: float, store:
     cuts = F.slice(F.filter(F.array(*map(cut_at, range(_LEVELS_PER_PASS))), shrinks_both_sides), 1, n_needed)
     leaves = []
     for _ in range(n_passes):
-        nodes = rows.groupBy("node").agg(cuts.alias("cuts"), F.size(cuts).isin(F.lit(0), n_needed).alias("is_leaf"))
+        nodes = summary_by(rows, "node", cuts.alias("cuts"), F.size(cuts).isin(F.lit(0), n_needed).alias("is_leaf"))
         node = F.explode(F.aggregate("cuts", F.array("node"), children)).alias("node")
         deeper = F.when(~F.col("is_leaf"), F.slice("heights", _LEVELS_PER_PASS + 1, n_passes * _LEVELS_PER_PASS))
         grown = store(rows.join(nodes, "node").select("first", node, deeper.alias("heights"), "is_leaf"))
