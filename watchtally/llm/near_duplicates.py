@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchtally.llm.common.arrays import list_rows, offsets_of, sums_between, values_of
@@ -84,18 +84,21 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
 
 
 def _shared_buckets(distinct: DataFrame) -> DataFrame:
-    """The members of every bucket with several, each with the bucket's ``leader``."""
+    """The members of every bucket with several, each with the bucket's ``size``."""
     members = distinct.select(F.explode("buckets").alias("bucket"), "doc_id", "n_shingles")
-    buckets = summary_by(members, "bucket", F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-    return members.join(buckets.where(F.col("n") > 1).drop("n"), "bucket")
+    return members.join(summary_by(members, "bucket", F.count("*").alias("size")).where(F.col("size") > 1), "bucket")
 
 
 def _leader_meetings(members: DataFrame) -> DataFrame:
-    """Each leader as a ``host``, with the texts that find it at the head of more of their buckets than any other."""
-    is_leader = F.col("leader") == F.col("doc_id")
-    tallies = members.groupBy("doc_id", "n_shingles", "leader").agg(F.count("*").alias("n"))
+    """Each leader as a ``host``, with the texts that find it at the head of more of their buckets than any other.
+
+    A bucket's leader is the member whose buckets are fullest. That text lies closest to what its copies have in common.
+    """
+    ranked = members.withColumn("company", F.sum("size").over(Window.partitionBy("doc_id")))
+    leaders = summary_by(ranked, "bucket", F.min_by("doc_id", F.struct(-F.col("company"), "doc_id")).alias("leader"))
+    tallies = members.join(leaders, "bucket").groupBy("doc_id", "n_shingles", "leader").agg(F.count("*").alias("n"))
     closest = F.min_by("leader", F.struct(-F.col("n"), "leader")).alias("host")
-    chosen = tallies.groupBy("doc_id", "n_shingles", is_leader).agg(closest)
+    chosen = tallies.groupBy("doc_id", "n_shingles", F.col("leader") == F.col("doc_id")).agg(closest)
     return chosen.select("host", "doc_id", "n_shingles", F.col("doc_id").alias("component"))
 
 
@@ -110,7 +113,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, rule: Resemblance) -> DataFra
 
 def _mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
     """The members of buckets with several components, with the ``largest`` of those and the ``fewest`` shingles."""
-    placed = to_roots(members.withColumn("component", F.col("doc_id")).drop("leader"), "component", components)
+    placed = to_roots(members.withColumn("component", F.col("doc_id")).drop("size"), "component", components)
     parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min("n_shingles").alias("fewest"))
     buckets = summary_by(
         parts,
