@@ -100,6 +100,12 @@ def test_lineage_is_cut_by_files_in_the_shared_folder(spark):
     assert stored.count() == 20
 
 
+def test_many_unmerged_partitions_give_few_files(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    stored = materialize(spark.range(1000).groupBy(F.col("id") % 500).count().toDF("key", "n"))
+    assert stored.count() == 500 and len(stored.inputFiles()) == 2 * spark.sparkContext.defaultParallelism
+
+
 def test_files_for_one_block_are_gone_after_it(spark):
     with materialized(spark.range(20)) as stored:
         file, *_ = stored.inputFiles()

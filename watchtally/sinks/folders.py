@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from watchtally.session import skippable_timestamps
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# On a mounted disk Hadoop starts a process for every file that it creates, and doubles them with checksum files.
+# Parquet pages have checksums of their own.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 log = logging.getLogger(__name__)
 
@@ -111,5 +114,15 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def _written_to(folder: str, rows: DataFrame) -> DataFrame:
     with skippable_timestamps(rows.sparkSession):
-        rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
+        _in_few_parts(rows).write.options(**_NO_CHECKSUM_FILES).parquet(folder)
+    reader = rows.sparkSession.read.option("parquet.page.verify-checksum.enabled", True)
+    return reader.schema(rows.schema).parquet(literal_path(folder))
+
+
+def _in_few_parts(rows: DataFrame) -> DataFrame:
+    """Two files per core, in a session that would otherwise write one for each of far more shuffle partitions."""
+    settings, n_files = rows.sparkSession.conf, 2 * rows.sparkSession.sparkContext.defaultParallelism
+    merges_small_parts = settings.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "true"
+    if merges_small_parts or int(settings.get("spark.sql.shuffle.partitions")) <= 4 * n_files:
+        return rows
+    return rows.repartition(n_files)
