@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -73,6 +74,22 @@ def test_many_loads_are_compacted_without_removing_any(spark, rows, out_dir, mon
     assert_same_rows(table.read(), [("shared", 3, "x"), *((f"own {n}", n, "x") for n in range(4))])
 
 
+def test_a_writer_that_remembers_its_loads_lists_no_folder_again(spark, rows, out_dir, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_LOADS", 3)
+    reader, writer = (KeyedTable(spark, out_dir, COLUMNS, ["key"]) for _ in range(2))
+    writer.upsert(rows(("early", 0, "x")))
+    Path(out_dir, "load=2").mkdir()
+    writer.changes.remember_loads()
+    with monkeypatch.context() as patched:
+        patched.delattr(tables, "find")
+        with pytest.raises(AnalysisException):
+            writer.upsert(rows(("refused", 0, "x")).drop("text"))
+        for version in range(3):
+            writer.upsert(rows(("shared", version, "x")))
+    assert writer.changes.loads() == reader.changes.loads() == [6, 7]
+    assert_same_rows(reader.read(), [("early", 0, "x"), ("shared", 2, "x")])
+
+
 def test_a_restated_table_has_only_the_latest_rows(rows, out_dir):
     restate(out_dir, rows(("stale", 1, "x")))
     assert rows_of(restate(out_dir, rows(("fresh", 1, "x")))) == [("fresh", 1, "x")]

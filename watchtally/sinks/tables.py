@@ -36,6 +36,11 @@ class Table:
         self.path = path
         self.schema = _as_struct(schema)
         self.partition_by = list(partition_by)
+        self._remembered: list[int] | None = None
+
+    def remember_loads(self) -> None:
+        """List the folder once and count on from there, for a writer that stays the only one, such as a stream."""
+        self._remembered = self._numbers()
 
     def loads(self) -> list[int]:
         """The numbers of the loads that make up the table."""
@@ -79,7 +84,10 @@ class Table:
         number = max(number or 0, self._next_number())
         # The mark is set first and counts only in a complete load, so completing the load is the one step that shows.
         touch(self.spark, f"{self._folder(number)}/{_SUPERSEDES}")
-        return self._write(rows, number)
+        self._write(rows, number)
+        if self._remembered is not None:
+            self._remembered = [number]
+        return number
 
     def near(self, rows: DataFrame, key: Sequence[str]) -> Column:
         """A filter down to the folders that ``rows`` belong in and, if ``key`` has ``ts``, to their hours."""
@@ -93,13 +101,17 @@ class Table:
         return f"{self.path}/{LOAD}={number}"
 
     def _numbers(self) -> list[int]:
-        """The numbers of all load folders, complete or not."""
+        """The numbers of all load folders, complete or not. Superseded ones may be left out."""
+        if self._remembered is not None:
+            return self._remembered
         return sorted(int(path.rpartition("=")[2]) for path in find(self.spark, self.path, f"{LOAD}=*"))
 
     def _next_number(self) -> int:
         return max(self._numbers(), default=0) + 1
 
     def _write(self, rows: DataFrame, number: int) -> int:
+        if self._remembered is not None:
+            self._remembered.append(number)
         rows = rows.select(*self.schema.names)
         if self.partition_by:
             # Few files per folder, while a folder with a large share of the rows is split over many tasks.

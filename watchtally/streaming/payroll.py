@@ -35,6 +35,7 @@ def payroll_stream_update(
     """Follow the timesheet lines and upsert each batch's changed pay rows into the table ``running_pay``.
 
     They also go to ``forward_to``. The state is one fixed-size row per pay row, and one per distinct unreadable date.
+    The table is listed once at the start, so the work of a batch does not grow with the batches before it.
     """
     out_dir = output_folder(spark, out_dir)
     facts = line_facts(stream_table(spark, data, "timesheet_rows"), complete_name())
@@ -46,6 +47,7 @@ def payroll_stream_update(
     )
     pay = stamped(with_salary(months, working_days).select(*PAY_COLUMNS))
     table = KeyedTable(spark, f"{out_dir}/running_pay", pay.schema, PAY_KEY)
+    table.changes.remember_loads()
     writer = pay.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed, forward_to))
     run_stream(writer, out_dir, "running_pay", every)
     return table.read().drop(PROCESSED_AT)
