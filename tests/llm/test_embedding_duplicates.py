@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,8 @@ import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import with_clashing_columns
+from watchtally.llm.common.tables import scratch_tables
+from watchtally.llm.cores import find_cores
 from watchtally.llm.embedding_duplicates import near_duplicate_vectors
 from watchtally.llm.jobs import near_duplicate_embeddings
 from watchtally.llm.sql import NEAR_DUPLICATE_EMBEDDINGS_SQL
@@ -27,8 +30,11 @@ def clumpy_dir(tmp_path_factory) -> str:
     clump = scattered[0] + 0.13 * chance.standard_normal((700, 32))
     vectors = np.vstack([scattered, partners, clump, np.tile(clump[0], (300, 1))]).astype(np.float32)
     labels = (chance.random(len(vectors)) < 0.1).astype(np.int32)
-    folder = tmp_path_factory.mktemp("clumpy")
-    table = pa.table({"vec_id": chance.permutation(len(vectors)), "embedding": list(vectors), "label": labels})
+    return written(tmp_path_factory.mktemp("clumpy"), chance.permutation(len(vectors)), vectors, labels)
+
+
+def written(folder: Path, ids: np.ndarray, vectors: np.ndarray, labels: np.ndarray) -> str:
+    table = pa.table({"vec_id": ids, "embedding": list(vectors), "label": labels})
     pq.write_table(table, folder / "embeddings.parquet")
     return str(folder)
 
@@ -43,6 +49,39 @@ def test_deep_trees_and_small_tiles_count_every_link_once(spark, clumpy_dir):
     assert_matches_sql(found, NEAR_DUPLICATE_EMBEDDINGS_SQL, clumpy_dir)
 
 
+def test_links_within_between_and_around_cores_count_once(spark, tmp_path):
+    chance = np.random.default_rng(1)
+    scattered = chance.standard_normal((500, 32))
+    spreads = [(scattered[0], 0.02, 700), (scattered[0], 0.1, 150), (scattered[0], 0.2, 150), (scattered[1], 0.03, 300)]
+    spreads.append((scattered[0] + 0.2 * chance.standard_normal(32), 0.03, 400))
+    clumps = [centre + spread * chance.standard_normal((n, 32)) for centre, spread, n in spreads]
+    vectors = np.vstack([scattered, *clumps, clumps[0][:50], clumps[2][:50]]).astype(np.float32)
+    folder = written(tmp_path, chance.permutation(len(vectors)), vectors, np.zeros(len(vectors), np.int32))
+    found = near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), leaf_size=64)
+    assert_matches_sql(found, NEAR_DUPLICATE_EMBEDDINGS_SQL, folder)
+
+
+def test_a_core_that_only_some_trees_find_counts_once(spark, tmp_path):
+    chance, ids = np.random.default_rng(3), np.arange(2000)
+    vectors = chance.standard_normal((2000, 32))
+    vectors[::3] = vectors[0] + 0.03 * vectors[::3]
+    folder = written(tmp_path, ids, vectors, (ids % 4).astype(np.int32))
+    found = near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), leaf_size=64)
+    assert_matches_sql(found, NEAR_DUPLICATE_EMBEDDINGS_SQL, folder)
+
+
+def test_overlapping_clumps_give_one_core_without_their_scattered_members(spark):
+    chance = np.random.default_rng(2)
+    vectors = chance.standard_normal((1200, 16))
+    vectors[400:] = 1 + 0.03 * vectors[400:]
+    rows = [(key, vector, 2) for key, vector in enumerate(vectors.tolist())]
+    points = spark.createDataFrame(rows, "first long, embedding array<double>, copies long")
+    members = [(7, key) for key in range(1200)] + [(8, key) for key in range(300, 900)]
+    with scratch_tables(spark) as store:
+        cores = find_cores(spark.createDataFrame(members, "node long, first long"), points, 0.98, store)
+        assert_same_rows(cores, [(key, 400, 1600) for key in range(400, 1200)])
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]]
     rows = [(10 + key, vector, 0) for key, vector in enumerate(unusable * 2)]

@@ -3,14 +3,16 @@
 1. Equal vectors become one, with a weight.
 2. Each tree halves every label's vectors again and again, at the median of a random direction. Vectors close to a cut
    spill into both halves. Only the projections take part in this, not the vectors.
-3. Within each leaf all cosines are computed, in tiles if the leaf is a dense clump that no cut could part. A pair that
-   shares several leaves counts in the first of them, so tiles emit counts and a spanning forest, never the pairs.
+3. A dense clump, which no cut can part, gives up its core (see ``cores``). Links within a core are counted without
+   being computed, and the leaf is cut further by the vectors that remain.
+4. Within each leaf all other cosines are computed, in bounded tiles. A pair that shares several leaves counts in the
+   first of them, so tiles emit counts and a spanning forest, never the pairs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -23,8 +25,11 @@ from watchtally.llm.common.batches import Columns, map_batches, map_groups, numb
 from watchtally.llm.common.components import connected_components, to_roots
 from watchtally.llm.common.tables import Store, scratch_tables, summary_by
 from watchtally.llm.common.tiles import tile_sides, tiled
+from watchtally.llm.common.vectors import of_one_length, unit_rows
+from watchtally.llm.cores import find_cores
 from watchtally.operators.joins import stack
 from watchtally.sinks.folders import materialize
+from watchtally.sources.tables import no_rows
 
 # The levels that one pass over the projections cuts. Their medians are all taken from the node that the pass starts at.
 _LEVELS_PER_PASS = 6
@@ -61,17 +66,21 @@ def near_duplicate_vectors(
         points = store(usable.groupBy("point").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
 
         n_passes = 1 + math.ceil(1.5 * math.log2(1 + points.count() / leaf_size) / _LEVELS_PER_PASS)
+        overlap = spill * math.sqrt(2 - 2 * cosine)
+        grow = partial(_grow, n_passes=n_passes, leaf_size=leaf_size, overlap=overlap, store=store)
         roots = store(_project(points, n_trees, n_passes * _LEVELS_PER_PASS, seed))
-        leaves = _grow(roots, n_passes, leaf_size, spill * math.sqrt(2 - 2 * cosine), store)
-        found = store(_compare_within(leaves, points, cosine, 2 * leaf_size))
+        distinct = points.select("first", "point.embedding", "copies")
+        leaves, cores = _leaves_and_cores(roots, grow, lambda clumps: find_cores(clumps, distinct, cosine, store))
+        found = store(_compare_within(leaves, distinct, cores, cosine, 2 * leaf_size))
 
         counts = found.groupBy("first").agg(F.sum("n_links").alias("n_links"))
         rows = named.join(points.withColumnRenamed("point", "same"), F.col("point") == F.col("same"), "left")
         rows = stack([rows, given.where(F.col("vec_id").isNull())]).withColumn("first", F.coalesce("first", "vec_id"))
-        components = connected_components(found.select("first", "neighbour"), store)
-        result = to_roots(rows.join(counts, "first", "left"), "first", components).select(
+        links = found.select("first", "neighbour").union(cores.select("first", "core"))
+        counted = rows.join(counts, "first", "left").join(cores, "first", "left")
+        result = to_roots(counted, "first", connected_components(links, store)).select(
             "vec_id",
-            (F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+            (F.coalesce("n_links", F.lit(0)) + F.coalesce("core_copies", "copies", F.lit(1)) - 1).alias("n_links"),
             F.col("first").alias("component_id"),
             F.col("vec_id").eqNullSafe(F.col("first")).alias("kept"),
         )
@@ -84,33 +93,44 @@ def _is_usable(point: Column) -> Column:
     return point.label.isNotNull() & (greatest > 0) & (greatest < math.inf) & ~F.exists(point.embedding, F.isnull)
 
 
-def _unit_rows(embeddings: pa.ListArray) -> np.ndarray:
-    """Vectors of one length as a matrix of unit rows."""
-    matrix = values_of(embeddings)[0].astype(np.float64).reshape(len(embeddings), -1)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 def _project(points: DataFrame, n_trees: int, n_levels: int, seed: int) -> DataFrame:
     """A row per vector and tree: the root ``node``, and the vector's ``heights`` along each level's direction."""
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            lengths = batch["embedding"].value_lengths().to_numpy()
-            for length in np.unique(lengths):
-                some = batch.filter(lengths == length)
-                units = _unit_rows(some["embedding"])
-                for tree in range(n_trees):
-                    heights = units @ np.random.default_rng([seed, tree]).standard_normal((n_levels, length)).T
-                    node = some["root"].to_numpy() ^ tree
-                    yield {"first": some["first"], "node": node, "heights": matrix_rows(heights.astype(np.float32))}
+        for batch in of_one_length(batches):
+            units = unit_rows(batch["embedding"])
+            for tree in range(n_trees):
+                heights = units @ np.random.default_rng([seed, tree]).standard_normal((n_levels, units.shape[1])).T
+                node = batch["root"].to_numpy() ^ tree
+                yield {"first": batch["first"], "node": node, "heights": matrix_rows(heights.astype(np.float32))}
 
     rooted = points.select("first", "point.*").withColumn("root", F.xxhash64("label", F.size("embedding")))
     return map_batches(rooted.drop("label"), project, "first long, node long, heights array<float>")
 
 
+def _leaves_and_cores(
+    roots: DataFrame, grow: Callable[[DataFrame], DataFrame], cores_of: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Each vector's leaves, with whether it ``is_outside`` the largest core of the leaf; and the cores."""
+    leaves = grow(roots.withColumn("core", F.lit(None).cast("long"))).drop("core")
+    is_clump = F.col("heights").isNotNull()
+    if leaves.where(is_clump).isEmpty():
+        no_cores = no_rows(roots.sparkSession, "first long, core long, core_copies long")
+        return leaves.select("first", "node", F.lit(True).alias("is_outside")), no_cores
+    cores = cores_of(leaves.where(is_clump))
+    leaves = leaves.join(cores.select("first", "core"), "first", "left")
+    leaves = stack([leaves.where(~is_clump), grow(leaves.where(is_clump))])
+    largest = summary_by(leaves, "node", F.mode("core", deterministic=True).alias("largest"))
+    is_outside = F.col("core").isNull() | (F.col("core") != F.col("largest"))
+    return leaves.join(largest, "node").select("first", "node", is_outside.alias("is_outside")), cores
+
+
 def _grow(rows: DataFrame, n_passes: int, leaf_size: int, overlap: float, store: Store) -> DataFrame:
-    """Cut nodes until they are small, or cannot be cut. Returns each vector's leaves as ``node``."""
+    """Cut nodes until they are small, or cannot be cut. Members of a ``core`` follow the cuts but count for nothing.
+
+    Returns each vector's leaves as ``node``. In leaves that are still far too large it keeps its unused ``heights``.
+    """
+    is_loose = F.col("core").isNull()
 
     def children(nodes: Column, cut: Column) -> Column:
         above = F.get("heights", cut.level) - cut.quartiles[1]
@@ -121,38 +141,42 @@ def _grow(rows: DataFrame, n_passes: int, leaf_size: int, overlap: float, store:
         return F.least(cut.quartiles[1] - cut.quartiles[0], cut.quartiles[2] - cut.quartiles[1]) > _CLEARANCE * overlap
 
     def cut_at(level: int) -> Column:
-        quartiles = F.percentile_approx(F.col("heights")[level], [0.25, 0.5, 0.75], 100)
+        quartiles = F.percentile_approx(F.when(is_loose, F.get("heights", level)), [0.25, 0.5, 0.75], 100)
         return F.struct(F.lit(level).alias("level"), quartiles.alias("quartiles"))
 
-    n_needed = F.greatest(F.ceil(F.log2(F.count("*") / leaf_size)), F.lit(0)).cast("int")
+    n_needed = F.greatest(F.ceil(F.log2(F.count_if(is_loose) / leaf_size)), F.lit(0)).cast("int")
     cuts = F.slice(F.filter(F.array(*map(cut_at, range(_LEVELS_PER_PASS))), shrinks_both_sides), 1, n_needed)
+    is_leaf, is_clump = F.size(cuts).isin(F.lit(0), n_needed), (F.size(cuts) == 0) & (n_needed > 1)
+    deeper = F.slice("heights", _LEVELS_PER_PASS + 1, n_passes * _LEVELS_PER_PASS)
+    unused = F.when(F.col("is_clump"), F.col("heights")).when(~F.col("is_leaf"), deeper).alias("heights")
     leaves = []
     for _ in range(n_passes):
-        nodes = summary_by(rows, "node", cuts.alias("cuts"), F.size(cuts).isin(F.lit(0), n_needed).alias("is_leaf"))
+        nodes = summary_by(rows, "node", cuts.alias("cuts"), is_leaf.alias("is_leaf"), is_clump.alias("is_clump"))
         node = F.explode(F.aggregate("cuts", F.array("node"), children)).alias("node")
-        deeper = F.when(~F.col("is_leaf"), F.slice("heights", _LEVELS_PER_PASS + 1, n_passes * _LEVELS_PER_PASS))
-        grown = store(rows.join(nodes, "node").select("first", node, deeper.alias("heights"), "is_leaf"))
+        grown = store(rows.join(nodes, "node").select("first", node, "core", unused, "is_leaf"))
         leaves.append(grown.where("is_leaf"))
         if (rows := grown.where(~F.col("is_leaf")).drop("is_leaf")).isEmpty():
             break
-    return stack([*leaves, rows]).select("first", "node")
+    return stack([*leaves, rows]).select("first", "node", "core", "heights")
 
 
-def _compare_within(leaves: DataFrame, points: DataFrame, cosine: float, tile_size: int) -> DataFrame:
-    """Per tile and linked vector: its links there, and a ``neighbour`` that these connect it to."""
+def _compare_within(leaves: DataFrame, points: DataFrame, cores: DataFrame, cosine: float, tile_size: int) -> DataFrame:
+    """Per tile and vector linked outside its core: those links, and a ``neighbour`` that they connect it to."""
     homes = leaves.groupBy("first").agg(F.collect_list("node").alias("leaves"))
-    described = points.select("first", "point.embedding", "copies").join(homes, "first")
-    tiles = tiled(leaves, "node", "first", F.lit(True), F.lit(True), F.lit(1 / tile_size)).join(described, "first")
+    described = points.join(homes, "first").join(cores.select("first", "core"), "first", "left")
+    tiles = tiled(leaves, "node", "first", F.lit(True), F.col("is_outside"), F.lit(1 / tile_size))
+    tiles = tiles.join(described.withColumn("core", F.coalesce("core", "first")), "first")
     schema = "first long, n_links long, neighbour long"
     return map_groups(tiles, ["node", "tile"], partial(_compare, cosine=cosine), schema)
 
 
 def _compare(batch: pa.RecordBatch, tiles: np.ndarray, cosine: float) -> Iterator[Columns]:
-    ids, copies, nodes = numbers(batch, "first", "copies", "node")
+    ids, copies, nodes, cores, is_outside = numbers(batch, "first", "copies", "node", "core", "is_outside")
     n_links, roots = np.zeros(len(batch), np.int64), np.arange(len(batch))
     for left, right in tile_sides(batch, tiles):
-        cosines = _unit_rows(batch["embedding"].take(left)) @ _unit_rows(batch["embedding"].take(right)).T
-        is_linked = (cosines >= cosine) & (ids[left, None] < ids[right])
+        cosines = unit_rows(batch["embedding"].take(left)) @ unit_rows(batch["embedding"].take(right)).T
+        # The leaf's largest core is on the left only. All other pairs meet twice, once each way round.
+        is_linked = (cosines >= cosine) & (~is_outside[left, None] | (cores[left, None] < cores[right]))
         if is_linked.any():
             is_linked &= ~_met_before(batch["leaves"], left, right, nodes[left[0]])
             rows, columns = is_linked.nonzero()
