@@ -20,6 +20,8 @@ from watchtally.llm.common.batches import Columns, map_batches, map_groups
 from watchtally.llm.common.tables import Store, summary_by
 from watchtally.llm.common.vectors import matrix_of, of_one_length, unit_rows
 
+CORES = "first long, core long, core_copies long"
+
 _VECTORS_PER_BLOCK = 512
 # Far above the rounding error of a cosine, so that no pair in a core would be computed to lie below the threshold.
 _MARGIN = 1e-9

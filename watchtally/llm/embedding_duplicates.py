@@ -12,7 +12,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -26,7 +26,7 @@ from watchtally.llm.common.components import connected_components, to_roots
 from watchtally.llm.common.tables import Store, scratch_tables, summary_by
 from watchtally.llm.common.tiles import tile_sides, tiled
 from watchtally.llm.common.vectors import of_one_length, unit_rows
-from watchtally.llm.cores import find_cores
+from watchtally.llm.cores import CORES, find_cores
 from watchtally.operators.joins import stack
 from watchtally.sinks.folders import materialize
 from watchtally.sources.tables import no_rows
@@ -70,8 +70,15 @@ def near_duplicate_vectors(
         grow = partial(_grow, n_passes=n_passes, leaf_size=leaf_size, overlap=overlap, store=store)
         roots = store(_project(points, n_trees, n_passes * _LEVELS_PER_PASS, seed))
         distinct = points.select("first", "point.embedding", "copies")
-        leaves, cores = _leaves_and_cores(roots, grow, lambda clumps: find_cores(clumps, distinct, cosine, store))
-        found = store(_compare_within(leaves, distinct, cores, cosine, 2 * leaf_size))
+        leaves = grow(roots.withColumn("core", F.lit(None).cast("long")))
+        cores = no_rows(vectors.sparkSession, CORES)
+        if not (clumps := leaves.where(F.col("heights").isNotNull()).drop("core")).isEmpty():
+            cores = find_cores(clumps, distinct, cosine, store)
+            parted = grow(clumps.join(cores.select("first", "core"), "first", "left"))
+            leaves = stack([leaves.where(F.col("heights").isNull()), parted])
+        homes = leaves.groupBy("first").agg(F.collect_list("node").alias("leaves"))
+        homes = store(homes.join(cores.select("first", "core"), "first", "left"))
+        found = store(_compare_within(homes, distinct, cosine, 2 * leaf_size))
 
         counts = found.groupBy("first").agg(F.sum("n_links").alias("n_links"))
         rows = named.join(points.withColumnRenamed("point", "same"), F.col("point") == F.col("same"), "left")
@@ -108,23 +115,6 @@ def _project(points: DataFrame, n_trees: int, n_levels: int, seed: int) -> DataF
     return map_batches(rooted.drop("label"), project, "first long, node long, heights array<float>")
 
 
-def _leaves_and_cores(
-    roots: DataFrame, grow: Callable[[DataFrame], DataFrame], cores_of: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, DataFrame]:
-    """Each vector's leaves, with whether it ``is_outside`` the largest core of the leaf; and the cores."""
-    leaves = grow(roots.withColumn("core", F.lit(None).cast("long"))).drop("core")
-    is_clump = F.col("heights").isNotNull()
-    if leaves.where(is_clump).isEmpty():
-        no_cores = no_rows(roots.sparkSession, "first long, core long, core_copies long")
-        return leaves.select("first", "node", F.lit(True).alias("is_outside")), no_cores
-    cores = cores_of(leaves.where(is_clump))
-    leaves = leaves.join(cores.select("first", "core"), "first", "left")
-    leaves = stack([leaves.where(~is_clump), grow(leaves.where(is_clump))])
-    largest = summary_by(leaves, "node", F.mode("core", deterministic=True).alias("largest"))
-    is_outside = F.col("core").isNull() | (F.col("core") != F.col("largest"))
-    return leaves.join(largest, "node").select("first", "node", is_outside.alias("is_outside")), cores
-
-
 def _grow(rows: DataFrame, n_passes: int, leaf_size: int, overlap: float, store: Store) -> DataFrame:
     """Cut nodes until they are small, or cannot be cut. Members of a ``core`` follow the cuts but count for nothing.
 
@@ -160,14 +150,19 @@ def _grow(rows: DataFrame, n_passes: int, leaf_size: int, overlap: float, store:
     return stack([*leaves, rows]).select("first", "node", "core", "heights")
 
 
-def _compare_within(leaves: DataFrame, points: DataFrame, cores: DataFrame, cosine: float, tile_size: int) -> DataFrame:
-    """Per tile and vector linked outside its core: those links, and a ``neighbour`` that they connect it to."""
-    homes = leaves.groupBy("first").agg(F.collect_list("node").alias("leaves"))
-    described = points.join(homes, "first").join(cores.select("first", "core"), "first", "left")
-    tiles = tiled(leaves, "node", "first", F.lit(True), F.col("is_outside"), F.lit(1 / tile_size))
-    tiles = tiles.join(described.withColumn("core", F.coalesce("core", "first")), "first")
+def _compare_within(homes: DataFrame, points: DataFrame, cosine: float, tile_size: int) -> DataFrame:
+    """Per tile and vector linked outside its core: those links, and a ``neighbour`` that they connect it to.
+
+    ``homes`` gives each vector's ``leaves`` and ``core``. The largest core of a leaf is not compared with itself.
+    """
+    members = homes.select("first", "core", F.explode("leaves").alias("node"))
+    largest = summary_by(members.dropna(subset="core"), "node", F.mode("core", deterministic=True).alias("largest"))
+    is_outside = F.col("core").isNull() | (F.col("core") != F.col("largest"))
+    sided = members.join(largest, "node", "left").select("first", "node", is_outside.alias("is_outside"))
+    described = points.join(homes.withColumn("core", F.coalesce("core", "first")), "first")
+    tiles = tiled(sided, "node", "first", F.lit(True), F.col("is_outside"), F.lit(1 / tile_size))
     schema = "first long, n_links long, neighbour long"
-    return map_groups(tiles, ["node", "tile"], partial(_compare, cosine=cosine), schema)
+    return map_groups(tiles.join(described, "first"), ["node", "tile"], partial(_compare, cosine=cosine), schema)
 
 
 def _compare(batch: pa.RecordBatch, tiles: np.ndarray, cosine: float) -> Iterator[Columns]:
