@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import threading
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -12,6 +13,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+# All threads share the standard output, so they take turns at capturing it.
+_CAPTURING = threading.Lock()
+
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Rows as tuples, with timestamps as epoch microseconds."""
@@ -39,7 +43,7 @@ def written(spark: SparkSession, out_dir: str, table: str, *columns: str) -> lis
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan in full. Once the frame has been collected, it is the plan that ran."""
-    with redirect_stdout(io.StringIO()) as text:
+    with _CAPTURING, redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")
     return text.getvalue()
 

@@ -19,7 +19,7 @@ from watchtally.plans.rules.levels import in_levels, visible_at_once
 from watchtally.sinks.folders import output_folder
 from watchtally.sinks.samples import RecordedSeries
 from watchtally.sinks.tables import append_to, restate
-from watchtally.sources.samples import read_samples
+from watchtally.sources.samples import in_small_tasks, read_samples
 from watchtally.sources.tables import Data, config_frame, config_lookup, config_rows, read_table
 
 log = logging.getLogger(__name__)
@@ -63,12 +63,14 @@ def evaluate_rules(samples: DataFrame, rules: Sequence[RecordRule]) -> DataFrame
     )
 
 
+@in_small_tasks(read_samples)
 def rule_record_run(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Evaluate the recording rules that read raw metrics, and add their results to the store ``recorded``."""
     levels, _ = in_levels(read_record_rules(spark, data))
     return _run_levels(read_samples(spark, data), levels[:1], output_folder(spark, out_dir))
 
 
+@in_small_tasks(read_samples)
 def rule_chain_run(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Evaluate all recording rules, level by level, and add their results to the store ``recorded``.
 
