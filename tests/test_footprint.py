@@ -13,8 +13,8 @@ from tests.build import deliver, frame, micros, rising, sample
 from tests.compare import assert_same_rows, plan_of
 from watchtally.functions.times import HOUR
 from watchtally.operators.bundles import gathered
-from watchtally.plans.catalogue.backfill import rule_catalogue_run
-from watchtally.plans.catalogue.entries import increase, record
+from watchtally.plans.catalogue.backfill import dashboard_catalogue_refresh, rule_catalogue_run
+from watchtally.plans.catalogue.entries import increase, panel, record
 from watchtally.session import small_tasks
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -71,3 +71,11 @@ def test_rules_shuffle_no_row_per_instant(spark, tmp_path, writes):
     assert_same_rows(rule_catalogue_run(spark, folder, rules=rules).select("name", "eval_ts", "value"), expected)
     results = [write for write in writes if "/catalogue_alerts/" not in write.path]
     assert shuffled_columns(results) & {"labels", "ts", "eval_ts"} == {"labels"}
+
+
+def test_panels_shuffle_no_row_per_instant(spark, tmp_path, writes):
+    folder = deliver(tmp_path, metric_samples=rising("m", 1, MINUTES))
+    points = dashboard_catalogue_refresh(spark, folder, panels=[panel("a", "b", increase("m", "5m"))])
+    assert_same_rows(points.select("eval_ts", "value"), [(micros(60 * minute), 4.0) for minute in (355, 360, 365, 370)])
+    assert shuffled_columns(writes) & {"labels", "ts", "eval_ts"} == {"labels"}
+    assert {write.split_size for write in writes} == {str(2**21)}
