@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -130,3 +132,35 @@ def test_log_files_are_followed_piece_by_piece(spark, tmp_path, out_dir):
     expected += [(1, "n2", "/var/log/b +%.log", 1, 2), (1, "n1", "/var/log/_hidden.log", 1, 1)]
     assert_same_rows(counts, expected)
     assert (2, "/var/log/a.log", "three") in written(spark, out_dir, "tailed_lines", "input_id", "file_path", "line")
+
+
+def test_the_stream_itself_keeps_no_name_of_a_log_file(spark, tmp_path, out_dir):
+    deliver(tmp_path, log_inputs=[{"input_id": 1, "path_glob": "/*.log"}])
+    logs = fill_bucket(tmp_path / "logs", {f"n/pod-{number}.log": b"line\n" for number in range(200)})
+    counts = log_file_tail(spark, str(tmp_path), logs, out_dir)
+    assert_same_rows(counts, [(1, "n", f"/pod-{number}.log", 1, 4) for number in range(200)])
+    (followed,) = Path(out_dir).glob("progress/tailed_lines/sources/0/[0-9]*")
+    assert "/pod-" not in followed.read_text()
+
+
+def test_a_running_tail_finds_new_files(spark, tmp_path, out_dir):
+    session, deadline = spark.newSession(), time.monotonic() + 120
+    deliver(tmp_path, log_inputs=[{"input_id": 1, "path_glob": "/*.log"}])
+    logs = fill_bucket(tmp_path / "logs", {"n/a.log": b"one\n"})
+    (tmp_path / "piece").write_bytes(b"two\n")
+
+    def await_batch(number: int) -> None:
+        while not Path(out_dir, f"progress/tailed_lines/commits/{number}").exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(log_file_tail, session, str(tmp_path), logs, out_dir, every="1 second")
+        try:
+            await_batch(0)
+            (tmp_path / "piece").rename(Path(logs, "n/a.log~1"))
+            await_batch(1)
+        finally:
+            for stream in session.streams.active:
+                stream.stop()
+        assert_same_rows(running.result(), [(1, "n", "/a.log", 2, 6)])

@@ -18,32 +18,49 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtally.session import tuned
-from watchtally.sinks.folders import literal_path, qualified
+from watchtally.sinks.folders import exists, literal_path, materialized
 from watchtally.sources.bucket import Bucket, open_folder
-from watchtally.sources.tables import BYTES_PER_BATCH
 
 # Sent along with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The locations that Spark's file stream may pass over: a name or folder that starts with one of these signs.
+# The locations of hidden files: a name or folder that starts with one of these signs.
 _HIDDEN = r"(?:\A|/)[_.]"
 _CHARACTERS_PER_BATCH = 4 * 2**20
+_LEDGER, _LEDGER_BYTES_PER_BATCH = "location string", 64 * 2**20
 
 
-def follow_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of ``node``, ``file_path`` and ``line``, from all files but the ``hidden_log_files``."""
-    reader = tuned(spark).readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    lines = reader.text(literal_path(folder), recursiveFileLookup=True)
-    root = qualified(spark, folder).rstrip("/")
-    # Streams spell a local path file:///a where Hadoop spells it file:/a.
-    path = F.regexp_replace(_percent_decoded(F.col("_metadata.file_path")), r"\A(\w+):///", "$1:/")
-    located = lines.select(F.substr(path, F.lit(len(root) + 2)).alias("location"), F.col("value").alias("line"))
-    return _with_origin(located.where(~F.col("location").rlike(_HIDDEN))).select("node", "file_path", "line")
+def list_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``location`` of every file within the folder, as listed by the executors."""
+    return Bucket(spark, folder).listing().withColumnRenamed("object_name", "location")
 
 
-def hidden_log_files(spark: SparkSession, folder: str) -> DataFrame:
+def announce_log_files(files: DataFrame, ledger: str) -> None:
+    """Add to the Parquet folder ``ledger`` the listed files that it lacks, but for the ``hidden_log_files``.
+
+    Whatever a stopped run has left in the ledger counts, here as in the stream, so no file is entered twice.
+    """
+    spark, plain = files.sparkSession, files.where(~F.col("location").rlike(_HIDDEN))
+    if not exists(spark, ledger):
+        plain.write.parquet(ledger)
+        return
+    with materialized(plain.subtract(spark.read.schema(_LEDGER).parquet(literal_path(ledger)))) as new:
+        if not new.isEmpty():
+            new.write.mode("append").parquet(ledger)
+
+
+def follow_log_files(spark: SparkSession, folder: str, ledger: str) -> DataFrame:
+    """A stream of ``node``, ``file_path`` and ``line``, from the files that ``announce_log_files`` enters.
+
+    Spark's file stream holds the name of each file that it follows in the submitting process. It therefore follows
+    the few files of the ledger, and the executors open the many that those name.
+    """
+    reader = tuned(spark).readStream.schema(_LEDGER).option("maxBytesPerTrigger", _LEDGER_BYTES_PER_BATCH)
+    return read_log_files(reader.parquet(literal_path(ledger)), folder).select("node", "file_path", "line")
+
+
+def hidden_log_files(files: DataFrame) -> DataFrame:
     """``location``, ``node`` and ``file_path`` of the files with a name or folder that starts with ``_`` or ``.``."""
-    files = Bucket(spark, folder).listing().withColumnRenamed("object_name", "location")
     return _with_origin(files.where(F.col("location").rlike(_HIDDEN)))
 
 
@@ -56,10 +73,18 @@ def read_log_files(files: DataFrame, folder: str) -> DataFrame:
 
 def _read_lines(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     file_system, root = open_folder(uri)
+    locations, lines, size = [], [], 0
     for location in (location for batch in batches for location in batch["location"].to_pylist()):
         with io.TextIOWrapper(file_system.open_input_stream(root + location), "utf-8-sig", "replace") as text:
-            while lines := [line.removesuffix("\n") for line in text.readlines(_CHARACTERS_PER_BATCH)]:
-                yield pa.record_batch({"location": pa.repeat(location, len(lines)), "line": lines})
+            for line in text:
+                locations.append(location)
+                lines.append(line.removesuffix("\n"))
+                size += len(location) + len(line)
+                if size >= _CHARACTERS_PER_BATCH:
+                    yield pa.record_batch({"location": locations, "line": lines})
+                    locations, lines, size = [], [], 0
+    if lines:
+        yield pa.record_batch({"location": locations, "line": lines})
 
 
 def _with_origin(rows: DataFrame) -> DataFrame:

@@ -11,11 +11,17 @@ from watchtally.functions.times import utc_day
 from watchtally.plans.logs.events import INDEX_FOLDERS, index_documents, read_inputs, with_inputs
 from watchtally.session import skippable_timestamps
 from watchtally.sinks.daily import DailyTable
-from watchtally.sinks.folders import materialized, output_folder
+from watchtally.sinks.folders import exists, materialized, output_folder
 from watchtally.sinks.tables import Table
-from watchtally.sources.log_files import follow_log_files, hidden_log_files, read_log_files
+from watchtally.sources.log_files import (
+    announce_log_files,
+    follow_log_files,
+    hidden_log_files,
+    list_log_files,
+    read_log_files,
+)
 from watchtally.sources.tables import Data, stream_table
-from watchtally.streaming.runner import run_stream
+from watchtally.streaming.runner import run_stream, seconds_between_chores
 
 _LINE_KEY = ("node", "file_path", "byte_offset", "ts")
 _LINE_COLUMNS = """
@@ -32,20 +38,27 @@ def log_file_tail(
 ) -> DataFrame:
     """Follow the text files under ``log_dir`` and write each line once per input to ``tailed_lines``.
 
-    ``log_dir`` is laid out as ``sources.log_files`` describes. Files that Spark's stream takes for hidden are read
-    beside it, into ``tailed_hidden_lines``. The result counts the lines and bytes read so far per input and file.
+    ``log_dir`` is laid out as ``sources.log_files`` describes; only the executors list and open it. Hidden files are
+    read beside the stream, into ``tailed_hidden_lines``. The result counts the lines and bytes read so far per input
+    and file.
     """
     out_dir, inputs = output_folder(spark, out_dir), read_inputs(spark, data)
     hidden = Table(spark, f"{out_dir}/tailed_hidden_lines", _HIDDEN_COLUMNS)
-
-    def read_new_hidden_files() -> None:
-        claimed = with_inputs(hidden_log_files(spark, log_dir), inputs).select("location")
-        with materialized(claimed.subtract(hidden.read().select("location"))) as unread:
-            if not unread.isEmpty():
-                hidden.append(with_inputs(read_log_files(unread, log_dir), inputs))
-
-    events = with_inputs(follow_log_files(spark, log_dir), inputs).drop("marked")
-    written = _write_files(events, out_dir, "tailed_lines", (), every, read_new_hidden_files)
+    ledger = f"{out_dir}/tailed_files"
+    if exists(spark, f"{out_dir}/tailed_lines") and not exists(spark, ledger):
+        raise ValueError(f"without {ledger}, the lines in {out_dir} would be read a second time; choose a new folder")
+
+    def find_new_files() -> None:
+        with materialized(list_log_files(spark, log_dir)) as files:
+            announce_log_files(files, ledger)
+            claimed = with_inputs(hidden_log_files(files), inputs).select("location")
+            with materialized(claimed.subtract(hidden.read().select("location"))) as unread:
+                if not unread.isEmpty():
+                    hidden.append(with_inputs(read_log_files(unread, log_dir), inputs))
+
+    find_new_files()
+    events = with_inputs(follow_log_files(spark, log_dir, ledger), inputs).drop("marked")
+    written = _write_files(events, out_dir, "tailed_lines", (), every, find_new_files)
     written = written.unionByName(hidden.read().drop("location"))
     return written.groupBy("input_id", "node", "file_path").agg(
         F.count("*").alias("n_lines"), F.sum(F.octet_length("line")).alias("n_bytes")
@@ -108,6 +121,7 @@ def _write_files(
     """Write a stream through Spark's file sink, whose own log makes each batch count exactly once."""
     spark, path = rows.sparkSession, f"{out_dir}/{name}"
     writer = rows.hint("rebalance", *folders).writeStream.partitionBy(*folders) if folders else rows.writeStream
+    pause = seconds_between_chores(spark, every)
     with skippable_timestamps(spark):
-        run_stream(writer.format("parquet").option("path", path), out_dir, name, every, chore)
+        run_stream(writer.format("parquet").option("path", path), out_dir, name, every, chore, pause)
     return spark.read.schema(rows.schema).parquet(path)

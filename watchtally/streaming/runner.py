@@ -4,23 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-_SECONDS_BETWEEN_CHORES = 60
+
+def seconds_between_chores(spark: SparkSession, every: str | None) -> int | None:
+    """An interval like ``1 minute`` in whole seconds, and at least one."""
+    if not every:
+        return None
+    return max(1, spark.sql("SELECT unix_seconds(timestamp_seconds(0) + CAST(? AS INTERVAL))", [every]).first()[0])
 
 
 def run_stream(
-    writer: DataStreamWriter, out_dir: str, name: str, every: str | None, chore: Callable[[], None] = lambda: None
+    writer: DataStreamWriter,
+    out_dir: str,
+    name: str,
+    every: str | None,
+    chore: Callable[[], None] = lambda: None,
+    pause: int | None = None,
 ) -> None:
     """Run until all that has arrived is done or, with an interval like ``1 minute``, until stopped.
 
-    ``chore`` is called beside the stream: at its start, and then once a minute.
+    With a ``pause``, ``chore`` is called beside the stream each time that many seconds have passed.
     """
     paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     query = paced.option("checkpointLocation", f"{out_dir}/progress/{name}").start()
     try:
-        chore()
-        while not query.awaitTermination(_SECONDS_BETWEEN_CHORES):
+        while pause and not query.awaitTermination(pause):
             chore()
+        query.awaitTermination()
     finally:
         query.stop()
