@@ -11,10 +11,11 @@ from pyspark.sql import DataFrameWriter
 
 from tests.build import deliver, frame, micros, rising, sample
 from tests.compare import assert_same_rows, plan_of
-from watchtally.functions.times import HOUR
+from watchtally.functions.times import DAY, HOUR
 from watchtally.operators.bundles import gathered
 from watchtally.plans.catalogue.backfill import dashboard_catalogue_refresh, rule_catalogue_run
 from watchtally.plans.catalogue.entries import increase, panel, record
+from watchtally.plans.ingest.retention import sample_retention
 from watchtally.session import small_tasks
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -79,3 +80,10 @@ def test_panels_shuffle_no_row_per_instant(spark, tmp_path, writes):
     assert_same_rows(points.select("eval_ts", "value"), [(micros(60 * minute), 4.0) for minute in (355, 360, 365, 370)])
     assert shuffled_columns(writes) & {"labels", "ts", "eval_ts"} == {"labels"}
     assert {write.split_size for write in writes} == {str(2**21)}
+
+
+def test_retention_shuffles_samples_only_in_chunks(spark, tmp_path, writes):
+    folder = deliver(tmp_path, metric_samples=[sample("m", day * DAY, 1) for day in (0, 5, 11, 11)])
+    assert_same_rows(sample_retention(spark, folder).select("n_kept", "n_expired"), [(0, 1), (1, 0), (1, 0)])
+    assert shuffled_columns(writes) & {"labels", "ts"} == {"labels"}
+    assert {write.split_size for write in writes} == {str(2**21)}

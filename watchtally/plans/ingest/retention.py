@@ -12,7 +12,7 @@ from watchtally.operators.chunks import pack
 from watchtally.sinks.folders import materialized, output_folder
 from watchtally.sinks.samples import SAMPLE_COLUMNS
 from watchtally.sinks.tables import Table, changes_between
-from watchtally.sources.samples import read_samples
+from watchtally.sources.samples import in_small_tasks, read_samples
 from watchtally.sources.tables import Data
 
 RETENTION = 10 * DAY
@@ -22,9 +22,11 @@ _REPORT = "metric string, sample_day date, n_kept bigint, n_expired bigint, olde
 
 def retained_samples(spark: SparkSession, out_dir: str) -> Table:
     """The store that ``sample_retention`` keeps under ``out_dir``, with one folder per UTC day."""
-    return Table(spark, f"{out_dir}/retained_samples", f"{SAMPLE_COLUMNS}, received_at timestamp", ["sample_day"])
+    columns = f"{SAMPLE_COLUMNS}, received_at timestamp"
+    return Table(spark, f"{out_dir}/retained_samples", columns, ["sample_day"], rebalance=False)
 
 
+@in_small_tasks(read_samples)
 def sample_retention(
     spark: SparkSession,
     data: Data,
