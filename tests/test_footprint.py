@@ -16,7 +16,8 @@ from watchtally.operators.bundles import gathered
 from watchtally.plans.catalogue.backfill import dashboard_catalogue_refresh, rule_catalogue_run
 from watchtally.plans.catalogue.entries import increase, panel, record
 from watchtally.plans.ingest.retention import sample_retention
-from watchtally.session import small_tasks
+from watchtally.plans.slo.availability import slo_availability_30d
+from watchtally.session import small_tasks, tuned
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 # Across six o'clock, where work is divided among tasks.
@@ -87,3 +88,19 @@ def test_retention_shuffles_samples_only_in_chunks(spark, tmp_path, writes):
     assert_same_rows(sample_retention(spark, folder).select("n_kept", "n_expired"), [(0, 1), (1, 0), (1, 0)])
     assert shuffled_columns(writes) & {"labels", "ts"} == {"labels"}
     assert {write.split_size for write in writes} == {str(2**21)}
+
+
+def test_availability_sorts_few_samples_per_task_whatever_the_session_says(spark, tmp_path, writes, configure):
+    configure({SPLIT_SIZE: "1g"})
+    labels = {"job": "apiserver", "verb": "GET"}
+    rows = [
+        *rising("apiserver_request_total", 3, code="200", **labels),
+        *rising("apiserver_request_total", 1, code="500", **labels),
+    ]
+    result = slo_availability_30d(spark, deliver(tmp_path, metric_samples=rows))
+    assert_same_rows(result.select("verb_class", "availability"), [("read", 0.75), ("all", 0.75)])
+    assert {write.split_size for write in writes} == {str(2**21)}
+
+
+def test_queries_that_write_nothing_read_small_splits_too(spark):
+    assert tuned(spark.newSession()).conf.get(SPLIT_SIZE) == "16m"
