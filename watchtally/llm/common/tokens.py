@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -86,11 +87,16 @@ class Encoder:
         """The ids of distinct chunks. A full memory keeps its older half, where the frequent chunks gather."""
         while self._known.nbytes + self._known_ids.nbytes > _MOST_REMEMBERED_BYTES:
             self._known, self._known_ids = (held[: len(held) // 2] for held in (self._known, self._known_ids))
-        n_known = len(self._known)
-        numbered = pa.concat_arrays([self._known, chunks]).dictionary_encode()
-        new_ids = self._encode_each(numbered.dictionary[n_known:])
-        self._known, self._known_ids = numbered.dictionary, pa.concat_arrays([self._known_ids, new_ids])
-        return self._known_ids.take(numbered.indices[n_known:])
+        # The hash table is built of the asked chunks, which are far fewer than a full memory holds.
+        asked = pc.index_in(self._known, value_set=chunks).fill_null(-1).to_numpy()
+        places, found = np.full(len(chunks), -1), np.flatnonzero(asked >= 0)
+        places[asked[found]] = found
+        is_new = places < 0
+        new = chunks.filter(is_new)
+        places[is_new] = len(self._known) + np.arange(len(new))
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_each(new)])
+        self._known = pa.concat_arrays([self._known, new])
+        return self._known_ids.take(places)
 
     def _encode_each(self, chunks: pa.Array) -> pa.ListArray:
         """Chunks that meet at a border are handed over as one string, and told apart again by their bytes."""
